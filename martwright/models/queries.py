@@ -56,6 +56,27 @@ def order_items_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_view(spark, sf_dir, "order_items_enriched")
 
 
+def line_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The money amounts and the late-delivery flag of every line, with or without a header."""
+    priced = marts.priced_lines(Dataset(spark, sf_dir).stg_line_items)
+    return priced.select("order_key", "line_number", *marts.AMOUNTS, "is_late_delivery")
+
+
+def order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The totals of each order key's lines, every line once, however many headers there are."""
+    return marts.order_totals(marts.priced_lines(Dataset(spark, sf_dir).stg_line_items))
+
+
+def customer_geography(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer with the names of their nation and region."""
+    return _as_view(spark, sf_dir, "customer_geography")
+
+
+def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first and latest order and the order count of every customer key, known or not."""
+    return marts.customer_order_summary(Dataset(spark, sf_dir).stg_orders)
+
+
 def fct_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order fact: each header with the totals of its lines."""
     return _as_table(spark, sf_dir, "fct_orders")

@@ -1,13 +1,7 @@
--- uses: stg_line_items, stg_orders
+-- uses: priced_lines, stg_orders
 SELECT
     order_item_key, order_key, line_number, customer_key, part_key, supplier_key, order_date,
     order_status, ship_date, commit_date, receipt_date, ship_mode, return_flag, quantity,
-    gross_amount: extended_price,
-    discount_amount: (gross_amount::DECIMAL(20, 2) * discount_rate)::DECIMAL(25, 4),
-    net_amount: (gross_amount - discount_amount)::DECIMAL(26, 4),
-    tax_amount: (net_amount * tax_rate)::DECIMAL(38, 6),
-    total_amount: (net_amount + tax_amount)::DECIMAL(38, 6),
-    is_late_delivery: commit_date < receipt_date,
-    l._loaded_at,
+    COLUMNS('_amount$'), is_late_delivery, l._loaded_at,
     complete_at: greatest(l._loaded_at, h._loaded_at)
-FROM stg_line_items l JOIN stg_orders h USING (order_key)
+FROM priced_lines l JOIN stg_orders h USING (order_key)

@@ -4,7 +4,6 @@ Staging neither filters, deduplicates nor casts. Dirt stays visible for the asse
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.functions.orders import decode_status
@@ -102,5 +101,4 @@ def stage_regions(raw: DataFrame) -> DataFrame:
 
 
 def _named(raw: DataFrame, **columns: str | Column) -> DataFrame:
-    sources = [F.col(value) if isinstance(value, str) else value for value in columns.values()]
-    return raw.select(*sources).toDF(*columns)
+    return raw.select(*columns.values()).toDF(*columns)

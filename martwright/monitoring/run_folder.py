@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.monitoring import runs
-from martwright.sources.run_files import read_run_files
+from martwright.sources.run_files import list_run_files, read_run_files
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +22,16 @@ def report_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The result files that the other two pass over, and why."""
-    return runs.unreadable(read_run_files(spark, folder))
+    """The `run_id` of each result file that the two reports pass over, empty ones included."""
+    readable = runs.summary(read_run_files(spark, folder)).where("readable")
+    return list_run_files(spark, folder).join(readable, "run_id", "left_anti")
 
 
 def _read_and_warn(spark: SparkSession, folder: str) -> DataFrame:
     files = read_run_files(spark, folder)
-    faults = runs.unreadable(files).groupBy("reason").agg(F.count("*"), F.min("run_id"))
-    for reason, count, example in faults.collect():
-        log.warning("%d unreadable file(s) in %s, such as %s: %s", count, folder, example, reason)
+    first_damaged = F.min(F.when(~F.col("readable"), F.col("run_id")))
+    readable, example = runs.summary(files).agg(F.count_if("readable"), first_damaged).first()
+    if count := len(files.inputFiles()) - readable:
+        example = example or "an empty file"
+        log.warning("%d unreadable file(s) in %s, such as %s", count, folder, example)
     return files

@@ -4,11 +4,13 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes the shuffles, checks a side's size before broadcasting it and splits
-# hot join keys. The library gives no broadcast hints and leaves those decisions to it.
 SETTINGS = {
+    # Adaptive execution sizes the shuffles, checks a side's size before broadcasting it and splits
+    # hot join keys. The library gives no broadcast hints and leaves those decisions to it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

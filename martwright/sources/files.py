@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
@@ -16,8 +17,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -70,10 +77,10 @@ class Location:
         """What to give a Spark reader for this folder, so that a missing one reads as empty."""
         return [literal_path(self.path)] if self.exists() else []
 
-    def relative_file_path(self) -> Column:
-        """In a scan of files below this folder, the path of each row's file relative to it."""
+    def relative_file_path(self, uri: str = "_metadata.file_path") -> Column:
+        """A file's path relative to this folder; by default, that of the file being scanned."""
         prefix = self._fs.makeQualified(self._path).toUri().getPath()
-        encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
+        encoded = F.regexp_replace(uri, r"^[^/]*(//[^/]*)?", "")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(prefix) + 2))
 

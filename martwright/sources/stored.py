@@ -52,6 +52,7 @@ class StoredTable:
         self.location = Location(spark, path)
         self._pointers = self.location / "_pointers"
         self._partition_by = partition_by
+        self._state: dict | None = None
 
     @property
     def version(self) -> int:
@@ -112,7 +113,7 @@ class StoredTable:
         kept. Either way, rows that lack a column read as null and no other file is rewritten.
         """
         state = self._current()
-        schema = _widen(state["schema"], rows.schema)
+        schema = _widen(state.get("schema"), rows.schema)
         kept = {name: label for name, label in state["folders"].items() if label not in partitions}
         self._publish(state, schema, kept | self._write(rows, state["partition_by"]), notes)
 
@@ -126,11 +127,21 @@ class StoredTable:
         added = dict.fromkeys(folders, _WHOLE_TABLE)
         self._publish(state, StructType.fromJson(state["schema"]), state["folders"] | added, notes)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions use. Whoever owns retention may remove them."""
-        used = [set(self._pointer(name)["folders"]) for name in self._pointer_names()]
-        stale = set().union(*used) - used[-1] if used else set()
-        return [f"{self.location.path}/{folder}" for folder in sorted(stale)]
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped writes, for a retention job to remove.
+
+        They are left in place because a reader may still be scanning them. Ask between runs: the
+        folder of a write in progress is unused too.
+        """
+        used = self._current()["folders"]
+        partly_used = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for name in self.location.names():
+            if name.startswith("rows-") and name not in partly_used:
+                unused.append(name)
+            elif name in partly_used:
+                unused += [f"{name}/{part}" for part in (self.location / name).partitions(_LABEL)]
+        return [f"{self.location.path}/{folder}" for folder in unused if folder not in used]
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         """Write rows aside, and return the partition label of each folder written."""
@@ -143,16 +154,21 @@ class StoredTable:
         labelled.write.partitionBy(_LABEL).parquet(folder.path)
         return {f"{folder.name}/{name}": label for name, label in folder.partitions(_LABEL).items()}
 
-    def _pointer_names(self) -> list[str]:
-        return [name for name in self._pointers.names() if name.endswith(".json")]
-
-    def _pointer(self, name: str) -> dict:
-        return json.loads((self._pointers / name).read_text())
+    def _pointer(self, version: int) -> Location:
+        return self._pointers / f"{version:010d}"
 
     def _current(self) -> dict:
-        if names := self._pointer_names():
-            return self._pointer(names[-1])
-        return dict(version=0, schema=None, partition_by=self._partition_by, folders={}, notes={})
+        """The newest pointer. The folder is listed once; after that only successors are sought."""
+        if self._state is None:
+            self._state = dict(version=0, partition_by=self._partition_by, folders={}, notes={})
+            version = max(map(int, filter(str.isdigit, self._pointers.names())), default=0)
+        else:
+            version = self._state["version"]
+        while self._pointer(version + 1).exists():
+            version += 1
+        if version != self._state["version"]:
+            self._state = json.loads(self._pointer(version).read_text())
+        return dict(self._state)
 
     def _publish(self, state: dict, schema: StructType, folders: dict, notes: dict | None) -> None:
         """Write the pointer that follows `state`. It fails if another writer got there first."""
@@ -162,7 +178,7 @@ class StoredTable:
             "folders": folders,
             "notes": state["notes"] | (notes or {}),
         }
-        (self._pointers / f"{pointer['version']:010d}.json").create_text(json.dumps(pointer))
+        self._pointer(pointer["version"]).create_text(json.dumps(pointer))
 
 
 def work_table(spark: SparkSession, label: str, partition_by: str | None = None) -> StoredTable:

@@ -47,8 +47,8 @@ def maintain_monthly_revenue(
             both = summary.read().unionByName(added)
             summary.replace(both.groupBy(*marts.REVENUE_GROUPS).agg(*totals), batch.receipt)
 
-    priced_columns = ["order_key", "extended_price", "discount_rate", "tax_rate"]
-    return runner.start(lines.select(*priced_columns, "quantity", "commit_date", "receipt_date"), apply)
+    # Spark cannot prune a stream's columns from inside a batch, so the costly key is dropped here.
+    return runner.start(lines.drop(ITEM_KEY), apply)
 
 
 def maintain_customer_history(

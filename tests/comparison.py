@@ -19,9 +19,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> Counter:
-    """The rows as a multiset of tuples."""
-    return Counter(map(tuple, frame.collect()))
+def assert_rows(frame: DataFrame, expected: list) -> None:
+    assert_same_rows(frame.collect(), expected)
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
