@@ -1,5 +1,6 @@
 """Late deliveries: how each supplier has done, and which new lines are likely to run late."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -54,7 +55,7 @@ class LateDeliveryModel:
         """
         spark = past_items.sparkSession
         known = past_items.where(F.col("is_late_delivery").isNotNull())
-        _supplier_risks(known).write.parquet(f"{path}/suppliers")
+        _track_records(known).write.parquet(f"{path}/suppliers")
         risks = _read_supplier_risks(spark, path)
 
         label = F.col("is_late_delivery").cast("double").alias("label")
@@ -77,26 +78,26 @@ class LateDeliveryModel:
     def score(self, items: DataFrame) -> DataFrame:
         """Add `late_probability`. Null or unseen inputs simply carry no weight."""
         scored = self.regression.transform(_with_features(items, self.supplier_risks))
-        return scored.select(*items.columns, vector_to_array("probability")[1].alias("late_probability"))
+        late_probability = vector_to_array("probability")[1].alias("late_probability")
+        return scored.select(*items.columns, late_probability)
 
 
-def _supplier_risks(items: DataFrame) -> DataFrame:
-    """Per supplier, by how much its log odds of being late exceed those of all lines."""
-    records = items.groupBy("supplier_key").agg(
+def _track_records(items: DataFrame) -> DataFrame:
+    return items.groupBy("supplier_key").agg(
         F.sum(weight(items) * F.col("is_late_delivery").cast("int")).alias("late"),
         F.sum(weight(items)).alias("lines"),
     )
-    overall = records.agg((F.sum("late") + 1) / (F.sum("lines") + 2)).scalar()
-    usual = F.col("usual")
-    rate = (F.col("late") + _PRIOR_LINES * usual) / (F.col("lines") + _PRIOR_LINES)
-    risk = F.log(rate / (1 - rate)) - F.log(usual / (1 - usual))
-    return records.withColumn("usual", overall).select(
-        "supplier_key", F.round(risk, 1).alias("supplier_risk")
-    )
 
 
 def _read_supplier_risks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("supplier_key bigint, supplier_risk double").parquet(f"{path}/suppliers")
+    """Per supplier, by how much its log odds of being late exceed those of all lines."""
+    schema = "supplier_key bigint, late bigint, lines bigint"
+    records = spark.read.schema(schema).parquet(f"{path}/suppliers")
+    late, lines = records.agg(F.sum("late"), F.sum("lines")).fillna(0).first()
+    usual = (late + 1) / (lines + 2)
+    rate = (F.col("late") + _PRIOR_LINES * usual) / (F.col("lines") + _PRIOR_LINES)
+    risk = F.log(rate / (1 - rate)) - math.log(usual / (1 - usual))
+    return records.select("supplier_key", F.round(risk, 1).alias("supplier_risk"))
 
 
 def _with_features(items: DataFrame, supplier_risks: DataFrame) -> DataFrame:

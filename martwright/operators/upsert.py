@@ -14,6 +14,10 @@ from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
 from martwright.sources.stored import StoredTable, materialized
 
+# Up to this many replaced keys, some tens of megabytes, are sent to every executor. The other rows
+# of their partitions are then copied without a shuffle. Beyond it, they go through a shuffle join.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def high_water_mark(table: StoredTable, column: str) -> datetime | None:
     """The greatest stored value of a timestamp column; None if the table is absent or empty."""
@@ -40,21 +44,31 @@ def upsert(
     if not table.has_files():
         table.append(resolve(delta) if resolve else delta, notes)
         return
-    with materialized(table.spark, delta) as incoming:
-        keys = incoming.select(*key).distinct()
 
-        def stored(partitions: list[str] | None, how: str) -> DataFrame:
-            return join_lookup(table.read(partitions), keys, key, how, nulls_match=True)
+    def having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return join_lookup(rows, keys.select(*key), key, how, nulls_match=True)
 
-        touched = table.partitions_of(stored(None, "left_semi"))
-        if resolve:
-            incoming = resolve(union_all([stored(touched, "left_semi"), incoming]))
-        table.replace_partitions(touched, union_all([stored(touched, "left_anti"), incoming]), notes)
+    with materialized(table.spark, delta) as incoming:
+        matched = having(table.read(), incoming.select(*key).distinct(), "left_semi")
+        located = matched.select(*key, table.partition_label()).distinct()
+        with materialized(table.spark, located) as replaced:
+            keys_by_partition = dict(replaced.groupBy("partition").count().collect())
+            are_few = sum(keys_by_partition.values()) <= MAX_BROADCAST_KEYS
+            keys = F.broadcast(replaced) if are_few else replaced
+            touched = table.read(keys_by_partition)
+            if resolve:
+                incoming = resolve(union_all([having(touched, keys, "left_semi"), incoming]))
+            survivors = having(touched, keys, "left_anti")
+            if are_few:
+                table.replace_partitions(keys_by_partition, incoming, notes, carried=survivors)
+            else:
+                table.replace_partitions(keys_by_partition, union_all([survivors, incoming]), notes)
 
 
 def update_where(table: StoredTable, condition: Column, assignments: dict[str, Column]) -> None:
     """Set columns in the stored rows for which `condition` is true; null counts as false."""
-    touched = table.partitions_of(table.read().where(condition))
+    labels = table.read().where(condition).select(table.partition_label()).distinct()
+    touched = [label for (label,) in labels.collect()]
     if not touched:
         return
     rows = table.read(touched)

@@ -6,11 +6,14 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     # Adaptive execution sizes the shuffles, checks a side's size before broadcasting it and splits
-    # hot join keys. The library gives no broadcast hints and leaves those decisions to it.
+    # hot join keys. The library's joins are written to leave those decisions to it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression makes plans slow to build.
+    # A build is dozens of small plans. These keep the cost of making and compiling each one low.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -29,6 +29,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._path.getParent().toString())
+
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toString()
 
@@ -47,6 +51,10 @@ class Location:
         folders = [name for name in self.names() if name.startswith(prefix)]
         return {name: unquote(name.removeprefix(prefix)) for name in folders}
 
+    def make_folder(self) -> None:
+        if not self.exists():
+            self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -56,7 +64,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file, which must not exist yet. Readers never see it half written."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -68,8 +76,7 @@ class Location:
         """Rename this file or folder. Nothing is ever overwritten."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._fs.exists(target._path.getParent()):
-            self._fs.mkdirs(target._path.getParent())
+        target.parent.make_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 

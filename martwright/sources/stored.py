@@ -85,10 +85,9 @@ class StoredTable:
         ]
         return read_folders(self.spark, folders, StructType.fromJson(state["schema"]))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions in which these rows belong."""
-        labels = rows.select(_label(self.partition_by)).distinct()
-        return sorted(label for (label,) in labels.collect())
+    def partition_label(self) -> Column:
+        """The `partition` in which a row belongs."""
+        return _label(self.partition_by).alias(_LABEL)
 
     def create_if_absent(self, schema: StructType) -> None:
         state = self._current()
@@ -105,17 +104,25 @@ class StoredTable:
         self.replace_partitions((), rows, notes)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        notes: dict | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         """Empty the named partitions and add `rows`, wherever they belong, in one step.
 
         Columns that are new in `rows` are added to the table and columns missing from them are
         kept. Either way, rows that lack a column read as null and no other file is rewritten.
+
+        `carried` rows are added too. They must come from a scan of this table with no shuffle in
+        between, which leaves them grouped by partition, so they are written without a shuffle.
         """
         state = self._current()
         schema = _widen(state.get("schema"), rows.schema)
         kept = {name: label for name, label in state["folders"].items() if label not in partitions}
-        self._publish(state, schema, kept | self._write(rows, state["partition_by"]), notes)
+        written = self._write(rows, state["partition_by"], carried)
+        self._publish(state, schema, kept | written, notes)
 
     def new_folder(self) -> OwnFolder:
         """A place for rows that are written first and attached later, if at all."""
@@ -143,16 +150,21 @@ class StoredTable:
                 unused += [f"{name}/{part}" for part in (self.location / name).partitions(_LABEL)]
         return [f"{self.location.path}/{folder}" for folder in unused if folder not in used]
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partition_by: str | None, carried: DataFrame | None = None
+    ) -> dict[str, str]:
         """Write rows aside, and return the partition label of each folder written."""
-        folder = self.new_folder()
+        folder, label = self.new_folder(), _label(partition_by)
+        if partition_by is not None:
+            # This splits a hot partition over many tasks, and gives a small one a single file.
+            rows = rows.withColumn(_LABEL, label).hint("rebalance", _LABEL).drop(_LABEL)
+        if carried is not None:
+            rows = rows.unionByName(carried, allowMissingColumns=True)
         if partition_by is None:
             rows.write.parquet(folder.path)
             return {folder.name: _WHOLE_TABLE}
-        # Rebalancing splits a hot partition over many tasks and gives a small one a single file.
-        labelled = rows.withColumn(_LABEL, _label(partition_by)).hint("rebalance", _LABEL)
-        labelled.write.partitionBy(_LABEL).parquet(folder.path)
-        return {f"{folder.name}/{name}": label for name, label in folder.partitions(_LABEL).items()}
+        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(folder.path)
+        return {f"{folder.name}/{name}": value for name, value in folder.partitions(_LABEL).items()}
 
     def _pointer(self, version: int) -> Location:
         return self._pointers / f"{version:010d}"

@@ -49,7 +49,11 @@ def test_a_stopped_change_leaves_the_table_whole(table):
     assert len(table.unused_folders()) == 1
 
 
-def test_upsert_rewrites_only_the_partitions_that_held_its_keys(spark, table):
+@pytest.mark.parametrize("broadcast_limit", [2, 1])
+def test_upsert_rewrites_only_the_partitions_that_held_its_keys(
+    spark, table, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("martwright.operators.upsert.MAX_BROADCAST_KEYS", broadcast_limit)
     untouched = set(table.read(["b", "none"]).inputFiles())
     delta = [(1, "b", "moved"), (1, "b", "moved"), (None, "c", "named"), (4, "d", "new")]
     upsert(table, summary_frame(spark, delta, SCHEMA), ["id"])
