@@ -33,7 +33,7 @@ def top_parts(
     Parts are looked up only after the lines are summed, when a best seller is one row per region.
     """
     regions = collapse(customers, "customer_key", "region_name")
-    located_orders = join_lookup(orders.select("order_key", "customer_key"), regions, "customer_key")
+    located_orders = join_lookup(orders, regions, "customer_key")
     sales = (
         collapsed_items(lines, located_orders, "region_name")
         .where(F.col("net_amount").isNotNull())

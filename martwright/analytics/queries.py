@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.analytics import clusters, customers, delivery, products, revenue
 from martwright.models.dataset import Dataset
+from martwright.models.latest_orders import latest_orders
 from martwright.models.marts import collapsed_items, priced_lines
+from martwright.models.staging import stage_orders
 from martwright.sources.files import work_folder
 from martwright.sources.stored import work_table
 from martwright.sources.tables import REPORT_TIME
@@ -19,6 +21,13 @@ def revenue_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue.restatements(data.stg_line_items, data.stg_orders)
 
 
+def revenue_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly revenue summary as it would be if nothing had been delivered twice."""
+    data = Dataset(spark, sf_dir)
+    current_orders = stage_orders(latest_orders(data.table("raw_orders")))
+    return revenue.without_repeats(data.stg_line_items, current_orders, data.customer_geography)
+
+
 def revenue_by_historic_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue by the segment a customer had when ordering; later moves change nothing."""
     data = Dataset(spark, sf_dir)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.times import month_of, months_apart
-from martwright.models.marts import priced_lines
+from martwright.models import marts
 from martwright.operators.history import valid_at
 from martwright.operators.joins import collapse, sum_copies
+from martwright.operators.ordered import greatest_per_key
 
 
 def restatements(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -19,13 +20,12 @@ def restatements(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """
     load_day = F.col("_loaded_at").cast("date")
     line_loads = (
-        priced_lines(lines)
+        marts.priced_lines(lines)
         .groupBy("order_key", load_day.alias("line_day"))
         .agg(F.count("*").alias("line_count"), F.sum("net_amount").alias("net_amount"))
     )
-    header_loads = collapse(
-        orders, "order_key", month_of("order_date").alias("order_month"), load_day.alias("header_day")
-    )
+    order_month = month_of("order_date").alias("order_month")
+    header_loads = collapse(orders, "order_key", order_month, load_day.alias("header_day"))
     added = (
         line_loads.join(header_loads, "order_key")
         .groupBy("order_month", F.greatest("line_day", "header_day").alias("load_date"))
@@ -38,6 +38,25 @@ def restatements(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return added.withColumn("net_to_date", F.sum("net_added").over(so_far))
 
 
+def without_repeats(lines: DataFrame, current_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The monthly revenue summary with every order, line and customer counted once.
+
+    `current_orders` holds one header per order. A line counts as it was last loaded, ties going to
+    the greater price, discount and tax. A customer whose rows disagree about the region or the
+    segment has null there, so that the revenue is kept without being credited to a guess.
+    """
+    ranking = ["_loaded_at", "extended_price", "discount_rate", "tax_rate"]
+    ranking += ["quantity", "commit_date", "receipt_date"]
+    current_lines = greatest_per_key(lines, ["order_key", "line_number"], ranking)
+    agreed = [
+        F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+        for name in ("region_name", "market_segment")
+    ]
+    single_customers = customers.groupBy("customer_key").agg(*agreed)
+    orders = marts.order_fact(marts.priced_lines(current_lines), current_orders)
+    return marts.monthly_revenue(orders, single_customers)
+
+
 def by_historic_segment(order_fact: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly revenue by the segment that each customer was in at the start of the order's day.
 
@@ -70,7 +89,7 @@ def by_historic_segment(order_fact: DataFrame, history: DataFrame) -> DataFrame:
 def trend_forecast(
     monthly_revenue: DataFrame, first_month: date, months: int, horizon: int = 3
 ) -> DataFrame:
-    """Per region and segment, a least-squares line through `months` months, continued `horizon` more.
+    """Per region and segment, the next `horizon` months on a least-squares line through `months`.
 
     A month without revenue counts as 0. Every series then has the same months, so its line follows
     from two exact sums and the missing months need never be filled in.

@@ -1,7 +1,9 @@
 -- uses: order_items_enriched, dim_customers, dim_parts
 SELECT
     region_name,
-    place: row_number() OVER (PARTITION BY region_name ORDER BY sum(net_amount) DESC, part_key)::INT,
+    place: row_number() OVER (
+        PARTITION BY region_name ORDER BY sum(net_amount) DESC, part_key
+    )::INT,
     part_key,
     part_name,
     line_count: count(*),

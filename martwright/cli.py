@@ -11,7 +11,7 @@ from martwright.catalog import QUERIES
 from martwright.models.line_fact import LineFact
 from martwright.monitoring.run_folder import report_folder
 from martwright.plans.bootstrap import MASTER_SOURCES, raw_inventory, set_up_raw_layer
-from martwright.plans.build import ERROR, FAIL, BuildOptions, BuildResult, build_models
+from martwright.plans.build import ERROR, FAIL, SKIPPED, BuildOptions, BuildResult, build_models
 from martwright.plans.daily import DAILY_RETRIES, run_day
 from martwright.plans.project import open_models
 from martwright.plans.run import RetryPolicy, StepFailed
@@ -40,7 +40,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build and test every model from the warehouse's raw tables, or from those of a data folder."""
+    """Build and test every model from the warehouse's raw tables, or from a data folder's."""
     warehouse = Warehouse(spark, args.warehouse)
     sources = read_sources(spark, args.data) if args.data else warehouse.sources()
     options = BuildOptions(gate=args.gate, full_refresh=args.full_refresh)
@@ -151,4 +151,5 @@ def _conclude(result: BuildResult, is_gated: bool) -> int:
     for name, outcome in result.outcomes.items():
         failures = f" ({outcome.failures} failures)" if outcome.failures else ""
         print(f"  {name}: {outcome.status}{failures}")
-    return int(bool(result.models_with(ERROR) or is_gated and result.models_with(FAIL)))
+    unacceptable = (ERROR, SKIPPED, FAIL) if is_gated else (ERROR,)
+    return 1 if result.models_with(*unacceptable) else 0

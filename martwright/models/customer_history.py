@@ -9,7 +9,9 @@ from martwright.models.staging import stage_customers
 from martwright.operators.history import BY_OPENNESS, History, valid_at
 from martwright.sources.stored import StoredTable
 
-CUSTOMER_HISTORY = History("customer_key", ("market_segment", "account_balance", "customer_address"))
+CUSTOMER_HISTORY = History(
+    "customer_key", tracked=("market_segment", "account_balance", "customer_address")
+)
 
 
 def history_table(spark: SparkSession, path: str) -> StoredTable:

@@ -1,9 +1,10 @@
-"""One current header per order, out of a raw table in which orders are sent again and changed."""
+"""Orders that are sent again and changed: the one current header of each, and the earlier ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import key_range
+from martwright.operators.history import History
 from martwright.operators.upsert import upsert
 from martwright.sources.stored import StoredTable
 
@@ -11,6 +12,20 @@ BY_ORDER_KEY_RANGE = key_range("o_orderkey")
 
 _NEWEST_FIRST = ("_loaded_at", "_source_file")
 
+_HEADER_HISTORY = History(
+    "order_key", tracked=("customer_key", "order_status", "order_date", "total_price")
+)
+
+
+def header_versions(orders: DataFrame) -> DataFrame:
+    """Each order's customer, status, date and total, with the load times between which they held.
+
+    An unchanged resend opens no version, and neither does a load that contradicts itself.
+    """
+    loaded_at = F.col("_loaded_at").alias("valid_from")
+    states = orders.select("order_key", *_HEADER_HISTORY.tracked, loaded_at)
+    return _HEADER_HISTORY.versions(states).drop("scd_id", "updated_at")
+
 
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
     """The newest raw row of each order key, with the time the key was `first_loaded_at`."""

@@ -14,6 +14,8 @@ from martwright.operators.joins import COPIES, collapse, join_lookup, sum_copies
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount", "tax_amount", "total_amount")
 REVENUE_GROUPS = ("order_month", "region_name", "market_segment")
 
+# What an order item takes from its header, and all of its columns.
+ITEM_HEADER_COLUMNS = ("order_key", "customer_key", "order_date", "order_status")
 ORDER_ITEM_COLUMNS = (
     "order_item_key",
     "order_key",
@@ -43,7 +45,7 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 
 def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each priced line with each header of its order. Lines without a header drop out."""
-    headers = orders.select("order_key", "customer_key", "order_date", "order_status")
+    headers = orders.select(*ITEM_HEADER_COLUMNS)
     # Amounts are worked out after the join, so the shuffle carries three narrow decimals, not five.
     return priced_lines(lines.join(headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
 

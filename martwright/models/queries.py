@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import instant
-from martwright.models import marts
+from martwright.models import latest_orders, marts
 from martwright.models.customer_history import customers_at, history_table, take_snapshot
 from martwright.models.dataset import Dataset
-from martwright.models.latest_orders import BY_ORDER_KEY_RANGE, upsert_latest_orders
 from martwright.models.line_fact import LineFact
 from martwright.models.staging import stage_customers
 from martwright.operators.upsert import update_where
@@ -141,16 +140,21 @@ def orders_latest_upsert(
     spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
     """One current header per order, upserted run by run from the append-only raw table."""
-    table = work_table(spark, "latest_orders", BY_ORDER_KEY_RANGE)
+    table = work_table(spark, "latest_orders", latest_orders.BY_ORDER_KEY_RANGE)
     waiting = read_table(spark, sf_dir, "raw_orders")
     for run_time in run_times:
         is_loaded = F.col("_loaded_at") < instant(run_time)
-        upsert_latest_orders(table, waiting.where(is_loaded))
+        latest_orders.upsert_latest_orders(table, waiting.where(is_loaded))
         waiting = waiting.where(~is_loaded)
-    upsert_latest_orders(table, waiting)
+    latest_orders.upsert_latest_orders(table, waiting)
     return table.read()
 
 
+def order_header_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version that an order's header has had, from the resends in the raw table."""
+    return latest_orders.header_versions(Dataset(spark, sf_dir).stg_orders)
+
+
 def snap_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer history after one snapshot run for each extract, oldest first."""
     table = history_table(spark, work_folder(spark, "snap_customers").path)

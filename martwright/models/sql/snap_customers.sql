@@ -6,7 +6,9 @@ WITH distinct_rows AS (
     QUALIFY count(*) OVER (PARTITION BY c_custkey, extracted_at) = 1
 ), openings AS (
     SELECT * FROM unambiguous
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY c_custkey ORDER BY extracted_at)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
+        PARTITION BY c_custkey ORDER BY extracted_at
+    )
 )
 SELECT
     customer_key: c_custkey,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import within_last
 from martwright.operators.joins import join_lookup, union_all
-from martwright.sources.loader import FAILED, LOADED, PARTIALLY_LOADED
+from martwright.sources.load_log import FAILED, LOADED, PARTIALLY_LOADED
 
 _FILE = ["table_name", "file_name"]
 _OUTCOME = ["status", "row_count", "row_parsed", "first_error_message", "last_load_time"]

@@ -1,4 +1,4 @@
-"""How each model and test fares across build runs. The input is `runs.entries` with `written_at`."""
+"""How each model and test fares across runs. The input is `runs.entries` with `written_at`."""
 
 from datetime import datetime, timedelta
 
@@ -42,7 +42,7 @@ def node_reliability(entries: DataFrame) -> DataFrame:
 def node_slowdowns(
     entries: DataFrame, as_of: datetime, span: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """Per node, the median time of its recent successful builds against that of the earlier ones."""
+    """Per node, the median time of its recent successful builds against that of earlier ones."""
     succeeded = entries.where(F.col("unique_id").isNotNull() & F.col("status").isin(*SUCCESSFUL))
     period = F.when(within_last("written_at", span, as_of), "recent").otherwise("earlier")
     medians = exact_medians(

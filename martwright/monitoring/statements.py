@@ -39,7 +39,7 @@ def slowest(
 
 
 def shape_costs(statements: DataFrame) -> DataFrame:
-    """Time, bytes and the share of partitions read, per group of statements that differ in literals."""
+    """Time, bytes and the share of partitions read, for statements that differ only in literals."""
     scanned, total = _wide("partitions_scanned"), _wide("partitions_total")
     scan_ratio = F.try_divide(
         F.sum(F.when(total.isNotNull(), scanned)).cast("double"),

@@ -90,3 +90,12 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def greatest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """The key and `ranking` columns of each key's greatest row by those columns, null lowest.
+
+    Being an aggregate and not a window, this reduces a much repeated key before the shuffle.
+    """
+    greatest = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_row"))
+    return greatest.select(*key, "_row.*")

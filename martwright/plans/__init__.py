@@ -1 +1 @@
-"""Whole jobs over a warehouse folder: set it up, build it, refresh it daily, and try out a change."""
+"""Whole jobs over a warehouse: set it up, build it, refresh it daily, and try out a change."""

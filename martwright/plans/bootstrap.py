@@ -22,7 +22,7 @@ def set_up_raw_layer(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
     for name in MASTER_SOURCES:
         warehouse.raw(name).replace(sources[name])
     for feed in FEEDS:
-        warehouse.raw(feed.name).create_if_absent(feed.raw_schema)
+        warehouse.raw(feed.name).create_if_absent(feed.raw_fields)
 
 
 def raw_inventory(warehouse: Warehouse) -> DataFrame:

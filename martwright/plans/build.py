@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Row
 from martwright.functions.times import utc_now
 from martwright.models.customer_history import history_table, take_snapshot
 from martwright.models.line_fact import LineFact
-from martwright.operators.checks import Relationship
 from martwright.plans.project import INCREMENTAL, MODELS, SNAPSHOT, TABLE, VIEW, Model
 from martwright.plans.run import Run, StepFailed, node_id
 from martwright.plans.warehouse import Warehouse
-from martwright.quality.assertions import ASSERTIONS, assert_relation
+from martwright.quality.assertions import ASSERTIONS, assert_relation, relations_read_by
 from martwright.sources.stored import StoredTable
 
 # What can become of a model: built with its assertions passing or failing, not built because of
@@ -28,17 +27,20 @@ ERROR = "error"
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """
+    """How to build.
+
     gate: a failed assertion skips every model downstream, whose tables stay as they were.
     full_refresh: rebuild the line fact instead of upserting the newly loaded lines.
     as_of: the time of the customer snapshot; by default, now.
     loaded_through: the time of the last line load, if known; see `LineFact.refresh`.
+    stale_sources: sources that are past their freshness limit, which block a gated build too.
     """
 
     gate: bool = False
     full_refresh: bool = False
     as_of: datetime | None = None
     loaded_through: datetime | None = None
+    stale_sources: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -123,15 +125,9 @@ class Build:
         return self._built[name].result().rows if name in self._built else self.sources[name]
 
     def _build(self, model: Model) -> Outcome:
-        awaited = self._tested if self.options.gate else self._built
-        parents = [name for name in model.inputs if name in awaited]
-        blockers = [name for name in parents if awaited[name].result().status != PASS]
+        node, after = node_id("model", model.name), self._predecessors(model)
+        blockers = self._wait_for_blockers(model)
         inputs = [self._rows(name) for name in model.inputs]
-        node = node_id("model", model.name)
-        after = [node_id("model", name) for name in parents]
-        if self.options.gate:
-            after += [test for name in parents for test in _test_ids(name).values()]
-
         if blockers:
             self.run.note(node, SKIPPED, f"held back by {', '.join(blockers)}", after)
             can_define = all(rows is not None for rows in inputs)
@@ -142,6 +138,25 @@ class Build:
             return Outcome(model, ERROR, None)
         return Outcome(model, PASS, rows)
 
+    def _wait_for_blockers(self, model: Model) -> list[str]:
+        """The inputs that keep a model from being built. Only a gate waits for their tests."""
+        awaited = self._tested if self.options.gate else self._built
+        stale = self.options.stale_sources if self.options.gate else ()
+        return [
+            name
+            for name in model.inputs
+            if name in stale or (name in awaited and awaited[name].result().status != PASS)
+        ]
+
+    def _predecessors(self, model: Model) -> list[str]:
+        """The nodes of the run record that a model waits for."""
+        parents = [name for name in model.inputs if name in self._built]
+        nodes = [node_id("model", name) for name in parents]
+        if self.options.gate:
+            nodes += [test for name in parents for test in _test_ids(name).values()]
+            nodes += [node_id("source", name) for name in model.inputs if name not in parents]
+        return nodes
+
     def _keep(self, model: Model, rows: DataFrame) -> DataFrame:
         """Store a model as its kind demands, and return what the models after it should read."""
         spark, path = self.warehouse.spark, self.warehouse.model_path(model.name)
@@ -164,8 +179,7 @@ class Build:
             return outcome
 
         def assert_and_record() -> list[Row]:
-            referred = [check.parent for check in ASSERTIONS[name] if isinstance(check, Relationship)]
-            relations = {relation: self._rows(relation) for relation in (name, *referred)}
+            relations = {relation: self._rows(relation) for relation in relations_read_by(name)}
             results = assert_relation(name, relations).collect()
             self.warehouse.write_audit("assertions", self.run.id, name, results)
             return results

@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.sql import Row
+
 from martwright.functions.times import utc_now
 from martwright.plans.build import Build, BuildOptions, BuildResult
 from martwright.plans.run import RetryPolicy, Run, node_id
@@ -25,7 +27,7 @@ def run_day(
 
     Orders are loaded before lines, since a line that is seen before its header misses the fact.
     Every step can be repeated, so after a stop at any point the job is simply started again.
-    Stale sources are recorded and block nothing; neither do failed assertions, unless gated.
+    Stale sources and failed assertions are recorded, and block nothing unless the run is gated.
     Raises `StepFailed` if a step still fails after its retries.
     """
     with Run(warehouse, policy) as run:
@@ -36,9 +38,12 @@ def run_day(
             loads.append(node_id("load", feed.name))
 
         as_of = options.as_of or utc_now()
-        _record_freshness(run, as_of, loads)
-
-        options = replace(options, as_of=as_of, loaded_through=loaders[LINES].last_load_time)
+        options = replace(
+            options,
+            as_of=as_of,
+            loaded_through=loaders[LINES].last_load_time,
+            stale_sources=_record_freshness(run, as_of, loads),
+        )
         return Build(run, warehouse.sources(), options).execute().raise_errors()
 
 
@@ -52,14 +57,18 @@ def _load_good_files(run: Run, loader: RawLoader) -> None:
         loader.load()
 
 
-def _record_freshness(run: Run, as_of: datetime, after: list[str]) -> None:
-    def grade_and_record():
+def _record_freshness(run: Run, as_of: datetime, after: list[str]) -> tuple[str, ...]:
+    """Grade the loaded sources, and return the names of those past their error limit."""
+
+    def grade_and_record() -> list[Row]:
         loaded = {feed.name: run.warehouse.raw(feed.name).read() for feed in FEEDS}
         grades = freshness(loaded, as_of).collect()
         run.warehouse.write_audit("freshness", run.id, "sources", grades)
         return grades
 
     audit = node_id("audit", "freshness")
-    for grade in run.step(audit, grade_and_record, after):
+    grades = run.step(audit, grade_and_record, after)
+    for grade in grades:
         message = f"last loaded at {grade.max_loaded_at}"
         run.note(node_id("source", grade.source_name), grade.status, message, [audit])
+    return tuple(grade.source_name for grade in grades if grade.status == "error")

@@ -49,14 +49,21 @@ class Run:
         self._parents: dict[str, list[str]] = {}
 
     def step(self, node: str, action: Callable[[], T], after: Sequence[str] = ()) -> T:
-        """Run an action that is safe to repeat, and note its outcome. `after` names what it needs."""
-        started = time.monotonic()
+        """Run an action that is safe to repeat, and note its outcome as following `after`.
+
+        Its Spark jobs carry the node's id, so that their cost can be found in Spark's own logs.
+        """
+        context, started = self.warehouse.spark.sparkContext, time.monotonic()
+        outer_description = context.getLocalProperty("spark.job.description")
+        context.setJobDescription(node)
         try:
             value = self._attempt(node, action)
         except Exception as error:
             self.note(node, "error", str(error), after, time.monotonic() - started)
             self.policy.on_failure(node, error)
             raise StepFailed(node) from error
+        finally:
+            context.setJobDescription(outer_description)
         self.note(node, "success", None, after, time.monotonic() - started)
         return value
 

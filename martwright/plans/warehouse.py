@@ -68,4 +68,5 @@ class Warehouse:
         """The run records, in the shape that the run reports of `monitoring` take."""
         written_at = F.get_json_object("results_json", "$.written_at").cast("timestamp_ntz")
         records = read_run_files(self.spark, f"{self.root.path}/runs")
-        return records.withColumns({"written_at": written_at, "manifest_json": F.col("results_json")})
+        manifest = F.col("results_json").alias("manifest_json")
+        return records.select("*", written_at.alias("written_at"), manifest)

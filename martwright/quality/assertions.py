@@ -23,7 +23,7 @@ KNOWN_STATUS = AcceptedValues("order_status", tuple(ORDER_STATUSES.values()))
 DISCOUNT_IN_RANGE = AcceptedRange("discount_rate", Decimal("0"), Decimal("0.1"))
 NET_NOT_NEGATIVE = Holds("net_amount", "not_negative", "net_amount >= 0")
 # Header totals are rounded by the order system, and may miss the exact sum by up to 1.00.
-TOTAL_MATCHES_LINES = Holds("total_price", "matches_lines", "abs(total_price - total_amount) <= 1.00")
+TOTAL_MATCHES_LINES = Holds("total_price", "matches_lines", "abs(total_price - total_amount) <= 1")
 
 
 def primary_key(column: str) -> tuple[Check, ...]:
@@ -56,6 +56,11 @@ def assertions_of_kind(kind: type) -> list[tuple[str, Check]]:
     return [(name, check) for name, check in pairs if isinstance(check, kind)]
 
 
+def relations_read_by(name: str) -> list[str]:
+    """A relation, and the others to which its assertions refer."""
+    return [name, *[check.parent for check in ASSERTIONS[name] if isinstance(check, Relationship)]]
+
+
 def assert_relation(name: str, relations: Mapping[str, DataFrame]) -> DataFrame:
     """The outcome of each assertion of one relation. `relations` also holds those it refers to."""
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")

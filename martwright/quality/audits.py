@@ -22,6 +22,24 @@ def lines_without_header(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFra
     return join_lookup(lines, order_keys, "order_key", "left_anti")
 
 
+def resent_files(records: DataFrame) -> DataFrame:
+    """The files that hold the same records as another, each with the first such file by name.
+
+    The loader knows a file by its path, so a copy under a new name would load again. `records` are
+    landed or raw rows with a `_source_file`. A file's fingerprint is a sum of record hashes, which
+    ignores record order, quoting and compression and is added up without moving any record.
+    """
+    record = F.to_json(F.struct(*records.drop("_source_file", "_loaded_at").columns))
+    hashes = [F.sum(F.xxhash64(F.lit(salt), record).cast("decimal(28,0)")) for salt in range(2)]
+    files = records.groupBy(F.col("_source_file").alias("file_path")).agg(
+        F.count("*").alias("record_count"), F.concat_ws("/", *hashes).alias("fingerprint")
+    )
+    content = ["record_count", "fingerprint"]
+    originals = files.groupBy(*content).agg(F.min("file_path").alias("copy_of"))
+    copies = join_lookup(files, originals, content).where(F.col("file_path") != F.col("copy_of"))
+    return copies.select("file_path", "copy_of", "record_count")
+
+
 def line_fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The keys whose rows in the incrementally kept line fact differ from a full rebuild's.
 

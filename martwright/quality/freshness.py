@@ -76,6 +76,33 @@ def load_sizes(sources: Mapping[str, DataFrame]) -> DataFrame:
     return with_running_total(loads, ["source_name"], "loaded_at", day, "row_count", "total_rows")
 
 
+def unusual_volumes(
+    sources: Mapping[str, DataFrame],
+    lookback_days: int = 14,
+    min_baseline_days: int = 5,
+    tolerance: float = 0.5,
+) -> DataFrame:
+    """The days whose loaded rows stray from the recent daily median by over `tolerance` of it.
+
+    A fresh source can still be half missing or sent twice. Being a median, the baseline is not
+    thrown off by a load of history. Days without a load are left to `load_gaps`.
+    """
+    daily = (
+        _stacked(sources)
+        .groupBy("source_name", F.col("loaded_at").cast("date").alias("load_date"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    before = Window.partitionBy("source_name").orderBy(F.unix_date("load_date"))
+    before = before.rangeBetween(-lookback_days, -1)
+    return (
+        daily.withColumn("baseline_days", F.count("*").over(before).cast("int"))
+        .withColumn("baseline_rows", F.percentile("row_count", 0.5).over(before))
+        .withColumn("ratio", F.col("row_count") / F.col("baseline_rows"))
+        .where(F.col("baseline_days") >= min_baseline_days)
+        .where(F.abs(F.col("ratio") - 1) > tolerance)
+    )
+
+
 def _stacked(sources: Mapping[str, DataFrame]) -> DataFrame:
     loaded_at = F.col("_loaded_at").alias("loaded_at")
     return union_all(

@@ -13,7 +13,7 @@ from martwright.operators.checks import AcceptedValues, NotNull, Relationship, U
 from martwright.operators.joins import union_all
 from martwright.quality import assertions, audits, freshness, profiles
 from martwright.quality.assertions import assertions_of_kind
-from martwright.sources.tables import REPORT_TIME, SOURCE_TABLES, read_table
+from martwright.sources.tables import REPORT_TIME, read_sources
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Unknown order statuses. The raw code is checked too, as decoding turns a bad one into null."""
+    """Unknown order statuses, including the raw codes that decoding would hide as null."""
     orders = Dataset(spark, sf_dir).stg_orders
     known_code = AcceptedValues("order_status_code", tuple(ORDER_STATUSES))
     return union_all(
@@ -130,6 +130,11 @@ def loaded_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return freshness.load_sizes(_loaded_sources(spark, sf_dir))
 
 
+def load_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which far fewer or far more orders or lines were loaded than is usual."""
+    return freshness.unusual_volumes(_loaded_sources(spark, sf_dir))
+
+
 def approx_source_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column of the raw orders and lines."""
     return union_all(
@@ -146,7 +151,7 @@ def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _loaded_sources(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, sf_dir, SOURCE_TABLES[name]) for name in ("orders", "lineitem")}
+    return read_sources(spark, sf_dir, ["orders", "lineitem"])
 
 
 def _relations(data: Dataset) -> dict[str, DataFrame]:

@@ -119,4 +119,4 @@ def work_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

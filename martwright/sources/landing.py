@@ -53,9 +53,9 @@ class Feed:
         return StructType.fromDDL(self.fields)
 
     @property
-    def raw_schema(self) -> StructType:
-        """The fields followed by the load time and the source file."""
-        return StructType.fromDDL(f"{self.fields}, {AUDIT_FIELDS}")
+    def raw_fields(self) -> str:
+        """The columns of the raw table: the fields, the load time and the source file."""
+        return f"{self.fields}, {AUDIT_FIELDS}"
 
 
 ORDERS = Feed("orders", ORDER_FIELDS)
@@ -92,10 +92,11 @@ class LandingArea:
         schema = ", ".join(f"field_{n} string" for n in range(1, max(positions.values()) + 1))
         records = self.spark.read.schema(schema).options(**_READ_OPTIONS).csv(self._folders(feed))
         shown = [F.col(f"field_{position}").alias(name) for name, position in positions.items()]
-        return records.select(*shown, self.root.relative_file_path().alias("file_name")).limit(count)
+        file_name = self.root.relative_file_path().alias("file_name")
+        return records.select(*shown, file_name).limit(count)
 
     def records(self, feed: Feed, paths: list[str] | None = None) -> DataFrame:
-        """Parse a feed's files, or only `paths` below the root, into typed rows with `_source_file`.
+        """Parse a feed's files, or only `paths` below the root, into rows with a `_source_file`.
 
         A record with the wrong number of fields or a value of the wrong type keeps its original
         text in `record_text`, which is null for a good record. Spark validates only the fields

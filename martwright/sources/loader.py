@@ -5,6 +5,7 @@ then become visible in a single step, so wherever a load is stopped, the next on
 either loaded and logged, or neither. The log is the loader's memory and never expires.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -12,24 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import as_utc, instant, utc_now
+from martwright.operators.joins import join_lookup
+from martwright.sources import load_log
 from martwright.sources.files import OwnFolder
 from martwright.sources.landing import BAD_RECORD, Feed, LandingArea, explain_faults
 from martwright.sources.stored import StoredTable, read_folders
+from martwright.sources.tables import empty_frame
 
-# The outcomes of an attempt to load a file. Only a failed file is tried again.
-LOADED = "Loaded"
-FAILED = "Load failed"
-PARTIALLY_LOADED = "Partially loaded"
-SKIPPED = "Load skipped"
+_GOOD, _BAD = "verdict=good", "verdict=bad"
 
-_LOG_SCHEMA = (
-    "file_name string, table_name string, status string, row_count bigint, row_parsed bigint, "
-    "error_count bigint, first_error_message string, last_load_time timestamp_ntz"
-)
-_REJECTS_SCHEMA = (
-    "file_path string, reason string, record_text string, error_message string, "
-    "rejected_at timestamp_ntz, read_order bigint"
-)
+# What a load keeps beside its rows. The table's notes list the folders of each kind.
+_LOG, _REJECTS = "log", "rejects"
+_SCHEMAS = {
+    _LOG: load_log.LOG_SCHEMA,
+    _REJECTS: (
+        "file_path string, reason string, record_text string, error_message string, "
+        "rejected_at timestamp_ntz, read_order bigint"
+    ),
+}
 
 
 class OnError(Enum):
@@ -39,6 +40,13 @@ class OnError(Enum):
     SKIP_FILE = "skip-file"
     QUARANTINE = "quarantine"
 
+    def file_status(self) -> Column:
+        """A file's outcome in a load that met bad records somewhere."""
+        if self is OnError.ABORT:
+            return F.lit(load_log.FAILED)
+        if_faulty = load_log.SKIPPED if self is OnError.SKIP_FILE else load_log.PARTIALLY_LOADED
+        return F.when(F.col("error_count") > 0, if_faulty).otherwise(load_log.LOADED)
+
 
 class LoadAborted(Exception):
     """A load met bad records and added no row to its table.
@@ -62,31 +70,29 @@ class RawLoader:
         self.feed = feed
         self.table = table
         self.spark = table.spark
-        table.create_if_absent(feed.raw_schema)
+        table.create_if_absent(feed.raw_fields)
 
     @property
     def last_load_time(self) -> datetime | None:
-        """The time of the latest attempt. No row of the table is stamped later."""
+        """The time of the latest attempt. No loaded row is stamped later."""
         noted = self.table.notes.get("last_load_time")
         return datetime.fromisoformat(noted) if noted else None
 
     def log(self) -> DataFrame:
         """One row per attempt to load a file. The load reports in `monitoring` can read it."""
-        return self._read_noted("logs", _LOG_SCHEMA)
+        return self._read(_LOG, self.table.notes.get(_LOG, []))
 
     def file_outcomes(self) -> DataFrame:
         """The latest attempt of each file."""
-        log = self.log()
-        latest = F.max_by(F.struct(*log.columns), "last_load_time")
-        return log.groupBy("file_name").agg(latest.alias("attempt")).select("attempt.*")
+        return load_log.latest_attempts(self.log())
 
     def quarantine(self) -> DataFrame:
         """The bad records left out by loads that went through, as they stood in their files."""
-        return self._read_noted("quarantines", _REJECTS_SCHEMA).drop("read_order")
+        return self._read(_REJECTS, self.table.notes.get(_REJECTS, [])).drop("read_order")
 
     def finished_files(self) -> DataFrame:
         """The `file_name` of each file that was loaded or skipped, and is never read again."""
-        return self.log().where(F.col("status") != FAILED).select("file_name")
+        return self.log().where(F.col("status") != load_log.FAILED).select("file_name")
 
     def pending_files(self) -> DataFrame:
         """The `file_name` of each landed file that the next load would take."""
@@ -99,7 +105,7 @@ class RawLoader:
         Raises `LoadAborted` if a record is bad and `on_error` says to abort.
         """
         pending = self.pending_files()
-        # Spark plans a scan from a list of paths. Only the names of new files are fetched.
+        # Spark plans every scan from a list of paths. This one holds only the new files' names.
         names = [name for (name,) in pending.collect()]
         if names:
             self.store(self.landing.records(self.feed, names), on_error, pending, loaded_at)
@@ -118,30 +124,32 @@ class RawLoader:
         """
         load_time = self._next_load_time(loaded_at)
         parsed = self.table.new_folder()
-        good, bad = self._write_apart(records, load_time, parsed)
-        rejects_folder, rejects = self._write_rejects(bad)
-        status = _file_status(on_error) if rejects_folder else F.lit(LOADED)
-        log_folder, log = self._write_log(self._outcomes(good, rejects, files, status), load_time)
-        faulty_files = log.where(F.col("error_count") > 0)
-
-        accepted = [f"{parsed.name}/verdict=good"] if (parsed / "verdict=good").exists() else []
-        if rejects_folder and on_error is OnError.ABORT:
+        good_folders, reject_folders = self._write_apart(records, load_time, parsed)
+        good = self._read_beside_table(good_folders, self.feed.raw_fields)
+        rejects = self._read(_REJECTS, reject_folders)
+
+        status = on_error.file_status() if reject_folders else F.lit(load_log.LOADED)
+        files = empty_frame(self.spark, "file_name string") if files is None else files
+        entries = load_log.log_entries(self.feed.name, files, good, rejects, status)
+        log_folder = self._write(_LOG, entries.withColumn("last_load_time", instant(load_time)))
+        faulty_files = self._read(_LOG, [log_folder]).where(F.col("error_count") > 0)
+
+        if reject_folders and on_error is OnError.ABORT:
             parsed.remove()
-            self._publish([], load_time, log_folder)
+            self._publish(load_time, log_folder)
             raise LoadAborted(faulty_files, rejects.drop("read_order"))
-        if rejects_folder and on_error is OnError.SKIP_FILE:
+        if reject_folders and on_error is OnError.SKIP_FILE:
             clean = self.table.new_folder()
-            in_faulty_file = F.col("_source_file") == F.col("file_name")
-            good.join(faulty_files, in_faulty_file, "left_anti").write.parquet(clean.path)
+            without_files(good, faulty_files).write.parquet(clean.path)
             parsed.remove()
-            accepted = [clean.name]
-        self._publish(accepted, load_time, log_folder, rejects_folder)
+            good_folders = [clean.name]
+        self._publish(load_time, log_folder, good_folders, reject_folders)
 
     def set_aside(self, faulty_files: DataFrame) -> None:
         """Log the files of an aborted load as skipped for good. They stay where they are."""
         load_time = self._next_load_time(None)
-        log_folder, _ = self._write_log(faulty_files.withColumn("status", F.lit(SKIPPED)), load_time)
-        self._publish([], load_time, log_folder)
+        skipped = {"status": F.lit(load_log.SKIPPED), "last_load_time": instant(load_time)}
+        self._publish(load_time, self._write(_LOG, faulty_files.withColumns(skipped)))
 
     def _next_load_time(self, wanted: datetime | None) -> datetime:
         """Load times must rise, or the incremental models would miss the rows of a later load."""
@@ -154,26 +162,21 @@ class RawLoader:
 
     def _write_apart(
         self, records: DataFrame, load_time: datetime, folder: OwnFolder
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """Stamp the records and write them by verdict. Returns the good ones and any bad ones."""
+    ) -> tuple[list[str], list[str]]:
+        """Stamp and write the records. Returns the folders of good and of bad ones, if any."""
         is_bad = F.col(BAD_RECORD).isNotNull()
-        stamped = records.withColumns(
-            {
-                "_loaded_at": instant(load_time),
-                "read_order": F.when(is_bad, F.monotonically_increasing_id()),
-            }
+        judged = records.select(
+            "*",
+            instant(load_time).alias("_loaded_at"),
+            F.when(is_bad, F.monotonically_increasing_id()).alias("read_order"),
+            F.when(is_bad, "bad").otherwise("good").alias("verdict"),
         )
-        judged = stamped.withColumn("verdict", F.when(is_bad, "bad").otherwise("good"))
         judged.write.partitionBy("verdict").parquet(folder.path)
-        written = {name: [f"{folder.path}/{name}"] for name in folder.names()}
-        good = read_folders(self.spark, written.get("verdict=good", []), self.feed.raw_schema)
-        if "verdict=bad" not in written:
-            return good, None
-        return good, read_folders(self.spark, written["verdict=bad"], stamped.schema)
-
-    def _write_rejects(self, bad: DataFrame | None) -> tuple[str | None, DataFrame]:
-        if bad is None:
-            return None, read_folders(self.spark, [], _REJECTS_SCHEMA)
+        written = folder.names()
+        good_folders = [f"{folder.name}/{_GOOD}"] if _GOOD in written else []
+        if _BAD not in written:
+            return good_folders, []
+        bad = read_folders(self.spark, [f"{folder.path}/{_BAD}"], judged.drop("verdict").schema)
         rejects = explain_faults(bad, self.feed).select(
             F.col("_source_file").alias("file_path"),
             "reason",
@@ -182,65 +185,37 @@ class RawLoader:
             F.col("_loaded_at").alias("rejected_at"),
             "read_order",
         )
-        return self._write_beside_table(rejects, "rejects", _REJECTS_SCHEMA)
-
-    def _outcomes(
-        self, good: DataFrame, rejects: DataFrame, files: DataFrame | None, status: Column
-    ) -> DataFrame:
-        """One log entry per file, without its time."""
-        seen = good.select(F.col("_source_file").alias("file_name"), F.lit(True).alias("is_good"))
-        seen = seen.unionByName(rejects.withColumnRenamed("file_path", "file_name"), True)
-        if files is not None:
-            seen = seen.unionByName(files, True)
-        counts = seen.groupBy("file_name").agg(
-            F.count("is_good").alias("good_count"),
-            F.count("reason").alias("error_count"),
-            F.min_by("error_message", "read_order").alias("first_error_message"),
-        )
-        loaded_rows = F.when(status.isin(FAILED, SKIPPED), 0).otherwise(F.col("good_count"))
-        return counts.select(
-            "file_name",
-            F.lit(self.feed.name).alias("table_name"),
-            status.alias("status"),
-            loaded_rows.alias("row_count"),
-            (F.col("good_count") + F.col("error_count")).alias("row_parsed"),
-            "error_count",
-            "first_error_message",
-        )
+        return good_folders, [self._write(_REJECTS, rejects)]
 
-    def _write_log(self, entries: DataFrame, load_time: datetime) -> tuple[str, DataFrame]:
-        stamped = entries.withColumn("last_load_time", instant(load_time))
-        return self._write_beside_table(stamped, "log", _LOG_SCHEMA)
-
-    def _write_beside_table(self, rows: DataFrame, label: str, schema: str) -> tuple[str, DataFrame]:
-        folder = OwnFolder(self.spark, self.table.location.path, label)
+    def _write(self, kind: str, rows: DataFrame) -> str:
+        folder = OwnFolder(self.spark, self.table.location.path, kind)
         rows.write.parquet(folder.path)
-        return folder.name, read_folders(self.spark, [folder.path], schema)
+        return folder.name
+
+    def _read(self, kind: str, folders: list[str]) -> DataFrame:
+        return self._read_beside_table(folders, _SCHEMAS[kind])
+
+    def _read_beside_table(self, folders: list[str], schema: str) -> DataFrame:
+        paths = [f"{self.table.location.path}/{folder}" for folder in folders]
+        return read_folders(self.spark, paths, schema)
 
     def _publish(
         self,
-        row_folders: list[str],
         load_time: datetime,
         log_folder: str,
-        rejects_folder: str | None = None,
+        good_folders: Sequence[str] = (),
+        reject_folders: Sequence[str] = (),
     ) -> None:
         earlier = self.table.notes
-        changed = {
+        notes = {
             "last_load_time": load_time.isoformat(),
-            "logs": [*earlier.get("logs", []), log_folder],
+            _LOG: [*earlier.get(_LOG, []), log_folder],
+            _REJECTS: [*earlier.get(_REJECTS, []), *reject_folders],
         }
-        if rejects_folder:
-            changed["quarantines"] = [*earlier.get("quarantines", []), rejects_folder]
-        self.table.attach(row_folders, changed)
-
-    def _read_noted(self, note: str, schema: str) -> DataFrame:
-        names = self.table.notes.get(note, [])
-        return read_folders(self.spark, [f"{self.table.location.path}/{n}" for n in names], schema)
+        self.table.attach(good_folders, notes)
 
 
-def _file_status(on_error: OnError) -> Column:
-    """A file's outcome in a load that met bad records somewhere."""
-    if on_error is OnError.ABORT:
-        return F.lit(FAILED)
-    if_faulty = SKIPPED if on_error is OnError.SKIP_FILE else PARTIALLY_LOADED
-    return F.when(F.col("error_count") > 0, if_faulty).otherwise(LOADED)
+def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records that come from none of the files named in `file_name`."""
+    names = files.select(F.col("file_name").alias("_source_file"))
+    return join_lookup(records, names, "_source_file", "left_anti")

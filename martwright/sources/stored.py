@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.sources.files import Location, OwnFolder, literal_path, work_folder
-from martwright.sources.tables import empty_frame
+from martwright.sources.tables import as_struct, empty_frame
 
 _LABEL = "partition"
 _WHOLE_TABLE = "all"
@@ -89,10 +89,11 @@ class StoredTable:
         """The `partition` in which a row belongs."""
         return _label(self.partition_by).alias(_LABEL)
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: str | StructType) -> None:
+        """Create the table without rows. One that exists is left exactly as it is."""
         state = self._current()
         if not state["version"]:
-            self._publish(state, schema, {}, {})
+            self._publish(state, as_struct(schema), {}, {})
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make `rows`, with their schema, the whole content of the table."""
@@ -101,6 +102,7 @@ class StoredTable:
         self._publish(state, rows.schema, self._write(rows, state["partition_by"]), notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Add `rows` as new files."""
         self.replace_partitions((), rows, notes)
 
     def replace_partitions(
@@ -128,7 +130,7 @@ class StoredTable:
         """A place for rows that are written first and attached later, if at all."""
         return OwnFolder(self.spark, self.location.path, "rows")
 
-    def attach(self, folders: list[str], notes: dict | None = None) -> None:
+    def attach(self, folders: Collection[str], notes: dict | None = None) -> None:
         """Append rows already written to `folders`, given relative to an unpartitioned table."""
         state = self._current()
         added = dict.fromkeys(folders, _WHOLE_TABLE)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.sources.files import literal_path
+
 # The moment that reports over a data folder take as "now" unless they are given another.
 REPORT_TIME = datetime(1998, 10, 1, 6)
 
@@ -77,7 +79,7 @@ SOURCE_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder. The declared schema spares Spark a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def read_sources(
@@ -95,13 +97,19 @@ def stream_table(
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+
 
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema as an object, whether it was given as one or as a list of columns in SQL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+
+def summary_frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: str | StructType
+) -> DataFrame:
     """A handful of rows, such as one per model, as a DataFrame that needs no task to read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -50,7 +50,10 @@ class Runner:
         output_mode: str = "append",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Feed each batch to `apply`. A `large_state` is kept on disk unless the session decides."""
+        """Feed each batch to `apply`.
+
+        A `large_state` is kept on disk and not in memory, unless the session names its own store.
+        """
         spark = stream.sparkSession
 
         def hand_over(rows: DataFrame, number: int) -> None:

@@ -1,9 +1,8 @@
 """Watch the landing area and load files as they arrive."""
 
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.sources.loader import OnError, RawLoader
+from martwright.sources.loader import OnError, RawLoader, without_files
 from martwright.streaming.batches import Batch, Runner
 
 
@@ -21,7 +20,6 @@ def watch_landing(
     """
 
     def load(batch: Batch) -> None:
-        is_known = F.col("_source_file") == F.col("file_name")
-        loader.store(batch.rows.join(loader.finished_files(), is_known, "left_anti"), on_error)
+        loader.store(without_files(batch.rows, loader.finished_files()), on_error)
 
     return runner.start(loader.landing.record_stream(loader.feed, max_files_per_batch), load)

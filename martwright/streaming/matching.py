@@ -11,7 +11,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
@@ -42,19 +41,19 @@ class LineMatcher:
 
     def start(self, lines: DataFrame, orders: DataFrame, runner: Runner) -> StreamingQuery:
         """Start on streams of staged lines and staged orders."""
-        loaded_at = F.col("_loaded_at")
-        lines = lines.select("order_key", "line_number", loaded_at.alias(_LINE_TIME))
-        orders = orders.select("order_key", "customer_key", "order_date", loaded_at.alias(_HEADER_TIME))
-        arrivals = union_all([lines, orders])
+        lines = _lines(lines.withColumnRenamed("_loaded_at", _LINE_TIME))
+        headers = _headers(orders.withColumnRenamed("_loaded_at", _HEADER_TIME))
+        arrivals = union_all([lines, headers])
         self.waiting.create_if_absent(arrivals.schema)
-        self.matches.create_if_absent(StructType.fromDDL(_MATCH_SCHEMA))
+        self.matches.create_if_absent(_MATCH_SCHEMA)
         return runner.start(arrivals, self._apply)
 
     def finish(self) -> None:
         """Give up on the lines that still lack a header. Call it when both streams have ended."""
         rows, version = self.waiting.read(), self.waiting.version
         if self.matches.notes.get("finished") != version:
-            self.matches.append(self._unmatched(_lines(rows), _headers(rows)), {"finished": version})
+            given_up = self._unmatched(_lines(rows), _headers(rows))
+            self.matches.append(given_up, {"finished": version})
         self.waiting.replace(rows.limit(0))
 
     def _apply(self, batch: Batch) -> None:
@@ -79,12 +78,13 @@ class LineMatcher:
 
     def _progress(self, arrived: DataFrame) -> dict[str, datetime]:
         """The greatest load time that each stream has delivered so far."""
-        columns, notes = (_LINE_TIME, _HEADER_TIME), self.waiting.notes
-        newest = arrived.agg(*[F.max(column) for column in columns]).first()
-        return {
-            column: time or datetime.fromisoformat(notes.get(column, _NOT_STARTED.isoformat()))
-            for column, time in zip(columns, newest)
+        notes = self.waiting.notes
+        before = {
+            column: datetime.fromisoformat(notes[column]) if column in notes else _NOT_STARTED
+            for column in (_LINE_TIME, _HEADER_TIME)
         }
+        newest = [F.greatest(F.max(name), instant(time)) for name, time in before.items()]
+        return dict(zip(before, arrived.agg(*newest).first()))
 
     def _is_in_time(self) -> Column:
         return F.abs(F.col(_LINE_TIME) - F.col(_HEADER_TIME)) <= F.lit(self.patience)

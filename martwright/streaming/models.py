@@ -25,10 +25,12 @@ def maintain_line_fact(
 
     Stored rows compete with the new ones, so batches may come in any order or more than once.
     """
-    fact.create_if_absent(marts.order_items(lines, orders).schema)
+    # Equal rows count once in this fact, so equal headers need not each meet every line.
+    headers = orders.select(*marts.ITEM_HEADER_COLUMNS).distinct()
+    fact.create_if_absent(marts.order_items(lines, headers).schema)
 
     def apply(batch: Batch) -> None:
-        upsert(fact, marts.order_items(batch.rows, orders), [ITEM_KEY], resolve=_newest_load)
+        upsert(fact, marts.order_items(batch.rows, headers), [ITEM_KEY], resolve=_newest_load)
 
     return runner.start(lines, apply)
 

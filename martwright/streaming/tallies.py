@@ -19,7 +19,9 @@ DAILY_CREDITS_LAYOUT = "trunc(day, 'month')"
 DUPLICATES_LAYOUT = key_range("order_key")
 
 
-def maintain_daily_credits(metering: DataFrame, table: StoredTable, runner: Runner) -> StreamingQuery:
+def maintain_daily_credits(
+    metering: DataFrame, table: StoredTable, runner: Runner
+) -> StreamingQuery:
     """Keep each warehouse's credits per day current from a metering stream in any order."""
     totals = metering.groupBy("warehouse_name", metering_day()).agg(
         F.count("*").alias("reading_count"), rounded_credits()

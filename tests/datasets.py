@@ -276,7 +276,7 @@ def _awkward_runs(draw: random.Random, times: list[datetime]) -> list[dict]:
     def manifest() -> str | None:
         may_cycle = draw.random() < 0.25
         parents = {
-            node: draw.choices([*(nodes if may_cycle else nodes[:n]), "absent"], k=draw.randrange(4))
+            node: draw.choices([*nodes[: None if may_cycle else n], "absent"], k=draw.randrange(4))
             for n, node in enumerate(nodes)
         }
         text = json.dumps({"parent_map": parents})

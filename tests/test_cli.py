@@ -22,7 +22,8 @@ def test_from_an_empty_folder_to_the_report_of_a_daily_run(run, tmp_path, clean_
     assert run("bootstrap", warehouse, clean_dir)[0] == 0
     with pytest.raises(SystemExit, match="expected 16 fields, found 3"):
         run("load", warehouse, landing)
-    assert "lineitem: 1 new file(s)" in run("load", warehouse, landing, "--on-error", "quarantine")[1]
+    code, output = run("load", warehouse, landing, "--on-error", "quarantine")
+    assert code == 0 and "lineitem: 1 new file(s)" in output
 
     code, output = run("daily", warehouse, landing, "--gate")
     assert code == 0 and "agg_monthly_revenue: pass" in output

@@ -17,7 +17,7 @@ from martwright.plain_sql import with_dependencies
 from martwright.quality.profiles import frequent_values
 from martwright.quality.queries import approx_frequent_keys, approx_source_profile
 from martwright.sources.tables import summary_frame
-from tests.comparison import assert_rows, assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

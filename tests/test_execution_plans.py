@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.catalog import QUERIES
-from martwright.models import marts
 from martwright.models.dataset import Dataset
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import newer_than
@@ -24,7 +23,7 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def cramped(spark):
-    """A session for which test data is large: nothing is broadcast, and a few kilobytes are skew."""
+    """A session for which test data is large: nothing is broadcast, and kilobytes are skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -59,8 +58,7 @@ def test_monthly_revenue_reads_only_the_columns_it_needs(spark, sample_dir, plan
 
 
 def test_the_high_water_mark_reaches_the_scan_of_the_lines(spark, sample_dir, plan_of):
-    data = Dataset(spark, sample_dir)
-    delta = newer_than(marts.order_items(data.stg_line_items, data.stg_orders), "_loaded_at", AUGUST)
+    delta = newer_than(Dataset(spark, sample_dir).order_items_enriched, "_loaded_at", AUGUST)
     assert re.search(r"PushedFilters: .*GreaterThan\(_loaded_at", plan_of(delta))
 
 

@@ -7,6 +7,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
+from martwright.quality.audits import resent_files
 from martwright.sources.export import export_batches, orders_by_batch, read_batches
 from martwright.sources.landing import ORDERS, LandingArea, explain_faults
 from tests.comparison import assert_rows
@@ -42,7 +43,8 @@ def test_fields_bind_by_position_and_keep_their_text(spark, tmp_path):
     quoted = '"1","","O","-1.50","1998-02-28", pad ,NULL,,"a,""b""\n\\"'
     land(tmp_path, "orders/b/f.csv.gz", quoted, header="o_comment,o_orderkey")
     values = (1, None, "O", Decimal("-1.50"), date(1998, 2, 28), " pad ", "NULL", None, 'a,"b"\n\\')
-    assert_rows(LandingArea(spark, tmp_path).records(ORDERS), [(*values, None, "orders/b/f.csv.gz")])
+    records = LandingArea(spark, tmp_path).records(ORDERS)
+    assert_rows(records, [(*values, None, "orders/b/f.csv.gz")])
 
 
 def test_bad_records_keep_their_text_and_get_a_reason(spark, tmp_path):
@@ -63,6 +65,21 @@ def test_bad_records_keep_their_text_and_get_a_reason(spark, tmp_path):
     assert [row.reason for row in explained] == ["field_count"] * 2 + ["bad_value"] * 6
 
 
+def test_a_resent_file_is_found_whatever_its_order_and_quoting(spark, tmp_path):
+    one, two = order_record(1), order_record(2)
+    contents = {
+        "first": [one, two],
+        "reordered": [order_record('"2"'), one],
+        "repeating": [one, two, two],
+        "null key": [order_record("", customer=3)],
+        "null customer": [order_record(3, customer="")],
+    }
+    for name, records in contents.items():
+        land(tmp_path, f"orders/b/{name}.gz", *records)
+    copies = resent_files(LandingArea(spark, tmp_path).records(ORDERS))
+    assert_rows(copies, [("orders/b/reordered.gz", "orders/b/first.gz", 2)])
+
+
 def test_export_is_standard_gzip_csv_and_is_not_doubled(spark, tmp_path):
     orders = [order(n, o_comment=text) for n, text in enumerate(AWKWARD_TEXTS)]
     landing = LandingArea(spark, tmp_path)

@@ -96,6 +96,7 @@ def test_a_lenient_load_survives_a_stop(new_loader, faulty_delivery, on_error, l
 
     assert [new_loader().load(on_error) for _ in range(2)] == [3, 0]
     assert keys(loader) == loaded
-    assert outcomes(loader) == {GOOD: ("Loaded", 2, 2, 0), FAULTY: outcome, EMPTY: ("Loaded", 0, 0, 0)}
+    others = {GOOD: ("Loaded", 2, 2, 0), EMPTY: ("Loaded", 0, 0, 0)}
+    assert outcomes(loader) == others | {FAULTY: outcome}
     quarantined = loader.quarantine().select("file_path", "record_text")
     assert_rows(quarantined, [(FAULTY, text) for text in BAD_RECORDS])

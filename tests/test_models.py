@@ -81,9 +81,7 @@ def test_exactly_the_seeded_faults_are_reported(spark, shop):
 def test_freshness_limits_are_broken_only_beyond_them(spark):
     day = 24 * 3600
     grades = {-5: "pass", day: "pass", day + 1: "warn", 2 * day: "warn", 2 * day + 1: "error"}
-    sources = {
-        str(age): frame(spark, "raw_orders", [order(1, loaded=REPORT_TIME - timedelta(seconds=age))])
-        for age in grades
-    }
+    loads = [REPORT_TIME - timedelta(seconds=age) for age in grades]
+    sources = {str(time): frame(spark, "raw_orders", [order(1, loaded=time)]) for time in loads}
     graded = freshness(sources | {"empty": frame(spark, "raw_orders", [])}, REPORT_TIME)
     assert dict(graded.select("age_seconds", "status").collect()) == grades | {None: "error"}

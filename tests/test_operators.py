@@ -2,7 +2,7 @@ import random
 import statistics
 from datetime import datetime
 from decimal import Decimal
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tests.stops import publishing_fails
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_lookup_gives_the_rows_of_a_plain_join(spark, how):
     rows = summary_frame(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "id int, own string")
-    lookup = summary_frame(spark, [(1, "x"), (1, "y"), (0, "z"), (None, "n")], "id int, other string")
+    lookup = summary_frame(spark, [(1, "x"), (1, "y"), (0, "z"), (None, "n")], "id int, tag string")
     assert_rows(join_lookup(rows, lookup, "id", how), rows.join(lookup, "id", how).collect())
 
 
@@ -41,9 +41,7 @@ def test_running_total_carries_across_stretches(series, series_rows):
     totals = ordered.with_running_total(
         series_rows, ["name"], "step", F.floor(F.col("step") / 7), "value", "total"
     )
-    expected = [
-        (name, n, sum(values[: n + 1])) for name, values in series.items() for n in range(len(values))
-    ]
+    expected = [(name, *step) for name in series for step in enumerate(accumulate(series[name]))]
     assert_rows(totals.drop("value"), expected)
 
 
@@ -99,7 +97,8 @@ VERSIONS = [
 
 def states(spark, *days):
     rows = [(*row, day) for day in days for row in EXTRACTS[day]]
-    return summary_frame(spark, rows, "id int, tracked string, note string, valid_from timestamp_ntz")
+    schema = "id int, tracked string, note string, valid_from timestamp_ntz"
+    return summary_frame(spark, rows, schema)
 
 
 def test_history_is_the_same_in_one_pass_or_run_by_run_with_stops_and_replays(spark, tmp_path):

@@ -42,7 +42,7 @@ def test_setting_up_again_refreshes_master_data_and_keeps_loaded_rows(warehouse,
     warehouse.raw("orders").append(sources["orders"])
     set_up_raw_layer(warehouse, sources | {"customer": sources["customer"].limit(1)})
     sizes = {name: size for name, *size in raw_inventory(warehouse).collect()}
-    assert [sizes[name] for name in ("customer", "orders", "lineitem")] == [[1, 8], [2, 11], [0, 18]]
+    assert [sizes["customer"], sizes["orders"], sizes["lineitem"]] == [[1, 8], [2, 11], [0, 18]]
 
 
 def test_a_failed_assertion_leaves_the_tables_downstream_untouched(
@@ -78,7 +78,7 @@ def test_a_model_that_breaks_holds_up_only_its_dependants(warehouse, sources):
         result.raise_errors()
 
 
-def test_two_days_with_a_faulty_file_a_passing_fault_and_a_stop(spark, warehouse, sources, tmp_path):
+def test_two_days_with_a_faulty_file_a_retry_and_a_stop(spark, warehouse, sources, tmp_path):
     reported = []
     policy = RetryPolicy(retries=2, on_failure=lambda node, error: reported.append(node))
     landing = LandingArea(spark, tmp_path)
@@ -101,13 +101,24 @@ def test_two_days_with_a_faulty_file_a_passing_fault_and_a_stop(spark, warehouse
     # The corrected line repeats a key in staging, and no longer adds up to its header's total.
     resumed = run_day(warehouse, landing, policy=policy)
     assert resumed.models_with(FAIL) == ["stg_line_items", "fct_orders"]
-    assert_rows(warehouse.read("agg_monthly_revenue"), [(JUNE, "EUROPE", "AUTOMOBILE", 2, 120, 120)])
+    revenue = warehouse.read("agg_monthly_revenue")
+    assert_rows(revenue, [(JUNE, "EUROPE", "AUTOMOBILE", 2, 120, 120)])
     history = warehouse.read("snap_customers").select("market_segment", F.isnull("valid_to"))
     assert_rows(history, [("BUILDING", False), ("AUTOMOBILE", True), ("MACHINERY", True)])
     grades = warehouse.audit("freshness").groupBy("status").agg(F.count("max_loaded_at"))
     assert_rows(grades, [("pass", 6)])
 
 
+def test_a_gated_day_builds_nothing_on_a_stale_source(spark, warehouse, sources, tmp_path):
+    set_up_raw_layer(warehouse, sources)
+    land(tmp_path, "orders/day1/a.csv.gz", order_record(1))
+    result = run_day(warehouse, LandingArea(spark, tmp_path), BuildOptions(gate=True))
+    assert result.outcomes["dim_customers"].is_built
+    assert result.models_with(SKIPPED)[0] == "stg_line_items"
+    causes = run_graphs.skip_causes(warehouse.runs()).groupBy("cause_id").count()
+    assert_rows(causes, [("source.martwright.lineitem", 5)])
+
+
 def test_a_change_is_tried_beside_production_and_leaves_no_trace(
     spark, warehouse, sources, tmp_path, monkeypatch
 ):

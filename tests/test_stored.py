@@ -59,7 +59,8 @@ def test_upsert_rewrites_only_the_partitions_that_held_its_keys(
     upsert(table, summary_frame(spark, delta, SCHEMA), ["id"])
     assert_rows(table.read(), STOCK[1:3] + delta)
     assert untouched < set(table.read().inputFiles())
-    assert {Path(folder).name for folder in table.unused_folders()} == {"partition=a", "partition=c"}
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert unused == ["partition=a", "partition=c"]
 
 
 def test_columns_are_added_and_kept_but_never_retyped(spark, table):

@@ -15,6 +15,7 @@ from martwright.plain_sql import statement
 from martwright.sources.landing import ORDERS, LandingArea
 from martwright.sources.loader import RawLoader
 from martwright.sources.stored import StoredTable
+from martwright.sources.tables import stream_table
 from martwright.streaming import queries
 from martwright.streaming.batches import Runner
 from martwright.streaming.landing import watch_landing
@@ -135,11 +136,27 @@ def test_matching_when_first_one_stream_leads_and_then_the_other(spark, tmp_path
     feeder.assert_final_result()
 
 
+def test_a_running_stream_takes_new_files_and_has_receipts_of_its_own(spark, tmp_path):
+    add_file(tmp_path, "supplier", [{"s_suppkey": 1}])
+    suppliers, batches = stream_table(spark, tmp_path, "supplier", max_bytes_per_batch=1), []
+    running = Runner(f"{tmp_path}/one", timedelta(seconds=0.1)).start(suppliers, batches.append)
+    try:
+        running.processAllAvailable()
+        add_file(tmp_path, "supplier", [{"s_suppkey": 2}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    Runner(f"{tmp_path}/other").start(suppliers, batches.append).awaitTermination()
+    assert [batch.number for batch in batches] == [0, 1, 0, 1]
+    assert batches[0].stream_id == batches[1].stream_id != batches[2].stream_id
+
+
 def test_watching_the_landing_area_loads_each_good_file_once(spark, tmp_path):
     loader = RawLoader(LandingArea(spark, tmp_path), ORDERS, StoredTable(spark, tmp_path / "raw"))
 
     def watch(checkpoint: str) -> None:
-        watch_landing(loader, Runner(f"{tmp_path}/{checkpoint}")).awaitTermination()
+        runner = Runner(f"{tmp_path}/{checkpoint}")
+        watch_landing(loader, runner, max_files_per_batch=2).awaitTermination()
 
     watch("checkpoint")
     land(tmp_path, "orders/b2/good.csv.gz", order_record(1), order_record(1))
