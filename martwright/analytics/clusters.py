@@ -7,8 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import COPIES, collapse
 from martwright.sources.stored import materialized
 
+# The width of a grid cell in standard deviations, small beside the width of a cluster.
+_GRID_STEP = 0.05
+
 
 def ordering_habits(orders: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """Per known customer with a dated order: `recency_days`, `order_count` and `total_spent`."""
@@ -28,7 +32,9 @@ def assign_clusters(habits: DataFrame, clusters: int = 5, starts: int = 2) -> Da
     """Add each customer's k-means `cluster`, numbered from 0.
 
     Counts and amounts have long tails, so their logarithms are used, and all three features are
-    scaled alike. The tightest result of several seeded `starts` is kept.
+    scaled alike. Customers are counted on a fine grid, and the centres are fitted to its weighted
+    cells, so an iteration costs the same however many customers there are. The tightest result of
+    several seeded `starts` is kept, and each customer then goes to the nearest centre.
     """
     features = [
         F.col("recency_days").cast("double"),
@@ -38,13 +44,13 @@ def assign_clusters(habits: DataFrame, clusters: int = 5, starts: int = 2) -> Da
     scaled = _standardised(habits, features)
     if not scaled:
         return habits.withColumn("cluster", F.lit(0))
-    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    with materialized(habits.sparkSession, points.select("features")) as training:
-        models = [
-            KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(training)
-            for seed in range(starts)
-        ]
+    cell = F.array(*[F.rint(feature / _GRID_STEP) * _GRID_STEP for feature in scaled])
+    with materialized(habits.sparkSession, collapse(habits, cell.alias("cell"))) as cells:
+        training = cells.withColumn("features", array_to_vector("cell"))
+        k_means = KMeans(k=clusters, tol=0.02, weightCol=COPIES, predictionCol="cluster")
+        models = [k_means.fit(training, {k_means.seed: seed}) for seed in range(starts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     return tightest.transform(points).drop("features")
 
 

@@ -11,6 +11,7 @@ from martwright.functions.times import month_of, period_of, within_last
 from martwright.operators.joins import join_lookup
 from martwright.operators.ordered import with_running_total
 
+# The warehouse that runs the model builds, and how far back the cost reports look.
 TRANSFORM_WAREHOUSE = "TRANSFORM_WH"
 REPORT_SPAN = timedelta(days=30)
 

@@ -16,6 +16,7 @@ FATAL = ("error", "fail")
 BROKEN = (*FATAL, "runtime error")
 SKIPPED = "skipped"
 
+# How many nodes a report ranks, and how many characters of a message it shows.
 SLOWEST_SHOWN = 5
 MESSAGE_SHOWN = 80
 

@@ -9,6 +9,7 @@ from martwright.functions.text import statement_shape
 from martwright.functions.times import within_last
 from martwright.operators.joins import join_lookup
 
+# The query tag that the model build puts on its statements.
 BUILD_TAG = "retail_build"
 
 _ELAPSED = "total_elapsed_time"

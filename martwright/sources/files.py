@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright.session import shared_folder
 
+# How Spark spells a null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A path on a Hadoop file system: a mounted disk, HDFS or an object store."""
@@ -45,11 +48,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def partitions(self, column: str) -> dict[str, str]:
+    def partitions(self, column: str) -> dict[str, str | None]:
         """The folders that a write partitioned by `column` made here, and the value of each."""
         prefix = f"{column}="
         folders = [name for name in self.names() if name.startswith(prefix)]
-        return {name: unquote(name.removeprefix(prefix)) for name in folders}
+        values = {name: unquote(name.removeprefix(prefix)) for name in folders}
+        return {name: None if value == _NULL_PARTITION else value for name, value in values.items()}
 
     def make_folder(self) -> None:
         if not self.exists():

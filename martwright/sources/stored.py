@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.operators.joins import union_all
 from martwright.sources.files import Location, OwnFolder, literal_path, work_folder
 from martwright.sources.tables import as_struct, empty_frame
 
 _LABEL = "partition"
 _WHOLE_TABLE = "all"
+_NO_VALUE = "none"
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str | StructType) -> DataFrame:
@@ -86,8 +88,10 @@ class StoredTable:
         return read_folders(self.spark, folders, StructType.fromJson(state["schema"]))
 
     def partition_label(self) -> Column:
-        """The `partition` in which a row belongs."""
-        return _label(self.partition_by).alias(_LABEL)
+        """The `partition` in which a row belongs: its value as text, or 'none' for a null."""
+        value = F.expr(self.partition_by) if self.partition_by else F.lit(_WHOLE_TABLE)
+        text = F.nullif(value.cast("string"), F.lit(""))
+        return F.coalesce(text, F.lit(_NO_VALUE)).alias(_LABEL)
 
     def create_if_absent(self, schema: str | StructType) -> None:
         """Create the table without rows. One that exists is left exactly as it is."""
@@ -156,17 +160,17 @@ class StoredTable:
         self, rows: DataFrame, partition_by: str | None, carried: DataFrame | None = None
     ) -> dict[str, str]:
         """Write rows aside, and return the partition label of each folder written."""
-        folder, label = self.new_folder(), _label(partition_by)
-        if partition_by is not None:
-            # This splits a hot partition over many tasks, and gives a small one a single file.
-            rows = rows.withColumn(_LABEL, label).hint("rebalance", _LABEL).drop(_LABEL)
-        if carried is not None:
-            rows = rows.unionByName(carried, allowMissingColumns=True)
+        folder = self.new_folder()
+        parts = [rows] if carried is None else [rows, carried]
         if partition_by is None:
-            rows.write.parquet(folder.path)
+            union_all(parts).write.parquet(folder.path)
             return {folder.name: _WHOLE_TABLE}
-        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(folder.path)
-        return {f"{folder.name}/{name}": value for name, value in folder.partitions(_LABEL).items()}
+        new, *grouped = [part.withColumn(_LABEL, F.expr(partition_by)) for part in parts]
+        # Rebalancing splits a hot partition over many tasks, and gives a small one a single file.
+        balanced = union_all([new.hint("rebalance", _LABEL), *grouped])
+        balanced.write.partitionBy(_LABEL).parquet(folder.path)
+        labels = folder.partitions(_LABEL)
+        return {f"{folder.name}/{name}": label or _NO_VALUE for name, label in labels.items()}
 
     def _pointer(self, version: int) -> Location:
         return self._pointers / f"{version:010d}"
@@ -200,12 +204,6 @@ def work_table(spark: SparkSession, label: str, partition_by: str | None = None)
     return StoredTable(spark, work_folder(spark, label).path, partition_by)
 
 
-def _label(partition_by: str | None) -> Column:
-    if partition_by is None:
-        return F.lit(_WHOLE_TABLE)
-    return F.expr(f"coalesce(nullif(cast({partition_by} as string), ''), 'none')")
-
-
 def _widen(stored: dict | None, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type in place."""
     fields = {field.name: field for field in StructType.fromJson(stored)} if stored else {}

@@ -25,11 +25,13 @@ def maintain_line_fact(
 
     Stored rows compete with the new ones, so batches may come in any order or more than once.
     """
-    # Equal rows count once in this fact, so equal headers need not each meet every line.
-    headers = orders.select(*marts.ITEM_HEADER_COLUMNS).distinct()
-    fact.create_if_absent(marts.order_items(lines, headers).schema)
+    fact.create_if_absent(marts.order_items(lines, orders).schema)
 
     def apply(batch: Batch) -> None:
+        # Equal rows count once in this fact, so equal headers need not each meet every line.
+        wanted = batch.rows.select("order_key").distinct()
+        headers = join_lookup(orders, wanted, "order_key", "left_semi")
+        headers = headers.select(*marts.ITEM_HEADER_COLUMNS).distinct()
         upsert(fact, marts.order_items(batch.rows, headers), [ITEM_KEY], resolve=_newest_load)
 
     return runner.start(lines, apply)
