@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.catalog import QUERIES
 from martwright.models.line_fact import LineFact
@@ -13,13 +14,16 @@ from martwright.monitoring.run_folder import report_folder
 from martwright.plans.bootstrap import MASTER_SOURCES, raw_inventory, set_up_raw_layer
 from martwright.plans.build import ERROR, FAIL, SKIPPED, BuildOptions, BuildResult, build_models
 from martwright.plans.daily import DAILY_RETRIES, run_day
-from martwright.plans.project import open_models
+from martwright.plans.project import MODELS, open_models
+from martwright.plans.review import review_change
 from martwright.plans.run import RetryPolicy, StepFailed
 from martwright.plans.warehouse import Warehouse
 from martwright.session import build_session
-from martwright.sources.landing import FEEDS, LandingArea
+from martwright.sources.landing import FEEDS, ORDER_PREVIEW, ORDERS, LandingArea
 from martwright.sources.loader import LoadAborted, OnError, RawLoader
 from martwright.sources.tables import read_sources
+from martwright.streaming.batches import Runner
+from martwright.streaming.landing import watch_landing
 
 
 def bootstrap(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -30,6 +34,14 @@ def bootstrap(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def landed(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the files of a landing area and a few order records, without loading anything."""
+    landing = LandingArea(spark, args.landing)
+    _show(landing.files().orderBy(F.desc("modified_at")))
+    _show(landing.peek(ORDERS, ORDER_PREVIEW))
+    return 0
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the new order files and then the new line files, without building anything."""
     warehouse, landing = Warehouse(spark, args.warehouse), LandingArea(spark, args.landing)
@@ -39,6 +51,16 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load one feed's files as they land, rejecting those with a bad record."""
+    warehouse, landing = Warehouse(spark, args.warehouse), LandingArea(spark, args.landing)
+    (feed,) = [feed for feed in FEEDS if feed.name == args.feed]
+    every = timedelta(seconds=args.every) if args.every else None
+    runner = Runner(f"{warehouse.root.path}/streams/{feed.name}", every)
+    watch_landing(RawLoader(landing, feed, warehouse.raw(feed.name)), runner).awaitTermination()
+    return 0
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and test every model from the warehouse's raw tables, or from a data folder's."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -63,6 +85,23 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def review(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Try this checkout's version of some models beside a warehouse. Fails if tests get worse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    changes = {model.name: model.define for model in MODELS if model.name in args.models}
+    report = review_change(warehouse, warehouse.sources(), changes)
+    _show(report)
+    is_worse = F.col("proposed_failures") > F.col("production_failures")
+    return 0 if report.where(is_worse | (F.col("status") == ERROR)).isEmpty() else 1
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the folders that no table of a warehouse uses any more, for a retention job."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+    return 0
+
+
 def run_report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the report of a build result file, or of each in a folder. Fails if a run failed."""
     exit_code = 0
@@ -110,9 +149,15 @@ def _parser() -> argparse.ArgumentParser:
     gate = dict(action="store_true", help="let a failed assertion block the models downstream")
     add(bootstrap, "warehouse", "data")
 
+    add(landed, "landing")
+
     options = add(load, "warehouse", "landing")
     options.add_argument("--on-error", choices=[mode.value for mode in OnError], default="abort")
 
+    options = add(watch, "warehouse", "landing")
+    options.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    options.add_argument("--every", type=float, metavar="SECONDS", help="keep looking this often")
+
     options = add(build, "warehouse")
     options.add_argument("--data", help="read the raw tables from this data folder")
     options.add_argument("--gate", **gate)
@@ -127,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("first_month", type=month, help="as YYYY-MM")
     options.add_argument("last_month", type=month, help="as YYYY-MM")
 
+    options = add(review, "warehouse")
+    names = [model.name for model in MODELS]
+    options.add_argument("models", nargs="+", choices=names, metavar="model", help="what changed")
+
+    add(unused, "warehouse")
     add(run_report, "results")
 
     listing = "\n".join(f"  {name}: {f.__doc__.splitlines()[0]}" for name, f in QUERIES.items())

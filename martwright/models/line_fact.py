@@ -16,6 +16,8 @@ from martwright.operators.upsert import high_water_mark, newer_than, upsert
 from martwright.sources.stored import StoredTable
 
 ITEM_KEY = "order_item_key"
+# What that key is a hash of. These identify the same rows, and are far cheaper to scan and shuffle.
+NATURAL_KEY = ("order_key", "line_number")
 BY_ORDER_MONTH = "trunc(order_date, 'month')"
 
 _RESUME_AFTER = "resume_after"
@@ -33,6 +35,7 @@ class LineFact:
         self._rejections = StoredTable(spark, f"{path}/rejected_keys", "run_number")
 
     def read(self) -> DataFrame:
+        """The fact as it is stored now."""
         return self.table.read()
 
     def mark(self) -> datetime | None:
@@ -51,7 +54,7 @@ class LineFact:
         then starts there without scanning the fact for its mark.
         """
         delta = newer_than(items, "_loaded_at", self.mark())
-        upsert(self.table, delta, [ITEM_KEY], notes=_resume_after(loaded_through))
+        upsert(self.table, delta, NATURAL_KEY, notes=_resume_after(loaded_through))
 
     def merge(self, items: DataFrame) -> DataFrame:
         """Like `refresh`, for a fact that holds each key once. Returns the keys it rejected.
@@ -66,7 +69,7 @@ class LineFact:
         self._rejections.replace_partitions([str(run_number)], repeats)
         rejected = self._rejections.read([str(run_number)])
         accepted = join_lookup(delta, rejected, ITEM_KEY, "left_anti")
-        upsert(self.table, accepted, [ITEM_KEY], notes=_resume_after(None))
+        upsert(self.table, accepted, NATURAL_KEY, notes=_resume_after(None))
         return rejected
 
     def rejected_keys(self) -> DataFrame:

@@ -4,6 +4,7 @@
     models/<model>             the facts, the dimensions, the summary and the customer history
     audit/<kind>/<run id>/     the assertion and freshness outcomes of each run
     runs/<run id>.json         the status and time of each step of a run
+    streams/<source>           the progress of a stream that watches the landing area
 
 A development or review environment is simply another root.
 """
@@ -38,6 +39,7 @@ class Warehouse:
         self.view_prefix = view_prefix
 
     def raw(self, source: str) -> StoredTable:
+        """The raw table of a source, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root.path}/raw/{source}")
 
     def sources(self) -> dict[str, DataFrame]:
@@ -51,6 +53,12 @@ class Warehouse:
         """A stored model as it was last built."""
         return StoredTable(self.spark, self.model_path(model)).read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses any more; see `StoredTable.unused_folders`."""
+        layers = [self.root / "raw", self.root / "models"]
+        paths = [(layer / name).path for layer in layers for name in layer.names()]
+        return [found for path in paths for found in StoredTable(self.spark, path).unused_folders()]
+
     def write_audit(self, kind: str, run_id: str, name: str, outcomes: Sequence[Row]) -> None:
         """Keep the few outcomes of one step of a run; `kind` is 'assertions' or 'freshness'."""
         lines = [json.dumps({"run_id": run_id} | row.asDict(), default=str) for row in outcomes]

@@ -62,6 +62,9 @@ ORDERS = Feed("orders", ORDER_FIELDS)
 LINES = Feed("lineitem", LINE_FIELDS)
 FEEDS = (ORDERS, LINES)
 
+# The fields, by position, that tell at a glance whether an order file is what it should be.
+ORDER_PREVIEW = {"orderkey": 1, "custkey": 2, "orderdate": 5}
+
 
 class LandingArea:
     """Read-only access to landed files. Nothing here loads a file or marks it as loaded."""

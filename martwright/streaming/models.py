@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.models import marts
 from martwright.models.customer_history import CUSTOMER_HISTORY, extract_states
-from martwright.models.line_fact import ITEM_KEY
+from martwright.models.line_fact import ITEM_KEY, NATURAL_KEY
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import upsert
 from martwright.sources.stored import StoredTable
@@ -32,7 +32,7 @@ def maintain_line_fact(
         wanted = batch.rows.select("order_key").distinct()
         headers = join_lookup(orders, wanted, "order_key", "left_semi")
         headers = headers.select(*marts.ITEM_HEADER_COLUMNS).distinct()
-        upsert(fact, marts.order_items(batch.rows, headers), [ITEM_KEY], resolve=_newest_load)
+        upsert(fact, marts.order_items(batch.rows, headers), NATURAL_KEY, resolve=_newest_load)
 
     return runner.start(lines, apply)
 
@@ -66,8 +66,8 @@ def maintain_customer_history(
 
 def _newest_load(items: DataFrame) -> DataFrame:
     """The distinct rows of each key's latest load. Rows that differ within that load all stay."""
-    newest = items.groupBy(ITEM_KEY).agg(F.max("_loaded_at").alias("_loaded_at"))
-    return join_lookup(items, newest, [ITEM_KEY, "_loaded_at"], "left_semi").distinct()
+    newest = items.groupBy(*NATURAL_KEY).agg(F.max("_loaded_at").alias("_loaded_at"))
+    return join_lookup(items, newest, newest.columns, "left_semi", nulls_match=True).distinct()
 
 
 def _without_rows(stream: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Stop a job at the worst moment: after its rows are written, just before they are published."""
+"""Break a job at the worst moments: in the middle of a task, or just before it publishes."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from martwright.sources.files import Location
 
@@ -23,3 +25,14 @@ def publishing_fails(table: str, times: int = 1_000) -> Iterator[list[str]]:
         patch.setattr(Location, "create_text", create_or_fail)
         yield refused
     assert refused, f"nothing tried to publish {table}"
+
+
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task dies on its first attempt, after it has handed them on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)

@@ -3,6 +3,7 @@
 import pytest
 
 from martwright import cli
+from martwright.plans.warehouse import Warehouse
 from tests.datasets import land, line_record, order_record
 
 
@@ -12,7 +13,7 @@ def run(spark, monkeypatch, capsys):
     return lambda *words: (cli.main(list(map(str, words))), capsys.readouterr().out)
 
 
-def test_from_an_empty_folder_to_the_report_of_a_daily_run(run, tmp_path, clean_dir):
+def test_from_an_empty_folder_to_the_report_of_a_daily_run(run, spark, tmp_path, clean_dir):
     warehouse, landing = tmp_path / "warehouse", tmp_path / "landing"
     land(landing, "orders/day1/a.csv.gz", order_record(1))
     land(landing, "lineitem/day1/a.csv.gz", line_record(1), "not,a,line")
@@ -20,14 +21,20 @@ def test_from_an_empty_folder_to_the_report_of_a_daily_run(run, tmp_path, clean_
     with pytest.raises(SystemExit, match="no table at"):
         run("build", warehouse)
     assert run("bootstrap", warehouse, clean_dir)[0] == 0
+    assert "1998-06-15" in run("landed", landing)[1]
+    assert run("watch", warehouse, landing, "orders")[0] == 0
     with pytest.raises(SystemExit, match="expected 16 fields, found 3"):
         run("load", warehouse, landing)
     code, output = run("load", warehouse, landing, "--on-error", "quarantine")
-    assert code == 0 and "lineitem: 1 new file(s)" in output
+    assert code == 0 and "orders: 0 new file(s)\nlineitem: 1 new file(s)" in output
 
     code, output = run("daily", warehouse, landing, "--gate")
     assert code == 0 and "agg_monthly_revenue: pass" in output
     assert run("backfill", warehouse, "1998-06", "1998-06")[0] == 0
+    (replaced,) = run("unused", warehouse)[1].splitlines()
+    (live_file,) = Warehouse(spark, warehouse).read("fct_order_items").inputFiles()
+    assert "fct_order_items" in replaced and replaced not in live_file
+    assert run("review", warehouse, "dim_parts")[0] == 0
     code, output = run("run-report", warehouse / "runs")
     assert code == 0 and "0 not successful" in output
 

@@ -10,7 +10,7 @@ from martwright.sources.loader import LoadAborted, OnError, RawLoader
 from martwright.sources.stored import StoredTable
 from tests.comparison import assert_rows
 from tests.datasets import AUGUST, JULY, land, order_record
-from tests.stops import publishing_fails
+from tests.stops import losing_each_task_once, publishing_fails
 
 GOOD, FAULTY, EMPTY = (f"orders/b1/{name}.csv.gz" for name in ("good [1]", "faulty", "empty"))
 BAD_RECORDS = [order_record(4, day="soon"), "5,short", "5,short"]
@@ -100,3 +100,10 @@ def test_a_lenient_load_survives_a_stop(new_loader, faulty_delivery, on_error, l
     assert outcomes(loader) == others | {FAULTY: outcome}
     quarantined = loader.quarantine().select("file_path", "record_text")
     assert_rows(quarantined, [(FAULTY, text) for text in BAD_RECORDS])
+
+
+def test_tasks_that_are_lost_and_repeated_double_nothing(new_loader, faulty_delivery):
+    loader = new_loader()
+    loader.store(losing_each_task_once(loader.landing.records(ORDERS)), OnError.QUARANTINE)
+    assert keys(loader) == [1, 1, 3]
+    assert loader.quarantine().count() == len(BAD_RECORDS)
