@@ -62,8 +62,9 @@ class History:
         """Close and open versions in a stored history that is partitioned `BY_OPENNESS`."""
         if table.partition_by != BY_OPENNESS:
             raise ValueError(f"{table.location.path} is not laid out as a history table")
-        open_versions = table.read([_OPEN]) if table.exists() else None
-        table.replace_partitions([_OPEN], self.versions(states, open_versions))
+        with table.held():
+            open_versions = table.read([_OPEN]) if table.exists() else None
+            table.replace_partitions([_OPEN], self.versions(states, open_versions))
 
     def _unambiguous(self, states: DataFrame) -> DataFrame:
         """One row per key and moment. Null keys, and keys whose rows disagree, say nothing."""

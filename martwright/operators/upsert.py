@@ -18,6 +18,8 @@ from martwright.sources.stored import StoredTable, materialized
 # of their partitions are then copied without a shuffle. Beyond it, they go through a shuffle join.
 MAX_BROADCAST_KEYS = 1_000_000
 
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 def high_water_mark(table: StoredTable, column: str) -> datetime | None:
     """The greatest stored value of a timestamp column; None if the table is absent or empty."""
@@ -33,7 +35,7 @@ def upsert(
     table: StoredTable,
     delta: DataFrame,
     key: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame] | None = None,
+    resolve: Resolver | None = None,
     notes: dict | None = None,
 ) -> None:
     """Replace the stored rows of every key in `delta`, and insert the keys that are new.
@@ -41,39 +43,50 @@ def upsert(
     By default all delta rows are taken, repeats included. With `resolve`, the stored and the new
     rows of those keys compete, and the rows it returns are kept. Null keys equal each other.
     """
-    if not table.has_files():
-        table.append(resolve(delta) if resolve else delta, notes)
-        return
-
-    def having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return join_lookup(rows, keys.select(*key), key, how, nulls_match=True)
-
-    with materialized(table.spark, delta) as incoming:
-        matched = having(table.read(), incoming.select(*key).distinct(), "left_semi")
-        located = matched.select(*key, table.partition_label()).distinct()
-        with materialized(table.spark, located) as replaced:
-            keys_by_partition = dict(replaced.groupBy("partition").count().collect())
-            are_few = sum(keys_by_partition.values()) <= MAX_BROADCAST_KEYS
-            keys = F.broadcast(replaced) if are_few else replaced
-            touched = table.read(keys_by_partition)
-            if resolve:
-                incoming = resolve(union_all([having(touched, keys, "left_semi"), incoming]))
-            survivors = having(touched, keys, "left_anti")
-            if are_few:
-                table.replace_partitions(keys_by_partition, incoming, notes, carried=survivors)
-            else:
-                table.replace_partitions(keys_by_partition, union_all([survivors, incoming]), notes)
+    with table.held():
+        if not table.has_files():
+            table.append(resolve(delta) if resolve else delta, notes)
+            return
+        with materialized(table.spark, delta) as incoming:
+            matched = _having(table.read(), incoming.select(*key).distinct(), "left_semi")
+            located = matched.select(*key, table.partition_label()).distinct()
+            with materialized(table.spark, located) as replaced:
+                _replace_keys(table, replaced, incoming, resolve, notes)
 
 
 def update_where(table: StoredTable, condition: Column, assignments: dict[str, Column]) -> None:
     """Set columns in the stored rows for which `condition` is true; null counts as false."""
-    labels = table.read().where(condition).select(table.partition_label()).distinct()
-    touched = [label for (label,) in labels.collect()]
-    if not touched:
-        return
-    rows = table.read(touched)
-    changes = {
-        name: F.when(condition, value).otherwise(F.col(name)).cast(rows.schema[name].dataType)
-        for name, value in assignments.items()
-    }
-    table.replace_partitions(touched, rows.withColumns(changes))
+    with table.held():
+        stored = table.read()
+        changes = {
+            name: F.when(condition, value).otherwise(F.col(name)).cast(stored.schema[name].dataType)
+            for name, value in assignments.items()
+        }
+        labels = stored.where(condition).select(table.partition_label()).distinct()
+        if touched := [label for (label,) in labels.collect()]:
+            table.replace_partitions(touched, table.read(touched).withColumns(changes))
+
+
+def _replace_keys(
+    table: StoredTable,
+    replaced: DataFrame,
+    incoming: DataFrame,
+    resolve: Resolver | None,
+    notes: dict | None,
+) -> None:
+    """Rewrite the partitions of the `replaced` keys without those keys, and add the new rows."""
+    keys_by_partition = dict(replaced.groupBy("partition").count().collect())
+    are_few = sum(keys_by_partition.values()) <= MAX_BROADCAST_KEYS
+    keys = F.broadcast(replaced.drop("partition")) if are_few else replaced.drop("partition")
+    touched = table.read(keys_by_partition)
+    if resolve:
+        incoming = resolve(union_all([_having(touched, keys, "left_semi"), incoming]))
+    survivors = _having(touched, keys, "left_anti")
+    if are_few:
+        table.replace_partitions(keys_by_partition, incoming, notes, carried=survivors)
+    else:
+        table.replace_partitions(keys_by_partition, union_all([survivors, incoming]), notes)
+
+
+def _having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return join_lookup(rows, keys, keys.columns, how, nulls_match=True)

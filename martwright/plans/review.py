@@ -30,6 +30,7 @@ def review_change(
     Only the changed models and those downstream are built; the rest is read from production, which
     is never written. The area is dropped afterwards, whatever happens. The report has one row per
     rebuilt model, comparing its columns, its rows and its assertion failures with production's.
+    The area's line fact is built whole, so any drift in production's shows as a difference too.
     """
     spark = production.spark
     models = affected_models(changes)

@@ -51,7 +51,7 @@ def export_batches(rows: DataFrame, landing: LandingArea, feed: Feed) -> list[st
     delivered before is left as it is: under fresh file names, its rows would be loaded twice.
     """
     feed_folder = landing.root / feed.name
-    new_rows = rows.where(~F.col("batch_name").isin(feed_folder.names()))
+    new_rows = rows.dropna(subset="batch_name").where(~rows.batch_name.isin(feed_folder.names()))
     with OwnFolder(landing.spark, feed_folder.path, "_export") as draft:
         (
             new_rows.select(*feed.schema.names, "batch_name")

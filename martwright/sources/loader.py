@@ -104,11 +104,12 @@ class RawLoader:
 
         Raises `LoadAborted` if a record is bad and `on_error` says to abort.
         """
-        pending = self.pending_files()
-        # Spark plans every scan from a list of paths. This one holds only the new files' names.
-        names = [name for (name,) in pending.collect()]
-        if names:
-            self.store(self.landing.records(self.feed, names), on_error, pending, loaded_at)
+        with self.table.held():
+            pending = self.pending_files()
+            # Spark plans every scan from a list of paths. This one holds only the new files' names.
+            names = [name for (name,) in pending.collect()]
+            if names:
+                self.store(self.landing.records(self.feed, names), on_error, pending, loaded_at)
         return len(names)
 
     def store(

@@ -55,6 +55,7 @@ class StoredTable:
         self._pointers = self.location / "_pointers"
         self._partition_by = partition_by
         self._state: dict | None = None
+        self._is_held = False
 
     @property
     def version(self) -> int:
@@ -72,7 +73,21 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Keep to the present version for a block that reads the table and then changes it once.
+
+        If another writer gets in between, the change raises `FileExistsError` and has no effect.
+        """
+        self._current()
+        was_held, self._is_held = self._is_held, True
+        try:
+            yield
+        finally:
+            self._is_held = was_held
+
     def has_files(self) -> bool:
+        """False means that the table has no rows, which is then known without a scan."""
         return bool(self._current()["folders"])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -182,7 +197,7 @@ class StoredTable:
             version = max(map(int, filter(str.isdigit, self._pointers.names())), default=0)
         else:
             version = self._state["version"]
-        while self._pointer(version + 1).exists():
+        while not self._is_held and self._pointer(version + 1).exists():
             version += 1
         if version != self._state["version"]:
             self._state = json.loads(self._pointer(version).read_text())

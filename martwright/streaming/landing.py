@@ -20,6 +20,7 @@ def watch_landing(
     """
 
     def load(batch: Batch) -> None:
-        loader.store(without_files(batch.rows, loader.finished_files()), on_error)
+        with loader.table.held():
+            loader.store(without_files(batch.rows, loader.finished_files()), on_error)
 
     return runner.start(loader.landing.record_stream(loader.feed, max_files_per_batch), load)

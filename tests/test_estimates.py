@@ -13,7 +13,7 @@ from martwright.analytics import queries as analytics
 from martwright.analytics.clusters import assign_clusters
 from martwright.analytics.delivery import LateDeliveryModel
 from martwright.monitoring.queries import approx_query_percentiles
-from martwright.plain_sql import with_dependencies
+from martwright.plain_sql import statement
 from martwright.quality.profiles import frequent_values
 from martwright.quality.queries import approx_frequent_keys, approx_source_profile
 from martwright.sources.tables import summary_frame
@@ -25,73 +25,66 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def fetch(data_dir: str, sql: str) -> list[tuple]:
-    return connect(data_dir).sql(with_dependencies(sql)).fetchall()
+def fetch(data_dir: str, name: str) -> list[tuple]:
+    return connect(data_dir).sql(statement(name)).fetchall()
+
+
+def by_pair(rows: list) -> dict:
+    """Rows under their first two values, which must identify them."""
+    keyed = {(first, second): rest for first, second, *rest in rows}
+    assert len(keyed) == len(rows)
+    return keyed
 
 
 def is_near(estimate: int, exact: int) -> bool:
-    return abs(estimate - exact) <= max(2, 0.05 * exact)
+    return abs(estimate - exact) <= max(2, 0.05 * exact) and (estimate == 0) == (exact == 0)
 
 
-def assert_frequent(reported: list, values: list) -> None:
-    counts = Counter(value for value in values if value is not None)
-    total = counts.total()
-    assert {value for value in counts if counts[value] > 0.01 * total} <= {r[1] for r in reported}
-    for _, value, estimate, total_rows in reported:
+def assert_frequent(reported: dict, exact: dict) -> None:
+    assert {key for key, (count, total) in exact.items() if count > 0.01 * total} <= set(reported)
+    for key, (estimate, total_rows) in reported.items():
+        count, total = exact[key]
         assert total_rows == total
-        assert counts[value] >= 0.005 * total >= abs(estimate - counts[value])
+        assert count >= 0.005 * total >= abs(estimate - count)
 
 
 def test_source_profile(spark, data_dir):
-    profile, tables = approx_source_profile(spark, data_dir).collect(), connect(data_dir)
-    assert len(profile) == 29
-    for source, column, row_count, null_count, estimate in profile:
-        counts = f"count(*), count({column}), count(DISTINCT {column})"
-        ((rows, filled, distinct),) = tables.sql(f"SELECT {counts} FROM raw_{source}").fetchall()
-        assert (row_count, null_count) == (rows, rows - filled)
-        assert is_near(estimate, distinct) and (estimate == 0) == (distinct == 0)
+    estimated = by_pair(approx_source_profile(spark, data_dir).collect())
+    exact = by_pair(fetch(data_dir, "exact_source_profile"))
+    assert len(estimated) == 29 and set(estimated) == set(exact)
+    for column, (*counts, distinct_count) in estimated.items():
+        assert counts == exact[column][:2] and is_near(distinct_count, exact[column][2])
 
 
 def test_frequent_keys(spark, data_dir):
-    reported = approx_frequent_keys(spark, data_dir).collect()
-    columns = {"l_partkey": "raw_lineitem", "l_suppkey": "raw_lineitem", "o_custkey": "raw_orders"}
-    for column, table in columns.items():
-        values = [value for (value,) in fetch(data_dir, f"SELECT {column} FROM {table}")]
-        assert_frequent([row for row in reported if row.column_name == column], values)
+    reported = by_pair(approx_frequent_keys(spark, data_dir).collect())
+    assert_frequent(reported, by_pair(fetch(data_dir, "exact_key_counts")))
 
 
 def test_frequent_values_among_far_more_than_the_sketch_can_track(spark):
     per_mille = F.col("id") % 1000
     value = F.when(per_mille < 11, -1).when(per_mille < 15, -2).when(per_mille < 990, F.col("id"))
     rows = spark.range(200_000).select(value.alias("value"))
-    reported = frequent_values(rows, ["value"]).collect()
-    assert_frequent(reported, rows.toArrow()["value"].to_pylist())
+    counts = Counter(rows.toArrow()["value"].drop_null().to_pylist())
+    total = counts.total()
+    exact = {("value", value): (count, total) for value, count in counts.items()}
+    assert_frequent(by_pair(frequent_values(rows, ["value"]).collect()), exact)
 
 
 def test_active_customers(spark, data_dir):
-    pairs = """-- uses: dim_customers
-        SELECT year(o_orderdate) * 12 + month(o_orderdate), region_name, list(customer_key)
-        FROM raw_orders JOIN dim_customers ON customer_key = o_custkey
-        WHERE o_orderdate IS NOT NULL GROUP BY ALL"""
-    exact = {(month, region): keys for month, region, keys in fetch(data_dir, pairs)}
-    estimated = analytics.approx_active_customers(spark, data_dir).collect()
-    assert len(estimated) == len(exact)
-    for day, region, order_count, this_month, three_months in estimated:
-        month = day.year * 12 + day.month
-        trailing = {key for back in range(3) for key in exact.get((month - back, region), [])}
-        assert order_count == len(exact[month, region])
-        assert is_near(this_month, len(set(exact[month, region])))
-        assert is_near(three_months, len(trailing))
+    estimated = by_pair(analytics.approx_active_customers(spark, data_dir).collect())
+    exact = by_pair(fetch(data_dir, "exact_active_customers"))
+    assert set(estimated) == set(exact)
+    for group, (order_count, *estimates) in estimated.items():
+        assert order_count == exact[group][0] and all(map(is_near, estimates, exact[group][1:]))
 
 
 def test_query_percentiles(spark, data_dir):
-    groups = """SELECT warehouse_name, query_tag, list_sort(list(total_elapsed_time))
-        FROM query_history WHERE total_elapsed_time IS NOT NULL GROUP BY ALL"""
-    exact = {(warehouse, tag): times for warehouse, tag, times in fetch(data_dir, groups)}
-    estimated = approx_query_percentiles(spark, data_dir).collect()
-    assert len(estimated) == len(exact)
-    for warehouse, tag, count, *estimates in estimated:
-        times = exact[warehouse, tag]
+    estimated = by_pair(approx_query_percentiles(spark, data_dir).collect())
+    exact = by_pair(fetch(data_dir, "sorted_statement_times"))
+    assert set(estimated) == set(exact)
+    for group, (count, *estimates) in estimated.items():
+        (times,) = exact[group]
         assert count == len(times) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
             first = max(math.floor((quantile - 0.005) * count), 1)
@@ -99,12 +92,8 @@ def test_query_percentiles(spark, data_dir):
 
 
 def test_customer_clusters_are_tight(spark, data_dir):
-    habits = """SELECT o_custkey, DATE '1998-10-01' - max(o_orderdate), count(*),
-            ifnull(sum(o_totalprice), 0)
-        FROM raw_orders SEMI JOIN raw_customer ON c_custkey = o_custkey
-        WHERE o_orderdate IS NOT NULL GROUP BY o_custkey"""
     rows = analytics.customer_clusters(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], fetch(data_dir, habits))
+    assert_same_rows([row[:4] for row in rows], fetch(data_dir, "ordering_habits"))
     if rows:
         _, recency, count, spent, labels = np.array(rows, dtype=float).T
         points = np.column_stack([recency, np.log(count), np.log1p(spent.clip(0))])
@@ -125,10 +114,7 @@ def test_fewer_kinds_of_customer_than_clusters(spark, kinds):
 
 
 def test_late_delivery_model_scores_every_new_line(spark, data_dir):
-    items = """-- uses: order_items_enriched
-        SELECT order_date >= '1998-07-01', order_key, line_number, is_late_delivery
-        FROM order_items_enriched WHERE order_date IS NOT NULL"""
-    rows = fetch(data_dir, items)
+    rows = fetch(data_dir, "delivery_outcomes")
     scored = analytics.late_delivery_model(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in scored], [row for is_new, *row in rows if is_new])
     assert all(0 <= row.late_probability <= 1 for row in scored)

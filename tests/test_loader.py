@@ -107,3 +107,19 @@ def test_tasks_that_are_lost_and_repeated_double_nothing(new_loader, faulty_deli
     loader.store(losing_each_task_once(loader.landing.records(ORDERS)), OnError.QUARANTINE)
     assert keys(loader) == [1, 1, 3]
     assert loader.quarantine().count() == len(BAD_RECORDS)
+
+
+def test_of_two_overlapping_loads_only_one_takes_effect(new_loader, tmp_path, monkeypatch):
+    land(tmp_path, GOOD, order_record(1))
+    slow = new_loader()
+    pending_files = slow.pending_files
+
+    def pending_files_then_overtaken():
+        pending = pending_files()
+        new_loader().load()
+        return pending
+
+    monkeypatch.setattr(slow, "pending_files", pending_files_then_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.load()
+    assert keys(slow) == [1]
