@@ -45,7 +45,7 @@ class LineFact:
 
     def rebuild(self, items: DataFrame) -> None:
         """Replace the whole fact."""
-        self.table.replace(items, _resume_after(None))
+        self.table.replace(self.table.grouped(items), _resume_after(None))
 
     def refresh(self, items: DataFrame, loaded_through: datetime | None = None) -> None:
         """Replace the stored rows of each newly loaded key by all of its new rows.
@@ -86,7 +86,8 @@ class LineFact:
         # The rebuilt months may hold lines that no run has seen yet. Were the mark to follow them,
         # the next run would skip the same load's lines in every other month.
         keep_mark = _resume_after(self.mark() or datetime.min)
-        self.table.replace_partitions(list(map(str, months)), items.where(in_range), keep_mark)
+        rebuilt = self.table.grouped(items.where(in_range))
+        self.table.replace_partitions(list(map(str, months)), rebuilt, keep_mark)
 
 
 def _resume_after(moment: datetime | None) -> dict:

@@ -47,7 +47,7 @@ def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each priced line with each header of its order. Lines without a header drop out."""
     headers = orders.select(*ITEM_HEADER_COLUMNS)
     # Amounts are worked out after the join, so the shuffle carries three narrow decimals, not five.
-    return priced_lines(lines.join(headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
+    return priced_lines(join_lookup(lines, headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
 
 
 def collapsed_items(lines: DataFrame, orders: DataFrame, *header: str | Column) -> DataFrame:

@@ -21,9 +21,7 @@ SLOWEST_SHOWN = 5
 MESSAGE_SHOWN = 80
 
 # Times are read as text, so that one of the wrong type costs a value and not the whole run.
-_RESULT_MEMBERS = (
-    "results array<struct<unique_id string, status string, execution_time string, message string>>"
-)
+_ENTRY = "struct<unique_id string, status string, execution_time string, message string>"
 
 
 def with_results(runs: DataFrame) -> DataFrame:
@@ -38,8 +36,11 @@ def with_results(runs: DataFrame) -> DataFrame:
             entry.message.alias("message"),
         )
 
-    results = F.transform(json_object("results_json", _RESULT_MEMBERS).results, typed)
-    return runs.withColumn("results", results).drop("results_json")
+    at_once = json_object("results_json", f"results array<{_ENTRY}>").results
+    # An entry that is no object spoils that. Only then are the entries parsed one by one.
+    texts = json_object("results_json", "results array<string>").results
+    results = F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, _ENTRY)))
+    return runs.withColumn("results", F.transform(results, typed)).drop("results_json")
 
 
 def entries(runs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def join_lookup(
     nulls_match: bool = False,
     also: Column | None = None,
 ) -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `lookup` that has few rows per key.
+    """Join `rows` to a `lookup` on `key`, in such a way that a hot key can always be split.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A lookup that was just grouped by

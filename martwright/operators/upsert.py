@@ -45,7 +45,7 @@ def upsert(
     """
     with table.held():
         if not table.has_files():
-            table.append(resolve(delta) if resolve else delta, notes)
+            table.append(table.grouped(resolve(delta) if resolve else delta), notes)
             return
         with materialized(table.spark, delta) as incoming:
             matched = _having(table.read(), incoming.select(*key).distinct(), "left_semi")
@@ -83,9 +83,10 @@ def _replace_keys(
         incoming = resolve(union_all([_having(touched, keys, "left_semi"), incoming]))
     survivors = _having(touched, keys, "left_anti")
     if are_few:
-        table.replace_partitions(keys_by_partition, incoming, notes, carried=survivors)
+        rows = union_all([survivors, table.grouped(incoming)])
     else:
-        table.replace_partitions(keys_by_partition, union_all([survivors, incoming]), notes)
+        rows = table.grouped(union_all([survivors, incoming]))
+    table.replace_partitions(keys_by_partition, rows, notes)
 
 
 def _having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -56,8 +56,8 @@ def export_batches(rows: DataFrame, landing: LandingArea, feed: Feed) -> list[st
         (
             new_rows.select(*feed.schema.names, "batch_name")
             .write.partitionBy("batch_name")
-            .options(**CSV_DIALECT, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE)
-            .csv(draft.path)
+            .options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+            .csv(draft.path, compression="gzip", lineSep="\n")
         )
         batches = draft.partitions("batch_name")
         for folder, batch in batches.items():

@@ -16,7 +16,7 @@ from martwright.sources.files import Location, literal_path
 from martwright.sources.tables import ANY_FILE_AGE, AUDIT_FIELDS, LINE_FIELDS, ORDER_FIELDS
 
 # The file format agreed with the order system: a header record, optional double quotes with
-# doubled quotes inside, no trimming, and null for an empty field.
+# doubled quotes inside, no trimming, and null for an empty field. Records end as the header does.
 CSV_DIALECT = {
     "header": True,
     "quote": '"',
@@ -25,7 +25,6 @@ CSV_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
 }
 
 BAD_RECORD = "record_text"
@@ -35,6 +34,8 @@ _READ_OPTIONS = CSV_DIALECT | {
     "recursiveFileLookup": True,
     "columnNameOfCorruptRecord": BAD_RECORD,
     "enableDateTimeParsingFallback": False,
+    # Left unset, this is the NUL character, which then vanishes from text next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     # Under its default locale Spark drops commas from decimals and would read "1,5" as 15. This
     # locale writes a decimal point and has no use for commas, so such a value is refused.
     "locale": "de-CH",

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.joins import union_all
 from martwright.sources.files import Location, OwnFolder, literal_path, work_folder
 from martwright.sources.tables import as_struct, empty_frame
 
@@ -108,6 +107,16 @@ class StoredTable:
         text = F.nullif(value.cast("string"), F.lit(""))
         return F.coalesce(text, F.lit(_NO_VALUE)).alias(_LABEL)
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that span many partitions, so that not every task writes a file to each.
+
+        A hot partition is spread over many tasks, and a small one gets a single file.
+        """
+        partition_by = self.partition_by
+        if partition_by is None:
+            return rows
+        return rows.withColumn(_LABEL, F.expr(partition_by)).hint("rebalance", _LABEL).drop(_LABEL)
+
     def create_if_absent(self, schema: str | StructType) -> None:
         """Create the table without rows. One that exists is left exactly as it is."""
         state = self._current()
@@ -125,25 +134,17 @@ class StoredTable:
         self.replace_partitions((), rows, notes)
 
     def replace_partitions(
-        self,
-        partitions: Collection[str],
-        rows: DataFrame,
-        notes: dict | None = None,
-        carried: DataFrame | None = None,
+        self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None
     ) -> None:
         """Empty the named partitions and add `rows`, wherever they belong, in one step.
 
         Columns that are new in `rows` are added to the table and columns missing from them are
         kept. Either way, rows that lack a column read as null and no other file is rewritten.
-
-        `carried` rows are added too. They must come from a scan of this table with no shuffle in
-        between, which leaves them grouped by partition, so they are written without a shuffle.
         """
         state = self._current()
         schema = _widen(state.get("schema"), rows.schema)
         kept = {name: label for name, label in state["folders"].items() if label not in partitions}
-        written = self._write(rows, state["partition_by"], carried)
-        self._publish(state, schema, kept | written, notes)
+        self._publish(state, schema, kept | self._write(rows, state["partition_by"]), notes)
 
     def new_folder(self) -> OwnFolder:
         """A place for rows that are written first and attached later, if at all."""
@@ -171,19 +172,13 @@ class StoredTable:
                 unused += [f"{name}/{part}" for part in (self.location / name).partitions(_LABEL)]
         return [f"{self.location.path}/{folder}" for folder in unused if folder not in used]
 
-    def _write(
-        self, rows: DataFrame, partition_by: str | None, carried: DataFrame | None = None
-    ) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         """Write rows aside, and return the partition label of each folder written."""
         folder = self.new_folder()
-        parts = [rows] if carried is None else [rows, carried]
         if partition_by is None:
-            union_all(parts).write.parquet(folder.path)
+            rows.write.parquet(folder.path)
             return {folder.name: _WHOLE_TABLE}
-        new, *grouped = [part.withColumn(_LABEL, F.expr(partition_by)) for part in parts]
-        # Rebalancing splits a hot partition over many tasks, and gives a small one a single file.
-        balanced = union_all([new.hint("rebalance", _LABEL), *grouped])
-        balanced.write.partitionBy(_LABEL).parquet(folder.path)
+        rows.withColumn(_LABEL, F.expr(partition_by)).write.partitionBy(_LABEL).parquet(folder.path)
         labels = folder.partitions(_LABEL)
         return {f"{folder.name}/{name}": label or _NO_VALUE for name, label in labels.items()}
 

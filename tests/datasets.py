@@ -27,6 +27,7 @@ AWKWARD_TEXTS = [
     "NULL",
     'a "quoted", word',
     '"',
+    'nul\0"\0',
     "two\nlines",
     "carriage\rreturn\r\n",
     "back\\slash\\",
@@ -286,7 +287,8 @@ def _awkward_runs(draw: random.Random, times: list[datetime]) -> list[dict]:
     damaged = [json.dumps(value) for value in ({}, [], None, {"results": None}, {"results": {}})]
     damaged += ["", str({"results": []})]
     damaged += [results()[:-1], results()[:-2], results() + " x", results() * 2, f"[{results()}]"]
-    documents = [*damaged, '{"results": [null, {}]}', *[results() for _ in range(60)]]
+    odd_entries = [None, {}, 5, [], "text", {"status": "fail", "execution_time": "soon"}]
+    documents = [*damaged, json.dumps({"results": odd_entries}), *[results() for _ in range(60)]]
     return [
         {
             "run_id": f"run {n}",

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.catalog import QUERIES
+from martwright.models import marts
 from martwright.models.dataset import Dataset
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import newer_than
@@ -43,6 +45,21 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(cramped, plan_
     assert "skew=true" in plan_of(result)
 
 
+def test_a_hot_order_is_split_when_its_items_are_then_grouped_by_order(cramped, clean_dir, plan_of):
+    def spread(model: DataFrame, order_key: Column) -> DataFrame:
+        fields = model.drop("order_key").schema
+        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return cramped.range(90_000, numPartitions=8).select(order_key.alias("order_key"), *blanks)
+
+    data = Dataset(cramped, clean_dir)
+    lines = spread(data.stg_line_items, F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    lines = lines.withColumn("quantity", F.rand(1))
+    totals = marts.order_totals(marts.order_items(lines, spread(data.stg_orders, F.col("id"))))
+    largest = totals.where("item_count > 1")
+    assert [row.item_count for row in largest.collect()] == [30_000]
+    assert "skew=true" in plan_of(largest)
+
+
 def test_monthly_revenue_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(Dataset(spark, sample_dir).agg_monthly_revenue)
     scanned = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
@@ -77,13 +94,13 @@ def test_work_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of, name, w
 
 
 @pytest.mark.parametrize(
-    "name, documents",
-    [("run_summary", 1), ("run_problems", 1), ("run_slowest_nodes", 1), ("run_critical_path", 2)],
+    "name", ["run_summary", "run_problems", "run_slowest_nodes", "run_critical_path"]
 )
-def test_run_reports_parse_once_and_never_shuffle(spark, sample_dir, plan_of, name, documents):
+def test_run_reports_repeat_no_parse_and_never_shuffle(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "Exchange" not in plan
-    assert plan.count('{"body":[') == documents
+    parsed_schemas = re.findall(r"from_json\((StructField\(body.*?)concat", plan)
+    assert 0 < len(parsed_schemas) == len(set(parsed_schemas)) == plan.count('{"body":[')
 
 
 @pytest.mark.parametrize(

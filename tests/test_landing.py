@@ -47,6 +47,13 @@ def test_fields_bind_by_position_and_keep_their_text(spark, tmp_path):
     assert_rows(records, [(*values, None, "orders/b/f.csv.gz")])
 
 
+def test_windows_line_ends_are_not_part_of_the_last_field(spark, tmp_path):
+    records = [order_record(1, comment=text) + "\r" for text in ("plain", '"quoted"', "")]
+    land(tmp_path, "orders/b/f.csv.gz", *records, header="header\r")
+    rows = LandingArea(spark, tmp_path).records(ORDERS).collect()
+    assert [row.o_comment for row in rows if not row.record_text] == ["plain", "quoted", None]
+
+
 def test_bad_records_keep_their_text_and_get_a_reason(spark, tmp_path):
     long_comment = '"' + 'many, ""words""\n' * 2000 + '"'
     faults = {
