@@ -123,3 +123,11 @@ def test_of_two_overlapping_loads_only_one_takes_effect(new_loader, tmp_path, mo
     with pytest.raises(FileExistsError):
         slow.load()
     assert keys(slow) == [1]
+
+
+def test_a_file_cut_short_fails_the_load_by_name(new_loader, tmp_path):
+    file = land(tmp_path, FAULTY, *map(order_record, range(5000)))
+    file.write_bytes(file.read_bytes()[:-2000])
+    with pytest.raises(Exception, match="faulty.csv.gz"):
+        new_loader().load(OnError.QUARANTINE)
+    assert keys(new_loader()) == []

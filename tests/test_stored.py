@@ -100,3 +100,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = {"spark.checkpoint.dir": "hdfs:///shared/"}
     assert shared_folder(SimpleNamespace(conf=named, sparkContext=context)) == "hdfs:///shared"
+
+
+def test_a_local_session_without_one_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(session)).is_dir()
+    assert [shared_folder(session)] == chosen[1:]
