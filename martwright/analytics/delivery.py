@@ -73,6 +73,7 @@ class LateDeliveryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LateDeliveryModel":
+        """The model that `train` stored at `path`."""
         return cls(PipelineModel.load(f"{path}/regression"), _read_supplier_risks(spark, path))
 
     def score(self, items: DataFrame) -> DataFrame:

@@ -127,6 +127,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     try:
         return args.command(build_session(), args)
@@ -189,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def month(text: str) -> date:
+    """The first day of a month given as YYYY-MM."""
     return date.fromisoformat(f"{text}-01")
 
 

@@ -20,14 +20,18 @@ class RowCheck:
     column: str
 
     def is_broken(self) -> Column:
+        """True for a row that breaks the rule; false or null for one that passes."""
         raise NotImplementedError
 
     def violations(self, rows: DataFrame) -> DataFrame:
+        """The rows that break the rule."""
         return rows.where(self.is_broken())
 
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
+    """Every row must have a value. An empty string is one."""
+
     name = "not_null"
 
     def is_broken(self) -> Column:
@@ -65,6 +69,7 @@ class Unique:
     name = "unique"
 
     def violations(self, rows: DataFrame) -> DataFrame:
+        """Each repeated value, with the `n_records` that hold it."""
         counted = _count_values(rows.where(F.col(self.column).isNotNull()), self.column)
         return counted.where(F.col("n_records") > 1)
 
@@ -78,6 +83,7 @@ class AcceptedValues:
     name = "accepted_values"
 
     def violations(self, rows: DataFrame) -> DataFrame:
+        """Each value outside the list, with the `n_records` that hold it."""
         return _count_values(rows.where(~F.col(self.column).isin(*self.values)), self.column)
 
 
@@ -91,6 +97,7 @@ class Relationship:
     name = "relationships"
 
     def violations(self, rows: DataFrame, parent_rows: DataFrame) -> DataFrame:
+        """The rows whose value no parent row has."""
         known = parent_rows.select(F.col(self.field).alias(self.column)).distinct()
         linked = rows.where(F.col(self.column).isNotNull())
         return join_lookup(linked, known, self.column, "left_anti")

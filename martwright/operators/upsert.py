@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
-from martwright.sources.stored import StoredTable, materialized
+from martwright.sources.stored import PARTITION, StoredTable, materialized
 
 # Up to this many replaced keys, some tens of megabytes, are sent to every executor. The other rows
 # of their partitions are then copied without a shuffle. Beyond it, they go through a shuffle join.
@@ -75,9 +75,9 @@ def _replace_keys(
     notes: dict | None,
 ) -> None:
     """Rewrite the partitions of the `replaced` keys without those keys, and add the new rows."""
-    keys_by_partition = dict(replaced.groupBy("partition").count().collect())
+    keys_by_partition = dict(replaced.groupBy(PARTITION).count().collect())
     are_few = sum(keys_by_partition.values()) <= MAX_BROADCAST_KEYS
-    keys = F.broadcast(replaced.drop("partition")) if are_few else replaced.drop("partition")
+    keys = F.broadcast(replaced.drop(PARTITION)) if are_few else replaced.drop(PARTITION)
     touched = table.read(keys_by_partition)
     if resolve:
         incoming = resolve(union_all([_having(touched, keys, "left_semi"), incoming]))

@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and fitted models have none."""
     return name in _FILES
 
 

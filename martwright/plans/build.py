@@ -58,10 +58,12 @@ class Outcome:
 
     @property
     def failed_checks(self) -> int:
+        """How many of the model's assertions failed."""
         return sum(assertion.failures > 0 for assertion in self.assertions)
 
     @property
     def failures(self) -> int:
+        """How many offending rows and values those assertions found together."""
         return sum(assertion.failures for assertion in self.assertions)
 
 
@@ -73,6 +75,7 @@ class BuildResult:
     outcomes: dict[str, Outcome]
 
     def models_with(self, *statuses: str) -> list[str]:
+        """The names of the models that ended in one of the statuses, in build order."""
         return [name for name, outcome in self.outcomes.items() if outcome.status in statuses]
 
     def raise_errors(self) -> "BuildResult":
@@ -111,6 +114,8 @@ class Build:
         self._tested: dict[str, Future[Outcome]] = {}
 
     def execute(self, models: Sequence[Model] = MODELS) -> BuildResult:
+        """Build and test `models`, each of which must stand after those that it depends on."""
+
         def submit(task, model: Model) -> Future[Outcome]:
             return threads.submit(inheritable_thread_target(self.warehouse.spark)(task), model)
 

@@ -21,6 +21,7 @@ class StepFailed(Exception):
 
 
 def log_failure(node: str, error: Exception) -> None:
+    """The default way to report a step that has run out of retries."""
     log.error("%s failed for good: %s", node, error)
 
 

@@ -47,6 +47,7 @@ class Warehouse:
         return {source: self.raw(source).read() for source in SOURCE_TABLES}
 
     def model_path(self, model: str) -> str:
+        """Where a stored model lies."""
         return f"{self.root.path}/models/{model}"
 
     def read(self, model: str) -> DataFrame:
@@ -70,6 +71,7 @@ class Warehouse:
         return reader.json((self.root / f"audit/{kind}").scan_paths(), recursiveFileLookup=True)
 
     def write_run_record(self, run_id: str, record: dict) -> None:
+        """Keep the record of a finished run."""
         (self.root / f"runs/{run_id}.json").create_text(json.dumps(record, indent=2))
 
     def runs(self) -> DataFrame:

@@ -106,11 +106,16 @@ class RawLoader:
         """
         with self.table.held():
             pending = self.pending_files()
-            # Spark plans every scan from a list of paths. This one holds only the new files' names.
-            names = [name for (name,) in pending.collect()]
-            if names:
-                self.store(self.landing.records(self.feed, names), on_error, pending, loaded_at)
-        return len(names)
+            # A first load may be years of history, and scans the feed's folder as it is. A later
+            # one fetches the names of its few new files, as Spark needs paths to plan a scan.
+            if self.finished_files().isEmpty():
+                paths, count = None, pending.count()
+            else:
+                paths = [name for (name,) in pending.collect()]
+                count = len(paths)
+            if count:
+                self.store(self.landing.records(self.feed, paths), on_error, pending, loaded_at)
+        return count
 
     def store(
         self,

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from martwright.sources.files import Location, OwnFolder, literal_path, work_folder
 from martwright.sources.tables import as_struct, empty_frame
 
-_LABEL = "partition"
+# The column, and the prefix of the folders, that holds the label of a partition.
+PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 _NO_VALUE = "none"
 
@@ -102,10 +103,10 @@ class StoredTable:
         return read_folders(self.spark, folders, StructType.fromJson(state["schema"]))
 
     def partition_label(self) -> Column:
-        """The `partition` in which a row belongs: its value as text, or 'none' for a null."""
+        """The partition in which a row belongs: its value as text, or 'none' for a null."""
         value = F.expr(self.partition_by) if self.partition_by else F.lit(_WHOLE_TABLE)
         text = F.nullif(value.cast("string"), F.lit(""))
-        return F.coalesce(text, F.lit(_NO_VALUE)).alias(_LABEL)
+        return F.coalesce(text, F.lit(_NO_VALUE)).alias(PARTITION)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that span many partitions, so that not every task writes a file to each.
@@ -115,7 +116,8 @@ class StoredTable:
         partition_by = self.partition_by
         if partition_by is None:
             return rows
-        return rows.withColumn(_LABEL, F.expr(partition_by)).hint("rebalance", _LABEL).drop(_LABEL)
+        labelled = rows.withColumn(PARTITION, F.expr(partition_by))
+        return labelled.hint("rebalance", PARTITION).drop(PARTITION)
 
     def create_if_absent(self, schema: str | StructType) -> None:
         """Create the table without rows. One that exists is left exactly as it is."""
@@ -169,7 +171,8 @@ class StoredTable:
             if name.startswith("rows-") and name not in partly_used:
                 unused.append(name)
             elif name in partly_used:
-                unused += [f"{name}/{part}" for part in (self.location / name).partitions(_LABEL)]
+                parts = (self.location / name).partitions(PARTITION)
+                unused += [f"{name}/{part}" for part in parts]
         return [f"{self.location.path}/{folder}" for folder in unused if folder not in used]
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
@@ -178,8 +181,9 @@ class StoredTable:
         if partition_by is None:
             rows.write.parquet(folder.path)
             return {folder.name: _WHOLE_TABLE}
-        rows.withColumn(_LABEL, F.expr(partition_by)).write.partitionBy(_LABEL).parquet(folder.path)
-        labels = folder.partitions(_LABEL)
+        labelled = rows.withColumn(PARTITION, F.expr(partition_by))
+        labelled.write.partitionBy(PARTITION).parquet(folder.path)
+        labels = folder.partitions(PARTITION)
         return {f"{folder.name}/{name}": label or _NO_VALUE for name, label in labels.items()}
 
     def _pointer(self, version: int) -> Location:

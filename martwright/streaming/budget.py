@@ -29,6 +29,7 @@ class BudgetWatch:
     disorder: timedelta = timedelta(hours=3)
 
     def start(self, metering: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start on a stream of metering rows."""
         nothing = empty_frame(metering.sparkSession, metering.schema)
         self.usage.create_if_absent(usage_steps(nothing).schema)
         self.alerts.create_if_absent(budget_alerts(nothing, self.budget).schema)

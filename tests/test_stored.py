@@ -60,7 +60,7 @@ def test_upsert_rewrites_only_the_partitions_that_held_its_keys(
     assert_rows(table.read(), STOCK[1:3] + delta)
     assert untouched < set(table.read().inputFiles())
     unused = [Path(folder).name for folder in table.unused_folders()]
-    assert unused == ["partition=a", "partition=c"]
+    assert unused == ["_partition=a", "_partition=c"]
 
 
 def test_columns_are_added_and_kept_but_never_retyped(spark, table):
