@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.checks import Unique
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import COPIES, join_lookup
 from martwright.operators.upsert import high_water_mark, newer_than, upsert
 from martwright.sources.stored import StoredTable
 
@@ -60,7 +60,8 @@ class LineFact:
         """Like `refresh`, for a fact that holds each key once. Returns the keys it rejected.
 
         When a key has several new rows, nothing says which is right: none is applied, its stored
-        row stays, and the key is recorded in `rejected_keys`.
+        row stays, and the key is recorded in `rejected_keys`. `items` may count their repeats in
+        a `copies` column, as `marts.unpaired_items` does.
         """
         delta = newer_than(items, "_loaded_at", self.mark())
         # A run that is repeated after a stop has the same number, and replaces its own report.
@@ -68,7 +69,7 @@ class LineFact:
         repeats = Unique(ITEM_KEY).violations(delta).withColumn("run_number", F.lit(run_number))
         self._rejections.replace_partitions([str(run_number)], repeats)
         rejected = self._rejections.read([str(run_number)])
-        accepted = join_lookup(delta, rejected, ITEM_KEY, "left_anti")
+        accepted = join_lookup(delta, rejected, ITEM_KEY, "left_anti").drop(COPIES)
         upsert(self.table, accepted, NATURAL_KEY, notes=_resume_after(None))
         return rejected
 

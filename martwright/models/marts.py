@@ -55,6 +55,18 @@ def collapsed_items(lines: DataFrame, orders: DataFrame, *header: str | Column)
     return priced_lines(join_lookup(lines, collapse(orders, "order_key", *header), "order_key"))
 
 
+def unpaired_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """`order_items` for a merge: each line once, with its order's number of headers as `copies`.
+
+    A merge rejects the lines of an order with several headers, so it needs to count those pairs
+    but not to form them. Only rows with one copy carry the values of a real header.
+    """
+    values = [F.min(name).alias(name) for name in ITEM_HEADER_COLUMNS if name != "order_key"]
+    headers = orders.groupBy("order_key").agg(*values, F.count("*").alias(COPIES))
+    items = priced_lines(join_lookup(lines, headers, "order_key"))
+    return items.select(*ORDER_ITEM_COLUMNS, COPIES)
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order key: the number of items, their quantity and amounts, and how many came late."""
     return items.groupBy("order_key").agg(

@@ -4,7 +4,7 @@ Views are published in the session under their own names. Tables are written to
 cluster's shared folder and returned as read back.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,14 +184,16 @@ def update_customer_segment(
 
 
 def items_seen_by_runs(
-    data: Dataset, run_times: Sequence[datetime] = RUN_TIMES
+    data: Dataset,
+    run_times: Sequence[datetime],
+    model: Callable[[DataFrame, DataFrame], DataFrame] = marts.order_items,
 ) -> Iterator[DataFrame]:
     """The order items that a run would have seen at each of the times, and then today's."""
+    lines, orders = data.stg_line_items, data.stg_orders
     for run_time in run_times:
         is_loaded = F.col("_loaded_at") < instant(run_time)
-        lines, orders = data.stg_line_items.where(is_loaded), data.stg_orders.where(is_loaded)
-        yield marts.order_items(lines, orders)
-    yield data.order_items_enriched
+        yield model(lines.where(is_loaded), orders.where(is_loaded))
+    yield model(lines, orders)
 
 
 def _refreshed_line_fact(data: Dataset, run_times: Sequence[datetime]) -> LineFact:
@@ -203,7 +205,7 @@ def _refreshed_line_fact(data: Dataset, run_times: Sequence[datetime]) -> LineFa
 
 def _merged_line_fact(data: Dataset, run_times: Sequence[datetime]) -> LineFact:
     fact = LineFact(data.spark, work_folder(data.spark, "fct_order_items").path)
-    for items in items_seen_by_runs(data, run_times):
+    for items in items_seen_by_runs(data, run_times, marts.unpaired_items):
         fact.merge(items)
     return fact
 

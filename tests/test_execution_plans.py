@@ -11,7 +11,7 @@ from martwright.models import marts
 from martwright.models.dataset import Dataset
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import newer_than
-from tests.datasets import AUGUST
+from tests.datasets import AUGUST, clean_tables, customer, line, order, write_folder
 
 
 @pytest.fixture
@@ -60,6 +60,19 @@ def test_a_hot_order_is_split_when_its_items_are_then_grouped_by_order(cramped,
     assert "skew=true" in plan_of(largest)
 
 
+def test_a_key_that_is_hot_in_every_table_is_counted_and_never_paired(spark, tmp_path):
+    copies = 40_000
+    repeated = {"raw_orders": order(1), "raw_lineitem": line(1), "raw_customer": customer(1)}
+    tables = clean_tables() | {name: [row] * copies for name, row in repeated.items()}
+    data_dir = write_folder(tmp_path, tables)
+
+    (revenue,) = QUERIES["agg_monthly_revenue"](spark, data_dir).collect()
+    assert (revenue.order_count, revenue.net_revenue) == (copies**2, 100 * copies**4)
+    repeats = QUERIES["check_unique"](spark, data_dir).where("relation = 'fct_order_items'")
+    assert repeats.first().n_records == copies**2
+    assert QUERIES["merge_rejected_keys"](spark, data_dir).first().n_records == copies**2
+
+
 def test_monthly_revenue_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(Dataset(spark, sample_dir).agg_monthly_revenue)
     scanned = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
