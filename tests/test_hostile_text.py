@@ -13,7 +13,7 @@ from tests.datasets import frame, order
 
 
 def test_any_text_survives_an_export_and_a_load(spark, tmp_path):
-    draw, pieces = random.Random(1), [*"a ,\"'\n\r\\\t\0#é📦﻿ ", "NULL", "\\N"]
+    draw, pieces = random.Random(1), [*"a ,\"'\n\r\\\t\0#é📦\ufeff\u2028", "NULL", "\\N"]
 
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randint(1, 6)))
