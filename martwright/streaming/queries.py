@@ -18,6 +18,10 @@ from martwright.streaming.batches import Runner
 from martwright.streaming.budget import BudgetWatch
 from martwright.streaming.matching import LineMatcher
 
+# The running totals work off a backlog in pieces of this size, so that a restart repeats little.
+# The other jobs take it whole: they scan a large table per batch, or need their input in order.
+TALLY_BATCH_BYTES = 256 * 1024**3
+
 
 def stream_fct_order_items(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The line fact kept from a stream of lines, with the newest load of each line winning."""
@@ -51,7 +55,8 @@ def stream_duplicate_keys(spark: SparkSession, sf_dir: str, root: str | None = N
     """The line keys that were delivered more than once, in the same load or any later one."""
     root, runner = _job(spark, root)
     duplicates = StoredTable(spark, f"{root}/duplicates", tallies.DUPLICATES_LAYOUT)
-    tallies.watch_duplicate_lines(_lines(spark, sf_dir), duplicates, runner).awaitTermination()
+    lines = stage_lines(stream_table(spark, sf_dir, "raw_lineitem", TALLY_BATCH_BYTES))
+    tallies.watch_duplicate_lines(lines, duplicates, runner).awaitTermination()
     return duplicates.read()
 
 
@@ -59,7 +64,7 @@ def stream_credits_by_day(spark: SparkSession, sf_dir: str, root: str | None = N
     """Every warehouse's daily credits, kept from a metering stream that comes in any order."""
     root, runner = _job(spark, root)
     totals = StoredTable(spark, f"{root}/totals", tallies.DAILY_CREDITS_LAYOUT)
-    metering = stream_table(spark, sf_dir, "metering_history")
+    metering = stream_table(spark, sf_dir, "metering_history", TALLY_BATCH_BYTES)
     tallies.maintain_daily_credits(metering, totals, runner).awaitTermination()
     return totals.read()
 

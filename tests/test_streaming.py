@@ -78,6 +78,12 @@ def test_rows_in_any_order(spark, tmp_path, query, table):
     feeder.add(**{table: second}).assert_final_result()
 
 
+def test_the_keys_seen_are_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    Feeder(spark, tmp_path, queries.stream_duplicate_keys).run()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_several_extracts_in_one_batch_each_give_versions(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, queries.stream_customer_history, "customer_extracts")
     extracts = TABLES["customer_extracts"]
