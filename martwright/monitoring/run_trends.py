@@ -17,26 +17,23 @@ def node_reliability(entries: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     is_bad = F.when(status.isin(*BROKEN), True).when(status.isin(*SUCCESSFUL, "warn"), False)
-    judged = entries.where(F.col("unique_id").isNotNull()).withColumn("is_bad", is_bad)
-    counts = judged.groupBy("unique_id").agg(
-        F.count("*").alias("entry_count"),
-        F.count_if(~F.col("is_bad")).alias("good_count"),
-        F.count_if("is_bad").alias("bad_count"),
-        F.count_if(status == SKIPPED).alias("skipped_count"),
-        F.max(F.when(F.col("is_bad"), F.col("written_at"))).alias("last_failed_at"),
-    )
-    flips = count_changes(
-        judged.where(F.col("is_bad").isNotNull()),
+    counted = {
+        "entry_count": F.lit(True),
+        "good_count": ~F.col("is_bad"),
+        "bad_count": F.col("is_bad"),
+        "skipped_count": status == SKIPPED,
+    }
+    per_node = count_changes(
+        entries.where(F.col("unique_id").isNotNull()).withColumn("is_bad", is_bad),
         groups=["unique_id"],
         order=["written_at", "run_id", "position"],
         stretch=period_of("written_at", timedelta(hours=1)),
         value="is_bad",
+        last_failed_at=(F.max, F.when(F.col("is_bad"), F.col("written_at"))),
+        **{name: (F.sum, F.when(applies, 1).otherwise(0)) for name, applies in counted.items()},
     )
-    return counts.join(flips, "unique_id", "left").select(
-        *counts.drop("last_failed_at").columns,
-        F.zeroifnull("changes").alias("flip_count"),
-        "last_failed_at",
-    )
+    flip_count = F.col("changes").alias("flip_count")
+    return per_node.select("unique_id", *counted, flip_count, "last_failed_at")
 
 
 def node_slowdowns(

@@ -4,7 +4,7 @@ A plain window sends every row of a group to the same task. These operators cut
 stretches of the ordering, work within the stretches in parallel, and combine one row per stretch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,26 +57,40 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
 
 
 def count_changes(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], stretch: Column, value: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    stretch: Column,
+    value: str,
+    **totals: tuple[Callable, Column],
 ) -> DataFrame:
-    """Per group, the number of `changes` of the non-null `value` from one row to the next."""
+    """Per group, the number of `changes` from one non-null `value` to the next.
+
+    Further `totals` over all rows come from the same pass. Each is an aggregate and its input,
+    and the aggregate must be one that can be applied to its own results, such as sum or max.
+    """
     keys = [*groups, "_stretch"]
     within = Window.partitionBy(*keys).orderBy(*order)
     stretches = (
-        rows.withColumn("_stretch", stretch)
+        # Null values get stretches of their own, after all others, where they separate nothing.
+        rows.withColumn("_stretch", F.struct(F.isnull(value), stretch))
         .withColumns({"_before": F.lag(value).over(within), "_after": F.lead(value).over(within)})
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("_before") != F.col(value)).alias("_inside"),
             F.max(F.when(F.col("_before").isNull(), F.col(value))).alias("_first"),
             F.max(F.when(F.col("_after").isNull(), F.col(value))).alias("_last"),
+            *[aggregate(column).alias(name) for name, (aggregate, column) in totals.items()],
         )
     )
     across = Window.partitionBy(*groups).orderBy("_stretch")
     return (
         stretches.withColumn("_at_edge", F.lag("_last").over(across) != F.col("_first"))
         .groupBy(*groups)
-        .agg((F.sum("_inside") + F.count_if("_at_edge")).alias("changes"))
+        .agg(
+            (F.sum("_inside") + F.count_if("_at_edge")).alias("changes"),
+            *[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()],
+        )
     )
 
 

@@ -20,6 +20,9 @@ from martwright.sources.landing import BAD_RECORD, Feed, LandingArea, explain_fa
 from martwright.sources.stored import StoredTable, read_folders
 from martwright.sources.tables import empty_frame
 
+# Every load reads the log, so its folders are merged into one when there are more than this.
+MAX_LOG_FOLDERS = 30
+
 _GOOD, _BAD = "verdict=good", "verdict=bad"
 
 # What a load keeps beside its rows. The table's notes list the folders of each kind.
@@ -213,9 +216,12 @@ class RawLoader:
         reject_folders: Sequence[str] = (),
     ) -> None:
         earlier = self.table.notes
+        log_folders = [*earlier.get(_LOG, []), log_folder]
+        if len(log_folders) > MAX_LOG_FOLDERS:
+            log_folders = [self._write(_LOG, self._read(_LOG, log_folders).hint("rebalance"))]
         notes = {
             "last_load_time": load_time.isoformat(),
-            _LOG: [*earlier.get(_LOG, []), log_folder],
+            _LOG: log_folders,
             _REJECTS: [*earlier.get(_REJECTS, []), *reject_folders],
         }
         self.table.attach(good_folders, notes)

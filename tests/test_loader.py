@@ -72,6 +72,15 @@ def test_an_abort_commits_nothing_until_the_file_is_repaired(new_loader, faulty_
     assert loads.unresolved_failures(loader.log()).isEmpty()
 
 
+def test_a_log_that_has_been_merged_forgets_nothing(new_loader, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.sources.loader.MAX_LOG_FOLDERS", 1)
+    for key in range(3):
+        land(tmp_path, f"orders/b{key}/a.csv.gz", order_record(key))
+        assert new_loader().load() == 1
+    log = new_loader().log()
+    assert (log.count(), len(log.inputFiles()), keys(new_loader())) == (3, 1, [0, 1, 2])
+
+
 def test_files_set_aside_no_longer_hold_up_the_rest(new_loader, faulty_delivery):
     with pytest.raises(LoadAborted) as abort:
         new_loader().load()
