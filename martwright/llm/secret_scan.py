@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import spans
-from martwright.llm.corpus import whole_text, with_text
+from martwright.llm.corpus import whole_text
 from martwright.llm.spans import let, total
 
 # The forms that count as a secret whatever the tests say.
@@ -42,13 +42,15 @@ ENCODINGS = {
 KINDS = (*RULES, "random")
 FALSE_DISCOVERY_RATE = 0.05
 
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_CLUES = {"assign": (":", "="), "access": ("AKIA",), "hex": ()}
+# Spelled out, the class is one table lookup in Java, and not one test for each range.
+_TOKEN = f"[{ENCODINGS['base62']}+/_-]{{20,}}"
 # Only digits, or letters of one case after an optional capital: a number or a word.
 _PLAIN_TOKEN = r"^(?:[0-9+/_-]++|[A-Z]?[a-z+/_-]++|[A-Z+/_-]++)$"
 # A token is too short to fill one cell for each symbol, so symbols are also pooled in these.
-_CELLS = (digits, "AEIOUaeiou", "BCDFGHJKLMNPQRSTVWXYZ", "bcdfghjklmnpqrstvwxyz", "+/-_")
+_CELLS = (digits, "AEIOU", "aeiou", "BCDFGHJKLMNPQRSTVWXYZ", "bcdfghjklmnpqrstvwxyz", "+/-_")
 # The battery's statistic has about this many degrees of freedom on a random token.
-_DEGREES = 6
+_DEGREES = 7
 # On ordinary tokens the statistic grows with their length, by this much a character or more.
 _ORDINARY_EXCESS = 0.8
 # A random token all but never gets beyond this value, however long it is.
@@ -71,7 +73,7 @@ def redact_secrets(
     docs: DataFrame, marker: str = "[SECRET]", rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
     """All rows and columns of `docs`, with `marker` for every secret. A null text stays null."""
-    return with_text(docs, spans.redacted(F.col("text"), secret_spans(whole_text(), rate), marker))
+    return spans.redact(docs, secret_spans(whole_text(), rate), marker)
 
 
 def secret_spans(text: Column, rate: float = FALSE_DISCOVERY_RATE) -> Column:
@@ -121,7 +123,7 @@ def discoveries(tested: Column, rate: float) -> Column:
 
 
 def _by_rule(text: Column) -> Column:
-    found = {kind: spans.matches(text, kind, pattern) for kind, pattern in RULES.items()}
+    found = {kind: spans.matches(text, kind, RULES[kind], _CLUES[kind]) for kind in RULES}
     found["assign"] = F.filter(
         found["assign"],
         lambda m: F.length(F.regexp_extract(m["value"], RULES["assign"], 2)) >= MIN_ASSIGNED_CHARS,

@@ -6,10 +6,13 @@ A span is a struct with `start` and `end`, counted in code points from 0, the en
 import json
 import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.corpus import spare_name, with_text
+
 CONTEXT_CHARS = 40
 _SCAN_BLOCK = 256
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
@@ -59,12 +62,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     return let(let(values, scan_blocks), join)
 
 
-def matches(text: Column, kind: str, pattern: str) -> Column:
+def matches(text: Column, kind: str, pattern: str, clues: Sequence[str] = ()) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
     Each is a span with its `kind`, its `value`, and the text `before` and `after` it, up to the
     neighbouring match. Spark does not report where a match lies, so that follows from the lengths
     of the matches and of the gaps between them.
+
+    If every match must hold one of some `clues`, a text without any is spared the slower search.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -87,7 +92,10 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
         found = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    if clues:
+        found = F.when(reduce(operator.or_, map(text.contains, clues)), found)
+    return let(found, located)
 
 
 def finding(span: Column, by_rule: bool, confidence: Column | float = 1.0) -> Column:
@@ -152,11 +160,23 @@ def merged(spans: Column) -> Column:
     )
 
 
-def redacted(text: Column, spans: Column, marker: str) -> Column:
-    """The text with `marker` in place of each stretch that the spans cover. Null stays null."""
+def redact(docs: DataFrame, spans: Column, marker: str) -> DataFrame:
+    """The documents with `marker` in place of each stretch that the spans cover."""
+    cuts = spare_name(docs, "cuts")
+    # Spark resolves one level of lambdas in each of a limited number of passes, hence the steps.
+    marked = docs.withColumn(cuts, spans).withColumn(cuts, merged(F.col(cuts)))
+    return with_text(marked, _redacted(F.col("text"), F.col(cuts), marker)).drop(cuts)
+
+
+def listing(spans: Column) -> Column:
+    """Spans as the text `kind:start:end,kind:start:end`."""
+    entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(entries, ",")
+
 
+def _redacted(text: Column, cuts: Column, marker: str) -> Column:
     # In UTF-32 a position is found at once, whereas UTF-8 is walked from its start for each cut.
-    def rebuild(cuts: Column, wide: Column) -> Column:
+    def rebuild(wide: Column) -> Column:
         def piece(index: Column) -> Column:
             first = F.coalesce(F.get(cuts, index - 1)["end"] * 4, F.lit(0))
             last = F.coalesce(F.get(cuts, index)["start"] * 4, F.length(wide))
@@ -165,14 +185,4 @@ def redacted(text: Column, spans: Column, marker: str) -> Column:
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts)), piece), marker)
 
-    def cut(cuts: Column) -> Column:
-        rebuilt = let(F.encode(text, "UTF-32"), lambda wide: rebuild(cuts, wide))
-        return F.when(F.size(cuts) > 0, rebuilt).otherwise(text)
-
-    return let(merged(spans), cut)
-
-
-def listing(spans: Column) -> Column:
-    """Spans as the text `kind:start:end,kind:start:end`."""
-    entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    return F.array_join(entries, ",")
+    return F.when(F.size(cuts) > 0, let(F.encode(text, "UTF-32"), rebuild)).otherwise(text)
