@@ -2,10 +2,23 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import packing, secret_scan, simhash, spans, url_filter
+from martwright.llm import (
+    decontamination,
+    licence_notices,
+    licence_scan,
+    packing,
+    personal_data,
+    personal_examples,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    spans,
+    url_filter,
+)
 from martwright.llm.corpus import read_corpus_table
 
 # The crawl's rules, as (verdict, host, path).
@@ -36,6 +49,56 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be prose and not junk, learnt from the corpus itself."""
+    docs = _documents(spark, sf_dir)
+    return quality.score_quality(docs, quality.fit_quality_model(docs))
+
+
+def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs that do so."""
+    examples = licence_notices.example_paragraphs(spark)
+    model = licence_scan.fit_licence_model(examples, licence_notices.templates())
+    found = licence_scan.find_licences(_documents(spark, sf_dir), model)
+    families = F.when(F.size("licences") > 0, F.array_join("licences", ","))
+    return found.select(
+        "doc_id",
+        families.otherwise(licence_notices.UNKNOWN).alias("licences"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs, benchmark = _documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark")
+    return decontamination.contamination(docs, decontamination.find_leaks(docs, benchmark))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    model = personal_data.fit_span_model(personal_examples.example_texts(spark))
+    found = personal_data.find_personal_data(_documents(spark, sf_dir), model)
+    return _findings_report(found, personal_data.RULES)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of each document that lie in repeated passages, and how many of them could go."""
+
+    def words_in(name: str) -> Column:
+        return spans.total(F.transform(name, lambda s: s["end"] - s["start"])).cast("long")
+
+    ranges = F.transform("repeated", lambda s: F.concat_ws(":", s["start"], s["end"]))
+    return repeats.find_repeats(_documents(spark, sf_dir)).select(
+        "row.doc_id",
+        (F.size("repeated") > 0).alias("has_repeat"),
+        "n_words",
+        words_in("repeated").alias("repeated_words"),
+        words_in("later").alias("removable_words"),
+        F.array_join(ranges, ",").alias("word_spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = packing.pack(_documents(spark, sf_dir), packing.load_tokenizer(), by_word=True)
