@@ -23,7 +23,7 @@ _FEATURES = ["ship_mode", "order_priority", "promised_time", "supplier_risk"]
 
 def supplier_punctuality(lines: DataFrame) -> DataFrame:
     """Per supplier and ship mode: the share of dated lines that came late, and by how many days."""
-    late = is_late("receipt_date", "commit_date")
+    late = F.expr(is_late("receipt_date", "commit_date"))
     days_late = F.when(late, F.datediff("receipt_date", "commit_date"))
     return lines.groupBy("supplier_key", "ship_mode").agg(
         F.count("*").alias("line_count"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.times import month_of, months_apart
@@ -48,11 +48,14 @@ def without_repeats(lines: DataFrame, current_orders: DataFrame, customers: Data
     ranking = ["_loaded_at", "extended_price", "discount_rate", "tax_rate"]
     ranking += ["quantity", "commit_date", "receipt_date"]
     current_lines = greatest_per_key(lines, ["order_key", "line_number"], ranking)
-    agreed = [
-        F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
-        for name in ("region_name", "market_segment")
-    ]
-    single_customers = customers.groupBy("customer_key").agg(*agreed)
+
+    def agreed(name: str) -> Column:
+        is_unanimous = (F.min(name) == F.max(name)) & (F.count(name) == F.count("*"))
+        return F.when(is_unanimous, F.min(name)).alias(name)
+
+    single_customers = customers.groupBy("customer_key").agg(
+        agreed("region_name"), agreed("market_segment")
+    )
     orders = marts.order_fact(marts.priced_lines(current_lines), current_orders)
     return marts.monthly_revenue(orders, single_customers)
 

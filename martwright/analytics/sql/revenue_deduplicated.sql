@@ -10,8 +10,8 @@ WITH current_lines AS (
 ), single_customers AS (
     SELECT
         customer_key,
-        region_name: if(count(DISTINCT c.region_name) = 1, any_value(c.region_name), NULL),
-        market_segment: if(count(DISTINCT c.market_segment) = 1, any_value(c.market_segment), NULL)
+        region_name: if(count(DISTINCT [c.region_name]) = 1, min(c.region_name), NULL),
+        market_segment: if(count(DISTINCT [c.market_segment]) = 1, min(c.market_segment), NULL)
     FROM dim_customers c
     GROUP BY customer_key
 )

@@ -15,6 +15,7 @@ from martwright.plans.bootstrap import MASTER_SOURCES, raw_inventory, set_up_raw
 from martwright.plans.build import ERROR, FAIL, SKIPPED, BuildOptions, BuildResult, build_models
 from martwright.plans.daily import DAILY_RETRIES, run_day
 from martwright.plans.project import MODELS, open_models
+from martwright.plans.publish import build_and_publish
 from martwright.plans.review import review_change
 from martwright.plans.run import RetryPolicy, StepFailed
 from martwright.plans.warehouse import Warehouse
@@ -64,8 +65,10 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> int:
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and test every model from the warehouse's raw tables, or from a data folder's."""
     warehouse = Warehouse(spark, args.warehouse)
+    options = BuildOptions(gate=args.gate, full_refresh=args.full_refresh, merge=args.merge)
+    if args.publish:
+        return _conclude(build_and_publish(warehouse, args.publish, options), args.gate)
     sources = read_sources(spark, args.data) if args.data else warehouse.sources()
-    options = BuildOptions(gate=args.gate, full_refresh=args.full_refresh)
     return _conclude(build_models(warehouse, sources, options), args.gate)
 
 
@@ -73,7 +76,8 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a whole day: load, check freshness, then update and test every model."""
     warehouse, landing = Warehouse(spark, args.warehouse), LandingArea(spark, args.landing)
     policy = RetryPolicy(DAILY_RETRIES.retries, timedelta(seconds=args.retry_delay))
-    return _conclude(run_day(warehouse, landing, BuildOptions(gate=args.gate), policy), args.gate)
+    options = BuildOptions(gate=args.gate, merge=args.merge)
+    return _conclude(run_day(warehouse, landing, options, policy), args.gate)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -85,6 +89,13 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Gather the line fact's runs into one folder for each month, without the replaced rows."""
+    fact = LineFact(spark, Warehouse(spark, args.warehouse).model_path("fct_order_items"))
+    print(f"{fact.compact()} month(s) rewritten")
+    return 0
+
+
 def review(spark: SparkSession, args: argparse.Namespace) -> int:
     """Try this checkout's version of some models beside a warehouse. Fails if tests get worse."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -104,8 +115,10 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the report of a build result file, or of each in a folder. Fails if a run failed."""
-    exit_code = 0
-    for row in report_folder(spark, args.results).orderBy("run_id", "line_no").toLocalIterator():
+    exit_code, report = 0, report_folder(spark, args.results)
+    for row in report.unreadable.orderBy("run_id").toLocalIterator():
+        print(f"== {row.run_id}\nunreadable: {row.reason}")
+    for row in report.rows.orderBy("run_id", "line_no").toLocalIterator():
         if row.line_no == 1:
             print(f"== {row.run_id}")
         print(row.line)
@@ -148,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     gate = dict(action="store_true", help="let a failed assertion block the models downstream")
+    merge = dict(action="store_true", help="keep each line once, and reject repeated keys")
     add(bootstrap, "warehouse", "data")
 
     add(landed, "landing")
@@ -160,12 +174,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", type=float, metavar="SECONDS", help="keep looking this often")
 
     options = add(build, "warehouse")
-    options.add_argument("--data", help="read the raw tables from this data folder")
+    origin = options.add_mutually_exclusive_group()
+    origin.add_argument("--data", help="read the raw tables from this data folder")
+    origin.add_argument("--publish", metavar="TARGET", help="enter the models in Spark's catalog")
     options.add_argument("--gate", **gate)
+    options.add_argument("--merge", **merge)
     options.add_argument("--full-refresh", action="store_true", help="rebuild the line fact")
 
     options = add(daily, "warehouse", "landing")
     options.add_argument("--gate", **gate)
+    options.add_argument("--merge", **merge)
     delay = DAILY_RETRIES.delay.total_seconds()
     options.add_argument("--retry-delay", type=float, default=delay, metavar="SECONDS")
 
@@ -177,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     names = [model.name for model in MODELS]
     options.add_argument("models", nargs="+", choices=names, metavar="model", help="what changed")
 
+    add(compact, "warehouse")
     add(unused, "warehouse")
     add(run_report, "results")
 

@@ -11,8 +11,13 @@ def surrogate_key(*columns: str) -> Column:
 
     A null is spelled out, so the key is never null and (1, null) differs from (null, 1).
     """
-    pieces = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARK)) for name in columns]
-    return F.md5(F.concat_ws("-", *pieces))
+    return F.expr(surrogate_key_sql(*columns))
+
+
+def surrogate_key_sql(*columns: str) -> str:
+    """`surrogate_key` as SQL."""
+    pieces = ", ".join(f"coalesce(string({name}), '{NULL_MARK}')" for name in columns)
+    return f"md5(concat_ws('-', {pieces}))"
 
 
 def key_range(column: str, width: int = 50_000_000, ranges: int = 4096) -> str:

@@ -1,38 +1,38 @@
-"""The business rules of an order and its lines."""
+"""The business rules of an order and its lines.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+They are SQL expressions, so that the models and the catalog's views share one definition.
+"""
 
 # The order system's status codes and their business names.
 ORDER_STATUSES = {"F": "fulfilled", "O": "open", "P": "partially_fulfilled"}
 
 
-def decode_status(code: str) -> Column:
+def decode_status(code: str) -> str:
     """The business name of a status code; null for any other text."""
-    names = F.create_map(*[F.lit(text) for pair in ORDER_STATUSES.items() for text in pair])
-    return F.try_element_at(names, code)
+    cases = " ".join(f"WHEN '{known}' THEN '{name}'" for known, name in ORDER_STATUSES.items())
+    return f"CASE {code} {cases} END"
 
 
-def net_amount(price: str, discount_rate: str) -> Column:
+def net_amount(price: str, discount_rate: str) -> str:
     """The price after discount and before tax, unrounded."""
-    return F.col(price) * (1 - F.col(discount_rate))
+    return f"{price} * (1 - {discount_rate})"
 
 
-def line_amounts(price: str, discount_rate: str, tax_rate: str) -> dict[str, Column]:
+def line_amounts(price: str, discount_rate: str, tax_rate: str) -> dict[str, str]:
     """A line's five money amounts by column name. Tax is charged on the discounted price.
 
     On decimal inputs no digit is lost, so gross - discount = net and net + tax = total exactly.
     """
     net = net_amount(price, discount_rate)
     return {
-        "gross_amount": F.col(price),
-        "discount_amount": F.col(price) * F.col(discount_rate),
+        "gross_amount": price,
+        "discount_amount": f"{price} * {discount_rate}",
         "net_amount": net,
-        "tax_amount": net * F.col(tax_rate),
-        "total_amount": net * (1 + F.col(tax_rate)),
+        "tax_amount": f"{net} * {tax_rate}",
+        "total_amount": f"{net} * (1 + {tax_rate})",
     }
 
 
-def is_late(receipt_date: str, commit_date: str) -> Column:
+def is_late(receipt_date: str, commit_date: str) -> str:
     """Whether the goods came after the promised day; null if either day is unknown."""
-    return F.col(receipt_date) > F.col(commit_date)
+    return f"{receipt_date} > {commit_date}"

@@ -1,5 +1,6 @@
-"""Expressions over SQL statements, CSV records and JSON documents."""
+"""Expressions over SQL statements and JSON documents."""
 
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 # A doubled quote reads as two adjacent quoted runs. The possessive quantifiers keep the JVM's
 # matcher from recursing, which would overflow the stack on long texts.
 _SQL_LITERAL = r"(?:'[^']*+')++|[0-9]++"
-_QUOTED_CSV_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,21 +25,16 @@ def statement_shape(text: str) -> Column:
     return F.translate(compact, ascii_uppercase, ascii_lowercase)
 
 
-def csv_field_count(record: str) -> Column:
-    """The number of fields in the text of a CSV record. Commas inside quotes separate nothing."""
-    return F.regexp_count(F.regexp_replace(record, _QUOTED_CSV_FIELD, ""), F.lit(",")) + 1
-
-
 def json_object(text: str, members: str) -> Column:
     """Parse a JSON object into `struct<members>`; null unless the whole text is one valid object.
 
-    `from_json` alone ignores whatever follows the first value. Inside an envelope nothing can
-    follow unnoticed, because the envelope's last member would not be reached.
+    `from_json` alone ignores whatever follows the first value. So the text is put in an array,
+    before a seal that no text can know. Only one balanced value leaves the seal in second place.
     """
-    envelope = F.concat(F.lit('{"body":['), F.col(text), F.lit('],"complete":true}'))
-    schema = f"body array<struct<{members}>>, complete boolean, fault string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, fault string"
     valid = F.filter(
         F.array(F.from_json(envelope, schema, _STRICT_JSON)),
-        lambda parsed: parsed.complete & parsed.fault.isNull() & (F.size(parsed.body) == 1),
+        lambda parsed: parsed.fault.isNull() & F.get(parsed[_SEAL], 1)[_SEAL],
     )
-    return F.get(F.get(valid, 0).body, 0)
+    return F.get(F.get(valid, 0)[_SEAL], 0)

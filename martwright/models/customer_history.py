@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.times import instant
 from martwright.models.staging import stage_customers
 from martwright.operators.history import BY_OPENNESS, History, valid_at
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable
 
 CUSTOMER_HISTORY = History(
     "customer_key", tracked=("market_segment", "account_balance", "customer_address")
 )
 
 
-def history_table(spark: SparkSession, path: str) -> StoredTable:
+def history_table(spark: SparkSession, path: str) -> RunTable:
     """The stored history at `path`, which need not exist yet."""
-    return StoredTable(spark, path, BY_OPENNESS)
+    return RunTable(spark, path, BY_OPENNESS)
 
 
-def take_snapshot(table: StoredTable, customers: DataFrame, as_of: datetime) -> None:
+def take_snapshot(table: RunTable, customers: DataFrame, as_of: datetime) -> None:
     """Record in the stored history what the staged `customers` look like at `as_of`."""
     CUSTOMER_HISTORY.apply(table, customers.withColumn("valid_from", instant(as_of)))
 

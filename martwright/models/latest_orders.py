@@ -1,27 +1,33 @@
 """Orders that are sent again and changed: the one current header of each, and the earlier ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import key_range
+from martwright.models.staging import stage_orders
 from martwright.operators.history import History
-from martwright.operators.upsert import upsert
-from martwright.sources.stored import StoredTable
-
-BY_ORDER_KEY_RANGE = key_range("o_orderkey")
+from martwright.operators.ordered import greatest_per_key
+from martwright.operators.upsert import KeyedTable
+from martwright.sources.stored import Partitioning
 
+_BY_KEY_RANGE = Partitioning("key_range", "int", key_range("o_orderkey"))
 _NEWEST_FIRST = ("_loaded_at", "_source_file")
 
 _HEADER_HISTORY = History(
-    "order_key", tracked=("customer_key", "order_status", "order_date", "total_price")
+    "order_key",
+    tracked=("customer_key", "order_status_code", "order_status", "order_date", "total_price"),
 )
 
 
-def header_versions(orders: DataFrame) -> DataFrame:
+def header_versions(raw_orders: DataFrame) -> DataFrame:
     """Each order's customer, status, date and total, with the load times between which they held.
 
-    An unchanged resend opens no version, and neither does a load that contradicts itself.
+    An unchanged resend opens no version. Where one load holds different headers of an order, the
+    one that `latest_orders` would pick stands for that load.
     """
+    load = ["o_orderkey", "_loaded_at"]
+    ranking = ["_source_file", *raw_orders.drop(*load, "_source_file").columns]
+    orders = stage_orders(greatest_per_key(raw_orders, load, ranking))
     loaded_at = F.col("_loaded_at").alias("valid_from")
     states = orders.select("order_key", *_HEADER_HISTORY.tracked, loaded_at)
     return _HEADER_HISTORY.versions(states).drop("scd_id", "updated_at")
@@ -32,9 +38,14 @@ def latest_orders(raw_orders: DataFrame) -> DataFrame:
     return _pick_winners(_candidates(raw_orders))
 
 
-def upsert_latest_orders(table: StoredTable, raw_orders: DataFrame) -> None:
+def latest_orders_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored `latest_orders` at `path`, which need not exist yet."""
+    return KeyedTable(spark, path, ["o_orderkey"], _BY_KEY_RANGE, resolve=_pick_winners)
+
+
+def upsert_latest_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
     """Fold raw rows into a stored `latest_orders`. Runs may be repeated or come in any order."""
-    upsert(table, _candidates(raw_orders), ["o_orderkey"], resolve=_pick_winners)
+    table.upsert(_candidates(raw_orders))
 
 
 def _candidates(raw_orders: DataFrame) -> DataFrame:

@@ -12,49 +12,66 @@ from pyspark.sql import functions as F
 
 from martwright.operators.checks import Unique
 from martwright.operators.joins import COPIES, join_lookup
-from martwright.operators.upsert import high_water_mark, newer_than, upsert
-from martwright.sources.stored import StoredTable
+from martwright.operators.upsert import KeyedTable, high_water_mark, newer_than
+from martwright.sources.stored import RUN, Partitioning, RunTable
 
 ITEM_KEY = "order_item_key"
 # What that key is a hash of. These identify the same rows, and are far cheaper to scan and shuffle.
 NATURAL_KEY = ("order_key", "line_number")
-BY_ORDER_MONTH = "trunc(order_date, 'month')"
+BY_ORDER_MONTH = Partitioning("order_month", "date", "trunc(order_date, 'month')")
 
-_RESUME_AFTER = "resume_after"
+_BY_MERGE = Partitioning("merge", "int", "run_number")
+# A run notes either the mark that it leaves, or only the one from which it started.
+_MARK, _EARLIER_MARK = "mark", "earlier_mark"
 
 
 class LineFact:
-    """The line fact at `path`, partitioned by order month.
+    """The line fact at `path`: one folder for each run, partitioned by `order_month`.
 
     Every method takes `items`, the model over all raw rows, and reads only the part it needs.
     The fact follows a changed model: new columns are added, and dropped ones are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, BY_ORDER_MONTH)
-        self._rejections = StoredTable(spark, f"{path}/rejected_keys", "run_number")
+        self.table = KeyedTable(spark, path, NATURAL_KEY, BY_ORDER_MONTH)
+        self._rejections = RunTable(spark, f"{path}_rejected_keys", _BY_MERGE)
 
     def read(self) -> DataFrame:
-        """The fact as it is stored now."""
+        """The fact as it is now."""
         return self.table.read()
 
+    def read_months(self, first_month: date, last_month: date) -> DataFrame:
+        """Some order months of the fact. The files of the others are not opened."""
+        wanted = F.col(BY_ORDER_MONTH.column).between(first_month.replace(day=1), last_month)
+        return self.table.scan().where(wanted).drop(BY_ORDER_MONTH.column)
+
     def mark(self) -> datetime | None:
-        """The load time up to which lines have been dealt with: normally the greatest stored."""
-        noted = self.table.notes.get(_RESUME_AFTER)
-        return datetime.fromisoformat(noted) if noted else high_water_mark(self.table, "_loaded_at")
+        """The load time up to which lines have been dealt with: normally the greatest stored.
+
+        Each run brings only later loads, so the files of the latest one are enough to find it.
+        """
+        if not self.table.exists():
+            return None
+        notes = {name: datetime.fromisoformat(time) for name, time in self.table.notes.items()}
+        if _MARK in notes:
+            return notes[_MARK]
+        latest = self.table.files().where(F.col(RUN) == self.table.latest_run)
+        marks = [high_water_mark(latest, "_loaded_at"), notes.get(_EARLIER_MARK)]
+        return max(filter(None, marks), default=None)
 
     def rebuild(self, items: DataFrame) -> None:
         """Replace the whole fact."""
-        self.table.replace(self.table.grouped(items), _resume_after(None))
+        self.table.replace(BY_ORDER_MONTH.grouped(items))
 
     def refresh(self, items: DataFrame, loaded_through: datetime | None = None) -> None:
         """Replace the stored rows of each newly loaded key by all of its new rows.
 
         A caller that knows the time of the last load behind `items` can pass it, and the next run
-        then starts there without scanning the fact for its mark.
+        then starts there.
         """
-        delta = newer_than(items, "_loaded_at", self.mark())
-        upsert(self.table, delta, NATURAL_KEY, notes=_resume_after(loaded_through))
+        mark = self.mark()
+        notes = _note(_MARK, loaded_through) or _note(_EARLIER_MARK, mark)
+        self.table.upsert(newer_than(items, "_loaded_at", mark), notes)
 
     def merge(self, items: DataFrame) -> DataFrame:
         """Like `refresh`, for a fact that holds each key once. Returns the keys it rejected.
@@ -63,14 +80,16 @@ class LineFact:
         row stays, and the key is recorded in `rejected_keys`. `items` may count their repeats in
         a `copies` column, as `marts.unpaired_items` does.
         """
-        delta = newer_than(items, "_loaded_at", self.mark())
+        mark = self.mark()
+        delta = newer_than(items, "_loaded_at", mark)
         # A run that is repeated after a stop has the same number, and replaces its own report.
-        run_number = self.table.version + 1
+        run_number = self.table.latest_run + 1
         repeats = Unique(ITEM_KEY).violations(delta).withColumn("run_number", F.lit(run_number))
         self._rejections.replace_partitions([str(run_number)], repeats)
-        rejected = self._rejections.read([str(run_number)])
+        reports = self._rejections.scan()
+        rejected = reports.where(F.col(_BY_MERGE.column) == run_number).drop(_BY_MERGE.column)
         accepted = join_lookup(delta, rejected, ITEM_KEY, "left_anti").drop(COPIES)
-        upsert(self.table, accepted, NATURAL_KEY, notes=_resume_after(None))
+        self.table.upsert(accepted, _note(_EARLIER_MARK, mark))
         return rejected
 
     def rejected_keys(self) -> DataFrame:
@@ -86,10 +105,30 @@ class LineFact:
         in_range = (F.col("order_date") >= months[0]) & (F.col("order_date") < end)
         # The rebuilt months may hold lines that no run has seen yet. Were the mark to follow them,
         # the next run would skip the same load's lines in every other month.
-        keep_mark = _resume_after(self.mark() or datetime.min)
-        rebuilt = self.table.grouped(items.where(in_range))
+        keep_mark = _note(_MARK, self.mark() or datetime.min)
+        rebuilt = BY_ORDER_MONTH.grouped(items.where(in_range))
         self.table.replace_partitions(list(map(str, months)), rebuilt, keep_mark)
 
-
-def _resume_after(moment: datetime | None) -> dict:
-    return {_RESUME_AFTER: moment.isoformat() if moment else None}
+    def compact(self) -> int:
+        """Gather each month in one folder, without replaced rows. Returns the months rewritten."""
+        return len(self.table.compact())
+
+    def storage_by_month(self) -> DataFrame:
+        """What the fact's files hold of each order month, counting replaced rows too."""
+        files = self.table.files().withColumn("file", F.col("_metadata.file_path"))
+        per_key = files.groupBy("order_month", *NATURAL_KEY).agg(
+            F.count("*").alias("rows"), F.sum("net_amount").alias("net_amount")
+        )
+        totals = per_key.groupBy("order_month").agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("key_count"),
+            F.sum("net_amount").cast("decimal(36,4)").alias("net_amount"),
+        )
+        layout = files.groupBy("order_month").agg(
+            F.max("_loaded_at").alias("max_loaded_at"), F.count_distinct("file").alias("file_count")
+        )
+        return join_lookup(totals, layout, "order_month", nulls_match=True)
+
+
+def _note(name: str, moment: datetime | None) -> dict:
+    return {name: moment.isoformat()} if moment else {}

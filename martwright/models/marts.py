@@ -35,12 +35,14 @@ ORDER_ITEM_COLUMNS = (
     "is_late_delivery",
     "_loaded_at",
 )
+_PRICING = line_amounts("extended_price", "discount_rate", "tax_rate") | {
+    "is_late_delivery": is_late("receipt_date", "commit_date")
+}
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
     """Staged lines with their five money amounts and the late-delivery flag."""
-    amounts = line_amounts("extended_price", "discount_rate", "tax_rate")
-    return lines.withColumns(amounts | {"is_late_delivery": is_late("receipt_date", "commit_date")})
+    return lines.withColumns({name: F.expr(value) for name, value in _PRICING.items()})
 
 
 def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,6 +52,13 @@ def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return priced_lines(join_lookup(lines, headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
 
 
+def order_items_sql(lines: str, orders: str) -> str:
+    """`order_items` as the query of a view, over the relations with these names."""
+    columns = ", ".join(f"{_PRICING.get(name, name)} AS {name}" for name in ORDER_ITEM_COLUMNS)
+    headers = f"SELECT {', '.join(ITEM_HEADER_COLUMNS)} FROM {orders}"
+    return f"SELECT {columns} FROM {lines} JOIN ({headers}) USING (order_key)"
+
+
 def collapsed_items(lines: DataFrame, orders: DataFrame, *header: str | Column) -> DataFrame:
     """`order_items` for aggregation: headers that agree in `header` become a count of `copies`."""
     return priced_lines(join_lookup(lines, collapse(orders, "order_key", *header), "order_key"))
@@ -155,31 +164,42 @@ def monthly_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Both revenues are after discount; `gross_revenue_incl_tax` adds the tax.
     """
-    return _revenue_summary(orders, customers, "order_count", F.count("*"))
-
-
-def monthly_line_revenue(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The same groups for some staged lines, counting lines. Summaries of batches can be added."""
-    totals = order_fact(priced_lines(lines), orders)
-    return _revenue_summary(totals, customers, "line_count", F.sum("item_count"))
-
-
-def _revenue_summary(
-    orders: DataFrame, customers: DataFrame, count_name: str, count: Column
-) -> DataFrame:
-    """Orders are summed per customer and month first, so the busiest one joins as a few rows."""
     per_customer = orders.groupBy("customer_key", month_of("order_date").alias("order_month")).agg(
-        count.alias(count_name),
+        F.count("*").alias("order_count"),
         F.sum("net_amount").alias("net_amount"),
         F.sum("total_amount").alias("total_amount"),
     )
-    groups = collapse(customers, "customer_key", "region_name", "market_segment")
-    return (
-        per_customer.join(groups, "customer_key")
-        .groupBy(*REVENUE_GROUPS)
-        .agg(
-            sum_copies(count_name, "bigint").alias(count_name),
-            sum_copies("net_amount", "decimal(38,4)").alias("net_revenue"),
-            sum_copies("total_amount", "decimal(38,6)").alias("gross_revenue_incl_tax"),
-        )
+    # Summed per customer and month first, the busiest customer joins as a few rows.
+    grouped = per_customer.join(_customer_groups(customers), "customer_key")
+    return _revenue_summary(grouped, "order_count")
+
+
+def revenue_groups_by_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The revenue groups of each order key, with the `copies` in which a line counts in each."""
+    month = month_of("order_date").alias("order_month")
+    headers = orders.select("order_key", "customer_key", month)
+    grouped = join_lookup(headers, _customer_groups(customers), "customer_key")
+    return collapse(grouped, "order_key", *REVENUE_GROUPS)
+
+
+def revenue_by_order(lines: DataFrame) -> DataFrame:
+    """The number of some staged lines and their two revenues, for each order key."""
+    totals = order_totals(priced_lines(lines)).withColumnRenamed("item_count", "line_count")
+    return totals.select("order_key", "line_count", "net_amount", "total_amount")
+
+
+def line_revenue(by_order: DataFrame, groups: DataFrame) -> DataFrame:
+    """The revenue summary of some lines, counting lines. Summaries of batches can be added."""
+    return _revenue_summary(join_lookup(groups, by_order, "order_key"), "line_count")
+
+
+def _customer_groups(customers: DataFrame) -> DataFrame:
+    return collapse(customers, "customer_key", "region_name", "market_segment")
+
+
+def _revenue_summary(grouped: DataFrame, count_name: str) -> DataFrame:
+    return grouped.groupBy(*REVENUE_GROUPS).agg(
+        sum_copies(count_name, "bigint").alias(count_name),
+        sum_copies("net_amount", "decimal(38,4)").alias("net_revenue"),
+        sum_copies("total_amount", "decimal(38,6)").alias("gross_revenue_incl_tax"),
     )

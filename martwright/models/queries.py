@@ -17,8 +17,7 @@ from martwright.models.dataset import Dataset
 from martwright.models.line_fact import LineFact
 from martwright.models.staging import stage_customers
 from martwright.operators.upsert import update_where
-from martwright.sources.files import work_folder
-from martwright.sources.stored import work_table
+from martwright.sources.stored import work_path, work_table
 from martwright.sources.tables import read_table
 
 # The incremental models are replayed as if they had run at these times and once more now.
@@ -136,11 +135,18 @@ def fct_order_items_backfill(
     return fact.read()
 
 
+def line_fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the files of the incrementally kept line fact hold of each month, once compacted."""
+    fact = _refreshed_line_fact(Dataset(spark, sf_dir), RUN_TIMES)
+    fact.compact()
+    return fact.storage_by_month()
+
+
 def orders_latest_upsert(
     spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
     """One current header per order, upserted run by run from the append-only raw table."""
-    table = work_table(spark, "latest_orders", latest_orders.BY_ORDER_KEY_RANGE)
+    table = latest_orders.latest_orders_table(spark, work_path(spark, "latest_orders"))
     waiting = read_table(spark, sf_dir, "raw_orders")
     for run_time in run_times:
         is_loaded = F.col("_loaded_at") < instant(run_time)
@@ -152,12 +158,12 @@ def orders_latest_upsert(
 
 def order_header_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version that an order's header has had, from the resends in the raw table."""
-    return latest_orders.header_versions(Dataset(spark, sf_dir).stg_orders)
+    return latest_orders.header_versions(read_table(spark, sf_dir, "raw_orders"))
 
 
 def snap_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer history after one snapshot run for each extract, oldest first."""
-    table = history_table(spark, work_folder(spark, "snap_customers").path)
+    table = history_table(spark, work_path(spark, "snap_customers"))
     extracts = read_table(spark, sf_dir, "customer_extracts")
     run_times = sorted(time for (time,) in extracts.select("extracted_at").distinct().collect())
     for run_time in run_times or [datetime.min]:
@@ -197,14 +203,14 @@ def items_seen_by_runs(
 
 
 def _refreshed_line_fact(data: Dataset, run_times: Sequence[datetime]) -> LineFact:
-    fact = LineFact(data.spark, work_folder(data.spark, "fct_order_items").path)
+    fact = LineFact(data.spark, work_path(data.spark, "fct_order_items"))
     for items in items_seen_by_runs(data, run_times):
         fact.refresh(items)
     return fact
 
 
 def _merged_line_fact(data: Dataset, run_times: Sequence[datetime]) -> LineFact:
-    fact = LineFact(data.spark, work_folder(data.spark, "fct_order_items").path)
+    fact = LineFact(data.spark, work_path(data.spark, "fct_order_items"))
     for items in items_seen_by_runs(data, run_times, marts.unpaired_items):
         fact.merge(items)
     return fact

@@ -3,102 +3,119 @@
 Staging neither filters, deduplicates nor casts. Dirt stays visible for the assertions to find.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from martwright.functions.keys import surrogate_key
+from martwright.functions.keys import surrogate_key_sql
 from martwright.functions.orders import decode_status
 
+# For each source, its staged columns and the SQL over the raw columns that gives them.
+STAGED_COLUMNS = {
+    "orders": {
+        "order_key": "o_orderkey",
+        "customer_key": "o_custkey",
+        "order_status_code": "o_orderstatus",
+        "order_status": decode_status("o_orderstatus"),
+        "total_price": "o_totalprice",
+        "order_date": "o_orderdate",
+        "order_priority": "o_orderpriority",
+        "clerk_name": "o_clerk",
+        "ship_priority": "o_shippriority",
+        "_loaded_at": "_loaded_at",
+    },
+    "lineitem": {
+        "order_item_key": surrogate_key_sql("l_orderkey", "l_linenumber"),
+        "order_key": "l_orderkey",
+        "line_number": "l_linenumber",
+        "part_key": "l_partkey",
+        "supplier_key": "l_suppkey",
+        "quantity": "l_quantity",
+        "extended_price": "l_extendedprice",
+        "discount_rate": "l_discount",
+        "tax_rate": "l_tax",
+        "return_flag": "l_returnflag",
+        "line_status": "l_linestatus",
+        "ship_date": "l_shipdate",
+        "commit_date": "l_commitdate",
+        "receipt_date": "l_receiptdate",
+        "ship_mode": "l_shipmode",
+        "_loaded_at": "_loaded_at",
+    },
+    "customer": {
+        "customer_key": "c_custkey",
+        "customer_name": "c_name",
+        "customer_address": "c_address",
+        "nation_key": "c_nationkey",
+        "phone_number": "c_phone",
+        "account_balance": "c_acctbal",
+        "market_segment": "c_mktsegment",
+    },
+    "part": {
+        "part_key": "p_partkey",
+        "part_name": "p_name",
+        "manufacturer": "p_mfgr",
+        "brand": "p_brand",
+        "part_type": "p_type",
+        "part_size": "p_size",
+        "container": "p_container",
+        "retail_price": "p_retailprice",
+    },
+    "supplier": {
+        "supplier_key": "s_suppkey",
+        "supplier_name": "s_name",
+        "nation_key": "s_nationkey",
+        "account_balance": "s_acctbal",
+    },
+    "nation": {
+        "nation_key": "n_nationkey",
+        "nation_name": "n_name",
+        "region_key": "n_regionkey",
+    },
+    "region": {
+        "region_key": "r_regionkey",
+        "region_name": "r_name",
+    },
+}
+
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Order headers, with the status code also given by its business name."""
-    return _named(
-        raw,
-        order_key="o_orderkey",
-        customer_key="o_custkey",
-        order_status_code="o_orderstatus",
-        order_status=decode_status("o_orderstatus"),
-        total_price="o_totalprice",
-        order_date="o_orderdate",
-        order_priority="o_orderpriority",
-        clerk_name="o_clerk",
-        ship_priority="o_shippriority",
-        _loaded_at="_loaded_at",
-    )
+    return raw.selectExpr(*_named(STAGED_COLUMNS["orders"]))
 
 
 def stage_lines(raw: DataFrame) -> DataFrame:
     """Order lines, with one key that stands for the order and the line number together."""
-    return _named(
-        raw,
-        order_item_key=surrogate_key("l_orderkey", "l_linenumber"),
-        order_key="l_orderkey",
-        line_number="l_linenumber",
-        part_key="l_partkey",
-        supplier_key="l_suppkey",
-        quantity="l_quantity",
-        extended_price="l_extendedprice",
-        discount_rate="l_discount",
-        tax_rate="l_tax",
-        return_flag="l_returnflag",
-        line_status="l_linestatus",
-        ship_date="l_shipdate",
-        commit_date="l_commitdate",
-        receipt_date="l_receiptdate",
-        ship_mode="l_shipmode",
-        _loaded_at="_loaded_at",
-    )
-
-
-def stage_customers(raw: DataFrame, **extra: str | Column) -> DataFrame:
+    return raw.selectExpr(*_named(STAGED_COLUMNS["lineitem"]))
+
+
+def stage_customers(raw: DataFrame, **extra: str) -> DataFrame:
     """Customers, followed by any `extra` columns."""
-    return _named(
-        raw,
-        customer_key="c_custkey",
-        customer_name="c_name",
-        customer_address="c_address",
-        nation_key="c_nationkey",
-        phone_number="c_phone",
-        account_balance="c_acctbal",
-        market_segment="c_mktsegment",
-        **extra,
-    )
+    return raw.selectExpr(*_named(STAGED_COLUMNS["customer"] | extra))
 
 
 def stage_parts(raw: DataFrame) -> DataFrame:
     """Products."""
-    return _named(
-        raw,
-        part_key="p_partkey",
-        part_name="p_name",
-        manufacturer="p_mfgr",
-        brand="p_brand",
-        part_type="p_type",
-        part_size="p_size",
-        container="p_container",
-        retail_price="p_retailprice",
-    )
+    return raw.selectExpr(*_named(STAGED_COLUMNS["part"]))
 
 
 def stage_suppliers(raw: DataFrame) -> DataFrame:
     """Suppliers."""
-    return _named(
-        raw,
-        supplier_key="s_suppkey",
-        supplier_name="s_name",
-        nation_key="s_nationkey",
-        account_balance="s_acctbal",
-    )
+    return raw.selectExpr(*_named(STAGED_COLUMNS["supplier"]))
 
 
 def stage_nations(raw: DataFrame) -> DataFrame:
     """Nations, each with the key of its region."""
-    return _named(raw, nation_key="n_nationkey", nation_name="n_name", region_key="n_regionkey")
+    return raw.selectExpr(*_named(STAGED_COLUMNS["nation"]))
 
 
 def stage_regions(raw: DataFrame) -> DataFrame:
     """Regions."""
-    return _named(raw, region_key="r_regionkey", region_name="r_name")
+    return raw.selectExpr(*_named(STAGED_COLUMNS["region"]))
+
+
+def staging_sql(source: str, raw: str) -> str:
+    """The staging of a source as the query of a view, over the relation named `raw`."""
+    return f"SELECT {', '.join(_named(STAGED_COLUMNS[source]))} FROM {raw}"
 
 
-def _named(raw: DataFrame, **columns: str | Column) -> DataFrame:
-    return raw.select(*columns.values()).toDF(*columns)
+def _named(columns: dict[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in columns.items()]

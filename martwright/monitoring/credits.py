@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import month_of, period_of, within_last
 from martwright.operators.joins import join_lookup
-from martwright.operators.ordered import with_running_total
 
 # The warehouse that runs the model builds, and how far back the cost reports look.
 TRANSFORM_WAREHOUSE = "TRANSFORM_WH"
@@ -65,8 +64,9 @@ def budget_alerts(metering: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Per warehouse and month, the first time at which usage reached each trigger of the budget."""
     groups = ["warehouse_name", "month"]
     steps = usage_steps(metering).withColumn("month", month_of("start_time"))
-    hour = period_of("start_time", timedelta(hours=1))
-    usage = with_running_total(steps, groups, "start_time", hour, "credits_used", "usage")
+    # Metering is hourly, so however many rows a month has, this window holds at most 744 sums.
+    so_far = Window.partitionBy(*groups).orderBy("start_time")
+    usage = steps.withColumn("usage", F.sum("credits_used").over(so_far))
     triggers = [
         F.struct(
             F.lit(percent).alias("percent"),

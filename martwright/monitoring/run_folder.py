@@ -1,37 +1,27 @@
-"""Reports over a folder of build result files. A damaged file is logged and stops nothing."""
+"""Reports over a folder of build result files. A damaged file is listed and stops nothing."""
 
-import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.monitoring import runs
-from martwright.sources.run_files import list_run_files, read_run_files
+from martwright.sources.run_files import read_run_files
 
-log = logging.getLogger(__name__)
 
+class FolderReport(NamedTuple):
+    """The `rows` from the readable files, and the `run_id` and `reason` of the `unreadable`."""
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per node of each readable result file."""
-    return runs.entries(_read_and_warn(spark, folder))
-
-
-def report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The text report and exit code of each readable result file, line by line."""
-    return runs.report(_read_and_warn(spark, folder))
+    rows: DataFrame
+    unreadable: DataFrame
 
 
-def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `run_id` of each result file that the two reports pass over, empty ones included."""
-    readable = runs.summary(read_run_files(spark, folder)).where("readable")
-    return list_run_files(spark, folder).join(readable, "run_id", "left_anti")
+def scan_folder(spark: SparkSession, folder: str) -> FolderReport:
+    """One row per node of each readable result file."""
+    files = read_run_files(spark, folder)
+    return FolderReport(runs.entries(files), runs.unreadable(files))
 
 
-def _read_and_warn(spark: SparkSession, folder: str) -> DataFrame:
+def report_folder(spark: SparkSession, folder: str) -> FolderReport:
+    """The text report and exit code of each readable result file, line by line."""
     files = read_run_files(spark, folder)
-    first_damaged = F.min(F.when(~F.col("readable"), F.col("run_id")))
-    readable, example = runs.summary(files).agg(F.count_if("readable"), first_damaged).first()
-    if count := len(files.inputFiles()) - readable:
-        example = example or "an empty file"
-        log.warning("%d unreadable file(s) in %s, such as %s", count, folder, example)
-    return files
+    return FolderReport(runs.report(files), runs.unreadable(files))

@@ -2,18 +2,25 @@
 
 A run's graph comes in one row, with its results and its `manifest_json`. Walking it there takes
 one linear pass and no shuffle, where self-joins would shuffle every run once per level of depth.
-Spark has no built-in for such a walk, so each is a few lines of Python fed with Arrow batches.
-They are nested functions, which reach the executors whole and need no installed package.
+Spark has no built-in for such a walk, so tasks take batches of runs and give back flat rows.
 """
 
 from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
 from graphlib import CycleError, TopologicalSorter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.functions.text import json_object
-from martwright.monitoring.runs import BROKEN, SKIPPED, flatten, with_results
+from martwright.monitoring.runs import BROKEN, SKIPPED, with_results
+from martwright.session import travels_with_tasks
+from martwright.sources.tables import as_struct
+from martwright.sources.task_files import in_batches
+
+travels_with_tasks(__name__)
 
 
 def skip_causes(runs: DataFrame) -> DataFrame:
@@ -21,29 +28,8 @@ def skip_causes(runs: DataFrame) -> DataFrame:
 
     Blocking passes on only through skipped nodes. A node listed twice has its first status.
     """
-
-    @F.udf("array<struct<cause_id string, skipped_id string, distance int>>", useArrow=True)
-    def trace(nodes, links):
-        status = {node["id"]: node["value"] for node in reversed(nodes)}
-        skipped_children = defaultdict(list)
-        for link in links:
-            if status.get(link["child"]) == SKIPPED:
-                for parent in link["parents"]:
-                    skipped_children[parent].append(link["child"])
-        blocked = []
-        for cause in [node for node in status if status[node] in BROKEN]:
-            distance, frontier = {cause: 0}, deque([cause])
-            while frontier:
-                parent = frontier.popleft()
-                for child in skipped_children[parent]:
-                    if child not in distance:
-                        distance[child] = distance[parent] + 1
-                        frontier.append(child)
-                        blocked.append((cause, child, distance[child]))
-        return blocked
-
-    traced = _graphs(runs, "status").select("run_id", trace("nodes", "links").alias("blocked"))
-    return flatten(traced, "blocked")
+    fields = "cause_id string, skipped_id string, distance int"
+    return _walk_each(_graphs(runs, "status"), _blocked_nodes, fields)
 
 
 def critical_paths(runs: DataFrame) -> DataFrame:
@@ -52,28 +38,60 @@ def critical_paths(runs: DataFrame) -> DataFrame:
     No number of workers could finish the run faster than that chain. If the links hold a cycle
     there is no longest chain, and both figures are null. A node listed twice has its first time.
     """
-    figures = "node_count bigint, total_seconds double, critical_seconds double, max_depth int"
-
-    @F.udf(f"array<struct<{figures}>>", useArrow=True)
-    def measure(nodes, links):
-        seconds = {node["id"]: max(node["value"] or 0.0, 0.0) for node in reversed(nodes)}
-        if not seconds:
-            return []
-        parents = {node: [] for node in seconds}
-        for link in links:
-            if link["child"] in seconds:
-                parents[link["child"]] += [node for node in link["parents"] if node in seconds]
-        finish, depth = {}, {}
-        try:
-            for node in TopologicalSorter(parents).static_order():
-                finish[node] = seconds[node] + max(map(finish.get, parents[node]), default=0.0)
-                depth[node] = 1 + max(map(depth.get, parents[node]), default=0)
-        except CycleError:
-            return [(len(seconds), sum(seconds.values()), None, None)]
-        return [(len(seconds), sum(seconds.values()), max(finish.values()), max(depth.values()))]
-
-    graphs = _graphs(runs, "execution_time")
-    return flatten(graphs.select("run_id", measure("nodes", "links").alias("path")), "path")
+    fields = "node_count bigint, total_seconds double, critical_seconds double, max_depth int"
+    return _walk_each(_graphs(runs, "execution_time"), _longest_chain, fields)
+
+
+def _blocked_nodes(status: dict, links: list[dict]) -> Iterator[tuple]:
+    skipped_children = defaultdict(list)
+    for link in links:
+        if status.get(link["child"]) == SKIPPED:
+            for parent in link["parents"]:
+                skipped_children[parent].append(link["child"])
+    for cause in [node for node in status if status[node] in BROKEN]:
+        distance, frontier = {cause: 0}, deque([cause])
+        while frontier:
+            parent = frontier.popleft()
+            for child in skipped_children[parent]:
+                if child not in distance:
+                    distance[child] = distance[parent] + 1
+                    frontier.append(child)
+                    yield cause, child, distance[child]
+
+
+def _longest_chain(times: dict, links: list[dict]) -> list[tuple]:
+    seconds = {node: max(time or 0.0, 0.0) for node, time in times.items()}
+    if not seconds:
+        return []
+    parents = {node: [] for node in seconds}
+    for link in links:
+        if link["child"] in seconds:
+            parents[link["child"]] += [node for node in link["parents"] if node in seconds]
+    finish, depth = {}, {}
+    try:
+        for node in TopologicalSorter(parents).static_order():
+            finish[node] = seconds[node] + max(map(finish.get, parents[node]), default=0.0)
+            depth[node] = 1 + max(map(depth.get, parents[node]), default=0)
+    except CycleError:
+        return [(len(seconds), sum(seconds.values()), None, None)]
+    return [(len(seconds), sum(seconds.values()), max(finish.values()), max(depth.values()))]
+
+
+def _walk_each(
+    graphs: DataFrame, walk: Callable[[dict, list[dict]], Iterable[tuple]], fields: str
+) -> DataFrame:
+    """The rows that `walk` gives for each run, from each node's first value and the links."""
+    schema = as_struct(f"run_id string, {fields}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for run in zip(*batch.columns):
+                run_id, nodes, links = (value.as_py() for value in run)
+                first_values = {node["id"]: node["value"] for node in reversed(nodes)}
+                yield from ((run_id, *row) for row in walk(first_values, links))
+
+    return graphs.mapInArrow(lambda batches: in_batches(rows(batches), arrow_schema), schema)
 
 
 def _graphs(runs: DataFrame, value: str) -> DataFrame:

@@ -85,7 +85,9 @@ def report(runs: DataFrame) -> DataFrame:
         return F.format_string("  %-6s %s  %s", entry.status, _text(entry.unique_id), entry.message)
 
     def timing_line(entry: Column) -> Column:
-        return F.format_string("  %6.2fs  %s", entry.execution_time, entry.node_name)
+        # Unlike '%.2f', this rounds the exact binary value, and a true half to the even digit.
+        seconds = F.call_function("format_number", entry.execution_time, F.lit("0.00"))
+        return F.format_string("  %6ss  %s", seconds, entry.node_name)
 
     def numbered(line: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("line_no"), line.alias("line"))

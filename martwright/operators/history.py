@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.operators.joins import union_all
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import Partitioning, RunTable
 
 # Closed versions never change. Stored apart, they are neither read nor rewritten by later runs.
-_OPEN = "open"
-BY_OPENNESS = f"if(valid_to is null, '{_OPEN}', 'closed')"
+BY_OPENNESS = Partitioning("is_open", "boolean", "valid_to is null")
 
 
 @dataclass(frozen=True)
@@ -58,13 +57,12 @@ class History:
             )
         )
 
-    def apply(self, table: StoredTable, states: DataFrame) -> None:
+    def apply(self, table: RunTable, states: DataFrame) -> None:
         """Close and open versions in a stored history that is partitioned `BY_OPENNESS`."""
-        if table.partition_by != BY_OPENNESS:
+        if table.partitioning != BY_OPENNESS:
             raise ValueError(f"{table.location.path} is not laid out as a history table")
-        with table.held():
-            open_versions = table.read([_OPEN]) if table.exists() else None
-            table.replace_partitions([_OPEN], self.versions(states, open_versions))
+        open_versions = table.scan().where(BY_OPENNESS.column) if table.exists() else None
+        table.replace_partitions(["true"], self.versions(states, open_versions))
 
     def _unambiguous(self, states: DataFrame) -> DataFrame:
         """One row per key and moment. Null keys, and keys whose rows disagree, say nothing."""

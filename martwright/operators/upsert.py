@@ -1,29 +1,112 @@
 """Row-level changes to stored Parquet tables, which have no MERGE or UPDATE of their own.
 
-Each change first finds the partitions that hold affected rows, by a scan of a few columns, and
-rewrites only those. Rows bound for other partitions are added to them as new files.
+An upsert writes its delta as a new run and touches no stored row, so it costs what the delta
+costs. Readers drop the replaced rows with an anti-join, until a compaction removes them.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import instant
-from martwright.operators.joins import join_lookup, union_all
-from martwright.sources.stored import PARTITION, StoredTable, materialized
+from martwright.operators.joins import join_lookup
+from martwright.sources.stored import RUN, Partitioning, RunTable, StoredTable, read_folders
 
-# Up to this many replaced keys, some tens of megabytes, are sent to every executor. The other rows
-# of their partitions are then copied without a shuffle. Beyond it, they go through a shuffle join.
-MAX_BROADCAST_KEYS = 1_000_000
+# Where a run lists its keys. Parquet readers pass over a folder whose name starts like this.
+_KEYS = "_replaces/keys"
 
-Resolver = Callable[[DataFrame], DataFrame]
 
+class KeyedTable(RunTable):
+    """A table in which the rows that a run brings for a `key` replace those of earlier runs.
 
-def high_water_mark(table: StoredTable, column: str) -> datetime | None:
-    """The greatest stored value of a timestamp column; None if the table is absent or empty."""
-    return table.read().agg(F.max(column)).first()[0] if table.has_files() else None
+    With `resolve`, a key's rows from all runs compete instead, and those that it returns count.
+    It must give the same result however often and in whatever groups it is applied. Null keys
+    equal each other.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partitioning: Partitioning,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, path, partitioning)
+        self.key = list(key)
+        self.resolve = resolve
+
+    def upsert(self, delta: DataFrame, notes: dict | None = None) -> None:
+        """Replace the stored rows of every key in `delta`, and insert the keys that are new."""
+        rows = self.resolve(delta) if self.resolve else delta
+        with self.draft() as draft:
+            self._write(self.partitioning.grouped(rows), draft)
+            if (earlier := self.latest_run) and draft.partitions(self.partitioning.column):
+                written = read_folders(self.spark, [draft.path], rows.schema)
+                keys = written.select(*self.key, F.lit(earlier + 1).alias(RUN))
+                keys.write.parquet((draft / _KEYS).path)
+            self.add_run(draft, rows.schema, notes)
+
+    def scan(self) -> DataFrame:
+        """The current rows with their partition column, which filters prune by."""
+        rows = self.files()
+        if not self.key_folders():
+            return rows.drop(RUN)
+        current = self._matching_later_keys(rows, "left_anti").drop(RUN)
+        if not self.resolve:
+            return current
+        contested = self._matching_later_keys(rows, "left_semi").select(*self.schema.names)
+        return current.unionByName(self.partitioning.added_to(self.resolve(contested)))
+
+    def key_folders(self) -> list[str]:
+        """Where the runs since the last compaction list their keys, each with its `run`."""
+        return [keys.path for folder in self.runs().values() if (keys := folder / _KEYS).exists()]
+
+    def compact(self) -> set[str | None]:
+        """Rewrite the partitions that hold replaced rows or lie in several runs, and name them.
+
+        Afterwards the table's files hold exactly its rows, each partition in one folder. What
+        they replace has left the table, and is among its `unused_folders`.
+        """
+        partition, folders = F.col(self.partitioning.column).cast("string"), self._partitions()
+        untidy = {value for value, runs in Counter(folders.values()).items() if runs > 1}
+        if self.key_folders():
+            replaced = self._matching_later_keys(self.files(), "left_semi")
+            untidy |= {value for (value,) in replaced.select(partition).distinct().collect()}
+
+        latest = f"{RUN}={self.latest_run}"
+        kept_runs = {path.partition("/")[0] for path in folders if folders[path] not in untidy}
+        changes = {}
+        for run in (f"{RUN}={number}" for number in self.runs()):
+            if run not in (latest, *kept_runs):
+                changes[run] = None
+                continue
+            stale = [p for p in folders if p.startswith(f"{run}/") and folders[p] in untidy]
+            has_keys = (self.location / run / _KEYS).exists()
+            changes |= dict.fromkeys(stale + [f"{run}/{_KEYS}"] * has_keys)
+        with self.draft() as draft:
+            if untidy:
+                wanted = partition.isin(*untidy - {None}) | (partition.isNull() & (None in untidy))
+                rows = self.scan().where(wanted).drop(self.partitioning.column)
+                self._write(self.partitioning.grouped(rows), draft)
+            written = draft.partitions(self.partitioning.column)
+            if changes:
+                self._swap(changes | {f"{latest}/{name}": draft / name for name in written})
+        return untidy
+
+    def _matching_later_keys(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = read_folders(self.spark, self.key_folders(), rows.select(*self.key, RUN).schema)
+        newest = keys.groupBy(*self.key).agg(F.max(RUN).alias("_replaced_in"))
+        is_older = None if self.resolve else F.col(RUN) < F.col("_replaced_in")
+        return join_lookup(rows, newest, self.key, how, nulls_match=True, also=is_older)
+
+
+def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest value of a timestamp column; None if there are no rows."""
+    return rows.agg(F.max(column)).first()[0]
 
 
 def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
@@ -31,63 +114,12 @@ def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame
     return rows if mark is None else rows.where(F.col(column) > instant(mark))
 
 
-def upsert(
-    table: StoredTable,
-    delta: DataFrame,
-    key: Sequence[str],
-    resolve: Resolver | None = None,
-    notes: dict | None = None,
-) -> None:
-    """Replace the stored rows of every key in `delta`, and insert the keys that are new.
-
-    By default all delta rows are taken, repeats included. With `resolve`, the stored and the new
-    rows of those keys compete, and the rows it returns are kept. Null keys equal each other.
-    """
-    with table.held():
-        if not table.has_files():
-            table.append(table.grouped(resolve(delta) if resolve else delta), notes)
-            return
-        with materialized(table.spark, delta) as incoming:
-            matched = _having(table.read(), incoming.select(*key).distinct(), "left_semi")
-            located = matched.select(*key, table.partition_label()).distinct()
-            with materialized(table.spark, located) as replaced:
-                _replace_keys(table, replaced, incoming, resolve, notes)
-
-
 def update_where(table: StoredTable, condition: Column, assignments: dict[str, Column]) -> None:
     """Set columns in the stored rows for which `condition` is true; null counts as false."""
-    with table.held():
-        stored = table.read()
-        changes = {
-            name: F.when(condition, value).otherwise(F.col(name)).cast(stored.schema[name].dataType)
-            for name, value in assignments.items()
-        }
-        labels = stored.where(condition).select(table.partition_label()).distinct()
-        if touched := [label for (label,) in labels.collect()]:
-            table.replace_partitions(touched, table.read(touched).withColumns(changes))
-
-
-def _replace_keys(
-    table: StoredTable,
-    replaced: DataFrame,
-    incoming: DataFrame,
-    resolve: Resolver | None,
-    notes: dict | None,
-) -> None:
-    """Rewrite the partitions of the `replaced` keys without those keys, and add the new rows."""
-    keys_by_partition = dict(replaced.groupBy(PARTITION).count().collect())
-    are_few = sum(keys_by_partition.values()) <= MAX_BROADCAST_KEYS
-    keys = F.broadcast(replaced.drop(PARTITION)) if are_few else replaced.drop(PARTITION)
-    touched = table.read(keys_by_partition)
-    if resolve:
-        incoming = resolve(union_all([_having(touched, keys, "left_semi"), incoming]))
-    survivors = _having(touched, keys, "left_anti")
-    if are_few:
-        rows = union_all([survivors, table.grouped(incoming)])
-    else:
-        rows = table.grouped(union_all([survivors, incoming]))
-    table.replace_partitions(keys_by_partition, rows, notes)
-
-
-def _having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return join_lookup(rows, keys, keys.columns, how, nulls_match=True)
+    stored = table.read()
+    changes = {
+        name: F.when(condition, value).otherwise(F.col(name)).cast(stored.schema[name].dataType)
+        for name, value in assignments.items()
+    }
+    if not stored.where(condition).isEmpty():
+        table.replace(stored.withColumns(changes))

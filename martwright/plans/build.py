@@ -31,6 +31,7 @@ class BuildOptions:
 
     gate: a failed assertion skips every model downstream, whose tables stay as they were.
     full_refresh: rebuild the line fact instead of upserting the newly loaded lines.
+    merge: keep each key of the line fact once, and reject the keys that a delta repeats.
     as_of: the time of the customer snapshot; by default, now.
     loaded_through: the time of the last line load, if known; see `LineFact.refresh`.
     stale_sources: sources that are past their freshness limit, which block a gated build too.
@@ -38,6 +39,7 @@ class BuildOptions:
 
     gate: bool = False
     full_refresh: bool = False
+    merge: bool = False
     as_of: datetime | None = None
     loaded_through: datetime | None = None
     stale_sources: tuple[str, ...] = ()
@@ -169,14 +171,21 @@ class Build:
             StoredTable(spark, path).replace(rows)
         elif model.kind == SNAPSHOT:
             take_snapshot(history_table(spark, path), rows, self.options.as_of or utc_now())
-        elif model.kind == INCREMENTAL and self.options.full_refresh:
-            LineFact(spark, path).rebuild(rows)
         elif model.kind == INCREMENTAL:
-            LineFact(spark, path).refresh(rows, self.options.loaded_through)
+            self._update(LineFact(spark, path), rows, model.name)
         kept = rows if model.kind == VIEW else self.warehouse.read(model.name)
         kept.createOrReplaceTempView(self.warehouse.view_prefix + model.name)
         return kept
 
+    def _update(self, fact: LineFact, items: DataFrame, name: str) -> None:
+        if self.options.full_refresh:
+            fact.rebuild(items.limit(0) if self.options.merge else items)
+        elif not self.options.merge:
+            fact.refresh(items, self.options.loaded_through)
+        if self.options.merge and (rejected := fact.merge(items).count()):
+            after = [node_id("model", name)]
+            self.run.note(node_id("merge", name), "warn", f"{rejected} keys rejected", after)
+
     def _test(self, model: Model) -> Outcome:
         name = model.name
         outcome = self._built[name].result()

@@ -1,10 +1,11 @@
 """The daily job. Any scheduler can start it, as long as only one run is active at a time."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from martwright.functions.times import utc_now
 from martwright.plans.build import Build, BuildOptions, BuildResult
@@ -12,7 +13,7 @@ from martwright.plans.run import RetryPolicy, Run, node_id
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.freshness import freshness
 from martwright.sources.landing import FEEDS, LINES, LandingArea
-from martwright.sources.loader import LoadAborted, RawLoader
+from martwright.sources.loader import LoadAborted, RawLoader, append_new_rows
 
 DAILY_RETRIES = RetryPolicy(retries=2, delay=timedelta(minutes=5))
 
@@ -37,14 +38,32 @@ def run_day(
             run.step(node_id("load", feed.name), partial(_load_good_files, run, loader), loads)
             loads.append(node_id("load", feed.name))
 
-        as_of = options.as_of or utc_now()
-        options = replace(
-            options,
-            as_of=as_of,
-            loaded_through=loaders[LINES].last_load_time,
-            stale_sources=_record_freshness(run, as_of, loads),
-        )
-        return Build(run, warehouse.sources(), options).execute().raise_errors()
+        options = replace(options, loaded_through=loaders[LINES].last_load_time)
+        return _grade_and_build(run, options, loads)
+
+
+def run_day_from_tables(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    options: BuildOptions = BuildOptions(),
+    policy: RetryPolicy = DAILY_RETRIES,
+) -> BuildResult:
+    """`run_day` for sources that another system loads: tables whose rows have a `_loaded_at`.
+
+    The rows stamped up to `options.as_of` are copied into the raw tables, each of them once.
+    """
+    options = replace(options, as_of=options.as_of or utc_now())
+    with Run(warehouse, policy) as run:
+        loads = [node_id("load", source) for source in tables]
+        for node, (source, rows) in zip(loads, tables.items()):
+            run.step(node, partial(append_new_rows, warehouse.raw(source), rows, options.as_of))
+        return _grade_and_build(run, options, loads)
+
+
+def _grade_and_build(run: Run, options: BuildOptions, loads: list[str]) -> BuildResult:
+    as_of = options.as_of or utc_now()
+    options = replace(options, as_of=as_of, stale_sources=_record_freshness(run, as_of, loads))
+    return Build(run, run.warehouse.sources(), options).execute().raise_errors()
 
 
 def _load_good_files(run: Run, loader: RawLoader) -> None:

@@ -1,16 +1,34 @@
 """Whole builds from a data folder, each into a new warehouse unless `root` names one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.times import instant
 from martwright.models.latest_orders import latest_orders
+from martwright.models.queries import RUN_TIMES
 from martwright.models.staging import stage_orders
 from martwright.operators.joins import union_all
-from martwright.plans.build import BuildOptions, Outcome, build_models
+from martwright.plans.build import BuildOptions, BuildResult, Outcome, build_models
+from martwright.plans.daily import DAILY_RETRIES, run_day_from_tables
+from martwright.plans.project import VIEW
 from martwright.plans.review import review_change
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.files import work_folder
-from martwright.sources.tables import read_sources, summary_frame
+from martwright.sources.landing import FEEDS
+from martwright.sources.stored import RunTable, work_path
+from martwright.sources.tables import REPORT_TIME, read_sources, read_table, summary_frame
+
+# The times of the six daily runs that end at the moment of the reports.
+LAST_DAYS = tuple(REPORT_TIME - timedelta(days=back) for back in range(5, -1, -1))
+
+_DAY_FIELDS = (
+    "run_date date, node string, status string, failures bigint, row_count bigint, "
+    "net_total decimal(38,4)"
+)
 
 
 def full_build(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -38,6 +56,38 @@ def gated_build(spark: SparkSession, sf_dir: str, root: str | None = None) -> Da
     return union_all([*built, summary_frame(spark, rest, "relation string, status string")])
 
 
+def merge_build(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """The revenue summary after each of several builds that merge into the line fact."""
+    warehouse, sources = _warehouse(spark, None), read_sources(spark, sf_dir)
+    summaries = RunTable(spark, work_path(spark, "summaries"))
+    for run_no, run_time in enumerate([*run_times, datetime.max], 1):
+        is_loaded = F.col("_loaded_at") < instant(run_time)
+        seen = sources | {feed.name: sources[feed.name].where(is_loaded) for feed in FEEDS}
+        build_models(warehouse, seen, BuildOptions(merge=True)).raise_errors()
+        summary = warehouse.read("agg_monthly_revenue")
+        summaries.append(summary.select(F.lit(run_no).alias("run_no"), "*"))
+    return summaries.read()
+
+
+def gated_daily_refresh(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = LAST_DAYS
+) -> DataFrame:
+    """Daily runs in which stale sources and failed assertions block; what became of each node."""
+    warehouse = _warehouse(spark, None)
+    for name, rows in read_sources(spark, sf_dir, ("nation", "region", "part", "supplier")).items():
+        warehouse.raw(name).replace(rows)
+    stamped = ("customer", "orders", "lineitem")
+    tables = {name: read_table(spark, sf_dir, f"vetted_{name}") for name in stamped}
+    policy, report = replace(DAILY_RETRIES, delay=timedelta(0)), []
+    for as_of in run_times:
+        options = BuildOptions(gate=True, as_of=as_of)
+        result = run_day_from_tables(warehouse, tables, options, policy)
+        report += [(as_of.date(), *row) for row in _state_after(result, warehouse)]
+    return summary_frame(spark, report, _DAY_FIELDS)
+
+
 def change_review_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build production, then report what staging only each order's latest header would change."""
     production, sources = _warehouse(spark, None), read_sources(spark, sf_dir)
@@ -50,12 +100,32 @@ def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or work_folder(spark, "warehouse").path)
 
 
+def _state_after(result: BuildResult, warehouse: Warehouse) -> list[tuple]:
+    """Each source's grade, and each model's outcome with the size of its table, if it has one."""
+    grades = warehouse.audit("freshness").where(F.col("run_id") == result.run_id).collect()
+    state = [(grade.source_name, grade.status, None, None, None) for grade in grades]
+    measured = [
+        (rows := warehouse.read(name)).agg(F.lit(name).alias("relation"), *_size_and_net(rows))
+        for name, outcome in result.outcomes.items()
+        if outcome.model.kind != VIEW and warehouse.table(name).exists()
+    ]
+    sizes = {name: figures for name, *figures in union_all(measured).collect()}
+    for name, outcome in result.outcomes.items():
+        failures = outcome.failures if outcome.is_built else None
+        state.append((name, outcome.status, failures, *sizes.get(name, (None, None))))
+    return state
+
+
 def _control_totals(outcome: Outcome) -> DataFrame:
-    net = [F.sum(name) for name in ("net_amount", "net_revenue") if name in outcome.rows.columns]
     return outcome.rows.agg(
         F.lit(outcome.model.name).alias("relation"),
         F.lit(outcome.model.kind).alias("kind"),
-        F.count("*").alias("row_count"),
-        (net[0] if net else F.lit(None)).cast("decimal(38,4)").alias("net_total"),
+        *_size_and_net(outcome.rows),
         F.lit(outcome.failed_checks).cast("bigint").alias("failed_checks"),
     )
+
+
+def _size_and_net(rows: DataFrame) -> tuple[Column, Column]:
+    net = [F.sum(name) for name in ("net_amount", "net_revenue") if name in rows.columns]
+    net_total = (net[0] if net else F.lit(None)).cast("decimal(38,4)")
+    return F.count("*").alias("row_count"), net_total.alias("net_total")

@@ -5,6 +5,7 @@
     audit/<kind>/<run id>/     the assertion and freshness outcomes of each run
     runs/<run id>.json         the status and time of each step of a run
     streams/<source>           the progress of a stream that watches the landing area
+    targets/<target>           the models of a target other than production, once published
 
 A development or review environment is simply another root.
 """
@@ -15,9 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.models.customer_history import history_table
+from martwright.models.line_fact import LineFact
 from martwright.sources.files import Location
 from martwright.sources.run_files import read_run_files
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable, StoredTable, TableFolder
 from martwright.sources.tables import SOURCE_TABLES
 
 _AUDIT_SCHEMAS = {
@@ -38,9 +41,9 @@ class Warehouse:
         self.root = Location(spark, root)
         self.view_prefix = view_prefix
 
-    def raw(self, source: str) -> StoredTable:
+    def raw(self, source: str) -> RunTable:
         """The raw table of a source, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.root.path}/raw/{source}")
+        return RunTable(self.spark, f"{self.root.path}/raw/{source}")
 
     def sources(self) -> dict[str, DataFrame]:
         """The seven raw tables as they are now, by source name."""
@@ -50,15 +53,22 @@ class Warehouse:
         """Where a stored model lies."""
         return f"{self.root.path}/models/{model}"
 
+    def table(self, model: str) -> StoredTable | RunTable:
+        """The table of a stored model, which need not exist yet."""
+        path = self.model_path(model)
+        if model == "fct_order_items":
+            return LineFact(self.spark, path).table
+        return (history_table if model == "snap_customers" else StoredTable)(self.spark, path)
+
     def read(self, model: str) -> DataFrame:
         """A stored model as it was last built."""
-        return StoredTable(self.spark, self.model_path(model)).read()
+        return self.table(model).read()
 
     def unused_folders(self) -> list[str]:
-        """The folders that no table uses any more; see `StoredTable.unused_folders`."""
+        """The folders that no table uses any more; see `TableFolder.unused_folders`."""
         layers = [self.root / "raw", self.root / "models"]
-        paths = [(layer / name).path for layer in layers for name in layer.names()]
-        return [found for path in paths for found in StoredTable(self.spark, path).unused_folders()]
+        paths = [(layer / name).path for layer in layers for name in (layer / "_work").names()]
+        return [found for path in paths for found in TableFolder(self.spark, path).unused_folders()]
 
     def write_audit(self, kind: str, run_id: str, name: str, outcomes: Sequence[Row]) -> None:
         """Keep the few outcomes of one step of a run; `kind` is 'assertions' or 'freshness'."""

@@ -17,9 +17,10 @@ from martwright.operators.checks import (
     Unique,
     run_checks,
 )
-from martwright.operators.joins import union_all
 
 KNOWN_STATUS = AcceptedValues("order_status", tuple(ORDER_STATUSES.values()))
+CUSTOMER_IS_STAGED = Relationship("customer_key", "stg_customers", "customer_key")
+CUSTOMER_IS_IN_DIMENSION = Relationship("customer_key", "dim_customers", "customer_key")
 DISCOUNT_IN_RANGE = AcceptedRange("discount_rate", Decimal("0"), Decimal("0.1"))
 NET_NOT_NEGATIVE = Holds("net_amount", "not_negative", "net_amount >= 0")
 # Header totals are rounded by the order system, and may miss the exact sum by up to 1.00.
@@ -36,14 +37,14 @@ ASSERTIONS: dict[str, tuple[Check, ...]] = {
         *primary_key("order_key"),
         KNOWN_STATUS,
         NotNull("customer_key"),
-        Relationship("customer_key", "stg_customers", "customer_key"),
+        CUSTOMER_IS_STAGED,
     ),
     "stg_line_items": (*primary_key("order_item_key"), DISCOUNT_IN_RANGE),
     "stg_customers": primary_key("customer_key"),
     "fct_order_items": (*primary_key("order_item_key"), NET_NOT_NEGATIVE),
     "fct_orders": (
         *primary_key("order_key"),
-        Relationship("customer_key", "dim_customers", "customer_key"),
+        CUSTOMER_IS_IN_DIMENSION,
         TOTAL_MATCHES_LINES,
     ),
     "dim_customers": (*primary_key("customer_key"), NotNull("region_name")),
@@ -63,11 +64,10 @@ def relations_read_by(name: str) -> list[str]:
 
 def assert_relation(name: str, relations: Mapping[str, DataFrame]) -> DataFrame:
     """The outcome of each assertion of one relation. `relations` also holds those it refers to."""
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     outcomes = run_checks(relations[name], ASSERTIONS[name], relations)
-    return outcomes.select(F.lit(name).alias("relation"), "*", status.alias("status"))
+    return with_status(outcomes.select(F.lit(name).alias("relation"), "*"))
 
 
-def assert_all(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome of every assertion. One that fails does not keep the others from running."""
-    return union_all(assert_relation(name, relations) for name in ASSERTIONS)
+def with_status(outcomes: DataFrame) -> DataFrame:
+    """Add whether each assertion passed, from its number of `failures`."""
+    return outcomes.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -14,7 +14,7 @@ def lines_without_header(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFra
     lines = raw_lines.select(
         F.col("l_orderkey").alias("order_key"),
         F.col("l_linenumber").alias("line_number"),
-        net_amount("l_extendedprice", "l_discount").alias("net_amount"),
+        F.expr(net_amount("l_extendedprice", "l_discount")).alias("net_amount"),
         "_loaded_at",
         "_source_file",
     )
@@ -29,7 +29,7 @@ def resent_files(records: DataFrame) -> DataFrame:
     landed or raw rows with a `_source_file`. A file's fingerprint is a sum of record hashes, which
     ignores record order, quoting and compression and is added up without moving any record.
     """
-    record = F.to_json(F.struct(*records.drop("_source_file", "_loaded_at").columns))
+    record = F.to_json(F.struct(*records.drop("_source_file", "_loaded_at", "record_no").columns))
     hashes = [F.sum(F.xxhash64(F.lit(salt), record).cast("decimal(28,0)")) for salt in range(2)]
     files = records.groupBy(F.col("_source_file").alias("file_path")).agg(
         F.count("*").alias("record_count"), F.concat_ws("/", *hashes).alias("fingerprint")

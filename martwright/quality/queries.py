@@ -11,14 +11,16 @@ from martwright.models.marts import collapsed_items
 from martwright.models.queries import fct_order_items
 from martwright.operators.checks import AcceptedValues, NotNull, Relationship, Unique
 from martwright.operators.joins import union_all
-from martwright.quality import assertions, audits, freshness, profiles
+from martwright.quality import assertions, audits, freshness, profiles, report
 from martwright.quality.assertions import assertions_of_kind
 from martwright.sources.tables import REPORT_TIME, read_sources
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All twenty assertions, each with its number of failures."""
-    return assertions.assert_all(_relations_to_count(Dataset(spark, sf_dir)))
+    data = Dataset(spark, sf_dir)
+    # No assertion is about a customer's summary of orders, so it need not be worked out.
+    return report.assert_all(_relations_to_count(data) | {"dim_customers": data.customer_geography})
 
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The Spark session, and the shared folder in which jobs keep their working data."""
 
+import sys
 import tempfile
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,6 +29,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.getOrCreate()
 
 
+def travels_with_tasks(module: str) -> None:
+    """Send a module's or package's code along with each job, so that executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_lookup
-from martwright.sources.files import OwnFolder
-from martwright.sources.landing import CSV_DIALECT, Feed, LandingArea
+from martwright.sources.csv_records import CSV_DIALECT
+from martwright.sources.files import DRAFT, OwnFolder
+from martwright.sources.landing import Feed, LandingArea
 
 # A gzip file cannot be split, so this bounds what a single task of the loader has to read.
 RECORDS_PER_FILE = 2_000_000
@@ -52,7 +53,7 @@ def export_batches(rows: DataFrame, landing: LandingArea, feed: Feed) -> list[st
     """
     feed_folder = landing.root / feed.name
     new_rows = rows.dropna(subset="batch_name").where(~rows.batch_name.isin(feed_folder.names()))
-    with OwnFolder(landing.spark, feed_folder.path, "_export") as draft:
+    with OwnFolder(landing.spark, feed_folder.path, DRAFT) as draft:
         (
             new_rows.select(*feed.schema.names, "batch_name")
             .write.partitionBy("batch_name")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.session import shared_folder
 
+# How the name of a file or folder starts that is being written where readers may look.
+DRAFT = "_draft"
 # How Spark spells a null in the name of a partition folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,6 +38,10 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._path.getParent().toString())
 
+    def qualified(self) -> str:
+        """The path with its file system, as another session would have to give it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toString()
 
@@ -59,21 +65,25 @@ class Location:
         if not self.exists():
             self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file, which must not exist yet. Readers never see it half written."""
-        draft = self.parent / f".{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file, which must not exist yet. Readers never see it half written."""
+        draft = self.parent / f"{DRAFT}-{uuid.uuid4().hex}"
+        draft.write_bytes(text.encode())
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
@@ -88,10 +98,10 @@ class Location:
         """What to give a Spark reader for this folder, so that a missing one reads as empty."""
         return [literal_path(self.path)] if self.exists() else []
 
-    def relative_file_path(self, uri: str = "_metadata.file_path") -> Column:
-        """A file's path relative to this folder; by default, that of the file being scanned."""
+    def relative_file_path(self) -> Column:
+        """The path of the file being scanned, relative to this folder."""
         prefix = self._fs.makeQualified(self._path).toUri().getPath()
-        encoded = F.regexp_replace(uri, r"^[^/]*(//[^/]*)?", "")
+        encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(prefix) + 2))
 
@@ -106,8 +116,9 @@ class OwnFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or only one of the files that were written into it."""
+        self._fs.delete((self / name)._path, True)
 
     def __enter__(self) -> "OwnFolder":
         return self

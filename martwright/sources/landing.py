@@ -1,45 +1,22 @@
 """The landing area: gzip CSV files under `<root>/<feed>/<batch>/`, waiting to be loaded.
 
-As everywhere in Spark, names that begin with '.' or '_' are invisible, so a sender can upload
-under such a name and rename the file once it is complete.
+Every file there counts, whatever its name. So a sender uploads elsewhere, and moves a file or a
+batch folder in once it is complete.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.text import csv_field_count
-from martwright.functions.times import utc_of
+from martwright.sources.csv_records import RECORD_FIELDS, fields_of, judged, split_records
 from martwright.sources.files import Location, literal_path
 from martwright.sources.tables import ANY_FILE_AGE, AUDIT_FIELDS, LINE_FIELDS, ORDER_FIELDS
+from martwright.sources.task_files import list_files, read_files
 
-# The file format agreed with the order system: a header record, optional double quotes with
-# doubled quotes inside, no trimming, and null for an empty field. Records end as the header does.
-CSV_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-BAD_RECORD = "record_text"
-
-_READ_OPTIONS = CSV_DIALECT | {
-    "multiLine": True,
-    "recursiveFileLookup": True,
-    "columnNameOfCorruptRecord": BAD_RECORD,
-    "enableDateTimeParsingFallback": False,
-    # Left unset, this is the NUL character, which then vanishes from text next to a quote.
-    "charToEscapeQuoteEscaping": '"',
-    # Under its default locale Spark drops commas from decimals and would read "1,5" as 15. This
-    # locale writes a decimal point and has no use for commas, so such a value is refused.
-    "locale": "de-CH",
-}
+_BINARY_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -74,87 +51,57 @@ class LandingArea:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def files(self, feed: Feed | None = None) -> DataFrame:
-        """One row per file, with the size and MD5 of its stored bytes and its modification time.
+    def files(self) -> DataFrame:
+        """One row per file, with the size and MD5 of its stored bytes and its modification time."""
 
-        A file is opened only if the `md5` column is used.
-        """
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        path = self.root.relative_file_path()
-        pieces = F.split(path, "/")
-        return reader.load(self._folders(feed)).select(
-            path.alias("file_path"),
+        def checksum(path, stream):
+            return [(hashlib.file_digest(stream, "md5").hexdigest(),)]
+
+        files = read_files(self.root, list_files(self.root, levels=2), checksum, "md5 string")
+        pieces = F.split("path", "/")
+        return files.select(
+            F.col("path").alias("file_path"),
             F.get(pieces, 0).alias("table_name"),
             F.get(pieces, 1).alias("batch_name"),
-            F.col("length").alias("size_bytes"),
-            F.md5("content").alias("md5"),
-            utc_of("modificationTime").alias("modified_at"),
+            "size_bytes",
+            "md5",
+            "modified_at",
         )
 
-    def peek(self, feed: Feed, positions: dict[str, int], count: int = 5) -> DataFrame:
-        """Any `count` records, showing the fields at `positions` (from 1) as unchecked text."""
-        schema = ", ".join(f"field_{n} string" for n in range(1, max(positions.values()) + 1))
-        records = self.spark.read.schema(schema).options(**_READ_OPTIONS).csv(self._folders(feed))
-        shown = [F.col(f"field_{position}").alias(name) for name, position in positions.items()]
-        file_name = self.root.relative_file_path().alias("file_name")
-        return records.select(*shown, file_name).limit(count)
-
-    def records(self, feed: Feed, paths: list[str] | None = None) -> DataFrame:
-        """Parse a feed's files, or only `paths` below the root, into rows with a `_source_file`.
-
-        A record with the wrong number of fields or a value of the wrong type keeps its original
-        text in `record_text`, which is null for a good record. Spark validates only the fields
-        that a query uses, so judge records by a query that keeps all of them.
-        """
-        if paths is None:
-            scanned = self._folders(feed)
-        else:
-            scanned = [literal_path(f"{self.root.path}/{path}") for path in paths]
-        return self._parse(self.spark.read, feed, scanned)
-
-    def record_stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as `records`, as a stream that takes each new file once, however old."""
-        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    def file_names(self, feed: Feed) -> DataFrame:
+        """The `file_name` of each of a feed's files, which is its path from the root."""
+        return list_files(self.root, feed.name).select(F.col("path").alias("file_name"))
+
+    def file_name_stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the names of new files, however old, except the `unannounced_files`."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_FIELDS)
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # As a pattern, the feed's folder need not exist when the stream starts.
-        return self._parse(reader, feed, f"{literal_path(self.root.path)}/{{{feed.name}}}")
-
-    def _parse(self, reader, feed: Feed, paths: str | list[str]) -> DataFrame:
-        typed = reader.schema(f"{feed.fields}, {BAD_RECORD} string").options(**_READ_OPTIONS)
-        return typed.csv(paths).withColumn("_source_file", self.root.relative_file_path())
-
-    def _folders(self, feed: Feed | None) -> list[str]:
-        return (self.root / feed.name if feed else self.root).scan_paths()
-
-
-def explain_faults(bad_records: DataFrame, feed: Feed) -> DataFrame:
-    """Add `reason` ('field_count' or 'bad_value') and an `error_message` naming the fault."""
-    fields = feed.schema.fields
-    found = csv_field_count(BAD_RECORD)
-    text_schema = ", ".join(f"{field.name} string" for field in fields)
-    as_text = F.from_csv(BAD_RECORD, text_schema, {"escape": '"'})
-    complaints = [
-        F.when(
-            F.col(field.name).isNull() & F.col(f"_text.{field.name}").isNotNull(),
-            F.format_string(
-                f"{field.name}: '%s' is not a valid {field.dataType.simpleString()}",
-                f"_text.{field.name}",
-            ),
-        )
-        for field in fields
-    ]
-    miscounted = F.col("_found") != len(fields)
-    wrong_count = F.format_string(f"expected {len(fields)} fields, found %d", "_found")
-    return (
-        bad_records.withColumns({"_found": found, "_text": as_text})
-        .withColumns(
-            {
-                "reason": F.when(miscounted, "field_count").otherwise("bad_value"),
-                "error_message": F.coalesce(
-                    F.when(miscounted, wrong_count), *complaints, F.lit("broken quoting")
-                ),
-            }
-        )
-        .drop("_found", "_text")
-    )
+        arrivals = reader.load(f"{literal_path(self.root.path)}/{{{feed.name}}}")
+        return arrivals.select(self.root.relative_file_path().alias("file_name"))
+
+    def unannounced_files(self, feed: Feed) -> DataFrame:
+        """The names that Spark's file streams pass over: of hidden files, and of empty ones."""
+        unseen = F.col("path").rlike(r"/[._]|\._COPYING_$") | (F.col("size_bytes") == 0)
+        files = list_files(self.root, feed.name).where(unseen)
+        return files.select(F.col("path").alias("file_name"))
+
+    def peek(self, feed: Feed, positions: dict[str, int], count: int = 5) -> DataFrame:
+        """Any `count` records, showing the fields at `positions` (from 1) as unchecked text."""
+        records = self._split(self.file_names(feed)).where(F.isnull("reason")).limit(count)
+        shown = [F.get(fields_of("record_text"), n - 1).alias(name) for name, n in positions.items()]
+        return records.select(*shown, "file_name")
+
+    def records(self, feed: Feed, files: DataFrame | None = None) -> DataFrame:
+        """Parse a feed's files, or only those named in `files`, into rows with a `_source_file`.
+
+        Every record after a header gives one row. A bad one also has its `record_no`, its
+        `record_text`, a `reason` and an `error_message`, and so has the end of a damaged file.
+        """
+        records = self._split(self.file_names(feed) if files is None else files)
+        return judged(records.withColumnRenamed("file_name", "_source_file"), feed.schema)
+
+    def _split(self, files: DataFrame) -> DataFrame:
+        return read_files(self.root, files.select("file_name"), split_records, RECORD_FIELDS)

@@ -34,7 +34,7 @@ def log_entries(
         .agg(
             F.count("is_good").alias("good_count"),
             F.count("reason").alias("error_count"),
-            F.min_by("error_message", "read_order").alias("first_error_message"),
+            F.min_by("error_message", "record_no").alias("first_error_message"),
         )
     )
     loaded_rows = F.when(status.isin(FAILED, SKIPPED), 0).otherwise(F.col("good_count"))

@@ -1,11 +1,10 @@
 """Load landed files into a raw table: each file once, with a log of every attempt.
 
-A load parses its files once, writing good and bad records aside. Its rows and its log entries
-then become visible in a single step, so wherever a load is stopped, the next one finds each file
-either loaded and logged, or neither. The log is the loader's memory and never expires.
+A load parses its files once, into a draft folder with its rows, its bad records and its log
+entries. One rename makes that the table's next run. So wherever a load is stopped, the next one
+finds each file either loaded and logged, or neither. The log is the loader's memory.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -15,25 +14,20 @@ from pyspark.sql import functions as F
 from martwright.functions.times import as_utc, instant, utc_now
 from martwright.operators.joins import join_lookup
 from martwright.sources import load_log
-from martwright.sources.files import OwnFolder
-from martwright.sources.landing import BAD_RECORD, Feed, LandingArea, explain_faults
-from martwright.sources.stored import StoredTable, read_folders
-from martwright.sources.tables import empty_frame
+from martwright.sources.csv_records import FAULT_COLUMNS, RECORD_FIELDS
+from martwright.sources.files import Location, OwnFolder
+from martwright.sources.landing import Feed, LandingArea
+from martwright.sources.stored import RunTable, materialized, read_folders
+from martwright.sources.tables import AUDIT_FIELDS, as_struct
 
-# Every load reads the log, so its folders are merged into one when there are more than this.
-MAX_LOG_FOLDERS = 30
+_GOOD, _BAD = "is_good=true", "is_good=false"
 
-_GOOD, _BAD = "verdict=good", "verdict=bad"
-
-# What a load keeps beside its rows. The table's notes list the folders of each kind.
-_LOG, _REJECTS = "log", "rejects"
-_SCHEMAS = {
-    _LOG: load_log.LOG_SCHEMA,
-    _REJECTS: (
-        "file_path string, reason string, record_text string, error_message string, "
-        "rejected_at timestamp_ntz, read_order bigint"
-    ),
-}
+# What a load keeps beside its rows, where readers of the table pass over it.
+_LOG, _QUARANTINE, _CAUSES_OF_ABORT = "_load/log", "_load/quarantine", "_load/causes"
+_REJECT_FIELDS = (
+    "file_path string, record_no bigint, record_text string, reason string, "
+    "error_message string, rejected_at timestamp_ntz"
+)
 
 
 class OnError(Enum):
@@ -66,9 +60,12 @@ class LoadAborted(Exception):
 
 
 class RawLoader:
-    """Loads one feed of a landing area into its raw table. All state lies with the table."""
+    """Loads one feed of a landing area into its raw table. All state lies with the table.
+
+    A file that cannot be read to its end counts as having a bad record at that place.
+    """
 
-    def __init__(self, landing: LandingArea, feed: Feed, table: StoredTable):
+    def __init__(self, landing: LandingArea, feed: Feed, table: RunTable):
         self.landing = landing
         self.feed = feed
         self.table = table
@@ -83,7 +80,7 @@ class RawLoader:
 
     def log(self) -> DataFrame:
         """One row per attempt to load a file. The load reports in `monitoring` can read it."""
-        return self._read(_LOG, self.table.notes.get(_LOG, []))
+        return read_folders(self.spark, self._kept_by_loads(_LOG), load_log.LOG_SCHEMA)
 
     def file_outcomes(self) -> DataFrame:
         """The latest attempt of each file."""
@@ -91,74 +88,69 @@ class RawLoader:
 
     def quarantine(self) -> DataFrame:
         """The bad records left out by loads that went through, as they stood in their files."""
-        return self._read(_REJECTS, self.table.notes.get(_REJECTS, [])).drop("read_order")
-
-    def finished_files(self) -> DataFrame:
-        """The `file_name` of each file that was loaded or skipped, and is never read again."""
-        return self.log().where(F.col("status") != load_log.FAILED).select("file_name")
+        return read_folders(self.spark, self._kept_by_loads(_QUARANTINE), _REJECT_FIELDS)
 
-    def pending_files(self) -> DataFrame:
-        """The `file_name` of each landed file that the next load would take."""
-        landed = self.landing.files(self.feed).select(F.col("file_path").alias("file_name"))
-        return landed.join(self.finished_files(), "file_name", "left_anti")
+    def pending_files(self, files: DataFrame | None = None) -> DataFrame:
+        """The `file_name` of each landed file, or each of `files`, not yet loaded or skipped."""
+        finished = self.log().where(F.col("status") != load_log.FAILED)
+        landed = self.landing.file_names(self.feed) if files is None else files.distinct()
+        return landed.join(finished, "file_name", "left_anti")
 
-    def load(self, on_error: OnError = OnError.ABORT, loaded_at: datetime | None = None) -> int:
-        """Load all pending files under one load time, and return how many there were.
+    def load(
+        self,
+        on_error: OnError = OnError.ABORT,
+        loaded_at: datetime | None = None,
+        files: DataFrame | None = None,
+    ) -> int:
+        """Load the `pending_files` under one load time, and return how many there were.
 
         Raises `LoadAborted` if a record is bad and `on_error` says to abort.
         """
-        with self.table.held():
-            pending = self.pending_files()
-            # A first load may be years of history, and scans the feed's folder as it is. A later
-            # one fetches the names of its few new files, as Spark needs paths to plan a scan.
-            if self.finished_files().isEmpty():
-                paths, count = None, pending.count()
-            else:
-                paths = [name for (name,) in pending.collect()]
-                count = len(paths)
-            if count:
-                self.store(self.landing.records(self.feed, paths), on_error, pending, loaded_at)
+        with materialized(self.spark, self.pending_files(files)) as pending:
+            if count := pending.count():
+                self.store(self.landing.records(self.feed, pending), on_error, pending, loaded_at)
         return count
 
     def store(
         self,
         records: DataFrame,
         on_error: OnError,
-        files: DataFrame | None = None,
+        files: DataFrame,
         loaded_at: datetime | None = None,
     ) -> None:
-        """Judge the parsed records of whole files, append what passes and log the attempt.
-
-        `files` names the files that were read, so that those without records are logged too.
-        """
+        """Append what passes of the parsed records of whole `files`, and log the attempt."""
         load_time = self._next_load_time(loaded_at)
-        parsed = self.table.new_folder()
-        good_folders, reject_folders = self._write_apart(records, load_time, parsed)
-        good = self._read_beside_table(good_folders, self.feed.raw_fields)
-        rejects = self._read(_REJECTS, reject_folders)
-
-        status = on_error.file_status() if reject_folders else F.lit(load_log.LOADED)
-        files = empty_frame(self.spark, "file_name string") if files is None else files
-        entries = load_log.log_entries(self.feed.name, files, good, rejects, status)
-        log_folder = self._write(_LOG, entries.withColumn("last_load_time", instant(load_time)))
-        faulty_files = self._read(_LOG, [log_folder]).where(F.col("error_count") > 0)
-
-        if reject_folders and on_error is OnError.ABORT:
-            parsed.remove()
-            self._publish(load_time, log_folder)
-            raise LoadAborted(faulty_files, rejects.drop("read_order"))
-        if reject_folders and on_error is OnError.SKIP_FILE:
-            clean = self.table.new_folder()
-            without_files(good, faulty_files).write.parquet(clean.path)
-            parsed.remove()
-            good_folders = [clean.name]
-        self._publish(load_time, log_folder, good_folders, reject_folders)
+        with self.table.draft() as parsed:
+            stamps = {"_loaded_at": instant(load_time), "is_good": F.isnull("reason")}
+            records.withColumns(stamps).write.partitionBy("is_good").parquet(parsed.path)
+            good = self._parsed(parsed / _GOOD, self.feed.raw_fields)
+            rejects = self._parsed(parsed / _BAD, f"{RECORD_FIELDS}, {AUDIT_FIELDS}").selectExpr(
+                "_source_file AS file_path", *FAULT_COLUMNS, "_loaded_at AS rejected_at"
+            )
+            has_faults = (parsed / _BAD).exists()
+            aborts = has_faults and on_error is OnError.ABORT
+            run = parsed / ("aborted" if aborts else _GOOD)
+
+            status = on_error.file_status() if has_faults else F.lit(load_log.LOADED)
+            entries = load_log.log_entries(self.feed.name, files, good, rejects, status)
+            entries = entries.withColumn("last_load_time", instant(load_time))
+            entries.write.parquet((run / _LOG).path)
+            if has_faults:
+                rejects.write.parquet((run / (_CAUSES_OF_ABORT if aborts else _QUARANTINE)).path)
+            if has_faults and on_error is OnError.SKIP_FILE:
+                self._take_out(self._faulty_files(run), good, parsed)
+            run = self._publish(run, load_time)
+        if aborts:
+            causes = read_folders(self.spark, [(run / _CAUSES_OF_ABORT).path], _REJECT_FIELDS)
+            raise LoadAborted(self._faulty_files(run), causes)
 
     def set_aside(self, faulty_files: DataFrame) -> None:
         """Log the files of an aborted load as skipped for good. They stay where they are."""
         load_time = self._next_load_time(None)
         skipped = {"status": F.lit(load_log.SKIPPED), "last_load_time": instant(load_time)}
-        self._publish(load_time, self._write(_LOG, faulty_files.withColumns(skipped)))
+        with self.table.draft() as run:
+            faulty_files.withColumns(skipped).write.parquet((run / _LOG).path)
+            self._publish(run, load_time)
 
     def _next_load_time(self, wanted: datetime | None) -> datetime:
         """Load times must rise, or the incremental models would miss the rows of a later load."""
@@ -169,65 +161,40 @@ class RawLoader:
             raise ValueError(f"the load time {wanted} is not after the previous load's")
         return as_utc(wanted)
 
-    def _write_apart(
-        self, records: DataFrame, load_time: datetime, folder: OwnFolder
-    ) -> tuple[list[str], list[str]]:
-        """Stamp and write the records. Returns the folders of good and of bad ones, if any."""
-        is_bad = F.col(BAD_RECORD).isNotNull()
-        judged = records.select(
-            "*",
-            instant(load_time).alias("_loaded_at"),
-            F.when(is_bad, F.monotonically_increasing_id()).alias("read_order"),
-            F.when(is_bad, "bad").otherwise("good").alias("verdict"),
-        )
-        judged.write.partitionBy("verdict").parquet(folder.path)
-        written = folder.names()
-        good_folders = [f"{folder.name}/{_GOOD}"] if _GOOD in written else []
-        if _BAD not in written:
-            return good_folders, []
-        bad = read_folders(self.spark, [f"{folder.path}/{_BAD}"], judged.drop("verdict").schema)
-        rejects = explain_faults(bad, self.feed).select(
-            F.col("_source_file").alias("file_path"),
-            "reason",
-            BAD_RECORD,
-            "error_message",
-            F.col("_loaded_at").alias("rejected_at"),
-            "read_order",
-        )
-        return good_folders, [self._write(_REJECTS, rejects)]
-
-    def _write(self, kind: str, rows: DataFrame) -> str:
-        folder = OwnFolder(self.spark, self.table.location.path, kind)
-        rows.write.parquet(folder.path)
-        return folder.name
-
-    def _read(self, kind: str, folders: list[str]) -> DataFrame:
-        return self._read_beside_table(folders, _SCHEMAS[kind])
-
-    def _read_beside_table(self, folders: list[str], schema: str) -> DataFrame:
-        paths = [f"{self.table.location.path}/{folder}" for folder in folders]
-        return read_folders(self.spark, paths, schema)
-
-    def _publish(
-        self,
-        load_time: datetime,
-        log_folder: str,
-        good_folders: Sequence[str] = (),
-        reject_folders: Sequence[str] = (),
-    ) -> None:
-        earlier = self.table.notes
-        log_folders = [*earlier.get(_LOG, []), log_folder]
-        if len(log_folders) > MAX_LOG_FOLDERS:
-            log_folders = [self._write(_LOG, self._read(_LOG, log_folders).hint("rebalance"))]
-        notes = {
-            "last_load_time": load_time.isoformat(),
-            _LOG: log_folders,
-            _REJECTS: [*earlier.get(_REJECTS, []), *reject_folders],
-        }
-        self.table.attach(good_folders, notes)
-
-
-def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The records that come from none of the files named in `file_name`."""
-    names = files.select(F.col("file_name").alias("_source_file"))
-    return join_lookup(records, names, "_source_file", "left_anti")
+    def _take_out(self, files: DataFrame, good: DataFrame, parsed: OwnFolder) -> None:
+        """Take the rows of some files out of a draft. Only the parts that hold one are rewritten.
+
+        Each task wrote one part, so there are never more of them than shuffle partitions.
+        """
+        names = files.select(F.col("file_name").alias("_source_file"))
+        origins = good.select("_source_file", F.input_file_name().alias("part")).distinct()
+        tainted = origins.join(names, "_source_file", "left_semi").select("part").distinct()
+        parts = [f"{_GOOD}/{uri.rpartition('/')[2]}" for (uri,) in tainted.collect()]
+        mixed = read_folders(self.spark, [(parsed / part).path for part in parts], good.schema)
+        clean = join_lookup(mixed, names, "_source_file", "left_anti")
+        clean.write.mode("append").parquet((parsed / _GOOD).path)
+        for part in parts:
+            parsed.remove(part)
+
+    def _parsed(self, folder: Location, schema: str) -> DataFrame:
+        return read_folders(self.spark, [folder.path] if folder.exists() else [], schema)
+
+    def _faulty_files(self, run: Location) -> DataFrame:
+        entries = read_folders(self.spark, [(run / _LOG).path], load_log.LOG_SCHEMA)
+        return entries.where(F.col("error_count") > 0)
+
+    def _kept_by_loads(self, name: str) -> list[str]:
+        return [kept.path for run in self.table.runs().values() if (kept := run / name).exists()]
+
+    def _publish(self, draft: Location, load_time: datetime) -> Location:
+        notes = {"last_load_time": load_time.isoformat()}
+        return self.table.add_run(draft, as_struct(self.feed.raw_fields), notes)
+
+
+def append_new_rows(table: RunTable, rows: DataFrame, through: datetime) -> None:
+    """Copy those rows, stamped with `_loaded_at` up to `through`, that no earlier call took."""
+    noted = table.notes.get("last_load_time")
+    since = datetime.fromisoformat(noted) if noted else datetime.min
+    if since < as_utc(through):
+        is_new = (F.col("_loaded_at") > instant(since)) & (F.col("_loaded_at") <= instant(through))
+        table.append(rows.where(is_new), {"last_load_time": as_utc(through).isoformat()})

@@ -1,34 +1,25 @@
 """The result files that build runs leave behind, one `<run_id>.json` for each run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.files import Location, literal_path
-from martwright.sources.tables import summary_frame
+from martwright.sources.files import Location
+from martwright.sources.task_files import list_files, read_files
 
 
 def read_run_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per JSON file at or below `path`: `run_id` from its name, and its `results_json`.
 
-    The text is parsed later, so a damaged file is a row like any other and stops nothing. A file
-    without a single byte gives no row, and shows only in `list_run_files`.
+    The text is parsed later, so a damaged or empty file is a row like any other and stops nothing.
     """
+
+    def whole_text(name, stream):
+        return [(stream.read().decode(errors="replace"),)]
+
     root = Location(spark, path)
     if not root.exists():
         raise FileNotFoundError(f"no result files at {path}")
-    files = spark.read.text(
-        literal_path(root.path), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    return files.select(_run_id(root, "_metadata.file_path"), F.col("value").alias("results_json"))
-
-
-def list_run_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `run_id` of every JSON file at or below `path`, without opening any."""
-    uris = [(uri,) for uri in read_run_files(spark, path).inputFiles()]
-    return summary_frame(spark, uris, "uri string").select(_run_id(Location(spark, path), "uri"))
-
-
-def _run_id(root: Location, uri: str) -> Column:
-    own_name = F.lit(root.path.rpartition("/")[2])
-    name = F.coalesce(F.nullif(root.relative_file_path(uri), F.lit("")), own_name)
-    return F.regexp_replace(name, r"\.json\z", "").alias("run_id")
+    name = F.coalesce(F.nullif("path", F.lit("")), F.lit(root.path.rpartition("/")[2]))
+    files = list_files(root).where(name.endswith(".json")).select("path")
+    documents = read_files(root, files, whole_text, "results_json string")
+    return documents.select(F.regexp_replace(name, r"\.json\z", "").alias("run_id"), "results_json")

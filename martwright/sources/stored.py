@@ -1,25 +1,32 @@
-"""Parquet tables that a stopped job cannot leave half changed.
+"""Tables as plain Parquet folders, which a stopped job cannot leave half written.
 
 Spark's overwrite mode deletes the old rows before the new ones are safe, and cannot replace files
-that it is reading. So a change is written to a new folder, and then a small pointer file says
-which folders make up the table. Until that file exists, readers see the table as it was.
+that it is reading. So rows are written to a draft folder beside the table and then renamed into
+place. That needs one writer at a time, and a file system that renames folders atomically.
 """
 
 import json
-from collections.abc import Collection, Iterator
+import uuid
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.sources.files import Location, OwnFolder, literal_path, work_folder
 from martwright.sources.tables import as_struct, empty_frame
 
-# The column, and the prefix of the folders, that holds the label of a partition.
-PARTITION = "_partition"
-_WHOLE_TABLE = "all"
-_NO_VALUE = "none"
+# The partition column that numbers the runs of a table.
+RUN = "run"
+# Parquet's own name for a file that holds a folder's schema and no rows.
+_SCHEMA_FILE = "_common_metadata"
+_NOTES_FILE = "_notes.json"
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str | StructType) -> DataFrame:
@@ -41,188 +48,255 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield read_folders(spark, [folder.path], rows.schema)
 
 
-class StoredTable:
-    """A table in a folder, changed all at once or not at all, by one writer at a time.
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column with few distinct values, and the SQL that derives it from a row."""
+
+    column: str
+    data_type: str
+    expression: str
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.column, F.expr(self.expression).cast(self.data_type))
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that span many partitions, so that not every task writes a file to each.
+
+        A hot partition is spread over many tasks, and a small one gets a single file.
+        """
+        return self.added_to(rows).hint("rebalance", self.column).drop(self.column)
 
-    `partition_by` is a SQL expression with few distinct values, such as a month. A table remembers
-    it, so readers need only the path. `notes` are small facts saved in the same step as the rows,
-    such as the last stream batch applied; a later note of the same name replaces an earlier one.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+class TableFolder:
+    """A table's folder, and beside it `_work/<name>` for its drafts and its replaced folders."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._pointers = self.location / "_pointers"
-        self._partition_by = partition_by
-        self._state: dict | None = None
-        self._is_held = False
+        parent, _, name = self.location.path.rpartition("/")
+        self._work = Location(spark, f"{parent or '.'}/_work/{name}")
+        self._incoming = self._work / "incoming"
 
-    @property
-    def version(self) -> int:
-        """How many changes have been published; 0 if the table does not exist."""
-        return self._current()["version"]
+    def exists(self) -> bool:
+        self._finish_swap()
+        return bool(self.location.names())
 
-    @property
-    def notes(self) -> dict:
-        return self._current()["notes"]
+    def draft(self) -> OwnFolder:
+        """A new folder out of the readers' sight. Use it in a `with` block."""
+        return OwnFolder(self.spark, self._work.path, "draft")
 
-    @property
-    def partition_by(self) -> str | None:
-        return self._current()["partition_by"]
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped writes, for a retention job to remove.
 
-    def exists(self) -> bool:
-        return self.version > 0
+        Ask between runs: the draft of a write in progress is among them.
+        """
+        self._finish_swap()
+        return [(self._work / name).path for name in self._work.names()]
 
-    @contextmanager
-    def held(self) -> Iterator[None]:
-        """Keep to the present version for a block that reads the table and then changes it once.
+    def _swap(self, folders: Mapping[str, Location | None]) -> None:
+        """Put each folder at its path within the table, or with None, leave that path empty.
 
-        If another writer gets in between, the change raises `FileExistsError` and has no effect.
+        One rename decides the change. If the job stops after it, the next use completes the moves.
         """
-        self._current()
-        was_held, self._is_held = self._is_held, True
-        try:
-            yield
-        finally:
-            self._is_held = was_held
-
-    def has_files(self) -> bool:
-        """False means that the table has no rows, which is then known without a scan."""
-        return bool(self._current()["folders"])
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions. Later changes do not affect the scan."""
-        state = self._current()
-        if not state["version"]:
+        self._finish_swap()
+        with self.draft() as bundle:
+            bundle.make_folder()
+            for path, folder in folders.items():
+                slot = bundle / quote(f"/{path}", safe="")
+                if folder:
+                    folder.move_to(slot)
+                else:
+                    slot.make_folder()
+            bundle.move_to(self._incoming)
+        self._finish_swap()
+
+    def _replace_whole(self, folder: Location) -> None:
+        self._finish_swap()
+        if self.location.exists():
+            self._swap({"": folder})
+        else:
+            folder.move_to(self.location)
+
+    def _finish_swap(self) -> None:
+        if not self._incoming.exists():
+            return
+        retired = self._work / f"retired-{uuid.uuid4().hex}"
+        for slot in self._incoming.names():
+            target = Location(self.spark, self.location.path + unquote(slot))
+            if target.exists():
+                target.move_to(retired / slot)
+            if (self._incoming / slot).names():
+                (self._incoming / slot).move_to(target)
+        self._incoming.move_to(retired / "emptied")
+
+    def _require(self) -> None:
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.location.path}")
-        folders = [
-            f"{self.location.path}/{folder}"
-            for folder, label in state["folders"].items()
-            if partitions is None or label in partitions
-        ]
-        return read_folders(self.spark, folders, StructType.fromJson(state["schema"]))
-
-    def partition_label(self) -> Column:
-        """The partition in which a row belongs: its value as text, or 'none' for a null."""
-        value = F.expr(self.partition_by) if self.partition_by else F.lit(_WHOLE_TABLE)
-        text = F.nullif(value.cast("string"), F.lit(""))
-        return F.coalesce(text, F.lit(_NO_VALUE)).alias(PARTITION)
 
-    def grouped(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that span many partitions, so that not every task writes a file to each.
 
-        A hot partition is spread over many tasks, and a small one gets a single file.
-        """
-        partition_by = self.partition_by
-        if partition_by is None:
-            return rows
-        labelled = rows.withColumn(PARTITION, F.expr(partition_by))
-        return labelled.hint("rebalance", PARTITION).drop(PARTITION)
+class StoredTable(TableFolder):
+    """A table that is replaced whole.
+
+    `notes` are small facts saved in the same step as the rows, such as the stream batch they hold.
+    """
+
+    @property
+    def notes(self) -> dict:
+        return _read_notes(self.location) if self.exists() else {}
+
+    def read(self) -> DataFrame:
+        """The table as it is now. The scan is good until the table is replaced."""
+        self._require()
+        return read_folders(self.spark, [self.location.path], _read_schema(self.location))
 
     def create_if_absent(self, schema: str | StructType) -> None:
         """Create the table without rows. One that exists is left exactly as it is."""
-        state = self._current()
-        if not state["version"]:
-            self._publish(state, as_struct(schema), {}, {})
+        if not self.exists():
+            with self.draft() as draft:
+                _describe(draft, as_struct(schema), None)
+                self._replace_whole(draft)
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make `rows`, with their schema, the whole content of the table."""
-        state = self._current()
-        state["partition_by"] = self._partition_by or state["partition_by"]
-        self._publish(state, rows.schema, self._write(rows, state["partition_by"]), notes)
+        with self.draft() as draft:
+            rows.write.parquet(draft.path)
+            _describe(draft, rows.schema, notes)
+            self._replace_whole(draft)
+
+
+class RunTable(TableFolder):
+    """A table that grows by one folder for each run: `run=<number>[/<partition>=<value>]`.
+
+    It has the columns and the `notes` of its latest run. Columns that a run brings are added and
+    those that it lacks are kept; either way, rows without a column read as null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+        super().__init__(spark, path)
+        self.partitioning = partitioning
+
+    def runs(self) -> dict[int, Location]:
+        """The folder of each run, oldest first."""
+        self._finish_swap()
+        numbers = sorted(map(int, self.location.partitions(RUN).values()))
+        return {number: self.location / f"{RUN}={number}" for number in numbers}
+
+    @property
+    def latest_run(self) -> int:
+        return max(self.runs(), default=0)
+
+    @property
+    def notes(self) -> dict:
+        return _read_notes(self.location / f"{RUN}={self.latest_run}")
+
+    @property
+    def schema(self) -> StructType:
+        self._require()
+        return _read_schema(self.location / f"{RUN}={self.latest_run}")
+
+    def files(self) -> DataFrame:
+        """Every stored row, with its `run` and its partition column, which filters prune by."""
+        schema = self._with_partition(self.schema.add(RUN, "integer"))
+        return self.spark.read.schema(schema).parquet(literal_path(self.location.path))
+
+    def scan(self) -> DataFrame:
+        """The table's rows with their partition column."""
+        return self.files().drop(RUN)
+
+    def read(self) -> DataFrame:
+        """The table's rows as they were given."""
+        return self.scan().drop(self.partitioning.column) if self.partitioning else self.scan()
+
+    def create_if_absent(self, schema: str | StructType) -> None:
+        """Create the table without rows. One that exists is left exactly as it is."""
+        if not self.exists():
+            with self.draft() as draft:
+                _describe(draft, as_struct(schema), None)
+                draft.move_to(self.location / f"{RUN}=0")
+
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make `rows`, with their schema, the table's next and only run."""
+        with self.draft() as draft:
+            run = draft / f"{RUN}={self.latest_run + 1}"
+            self._write(rows, run)
+            _describe(run, rows.schema, notes)
+            self._replace_whole(draft)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Add `rows` as new files."""
-        self.replace_partitions((), rows, notes)
+        """Add `rows` as a new run."""
+        with self.draft() as draft:
+            self._write(rows, draft)
+            self.add_run(draft, rows.schema, notes)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None
+        self, values: Collection[str | None], rows: DataFrame, notes: dict | None = None
     ) -> None:
-        """Empty the named partitions and add `rows`, wherever they belong, in one step.
+        """Empty the partitions with these values, and add `rows` as a new run, in one step."""
+        with self.draft() as draft:
+            self._write(rows, draft)
+            _describe(draft, self._widened(rows.schema), notes)
+            emptied = [path for path, value in self._partitions().items() if value in values]
+            self._swap(dict.fromkeys(emptied) | {f"{RUN}={self.latest_run + 1}": draft})
+
+    def add_run(self, folder: Location, schema: StructType, notes: dict | None = None) -> Location:
+        """Make a finished draft the next run with one rename, and return where it then lies."""
+        _describe(folder, self._widened(schema), notes)
+        run = self.location / f"{RUN}={self.latest_run + 1}"
+        folder.move_to(run)
+        return run
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        if layout := self.partitioning:
+            layout.added_to(rows).write.partitionBy(layout.column).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
 
-        Columns that are new in `rows` are added to the table and columns missing from them are
-        kept. Either way, rows that lack a column read as null and no other file is rewritten.
-        """
-        state = self._current()
-        schema = _widen(state.get("schema"), rows.schema)
-        kept = {name: label for name, label in state["folders"].items() if label not in partitions}
-        self._publish(state, schema, kept | self._write(rows, state["partition_by"]), notes)
+    def _partitions(self) -> dict[str, str | None]:
+        """The path of each run's partition folders within the table, and the value of each."""
+        return {
+            f"{RUN}={number}/{name}": value
+            for number, folder in self.runs().items()
+            for name, value in folder.partitions(self.partitioning.column).items()
+        }
 
-    def new_folder(self) -> OwnFolder:
-        """A place for rows that are written first and attached later, if at all."""
-        return OwnFolder(self.spark, self.location.path, "rows")
+    def _with_partition(self, schema: StructType) -> StructType:
+        if layout := self.partitioning:
+            return StructType([*schema, *as_struct(f"{layout.column} {layout.data_type}")])
+        return schema
 
-    def attach(self, folders: Collection[str], notes: dict | None = None) -> None:
-        """Append rows already written to `folders`, given relative to an unpartitioned table."""
-        state = self._current()
-        added = dict.fromkeys(folders, _WHOLE_TABLE)
-        self._publish(state, StructType.fromJson(state["schema"]), state["folders"] | added, notes)
+    def _widened(self, incoming: StructType) -> StructType:
+        """The stored columns followed by the new ones. A column cannot change its type in place."""
+        fields = {field.name: field for field in self.schema} if self.exists() else {}
+        for field in incoming:
+            known = fields.setdefault(field.name, field).dataType.simpleString()
+            if known != field.dataType.simpleString():
+                raise TypeError(f"{field.name} is stored as {known}; replace the table instead")
+        return StructType(list(fields.values()))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and of stopped writes, for a retention job to remove.
 
-        They are left in place because a reader may still be scanning them. Ask between runs: the
-        folder of a write in progress is unused too.
-        """
-        used = self._current()["folders"]
-        partly_used = {folder.partition("/")[0] for folder in used}
-        unused = []
-        for name in self.location.names():
-            if name.startswith("rows-") and name not in partly_used:
-                unused.append(name)
-            elif name in partly_used:
-                parts = (self.location / name).partitions(PARTITION)
-                unused += [f"{name}/{part}" for part in parts]
-        return [f"{self.location.path}/{folder}" for folder in unused if folder not in used]
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        """Write rows aside, and return the partition label of each folder written."""
-        folder = self.new_folder()
-        if partition_by is None:
-            rows.write.parquet(folder.path)
-            return {folder.name: _WHOLE_TABLE}
-        labelled = rows.withColumn(PARTITION, F.expr(partition_by))
-        labelled.write.partitionBy(PARTITION).parquet(folder.path)
-        labels = folder.partitions(PARTITION)
-        return {f"{folder.name}/{name}": label or _NO_VALUE for name, label in labels.items()}
-
-    def _pointer(self, version: int) -> Location:
-        return self._pointers / f"{version:010d}"
-
-    def _current(self) -> dict:
-        """The newest pointer. The folder is listed once; after that only successors are sought."""
-        if self._state is None:
-            self._state = dict(version=0, partition_by=self._partition_by, folders={}, notes={})
-            version = max(map(int, filter(str.isdigit, self._pointers.names())), default=0)
-        else:
-            version = self._state["version"]
-        while not self._is_held and self._pointer(version + 1).exists():
-            version += 1
-        if version != self._state["version"]:
-            self._state = json.loads(self._pointer(version).read_text())
-        return dict(self._state)
-
-    def _publish(self, state: dict, schema: StructType, folders: dict, notes: dict | None) -> None:
-        """Write the pointer that follows `state`. It fails if another writer got there first."""
-        pointer = state | {
-            "version": state["version"] + 1,
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "notes": state["notes"] | (notes or {}),
-        }
-        self._pointer(pointer["version"]).create_text(json.dumps(pointer))
+def work_path(spark: SparkSession, name: str) -> str:
+    """The path for a new table, in a folder of its own in the cluster's shared folder."""
+    return (work_folder(spark, name) / name).path
 
 
-def work_table(spark: SparkSession, label: str, partition_by: str | None = None) -> StoredTable:
+def work_table(spark: SparkSession, name: str) -> StoredTable:
     """A new table in the cluster's shared folder."""
-    return StoredTable(spark, work_folder(spark, label).path, partition_by)
+    return StoredTable(spark, work_path(spark, name))
+
+
+def _describe(folder: Location, schema: StructType, notes: dict | None) -> None:
+    footer = pa.BufferOutputStream()
+    pq.write_metadata(to_arrow_schema(schema.toNullable()), footer)
+    (folder / _SCHEMA_FILE).write_bytes(footer.getvalue().to_pybytes())
+    if notes:
+        (folder / _NOTES_FILE).write_bytes(json.dumps(notes).encode())
+
+
+def _read_schema(folder: Location) -> StructType:
+    footer = pa.BufferReader((folder / _SCHEMA_FILE).read_bytes())
+    return from_arrow_schema(pq.read_schema(footer), prefer_timestamp_ntz=True)
 
 
-def _widen(stored: dict | None, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column cannot change its type in place."""
-    fields = {field.name: field for field in StructType.fromJson(stored)} if stored else {}
-    for field in incoming:
-        known = fields.setdefault(field.name, field).dataType.simpleString()
-        if known != field.dataType.simpleString():
-            raise TypeError(f"{field.name} is stored as {known}; replace the table to change it")
-    return StructType(list(fields.values()))
+def _read_notes(folder: Location) -> dict:
+    file = folder / _NOTES_FILE
+    return json.loads(file.read_bytes()) if file.exists() else {}

@@ -40,6 +40,9 @@ SCHEMAS = {
     "raw_orders": f"{ORDER_FIELDS}, {AUDIT_FIELDS}",
     "raw_lineitem": f"{LINE_FIELDS}, {AUDIT_FIELDS}",
     "raw_customer": CUSTOMER_FIELDS,
+    "vetted_orders": f"{ORDER_FIELDS}, {AUDIT_FIELDS}",
+    "vetted_lineitem": f"{LINE_FIELDS}, {AUDIT_FIELDS}",
+    "vetted_customer": f"{CUSTOMER_FIELDS}, _loaded_at timestamp_ntz",
     "customer_extracts": f"{CUSTOMER_FIELDS}, extracted_at timestamp_ntz",
     "raw_part": (
         "p_partkey bigint, p_name string, p_mfgr string, p_brand string, p_type string, "

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable, StoredTable
 
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +35,7 @@ class Batch:
     def receipt(self) -> dict:
         return {f"stream {self.stream_id}": self.number}
 
-    def is_in(self, table: StoredTable) -> bool:
+    def is_in(self, table: StoredTable | RunTable) -> bool:
         return table.notes.get(f"stream {self.stream_id}", -1) >= self.number
 
 

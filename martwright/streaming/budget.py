@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import instant, month_of
 from martwright.monitoring.credits import Budget, budget_alerts, usage_steps
-from martwright.sources.stored import StoredTable, materialized
+from martwright.sources.stored import RunTable, StoredTable, materialized
 from martwright.sources.tables import empty_frame
 from martwright.streaming.batches import Batch, Runner
 
@@ -23,7 +23,7 @@ class BudgetWatch:
     the last hours in detail. A row later than promised still counts towards the next alert.
     """
 
-    alerts: StoredTable
+    alerts: RunTable
     usage: StoredTable
     budget: Budget = Budget()
     disorder: timedelta = timedelta(hours=3)

@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.sources.loader import OnError, RawLoader, without_files
+from martwright.sources.loader import OnError, RawLoader
 from martwright.streaming.batches import Batch, Runner
 
 
@@ -17,10 +17,14 @@ def watch_landing(
     By default a file with a bad record is rejected whole, logged, and holds up no other file.
     Files that the loader's log knows are passed over, so nothing is doubled by a replayed batch,
     a lost checkpoint, or a table that `RawLoader.load` filled before.
+
+    Spark's file stream does not announce hidden or empty files, so those are taken at the start
+    and with each batch.
     """
+    landing, feed = loader.landing, loader.feed
 
     def load(batch: Batch) -> None:
-        with loader.table.held():
-            loader.store(without_files(batch.rows, loader.finished_files()), on_error)
+        loader.load(on_error, files=batch.rows.union(landing.unannounced_files(feed)))
 
-    return runner.start(loader.landing.record_stream(loader.feed, max_files_per_batch), load)
+    loader.load(on_error, files=landing.unannounced_files(feed))
+    return runner.start(landing.file_name_stream(feed, max_files_per_batch), load)

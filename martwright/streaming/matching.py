@@ -1,8 +1,8 @@
 """Match streams of headers and lines, whichever of the two arrives first.
 
 Spark's own stream-to-stream join keeps all rows of a key in one task, and holds back the last
-unmatched lines for ever once the streams end. So the rows still waiting are kept in a table, and
-each batch is an ordinary join, in which a hot order is split over many tasks.
+unmatched lines for ever once the streams end. So each batch is appended to a table by load day,
+and meets the days around it in an ordinary join, in which a hot order is split over many tasks.
 """
 
 from dataclasses import dataclass
@@ -14,17 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
-from martwright.sources.stored import StoredTable, materialized
+from martwright.sources.stored import RUN, Partitioning, RunTable
 from martwright.streaming.batches import Batch, Runner
 
 _LINE_TIME = "line_loaded_at"
 _HEADER_TIME = "header_loaded_at"
+BY_LOAD_DAY = Partitioning("load_day", "date", f"coalesce({_LINE_TIME}, {_HEADER_TIME})")
+
 _MATCH_SCHEMA = (
     f"order_key bigint, line_number int, {_LINE_TIME} timestamp_ntz, customer_key bigint, "
     f"order_date date, {_HEADER_TIME} timestamp_ntz, matched boolean"
 )
-# How far a stream has got before its first row.
-_NOT_STARTED = datetime(1000, 1, 1)
+_DISTANT_PAST, _DISTANT_FUTURE = datetime(1000, 1, 1), datetime(9000, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -32,73 +33,73 @@ class LineMatcher:
     """Appends to `matches` each line with each header of its order loaded within `patience` of it.
 
     A line that gets no header is appended once, unmatched. Each stream must come in order of load
-    time. `waiting` holds the state: the rows that something yet to come could still concern.
+    time. `arrivals`, partitioned `BY_LOAD_DAY`, is written once and read only for the open days.
     """
 
-    matches: StoredTable
-    waiting: StoredTable
+    matches: RunTable
+    arrivals: RunTable
     patience: timedelta = timedelta(days=7)
 
     def start(self, lines: DataFrame, orders: DataFrame, runner: Runner) -> StreamingQuery:
         """Start on streams of staged lines and staged orders."""
         lines = _lines(lines.withColumnRenamed("_loaded_at", _LINE_TIME))
         headers = _headers(orders.withColumnRenamed("_loaded_at", _HEADER_TIME))
-        arrivals = union_all([lines, headers])
-        self.waiting.create_if_absent(arrivals.schema)
+        both = union_all([lines, headers])
+        self.arrivals.create_if_absent(both.schema)
         self.matches.create_if_absent(_MATCH_SCHEMA)
-        return runner.start(arrivals, self._apply)
+        return runner.start(both, self._apply)
 
     def finish(self) -> None:
         """Give up on the lines that still lack a header. Call it when both streams have ended."""
-        rows, version = self.waiting.read(), self.waiting.version
-        if self.matches.notes.get("finished") != version:
-            given_up = self._unmatched(_lines(rows), _headers(rows))
-            self.matches.append(given_up, {"finished": version})
-        self.waiting.replace(rows.limit(0))
+        notes, latest = self.matches.notes, self.arrivals.latest_run
+        if notes.get("given_up_through_run", 0) < latest:
+            rows = self._days_around(self._settled_before(), _DISTANT_FUTURE)
+            given_up = self._unmatched(_lines(rows.where(self._was_waiting())), _headers(rows))
+            self.matches.append(given_up, notes | {"given_up_through_run": latest})
 
     def _apply(self, batch: Batch) -> None:
-        if batch.is_in(self.waiting):
+        if not batch.is_in(self.arrivals):
+            self.arrivals.append(BY_LOAD_DAY.grouped(batch.rows), batch.receipt)
+        if batch.is_in(self.matches):
+            return
+        is_new, time = F.col(RUN) == self.arrivals.latest_run, F.coalesce(_LINE_TIME, _HEADER_TIME)
+        new = self.arrivals.files().where(is_new)
+        first, last, last_header = new.agg(F.min(time), F.max(time), F.max(_HEADER_TIME)).first()
+        if first is None:
             return
-        with materialized(self.waiting.spark, batch.rows) as arrived:
-            progress = self._progress(arrived)
-            rows = union_all([self.waiting.read(), arrived.withColumn("is_new", F.lit(True))])
-            # No header yet to come can match a line older than this.
-            line_horizon = progress[_HEADER_TIME] - self.patience
-            # Nor can a line yet to come, or one still waiting, match a header older than this.
-            header_horizon = min(progress[_LINE_TIME], line_horizon) - self.patience
-            is_waiting = F.coalesce(
-                F.col(_LINE_TIME) >= instant(line_horizon),
-                F.col(_HEADER_TIME) >= instant(header_horizon),
-            )
-            if not batch.is_in(self.matches):
-                expired = self._unmatched(_lines(rows.where(~is_waiting)), _headers(rows))
-                self.matches.append(union_all([self._new_pairs(rows), expired]), batch.receipt)
-            notes = {column: time.isoformat() for column, time in progress.items()}
-            self.waiting.replace(rows.where(is_waiting).drop("is_new"), notes | batch.receipt)
-
-    def _progress(self, arrived: DataFrame) -> dict[str, datetime]:
-        """The greatest load time that each stream has delivered so far."""
-        notes = self.waiting.notes
-        before = {
-            column: datetime.fromisoformat(notes[column]) if column in notes else _NOT_STARTED
-            for column in (_LINE_TIME, _HEADER_TIME)
-        }
-        newest = [F.greatest(F.max(name), instant(time)) for name, time in before.items()]
-        return dict(zip(before, arrived.agg(*newest).first()))
+        near = self._days_around(first, last)
+        found = [
+            self._pairs(_lines(new), _headers(near)),
+            self._pairs(_lines(near.where(~is_new)), _headers(new)),
+        ]
+        settled = self._settled_before()
+        # No header yet to come can match a line older than this.
+        horizon = max(settled, (last_header or _DISTANT_PAST) - self.patience)
+        rows = self._days_around(min(first, settled), horizon)
+        waiting = rows.where(is_new | self._was_waiting())
+        expired = waiting.where(F.col(_LINE_TIME) < instant(horizon))
+        found.append(self._unmatched(_lines(expired), _headers(rows)))
+        notes = self.matches.notes | batch.receipt | {"settled_before": horizon.isoformat()}
+        self.matches.append(union_all(found), notes)
+
+    def _settled_before(self) -> datetime:
+        noted = self.matches.notes.get("settled_before")
+        return datetime.fromisoformat(noted) if noted else _DISTANT_PAST
+
+    def _was_waiting(self) -> Column:
+        since_finish = F.col(RUN) > self.matches.notes.get("given_up_through_run", 0)
+        return since_finish & (F.col(_LINE_TIME) >= instant(self._settled_before()))
+
+    def _days_around(self, first: datetime, last: datetime) -> DataFrame:
+        days = [instant(end).cast("date") for end in (first - self.patience, last + self.patience)]
+        return self.arrivals.files().where(F.col(BY_LOAD_DAY.column).between(*days))
 
     def _is_in_time(self) -> Column:
         return F.abs(F.col(_LINE_TIME) - F.col(_HEADER_TIME)) <= F.lit(self.patience)
 
-    def _new_pairs(self, rows: DataFrame) -> DataFrame:
-        """The matching pairs of which at least one side has just arrived."""
-        lines = _lines(rows, F.col("is_new").alias("new_line"))
-        headers = _headers(rows, F.col("is_new").alias("new_header"))
-        return (
-            lines.join(headers, "order_key")
-            .where(self._is_in_time() & (F.col("new_line") | F.col("new_header")))
-            .drop("new_line", "new_header")
-            .withColumn("matched", F.lit(True))
-        )
+    def _pairs(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        pairs = lines.join(headers, "order_key").where(self._is_in_time())
+        return pairs.withColumn("matched", F.lit(True))
 
     def _unmatched(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         loads = headers.select("order_key", _HEADER_TIME).distinct()
@@ -106,11 +107,10 @@ class LineMatcher:
         return alone.withColumn("matched", F.lit(False))
 
 
-def _lines(rows: DataFrame, *extra: Column) -> DataFrame:
-    lines = rows.where(F.col(_LINE_TIME).isNotNull())
-    return lines.select("order_key", "line_number", _LINE_TIME, *extra)
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull(_LINE_TIME)).select("order_key", "line_number", _LINE_TIME)
 
 
-def _headers(rows: DataFrame, *extra: Column) -> DataFrame:
-    headers = rows.where(F.col(_HEADER_TIME).isNotNull())
-    return headers.select("order_key", "customer_key", "order_date", _HEADER_TIME, *extra)
+def _headers(rows: DataFrame) -> DataFrame:
+    headers = rows.where(F.isnotnull(_HEADER_TIME))
+    return headers.select("order_key", "customer_key", "order_date", _HEADER_TIME)

@@ -4,35 +4,62 @@ The joins run inside each batch rather than in the streaming plan. There they ar
 joins, which adaptive execution sizes and rebalances around hot keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.keys import key_range
 from martwright.models import marts
 from martwright.models.customer_history import CUSTOMER_HISTORY, extract_states
-from martwright.models.line_fact import ITEM_KEY, NATURAL_KEY
+from martwright.models.line_fact import BY_ORDER_MONTH, ITEM_KEY, NATURAL_KEY
 from martwright.operators.joins import join_lookup
-from martwright.operators.upsert import upsert
-from martwright.sources.stored import StoredTable
+from martwright.operators.upsert import KeyedTable
+from martwright.sources.stored import Partitioning, RunTable, StoredTable, materialized, work_path
 from martwright.sources.tables import empty_frame
 from martwright.streaming.batches import Batch, Runner
 
+BY_ORDER_KEY_RANGE = Partitioning("key_range", "int", key_range("order_key"))
+
+
+class OrderLookup:
+    """Static rows by `order_key`, laid out in key ranges when a stream's first batch asks for them.
+
+    Each batch then reads only the ranges in which its own keys lie.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._rows = rows
+        self._table = RunTable(spark, work_path(spark, "order_lookup"), BY_ORDER_KEY_RANGE)
+
+    def near(self, keyed: DataFrame) -> DataFrame:
+        """The rows in those key ranges that hold an order key of `keyed`."""
+        if not self._table.exists():
+            self._table.replace(BY_ORDER_KEY_RANGE.grouped(self._rows))
+        name = BY_ORDER_KEY_RANGE.column
+        ranges = BY_ORDER_KEY_RANGE.added_to(keyed).agg(F.collect_set(name)).first()[0]
+        return self._table.scan().where(F.col(name).isin(ranges)).drop(name)
+
+
+def line_fact_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `maintain_line_fact` keeps, in which each line's newest load wins."""
+    return KeyedTable(spark, path, NATURAL_KEY, BY_ORDER_MONTH, resolve=_newest_load)
+
 
 def maintain_line_fact(
-    lines: DataFrame, orders: DataFrame, fact: StoredTable, runner: Runner
+    lines: DataFrame, orders: DataFrame, fact: KeyedTable, runner: Runner
 ) -> StreamingQuery:
-    """Upsert a stream of staged lines into a line fact, in which each line's newest load wins.
+    """Upsert a stream of staged lines into a `line_fact_table`, which a batch never has to read.
 
     Stored rows compete with the new ones, so batches may come in any order or more than once.
     """
     fact.create_if_absent(marts.order_items(lines, orders).schema)
+    # Equal rows count once in this fact, so equal headers need not each meet every line.
+    headers = OrderLookup(orders.select(*marts.ITEM_HEADER_COLUMNS).distinct())
 
     def apply(batch: Batch) -> None:
-        # Equal rows count once in this fact, so equal headers need not each meet every line.
-        wanted = batch.rows.select("order_key").distinct()
-        headers = join_lookup(orders, wanted, "order_key", "left_semi")
-        headers = headers.select(*marts.ITEM_HEADER_COLUMNS).distinct()
-        upsert(fact, marts.order_items(batch.rows, headers), NATURAL_KEY, resolve=_newest_load)
+        with materialized(fact.spark, batch.rows) as arrived:
+            fact.upsert(marts.order_items(arrived, headers.near(arrived)))
 
     return runner.start(lines, apply)
 
@@ -41,14 +68,17 @@ def maintain_monthly_revenue(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, summary: StoredTable, runner: Runner
 ) -> StreamingQuery:
     """Add the revenue of each batch of staged lines to a summary by month, region and segment."""
-    schema = marts.monthly_line_revenue(_without_rows(lines), orders, customers).schema
+    groups = marts.revenue_groups_by_order(orders, customers)
+    schema = marts.line_revenue(marts.revenue_by_order(_without_rows(lines)), groups).schema
     summary.create_if_absent(schema)
     totals = [F.sum(name).alias(name) for name in schema.names if name not in marts.REVENUE_GROUPS]
+    lookup = OrderLookup(groups)
 
     def apply(batch: Batch) -> None:
-        if not batch.is_in(summary):
-            added = marts.monthly_line_revenue(batch.rows, orders, customers)
-            both = summary.read().unionByName(added)
+        if batch.is_in(summary):
+            return
+        with materialized(summary.spark, marts.revenue_by_order(batch.rows)) as arrived:
+            both = summary.read().unionByName(marts.line_revenue(arrived, lookup.near(arrived)))
             summary.replace(both.groupBy(*marts.REVENUE_GROUPS).agg(*totals), batch.receipt)
 
     # Spark cannot prune a stream's columns from inside a batch, so the costly key is dropped here.
@@ -56,7 +86,7 @@ def maintain_monthly_revenue(
 
 
 def maintain_customer_history(
-    extracts: DataFrame, history: StoredTable, runner: Runner
+    extracts: DataFrame, history: RunTable, runner: Runner
 ) -> StreamingQuery:
     """Close and open customer versions from a stream of whole extracts that come oldest first."""
     states = extract_states(extracts)

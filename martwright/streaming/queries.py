@@ -8,25 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.customer_history import history_table
 from martwright.models.dataset import Dataset
-from martwright.models.line_fact import BY_ORDER_MONTH
 from martwright.models.staging import stage_lines, stage_orders
 from martwright.sources.files import work_folder
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable, StoredTable
 from martwright.sources.tables import stream_table
 from martwright.streaming import models, tallies
 from martwright.streaming.batches import Runner
 from martwright.streaming.budget import BudgetWatch
-from martwright.streaming.matching import LineMatcher
+from martwright.streaming.matching import BY_LOAD_DAY, LineMatcher
 
 # The running totals work off a backlog in pieces of this size, so that a restart repeats little.
-# The other jobs take it whole: they scan a large table per batch, or need their input in order.
 TALLY_BATCH_BYTES = 256 * 1024**3
 
 
 def stream_fct_order_items(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The line fact kept from a stream of lines, with the newest load of each line winning."""
     root, runner = _job(spark, root)
-    fact = StoredTable(spark, f"{root}/fact", BY_ORDER_MONTH)
+    fact = models.line_fact_table(spark, f"{root}/fact")
     lines, orders = _lines(spark, sf_dir), Dataset(spark, sf_dir).stg_orders
     models.maintain_line_fact(lines, orders, fact, runner).awaitTermination()
     return fact.read()
@@ -54,7 +52,7 @@ def stream_customer_history(spark: SparkSession, sf_dir: str, root: str | None =
 def stream_duplicate_keys(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The line keys that were delivered more than once, in the same load or any later one."""
     root, runner = _job(spark, root)
-    duplicates = StoredTable(spark, f"{root}/duplicates", tallies.DUPLICATES_LAYOUT)
+    duplicates = tallies.duplicate_lines_table(spark, f"{root}/duplicates")
     lines = stage_lines(stream_table(spark, sf_dir, "raw_lineitem", TALLY_BATCH_BYTES))
     tallies.watch_duplicate_lines(lines, duplicates, runner).awaitTermination()
     return duplicates.read()
@@ -63,7 +61,7 @@ def stream_duplicate_keys(spark: SparkSession, sf_dir: str, root: str | None = N
 def stream_credits_by_day(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Every warehouse's daily credits, kept from a metering stream that comes in any order."""
     root, runner = _job(spark, root)
-    totals = StoredTable(spark, f"{root}/totals", tallies.DAILY_CREDITS_LAYOUT)
+    totals = tallies.daily_credits_table(spark, f"{root}/totals")
     metering = stream_table(spark, sf_dir, "metering_history", TALLY_BATCH_BYTES)
     tallies.maintain_daily_credits(metering, totals, runner).awaitTermination()
     return totals.read()
@@ -74,7 +72,7 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Each warehouse's budget alerts. Unless the stream `has_ended`, its last hours stay open."""
     root, runner = _job(spark, root)
-    watch = BudgetWatch(StoredTable(spark, f"{root}/alerts"), StoredTable(spark, f"{root}/usage"))
+    watch = BudgetWatch(RunTable(spark, f"{root}/alerts"), StoredTable(spark, f"{root}/usage"))
     watch.start(stream_table(spark, sf_dir, "metering_history"), runner).awaitTermination()
     if has_ended:
         watch.finish()
@@ -89,8 +87,8 @@ def stream_order_line_match(
     Unless the input `has_ended`, the last week's unmatched lines go on waiting.
     """
     root, runner = _job(spark, root)
-    matches = StoredTable(spark, f"{root}/matches")
-    matcher = LineMatcher(matches, StoredTable(spark, f"{root}/waiting"))
+    matches = RunTable(spark, f"{root}/matches")
+    matcher = LineMatcher(matches, RunTable(spark, f"{root}/arrivals", BY_LOAD_DAY))
     orders = stage_orders(stream_table(spark, sf_dir, "raw_orders"))
     matcher.start(_lines(spark, sf_dir), orders, runner).awaitTermination()
     if has_ended:

@@ -4,47 +4,53 @@ Rows are combined before the shuffle, so a hot key costs no more than any other.
 watermark: a row counts however late it is. A replayed batch yields the same totals again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.keys import key_range
 from martwright.monitoring.credits import metering_day, rounded_credits
-from martwright.operators.upsert import upsert
-from martwright.sources.stored import StoredTable
+from martwright.operators.upsert import KeyedTable
+from martwright.sources.stored import Partitioning
 from martwright.streaming.batches import Runner
+from martwright.streaming.models import BY_ORDER_KEY_RANGE
 
-# Layouts in which a batch of recent rows rewrites only a few partitions.
-DAILY_CREDITS_LAYOUT = "trunc(day, 'month')"
-DUPLICATES_LAYOUT = key_range("order_key")
+
+def daily_credits_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `maintain_daily_credits` keeps."""
+    by_month = Partitioning("month", "date", "trunc(day, 'month')")
+    return KeyedTable(spark, path, ["warehouse_name", "day"], by_month)
+
+
+def duplicate_lines_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `watch_duplicate_lines` keeps."""
+    return KeyedTable(spark, path, ["order_key", "line_number"], BY_ORDER_KEY_RANGE)
 
 
 def maintain_daily_credits(
-    metering: DataFrame, table: StoredTable, runner: Runner
+    metering: DataFrame, table: KeyedTable, runner: Runner
 ) -> StreamingQuery:
     """Keep each warehouse's credits per day current from a metering stream in any order."""
     totals = metering.groupBy("warehouse_name", metering_day()).agg(
         F.count("*").alias("reading_count"), rounded_credits()
     )
-    return _keep_current(totals, ["warehouse_name", "day"], table, runner, large_state=False)
+    return _keep_current(totals, table, runner, large_state=False)
 
 
-def watch_duplicate_lines(lines: DataFrame, table: StoredTable, runner: Runner) -> StreamingQuery:
+def watch_duplicate_lines(lines: DataFrame, table: KeyedTable, runner: Runner) -> StreamingQuery:
     """Keep a table of the line keys that a stream of staged lines has delivered more than once.
 
     A repeat may come at any later time, so the state holds every key ever seen.
     """
-    key = ["order_key", "line_number"]
-    seen = lines.groupBy(*key).agg(
+    seen = lines.groupBy(*table.key).agg(
         F.count("*").alias("n_records"),
         F.min("_loaded_at").alias("first_loaded_at"),
         F.max("_loaded_at").alias("last_loaded_at"),
     )
-    return _keep_current(seen.where(F.col("n_records") > 1), key, table, runner, large_state=True)
+    return _keep_current(seen.where(F.col("n_records") > 1), table, runner, large_state=True)
 
 
 def _keep_current(
-    totals: DataFrame, key: list[str], table: StoredTable, runner: Runner, large_state: bool
+    totals: DataFrame, table: KeyedTable, runner: Runner, large_state: bool
 ) -> StreamingQuery:
     table.create_if_absent(totals.schema)
-    return runner.start(totals, lambda batch: upsert(table, batch.rows, key), "update", large_state)
+    return runner.start(totals, lambda batch: table.upsert(batch.rows), "update", large_state)

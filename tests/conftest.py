@@ -33,6 +33,13 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The sample with nulls and repeats added, or where there is none, the smallest sample."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return datasets.write_folder(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables())

@@ -1,5 +1,6 @@
 """Break a job at the worst moments: in the middle of a task, or just before it publishes."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,20 +12,25 @@ from martwright.sources.files import Location
 
 
 @contextmanager
-def publishing_fails(table: str, times: int = 1_000) -> Iterator[list[str]]:
-    """Make the next publications of the table whose path ends in `table` fail; yields those hit."""
-    create_text, refused = Location.create_text, []
+def renaming_fails(target_pattern: str, times: int = 1_000) -> Iterator[list[str]]:
+    """Make the next renames to a path that ends as the pattern says fail; yields those hit."""
+    move_to, refused = Location.move_to, []
 
-    def create_or_fail(location: Location, text: str) -> None:
-        if f"{table}/_pointers/" in location.path and len(refused) < times:
-            refused.append(location.path)
+    def move_or_fail(location: Location, target: Location) -> None:
+        if re.search(f"{target_pattern}$", target.path) and len(refused) < times:
+            refused.append(target.path)
             raise OSError("stopped by the test")
-        create_text(location, text)
+        move_to(location, target)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "create_text", create_or_fail)
+        patch.setattr(Location, "move_to", move_or_fail)
         yield refused
-    assert refused, f"nothing tried to publish {table}"
+    assert refused, f"nothing was renamed to {target_pattern}"
+
+
+def publishing_fails(table: str, times: int = 1_000):
+    """Make the renames fail that would decide a change to the table of this name."""
+    return renaming_fails(rf"/{table}(/run=\d+|/incoming)?", times)
 
 
 def losing_each_task_once(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The commands, in the order in which an operator would use them. The files are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from martwright import cli
@@ -31,9 +33,11 @@ def test_from_an_empty_folder_to_the_report_of_a_daily_run(run, spark, tmp_path,
     code, output = run("daily", warehouse, landing, "--gate")
     assert code == 0 and "agg_monthly_revenue: pass" in output
     assert run("backfill", warehouse, "1998-06", "1998-06")[0] == 0
-    (replaced,) = run("unused", warehouse)[1].splitlines()
-    (live_file,) = Warehouse(spark, warehouse).read("fct_order_items").inputFiles()
-    assert "fct_order_items" in replaced and replaced not in live_file
+    (replaced,) = [path for path in run("unused", warehouse)[1].split() if "order_items" in path]
+    fact = Warehouse(spark, warehouse).read("fct_order_items")
+    assert list(Path(replaced).rglob("*.parquet")) and fact.count() == 1
+    assert not [file for file in fact.inputFiles() if replaced in file]
+    assert run("compact", warehouse) == (0, "0 month(s) rewritten\n")
     assert run("review", warehouse, "dim_parts")[0] == 0
     code, output = run("run-report", warehouse / "runs")
     assert code == 0 and "0 not successful" in output

@@ -112,8 +112,8 @@ def test_work_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of, name, w
 def test_run_reports_repeat_no_parse_and_never_shuffle(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "Exchange" not in plan
-    parsed_schemas = re.findall(r"from_json\((StructField\(body.*?)concat", plan)
-    assert 0 < len(parsed_schemas) == len(set(parsed_schemas)) == plan.count('{"body":[')
+    parsed_schemas = re.findall(r"from_json\((StructField\(seal.*?)concat", plan)
+    assert 0 < len(parsed_schemas) == len(set(parsed_schemas)) == plan.count('concat({"seal')
 
 
 @pytest.mark.parametrize(
@@ -122,3 +122,9 @@ def test_run_reports_repeat_no_parse_and_never_shuffle(spark, sample_dir, plan_o
 def test_joins_need_no_broadcast_no_cross_product_and_no_python(cramped, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](cramped, sample_dir))
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
+
+
+def test_all_assertions_together_scan_lines_and_orders_twice(cramped, sample_dir, plan_of):
+    plan = plan_of(QUERIES["quality_report"](cramped, sample_dir))
+    assert plan.count("raw_lineitem.parquet") <= 2 and plan.count("raw_orders.parquet") <= 2
+    assert "md5" not in plan

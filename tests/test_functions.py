@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions import text, times
 from martwright.functions.keys import surrogate_key
 from martwright.functions.orders import decode_status
+from martwright.sources.csv_records import fields_of
 from martwright.sources.tables import summary_frame
 
 
@@ -23,7 +24,7 @@ def test_surrogate_key_spells_out_nulls(spark):
 
 def test_only_exact_status_codes_decode(spark):
     expected = {"F": "fulfilled", "P": "partially_fulfilled", "f": None, "O ": None, None: None}
-    assert evaluate(spark, decode_status("value"), expected) == expected
+    assert evaluate(spark, F.expr(decode_status("value")), expected) == expected
 
 
 def test_statement_shape(spark):
@@ -36,14 +37,21 @@ def test_statement_shape(spark):
     assert evaluate(spark, text.statement_shape("value"), expected) == expected
 
 
-def test_csv_field_count(spark):
-    expected = {"": 1, "a,,": 3, '"a,b",c': 2, '"a"",\n""b",""': 2, '5" pipe,6" pipe': 2}
-    assert evaluate(spark, text.csv_field_count("value"), expected) == expected
+def test_csv_fields(spark):
+    expected = {
+        "": [None],
+        "a,,": ["a", None, None],
+        '"a,b",c': ["a,b", "c"],
+        '"a"",\n""b",""': ['a",\n"b', None],
+        '5" pipe,6" pipe': ['5" pipe', '6" pipe'],
+    }
+    assert evaluate(spark, fields_of("value"), expected) == expected
 
 
 def test_json_object_takes_only_whole_valid_documents(spark):
     # Deliberately damaged JSON, made up for the test.
     damaged = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}, {}', '{"a": "x"}]}', "{'a': 'x'}", ""]
+    damaged += ['{"a": "x"}],"b":[1', '{"a": "x"},{}],"b":[1', '{}],"body":[{"a": "x"}']
     expected = {'\n{"b": [1], "a": "\\u00e4"}\n': "ä", '[{"a": "x"}]': None, None: None}
     expected |= dict.fromkeys(damaged)
     assert evaluate(spark, text.json_object("value", "a string").a, expected) == expected

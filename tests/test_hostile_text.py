@@ -7,7 +7,7 @@ from martwright.monitoring import runs
 from martwright.sources.export import export_batches, orders_by_batch
 from martwright.sources.landing import ORDERS, LandingArea
 from martwright.sources.loader import RawLoader
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable
 from tests.comparison import assert_rows
 from tests.datasets import frame, order
 
@@ -22,7 +22,7 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path):
     orders = [order(1, o_clerk=clerk, o_comment=comment) for clerk, comment in texts]
     landing = LandingArea(spark, tmp_path)
     export_batches(orders_by_batch(frame(spark, "raw_orders", orders)), landing, ORDERS)
-    loader = RawLoader(landing, ORDERS, StoredTable(spark, tmp_path / "raw"))
+    loader = RawLoader(landing, ORDERS, RunTable(spark, tmp_path / "raw"))
     loader.load()
     assert_rows(loader.table.read().select("o_clerk", "o_comment"), texts)
 

@@ -9,20 +9,21 @@ from decimal import Decimal
 
 from martwright.quality.audits import resent_files
 from martwright.sources.export import export_batches, orders_by_batch, read_batches
-from martwright.sources.landing import ORDERS, LandingArea, explain_faults
+from martwright.sources.landing import ORDERS, LandingArea
 from tests.comparison import assert_rows
 from tests.datasets import AWKWARD_TEXTS, frame, land, order, order_record
 
 
 def test_listing_describes_the_stored_bytes(spark, tmp_path):
     paths = {"orders/batch 1/a+b%.csv.gz": ("orders", "batch 1"), "loose.gz": ("loose.gz", None)}
+    paths |= {"orders/_b/_a.csv.gz": ("orders", "_b"), "orders/b/deep/.a.gz": ("orders", "b")}
     expected = []
     for path, pieces in paths.items():
         file = land(tmp_path, path)
         os.utime(file, (86_400, 86_400))
         md5 = hashlib.md5(file.read_bytes()).hexdigest()
         expected.append((path, *pieces, file.stat().st_size, md5, datetime(1970, 1, 2)))
-    land(tmp_path, "orders/batch 1/_uploading.csv.gz")
+    land(tmp_path, f"orders/_draft-{'0' * 32}/a.csv.gz")
     assert_rows(LandingArea(spark, tmp_path).files(), expected)
 
 
@@ -44,7 +45,7 @@ def test_fields_bind_by_position_and_keep_their_text(spark, tmp_path):
     land(tmp_path, "orders/b/f.csv.gz", quoted, header="o_comment,o_orderkey")
     values = (1, None, "O", Decimal("-1.50"), date(1998, 2, 28), " pad ", "NULL", None, 'a,"b"\n\\')
     records = LandingArea(spark, tmp_path).records(ORDERS)
-    assert_rows(records, [(*values, None, "orders/b/f.csv.gz")])
+    assert_rows(records, [(*values, "orders/b/f.csv.gz", None, None, None, None)])
 
 
 def test_windows_line_ends_are_not_part_of_the_last_field(spark, tmp_path):
@@ -63,13 +64,15 @@ def test_bad_records_keep_their_text_and_get_a_reason(spark, tmp_path):
         order_record(1, customer="1.5"): "o_custkey: '1.5' is not a valid bigint",
         order_record(1, total='"1,5"'): "o_totalprice: '1,5' is not a valid decimal(12,2)",
         order_record(1, total="1" * 11): f"o_totalprice: '{'1' * 11}' is not a valid decimal(12,2)",
+        order_record(1, total="10.005"): "o_totalprice: '10.005' is not a valid decimal(12,2)",
+        order_record(1, total="-"): "o_totalprice: '-' is not a valid decimal(12,2)",
         order_record(1, day="1998-02-30"): "o_orderdate: '1998-02-30' is not a valid date",
         order_record(1, day="1998-2-3"): "o_orderdate: '1998-2-3' is not a valid date",
     }
     land(tmp_path, "orders/b/f.csv.gz", *faults)
-    explained = explain_faults(LandingArea(spark, tmp_path).records(ORDERS), ORDERS).collect()
+    explained = LandingArea(spark, tmp_path).records(ORDERS).collect()
     assert {row.record_text: row.error_message for row in explained} == faults
-    assert [row.reason for row in explained] == ["field_count"] * 2 + ["bad_value"] * 6
+    assert [row.reason for row in explained] == ["field_count"] * 2 + ["bad_value"] * 8
 
 
 def test_a_resent_file_is_found_whatever_its_order_and_quoting(spark, tmp_path):

@@ -1,13 +1,16 @@
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.models import marts, staging
-from martwright.models.latest_orders import BY_ORDER_KEY_RANGE, upsert_latest_orders
+from martwright.models.latest_orders import header_versions, latest_orders_table, upsert_latest_orders
 from martwright.models.line_fact import LineFact
+from martwright.models.queries import line_fact_compaction
+from martwright.plain_sql import statement
 from martwright.quality.audits import line_fact_drift
-from martwright.sources.stored import StoredTable
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import AUGUST, JULY, SEPTEMBER, frame, line, order
 from tests.stops import publishing_fails
 
@@ -32,6 +35,44 @@ def prices(fact: LineFact):
     return fact.read().select("order_key", "line_number", "gross_amount")
 
 
+def files_of(fact: LineFact, month: date) -> list[str]:
+    return [file for file in fact.read().inputFiles() if f"/order_month={month}/" in file]
+
+
+def test_corrections_in_every_month_cost_only_their_own_rows(fact, items, tmp_path, capsys):
+    orders = [order(key, day=date(1997, key % 12 + 1, 1)) for key in range(600)]
+    lines = [line(key) for key in range(600)]
+    fact.refresh(items(lines, orders))
+    before = set(tmp_path.rglob("*.parquet"))
+    corrections = [line(key, 1, "7", loaded=AUGUST) for key in range(12)]
+    fact.refresh(items(lines + corrections, orders))
+    written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+    assert written <= 2 * len(corrections)
+    assert_rows(prices(fact).groupBy("gross_amount").count(), [(7, 12), (100, 588)])
+
+    march = fact.read_months(date(1997, 3, 1), date(1997, 3, 1))
+    march.explain("formatted")
+    assert march.count() == 50
+    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 1997-03-01", capsys.readouterr().out)
+
+
+def test_runs_continue_from_a_compacted_fact(fact, items):
+    lines = [line(1), line(2), line(2, 1, "7", loaded=AUGUST)]
+    for count in (2, 3, 3):
+        fact.refresh(items(lines[:count]))
+    may_files = files_of(fact, MAY)
+    assert (fact.compact(), fact.mark(), files_of(fact, MAY)) == (1, AUGUST, may_files)
+    fact.refresh(items([*lines, line(1, 1, "9", loaded=SEPTEMBER)]))
+    assert_rows(prices(fact), [(1, 1, 9), (2, 1, 7)])
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_compacted_files_hold_exactly_the_fact(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    stored = line_fact_compaction(spark, data_dir).where("file_count >= 1").drop("file_count")
+    assert_matches_sql(stored, data_dir, statement("line_fact_months"))
+
+
 def test_refresh_takes_only_newer_loads_and_survives_stops_and_repeats(fact, items):
     fact.refresh(items([]))
     fact.refresh(items([line(1), line(2), line(3)]))
@@ -64,13 +105,13 @@ def test_merge_rejects_repeated_keys_and_reports_them_once(fact, items):
 
 def test_backfill_touches_only_its_months_and_hides_no_load_from_the_next_run(fact, items):
     fact.refresh(items([line(1), line(2)]))
-    may_files = fact.table.read([str(MAY)]).inputFiles()
+    may_files = files_of(fact, MAY)
     newer = items([line(1), line(2), line(1, 2, loaded=AUGUST), line(2, 2, loaded=SEPTEMBER)])
 
     fact.backfill(newer, JUNE, JUNE)
     fact.backfill(newer, JUNE, JUNE)
     assert_rows(prices(fact), [(1, 1, 100), (2, 1, 100), (2, 2, 100)])
-    assert fact.table.read([str(MAY)]).inputFiles() == may_files
+    assert files_of(fact, MAY) == may_files
 
     fact.refresh(newer)
     assert_rows(fact.read(), newer.collect())
@@ -79,8 +120,16 @@ def test_backfill_touches_only_its_months_and_hides_no_load_from_the_next_run(fa
 def test_latest_orders_do_not_depend_on_the_order_or_number_of_runs(spark, tmp_path):
     old = [order(1, total="1"), order(None), order(2**40, total="3")]
     new = [order(1, None, total="9", loaded=AUGUST), order(1, 5, total="2", loaded=AUGUST)]
-    table = StoredTable(spark, f"{tmp_path}/latest", BY_ORDER_KEY_RANGE)
+    table = latest_orders_table(spark, f"{tmp_path}/latest")
     for run in (new, old, new):
         upsert_latest_orders(table, frame(spark, "raw_orders", run))
     winners = table.read().select("o_orderkey", "o_totalprice", "first_loaded_at")
     assert_rows(winners, [(1, 2, JULY), (2**40, 3, JULY)])
+
+
+def test_every_order_has_a_version_and_a_new_status_code_opens_one(spark):
+    contradictory = [order(1, customer=5), order(1, customer=7), order(None)]
+    recoded = [order(2, o_orderstatus="X"), order(2, o_orderstatus="f", loaded=AUGUST)]
+    versions = header_versions(frame(spark, "raw_orders", contradictory + recoded))
+    shown = versions.select("order_key", "customer_key", "order_status_code", "valid_to")
+    assert_rows(shown, [(1, 7, "O", None), (2, 1, "X", AUGUST), (2, 1, "f", None)])

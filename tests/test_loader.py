@@ -1,13 +1,15 @@
 """Loading files once. The records, and the damage in them, are made up for the test."""
 
+import gzip
 import os
+from contextlib import nullcontext
 
 import pytest
 
 from martwright.monitoring import loads
 from martwright.sources.landing import ORDERS, LandingArea
 from martwright.sources.loader import LoadAborted, OnError, RawLoader
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable
 from tests.comparison import assert_rows
 from tests.datasets import AUGUST, JULY, land, order_record
 from tests.stops import losing_each_task_once, publishing_fails
@@ -20,7 +22,7 @@ BAD_RECORDS = [order_record(4, day="soon"), "5,short", "5,short"]
 def new_loader(spark, tmp_path):
     """Each call is a restart: the loader has nothing to go by but what is stored."""
     landing = LandingArea(spark, tmp_path)
-    return lambda: RawLoader(landing, ORDERS, StoredTable(spark, f"{tmp_path}/raw"))
+    return lambda: RawLoader(landing, ORDERS, RunTable(spark, f"{tmp_path}/raw"))
 
 
 @pytest.fixture
@@ -72,13 +74,12 @@ def test_an_abort_commits_nothing_until_the_file_is_repaired(new_loader, faulty_
     assert loads.unresolved_failures(loader.log()).isEmpty()
 
 
-def test_a_log_that_has_been_merged_forgets_nothing(new_loader, tmp_path, monkeypatch):
-    monkeypatch.setattr("martwright.sources.loader.MAX_LOG_FOLDERS", 1)
+def test_the_raw_table_is_plain_parquet_and_the_log_forgets_nothing(spark, new_loader, tmp_path):
     for key in range(3):
-        land(tmp_path, f"orders/b{key}/a.csv.gz", order_record(key))
+        land(tmp_path, f"orders/b{key}/a.csv.gz", order_record(f"+{key}", total="+5.00"))
         assert new_loader().load() == 1
-    log = new_loader().log()
-    assert (log.count(), len(log.inputFiles()), keys(new_loader())) == (3, 1, [0, 1, 2])
+    assert new_loader().log().count() == 3
+    assert_rows(spark.read.parquet(f"{tmp_path}/raw").select("o_orderkey"), [(0,), (1,), (2,)])
 
 
 def test_files_set_aside_no_longer_hold_up_the_rest(new_loader, faulty_delivery):
@@ -113,30 +114,56 @@ def test_a_lenient_load_survives_a_stop(new_loader, faulty_delivery, on_error, l
 
 def test_tasks_that_are_lost_and_repeated_double_nothing(new_loader, faulty_delivery):
     loader = new_loader()
-    loader.store(losing_each_task_once(loader.landing.records(ORDERS)), OnError.QUARANTINE)
+    records = losing_each_task_once(loader.landing.records(ORDERS))
+    loader.store(records, OnError.QUARANTINE, loader.pending_files())
     assert keys(loader) == [1, 1, 3]
     assert loader.quarantine().count() == len(BAD_RECORDS)
 
 
-def test_of_two_overlapping_loads_only_one_takes_effect(new_loader, tmp_path, monkeypatch):
-    land(tmp_path, GOOD, order_record(1))
-    slow = new_loader()
-    pending_files = slow.pending_files
-
-    def pending_files_then_overtaken():
-        pending = pending_files()
-        new_loader().load()
-        return pending
-
-    monkeypatch.setattr(slow, "pending_files", pending_files_then_overtaken)
-    with pytest.raises(FileExistsError):
-        slow.load()
-    assert keys(slow) == [1]
+@pytest.fixture
+def hostile_delivery(tmp_path) -> dict[str, tuple[list[int], int]]:
+    """Files that Spark's own reader would skip or fail on: their good keys, and their faults."""
+
+    def file(name: str, *records: str, **options):
+        return land(tmp_path, f"orders/b/{name}.gz", *records, **options)
+
+    file("empty record", order_record(1), "", order_record(2))
+    file("empty header", order_record(3), header="")
+    file("wide", order_record(4) + "," * 25_000, order_record(5))
+    file("grouped digits", order_record(6, total="1’0’0.50"))
+    file("open quote", order_record(7), order_record(8, comment='"never closed'))
+    file("_hidden", order_record(9))
+    file(".hidden", order_record(10))
+    file("no bytes").write_bytes(b"")
+    file("not gzip").write_bytes(b"plain text")
+    file("not utf8").write_bytes(gzip.compress(f"h\n{order_record(11)}".encode() + b"\xff\n"))
+    cut = file("cut short", order_record(12))
+    cut.write_bytes(cut.read_bytes()[:-4])
+    faulty = {"empty record": [1, 2], "wide": [5], "open quote": [7], "cut short": [12]}
+    faulty |= dict.fromkeys(("grouped digits", "not gzip", "not utf8"), [])
+    sound = {"empty header": [3], "_hidden": [9], ".hidden": [10], "no bytes": []}
+    return {f"orders/b/{n}.gz": (good, int(n in faulty)) for n, good in (faulty | sound).items()}
 
 
-def test_a_file_cut_short_fails_the_load_by_name(new_loader, tmp_path):
-    file = land(tmp_path, FAULTY, *map(order_record, range(5000)))
-    file.write_bytes(file.read_bytes()[:-2000])
-    with pytest.raises(Exception, match="faulty.csv.gz"):
-        new_loader().load(OnError.QUARANTINE)
-    assert keys(new_loader()) == []
+@pytest.mark.parametrize(
+    "on_error, if_sound, if_faulty",
+    [
+        (OnError.ABORT, "Load failed", "Load failed"),
+        (OnError.SKIP_FILE, "Loaded", "Load skipped"),
+        (OnError.QUARANTINE, "Loaded", "Partially loaded"),
+    ],
+)
+def test_every_file_and_record_is_accounted_for(
+    new_loader, hostile_delivery, on_error, if_sound, if_faulty
+):
+    with pytest.raises(LoadAborted) if on_error is OnError.ABORT else nullcontext():
+        new_loader().load(on_error)
+    expected, loaded = {}, []
+    for name, (good, faults) in hostile_delivery.items():
+        status = if_faulty if faults else if_sound
+        taken = good if status in ("Loaded", "Partially loaded") else []
+        expected[name] = (status, len(taken), len(good) + faults, faults)
+        loaded += taken
+    assert outcomes(new_loader()) == expected
+    assert keys(new_loader()) == sorted(loaded)
+    assert new_loader().quarantine().count() == (0 if on_error is OnError.ABORT else 7)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from martwright.analytics.queries import revenue_deduplicated
 from martwright.models.dataset import Dataset
 from martwright.quality.freshness import freshness
 from martwright.quality.queries import orphan_lines, quality_report
@@ -85,3 +86,10 @@ def test_freshness_limits_are_broken_only_beyond_them(spark):
     sources = {str(time): frame(spark, "raw_orders", [order(1, loaded=time)]) for time in loads}
     graded = freshness(sources | {"empty": frame(spark, "raw_orders", [])}, REPORT_TIME)
     assert dict(graded.select("age_seconds", "status").collect()) == grades | {None: "error"}
+
+
+def test_a_null_against_a_value_is_a_disagreement_about_the_segment(spark, tmp_path):
+    tables = clean_tables()
+    tables["raw_customer"] += [customer(1), customer(2, None)]
+    revenue = revenue_deduplicated(spark, write_folder(tmp_path, tables))
+    assert_rows(revenue.select("market_segment", "net_revenue"), [("BUILDING", 150), (None, 100)])

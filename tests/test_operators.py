@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators import checks, ordered
 from martwright.operators.history import BY_OPENNESS, History
 from martwright.operators.joins import collapse, join_lookup
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import RunTable
 from martwright.sources.tables import summary_frame
 from tests.comparison import assert_rows
 from tests.stops import publishing_fails
@@ -102,12 +102,12 @@ def states(spark, *days):
 
 
 def test_history_is_the_same_in_one_pass_or_run_by_run_with_stops_and_replays(spark, tmp_path):
-    history, table = History("id", ("tracked",)), StoredTable(spark, f"{tmp_path}/h", BY_OPENNESS)
+    history, table = History("id", ("tracked",)), RunTable(spark, f"{tmp_path}/h", BY_OPENNESS)
     in_one_pass = history.versions(states(spark, *EXTRACTS))
     assert_rows(in_one_pass.drop("scd_id", "updated_at"), VERSIONS)
 
     history.apply(table, states(spark, DAY_1, DAY_2))
-    closed_files = set(table.read(["closed"]).inputFiles())
+    closed_files = {file for file in table.read().inputFiles() if "is_open=false" in file}
     with publishing_fails("h"), pytest.raises(OSError):
         history.apply(table, states(spark, DAY_3))
     history.apply(table, states(spark, DAY_3))

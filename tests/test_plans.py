@@ -1,7 +1,7 @@
 """Whole jobs on a tiny business. Its landed files, and the damage in them, are made up."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,14 +14,16 @@ from martwright.plans.bootstrap import raw_inventory, set_up_raw_layer
 from martwright.plans.build import ERROR, FAIL, SKIPPED, BuildOptions, build_models
 from martwright.plans.daily import run_day
 from martwright.plans.project import MODELS
-from martwright.plans.queries import change_review_build, gated_build
+from martwright.plans.publish import build_and_publish, schema_name
+from martwright.plans.queries import change_review_build, gated_build, gated_daily_refresh
 from martwright.plans.run import RetryPolicy, StepFailed
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.files import OwnFolder
 from martwright.sources.landing import LandingArea
 from martwright.sources.tables import read_sources
+from tests import datasets
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.datasets import customer, frame, land, line, line_record, order_record
+from tests.datasets import customer, frame, land, line, line_record, order, order_record
 from tests.stops import publishing_fails
 
 JUNE = date(1998, 6, 1)
@@ -87,6 +89,8 @@ def test_two_days_with_a_faulty_file_a_retry_and_a_stop(spark, warehouse, source
     land(tmp_path, "orders/day1/a.csv.gz", order_record(1))
     land(tmp_path, "orders/day1/faulty.csv.gz", order_record(7), order_record("K8"))
     land(tmp_path, "lineitem/day1/a.csv.gz", line_record(1), line_record(2), line_record(7))
+    cut_short = land(tmp_path, "lineitem/day1/cut.csv.gz", line_record(1, 2))
+    cut_short.write_bytes(cut_short.read_bytes()[:-12])
     with publishing_fails("dim_parts", times=2):
         assert not run_day(warehouse, landing, policy=policy).models_with(FAIL)
     assert_rows(warehouse.read("agg_monthly_revenue"), [(JUNE, "EUROPE", "BUILDING", 1, 100, 100)])
@@ -119,6 +123,44 @@ def test_a_gated_day_builds_nothing_on_a_stale_source(spark, warehouse, sources,
     assert_rows(causes, [("source.martwright.lineitem", 5)])
 
 
+def test_gated_days_hold_models_back_and_catch_up(spark, tmp_path):
+    first, second, third = (datasets.JULY + timedelta(days=n) for n in (0, 3, 4))
+    tables = datasets.clean_tables() | {
+        "vetted_customer": [customer(1, _loaded_at=first), customer(2, _loaded_at=third)],
+        "vetted_orders": [order(1), order(2, customer=2, loaded=second)],
+        "vetted_lineitem": [line(1), line(2, loaded=third)],
+    }
+    days = gated_daily_refresh(spark, datasets.write_folder(tmp_path, tables), [first, second, third])
+
+    def course(node: str) -> list[tuple]:
+        return [tuple(row)[2:] for row in sorted(days.collect()) if row.node == node]
+
+    assert days.count() == 3 * 16
+    assert [status for status, *_ in course("lineitem")] == ["pass", "error", "pass"]
+    assert course("stg_line_items")[1] == ("skipped", None, None, None)
+    assert course("stg_orders")[1] == ("fail", 1, None, None)
+    assert course("fct_orders") == [("pass", 0, 1, 100), ("skipped", None, 1, 100), ("pass", 0, 2, 200)]
+
+
+def test_another_session_reads_every_published_model_by_name(spark, tmp_path, sources):
+    warehouse = Warehouse(spark, tmp_path / "it's a warehouse")
+    set_up_raw_layer(warehouse, sources)
+    for name in ("orders", "lineitem"):
+        warehouse.raw(name).append(sources[name])
+    build_and_publish(warehouse, "trial").raise_errors()
+    correction = frame(spark, "raw_lineitem", [line(2, price="7", loaded=datasets.AUGUST)])
+    warehouse.raw("lineitem").append(correction)
+    assert spark.newSession().table("trial_staging.stg_line_items").count() == 4
+
+    result, reader = build_and_publish(warehouse, "trial").raise_errors(), spark.newSession()
+    for name, outcome in result.outcomes.items():
+        published = reader.table(f"{schema_name(outcome.model, 'trial')}.{name}")
+        assert published.dtypes[: len(outcome.rows.columns)] == outcome.rows.dtypes
+        assert_rows(published.select(*outcome.rows.columns), outcome.rows.collect())
+    assert reader.sql("SELECT sum(net_amount) FROM trial_marts.fct_order_items").first()[0] == 157
+    assert not warehouse.table("fct_orders").exists()
+
+
 def test_a_change_is_tried_beside_production_and_leaves_no_trace(
     spark, warehouse, sources, tmp_path, monkeypatch
 ):

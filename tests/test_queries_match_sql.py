@@ -8,7 +8,7 @@ from martwright.catalog import QUERIES
 from martwright.plain_sql import has_statement, statement
 from tests.comparison import assert_matches_sql
 
-# Their results are estimates or free in form, and are tested by what they must achieve.
+# Their results are estimates, free in form or the outcome of many runs, and have their own tests.
 WITHOUT_STATEMENT = {
     "approx_active_customers",
     "approx_frequent_keys",
@@ -16,7 +16,9 @@ WITHOUT_STATEMENT = {
     "approx_source_profile",
     "change_review_build",
     "customer_clusters",
+    "gated_daily_refresh",
     "late_delivery_model",
+    "line_fact_compaction",
 }
 
 
@@ -40,7 +42,7 @@ def comparisons(request, spark):
     threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_statement(request, comparisons, name, folder):
     comparisons[request.node].result()

@@ -2,8 +2,8 @@
 
 import json
 
-from martwright.monitoring import queries, run_graphs
-from martwright.monitoring.run_folder import report_folder, scan_folder, unreadable_files
+from martwright.monitoring import queries, run_graphs, runs
+from martwright.monitoring.run_folder import report_folder, scan_folder
 from tests.comparison import assert_rows
 from tests.datasets import frame
 
@@ -18,18 +18,20 @@ def one_run(spark, parents: dict, *entries: tuple):
     return frame(spark, "run_artifacts", [run | {"run_id": "r"}])
 
 
-def test_the_report_of_a_folder_passes_over_damaged_files(spark, tmp_path, caplog):
+def test_the_report_of_a_folder_passes_over_damaged_files(spark, tmp_path):
     night = document(
         ("model.shop.orders", "success", 0.125),
         ("test.shop.unique_key.1f", "fail", 1234.5, "x" * 90),
         ("two.pieces", "runtime error", 0.125),
         (None, None),
     )
-    files = {"night 1": night, "quiet": document(("a.b.c", "warn")), "cut": night[:-2], "blank": ""}
+    files = {"night 1": night, "_quiet": document(("a.b.c", "warn")), "cut": night[:-2]}
+    files[".blank"] = ""
     for name, text in files.items():
         (tmp_path / f"{name}.json").write_text(text)
 
-    lines = report_folder(spark, str(tmp_path)).orderBy("run_id", "line_no").collect()
+    report = report_folder(spark, str(tmp_path))
+    lines = report.rows.orderBy("run_id", "line_no").collect()
     assert [row.line for row in lines if row.run_id == "night 1"] == [
         "4 nodes, 3 not successful",
         "  FAIL   test.shop.unique_key.1f  " + "x" * 80,
@@ -37,14 +39,20 @@ def test_the_report_of_a_folder_passes_over_damaged_files(spark, tmp_path, caplo
         " " * 11,
         "Slowest nodes:",
         "  1234.50s  unique_key",
-        "    0.13s  orders",
-        "    0.13s  ",
+        "    0.12s  orders",
+        "    0.12s  ",
     ]
-    assert {(row.run_id, row.exit_code) for row in lines} == {("night 1", 1), ("quiet", 0)}
-    assert "2 unreadable file(s)" in caplog.text
-    assert_rows(unreadable_files(spark, str(tmp_path)).select("run_id"), [("cut",), ("blank",)])
-    single_file = scan_folder(spark, f"{tmp_path}/quiet.json")
-    assert_rows(single_file, [("quiet", 0, "a.b.c", "warn", None, None)])
+    assert {(row.run_id, row.exit_code) for row in lines} == {("night 1", 1), ("_quiet", 0)}
+    assert_rows(report.unreadable.select("run_id"), [("cut",), (".blank",)])
+    single_file = scan_folder(spark, f"{tmp_path}/_quiet.json").rows
+    assert_rows(single_file, [("_quiet", 0, "a.b.c", "warn", None, None)])
+
+
+def test_times_round_their_binary_value_half_to_even(spark):
+    times = [n / 1000 for n in range(-50, 3000, 5)] + [1e9 + 0.125]
+    results = [{"run_id": repr(t), "results_json": document(("a.b.c", "pass", t))} for t in times]
+    lines = runs.report(frame(spark, "run_artifacts", results)).where("line_no = 3")
+    assert_rows(lines.select("run_id", "line"), [(repr(t), f"  {t:6.2f}s  c") for t in times])
 
 
 def test_blocking_passes_only_through_skipped_nodes(spark):

@@ -4,29 +4,43 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.upsert import update_where, upsert
+from martwright.operators.upsert import KeyedTable, update_where
 from martwright.session import shared_folder
-from martwright.sources.files import Location
-from martwright.sources.stored import StoredTable, materialized
+from martwright.sources.files import Location, literal_path
+from martwright.sources.stored import Partitioning, StoredTable, materialized
 from martwright.sources.tables import summary_frame
 from tests.comparison import assert_rows
-from tests.stops import publishing_fails
+from tests.stops import publishing_fails, renaming_fails
 
 SCHEMA = "id int, shelf string, value string"
 STOCK = [(1, "a", "one"), (2, "b", "two"), (3, None, "three"), (None, "c", "nameless")]
+DELTA = [(1, "b", "moved"), (1, "b", "moved"), (None, "c", "named"), (4, "d", "new")]
+BY_SHELF = Partitioning("place", "string", "shelf")
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, f"{tmp_path}/odd [name] 100%/stock", "shelf")
+    stored = StoredTable(spark, f"{tmp_path}/odd [name] 100%/stock")
     stored.replace(summary_frame(spark, STOCK, SCHEMA))
     return stored
 
 
-def test_a_reader_needs_only_the_path(spark, table):
-    reopened = StoredTable(spark, table.location.path)
-    assert_rows(reopened.read(), STOCK)
-    assert_rows(reopened.read(["b", "none"]), STOCK[1:3])
+@pytest.fixture
+def keyed(spark, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/odd [name] 100%/stock", ["id"], BY_SHELF)
+    stored.upsert(summary_frame(spark, STOCK, SCHEMA))
+    return stored
+
+
+def as_plain_parquet(table):
+    return table.spark.read.parquet(literal_path(table.location.path)).select("id", "shelf", "value")
+
+
+def test_a_table_is_plain_parquet_and_can_be_replaced_by_a_query_of_itself(table):
+    table.replace(table.read().where("id > 1"))
+    assert_rows(as_plain_parquet(table), STOCK[1:3])
+    table.replace(table.read().limit(0))
+    assert table.read().columns == ["id", "shelf", "value"] and table.read().isEmpty()
 
 
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
@@ -34,56 +48,65 @@ def test_a_missing_table_cannot_be_read(spark, tmp_path):
         StoredTable(spark, f"{tmp_path}/absent").read()
 
 
-def test_a_scan_is_not_disturbed_by_later_changes(table):
-    before = table.read()
-    table.replace(before.limit(0))
-    assert_rows(before, STOCK)
-    assert table.read().dtypes == before.dtypes
-    assert table.read().isEmpty()
-
-
-def test_a_stopped_change_leaves_the_table_whole(table):
+def test_a_change_stopped_before_its_rename_leaves_the_table_whole(table):
     with publishing_fails("stock"), pytest.raises(OSError):
         table.replace(table.read().limit(1))
     assert_rows(table.read(), STOCK)
-    assert len(table.unused_folders()) == 1
-
-
-@pytest.mark.parametrize("broadcast_limit", [2, 1])
-def test_upsert_rewrites_only_the_partitions_that_held_its_keys(
-    spark, table, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr("martwright.operators.upsert.MAX_BROADCAST_KEYS", broadcast_limit)
-    untouched = set(table.read(["b", "none"]).inputFiles())
-    delta = [(1, "b", "moved"), (1, "b", "moved"), (None, "c", "named"), (4, "d", "new")]
-    upsert(table, summary_frame(spark, delta, SCHEMA), ["id"])
-    assert_rows(table.read(), STOCK[1:3] + delta)
-    assert untouched < set(table.read().inputFiles())
-    unused = [Path(folder).name for folder in table.unused_folders()]
-    assert unused == ["_partition=a", "_partition=c"]
-
-
-def test_columns_are_added_and_kept_but_never_retyped(spark, table):
-    table.append(summary_frame(spark, [(4, "a", True)], "id int, shelf string, flag boolean"))
-    assert_rows(table.read(["a"]), [(1, "a", "one", None), (4, "a", None, True)])
+    assert table.unused_folders() == []
+
+
+def test_a_change_stopped_after_its_rename_is_completed_by_the_next_use(spark, table):
+    with renaming_fails("/stock"), pytest.raises(OSError):
+        table.replace(table.read().where("id = 1"))
+    assert_rows(StoredTable(spark, table.location.path).read(), STOCK[:1])
+
+
+def test_an_upsert_touches_no_stored_file(spark, keyed):
+    before = set(keyed.files().inputFiles())
+    keyed.upsert(summary_frame(spark, DELTA, SCHEMA))
+    assert_rows(keyed.read(), STOCK[1:3] + DELTA)
+    assert before < set(keyed.files().inputFiles())
+    assert keyed.files().count() == len(STOCK + DELTA)
+
+
+@pytest.mark.parametrize("stop_at", ["/incoming", "/stock/run=2/place=c", "/emptied"])
+def test_compaction_rewrites_only_untidy_partitions_and_survives_a_stop(spark, keyed, stop_at):
+    keyed.upsert(summary_frame(spark, DELTA, SCHEMA))
+    tidy = {file for file in keyed.files().inputFiles() if "place=d" in file or "=__HIVE" in file}
+    with renaming_fails(stop_at), pytest.raises(OSError):
+        keyed.compact()
+    assert_rows(keyed.read(), STOCK[1:3] + DELTA)
+    keyed.compact()
+    assert_rows(as_plain_parquet(keyed), STOCK[1:3] + DELTA)
+    assert len(tidy) == 2 and tidy < set(keyed.files().inputFiles())
+    assert keyed.compact() == set() and keyed.key_folders() == []
+
+    keyed.upsert(summary_frame(spark, [(1, None, "last"), (3, None, "last")], SCHEMA))
+    assert keyed.compact() == {"b", None}
+    assert_rows(as_plain_parquet(keyed), [STOCK[1], *DELTA[2:], (1, None, "last"), (3, None, "last")])
+
+
+def test_columns_are_added_and_kept_but_never_retyped(spark, keyed):
+    keyed.upsert(summary_frame(spark, [(4, "a", True)], "id int, shelf string, flag boolean"))
+    assert_rows(keyed.read().where("shelf = 'a'"), [(1, "a", "one", None), (4, "a", None, True)])
     with pytest.raises(TypeError, match="id is stored as int"):
-        table.append(summary_frame(spark, [("5", "a")], "id string, shelf string"))
+        keyed.append(summary_frame(spark, [("5", "a")], "id string, shelf string"))
 
 
 def test_update_changes_only_the_rows_for_which_the_condition_is_true(table):
     update_where(table, F.col("id") < 2, {"value": F.lit("set"), "shelf": F.lit("b")})
     assert_rows(table.read(), [(1, "b", "set"), *STOCK[1:]])
-    version = table.version
+    files = table.read().inputFiles()
     update_where(table, F.col("id") == 99, {"value": F.lit("never")})
-    assert table.version == version
+    assert table.read().inputFiles() == files
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
-    file = Location(spark, f"{tmp_path}/pointer")
+    file = Location(spark, f"{tmp_path}/record")
     file.create_text("größe")
     with pytest.raises(FileExistsError):
         file.create_text("other")
-    assert file.read_text() == "größe"
+    assert file.read_bytes().decode() == "größe"
 
 
 def test_materialized_rows_lie_in_the_shared_folder_until_the_block_ends(spark):

@@ -8,17 +8,19 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.plain_sql import statement
 from martwright.sources.landing import ORDERS, LandingArea
 from martwright.sources.loader import RawLoader
-from martwright.sources.stored import StoredTable
-from martwright.sources.tables import stream_table
+from martwright.sources.stored import RunTable
+from martwright.sources.tables import stream_table, summary_frame
 from martwright.streaming import queries
 from martwright.streaming.batches import Runner
 from martwright.streaming.landing import watch_landing
+from martwright.streaming.models import OrderLookup
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import JULY, add_file, awkward_tables, land, order_record, write_folder
 from tests.stops import publishing_fails
@@ -131,17 +133,29 @@ def test_matching_when_first_one_stream_leads_and_then_the_other(spark, tmp_path
     feeder = Feeder(spark, tmp_path, queries.stream_order_line_match, "raw_orders", "raw_lineitem")
     feeder.add(raw_orders=orders[0], raw_lineitem=lines[0]).run(has_ended=False)
     feeder.replay_next_time()
-    with publishing_fails("waiting"), pytest.raises(StreamingQueryException):
+    with publishing_fails("matches"), pytest.raises(StreamingQueryException):
         feeder.add(raw_orders=orders[1], raw_lineitem=lines[1]).run(has_ended=False)
     feeder.add(raw_orders=orders[2], raw_lineitem=lines[2]).run(has_ended=False)
 
-    waiting = StoredTable(spark, feeder.root / "waiting").read().count()
-    assert 0 < waiting < len(TABLES["raw_lineitem"]) / 2
-    with publishing_fails("waiting"), pytest.raises(OSError):
+    written = [file for file in feeder.root.rglob("*.parquet") if "/arrivals/" in str(file)]
+    each_row_once = len(TABLES["raw_lineitem"]) + len(TABLES["raw_orders"])
+    assert sum(pq.read_metadata(file).num_rows for file in written) == each_row_once
+    with publishing_fails("matches"), pytest.raises(OSError):
         feeder.run()
     feeder.assert_final_result()
 
 
+def test_batches_prepare_the_orders_once_and_read_only_their_own_key_ranges(spark):
+    def keys(*values: int):
+        return summary_frame(spark, [(value,) for value in values], "order_key bigint")
+
+    lookup = OrderLookup(keys(1, 2, 10**9, 10**9 + 1, 2**33))
+    first, second = lookup.near(keys(2)), lookup.near(keys(10**9, None))
+    assert first.inputFiles() == second.inputFiles()
+    assert_rows(first, [(1,), (2,)])
+    assert_rows(second, [(10**9,), (10**9 + 1,)])
+
+
 def test_a_running_stream_takes_new_files_and_has_receipts_of_its_own(spark, tmp_path):
     add_file(tmp_path, "supplier", [{"s_suppkey": 1}])
     suppliers, batches = stream_table(spark, tmp_path, "supplier", max_bytes_per_batch=1), []
@@ -158,7 +172,7 @@ def test_a_running_stream_takes_new_files_and_has_receipts_of_its_own(spark, tmp
 
 
 def test_watching_the_landing_area_loads_each_good_file_once(spark, tmp_path):
-    loader = RawLoader(LandingArea(spark, tmp_path), ORDERS, StoredTable(spark, tmp_path / "raw"))
+    loader = RawLoader(LandingArea(spark, tmp_path), ORDERS, RunTable(spark, tmp_path / "raw"))
 
     def watch(checkpoint: str) -> None:
         runner = Runner(f"{tmp_path}/{checkpoint}")
@@ -170,8 +184,9 @@ def test_watching_the_landing_area_loads_each_good_file_once(spark, tmp_path):
     land(tmp_path, "orders/b2/faulty.csv.gz", order_record(2), "3,short")
     watch("checkpoint")
     land(tmp_path, "orders/b1/late.csv.gz", order_record(4))
+    land(tmp_path, "orders/b1/_hidden.csv.gz", order_record(5))
     watch("checkpoint after the first was lost")
 
-    assert_rows(loader.table.read().select("o_orderkey"), [(1,), (1,), (4,)])
+    assert_rows(loader.table.read().select("o_orderkey"), [(1,), (1,), (4,), (5,)])
     rejected = loader.log().where("status != 'Loaded'").select("file_name", "status")
     assert_rows(rejected, [("orders/b2/faulty.csv.gz", "Load skipped")])
