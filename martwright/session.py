@@ -2,6 +2,8 @@
 
 import sys
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -29,6 +31,19 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not made itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def travels_with_tasks(module: str) -> None:
     """Send a module's or package's code along with each job, so that executors need no copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -1,13 +1,13 @@
 """Running a stream batch by batch, and applying each batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.session import default_settings
 from martwright.sources.stored import RunTable, StoredTable
 
 _LARGE_STATE_SETTINGS = {
@@ -72,18 +72,5 @@ class Runner:
         else:
             writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
         # A query copies the session's settings as it starts, so they are needed only that long.
-        with _defaults(spark, _LARGE_STATE_SETTINGS if large_state else {}):
+        with default_settings(spark, _LARGE_STATE_SETTINGS if large_state else {}):
             return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has not made itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
