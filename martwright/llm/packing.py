@@ -27,9 +27,9 @@ END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
 # Token ids are held as binary: little-endian unsigned 32-bit integers.
 ID_BYTES = 4
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 40
-_CHUNK_BYTES = 1 << 21
+_CALL_BYTES = 1 << 14
+_CHUNK_BYTES = 1 << 23
+_LEARNT_BYTES = 1 << 26
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -60,8 +60,8 @@ def pack(
     packed, repeated rows and null ids included, and other columns are ignored. A null or empty
     text is `end_id` alone, and a long one runs over as many sequences as it needs.
     """
-    probe = b"one two\n three"
-    if by_word and _encode_by_word(tokenizer, {}, probe) != _encode(tokenizer, probe):
+    probe = pa.array(["one two\n three"])
+    if by_word and _encode_by_word(tokenizer, [], probe) != _encode(tokenizer, probe):
         raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
     tokens = stored(_tokenized(docs, tokenizer, end_id, by_word), "tokens")
     # One short row for each input partition, which is less than Spark holds to schedule them.
@@ -108,47 +108,58 @@ def sequences(
 def _tokenized(docs: DataFrame, tokenizer: Tokenizer, end_id: int, by_word: bool) -> DataFrame:
     """Each document's ids, with its partition and the number of ids before it there."""
     # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     ending = struct.pack("<I", end_id)
 
-    def encode(text: bytes) -> bytes:
-        model, known = shared.value
-        return (_encode_by_word(model, known, text) if by_word else _encode(model, text)) + ending
+    def encode(texts: pa.Array) -> pa.Array:
+        model, learnt = shared.value
+        ids = _encode_by_word(model, learnt, texts) if by_word else _encode(model, texts)
+        return pc.binary_join_element_wise(ids, ending, b"")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         position = 0
         for batch in batches:
             for rows in chunks(batch["text"], _CHUNK_BYTES):
                 doc_ids, parts, texts = batch[rows].columns
-                ids = pa.array([encode(text) for text in texts.to_pylist()], texts.type)
+                ids = encode(texts)
                 counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
                 starts = position + np.cumsum(counts) - counts
                 position += counts.sum()
                 yield pa.record_batch([doc_ids, parts, ids, counts, starts], schema.names)
 
-    texts = docs.select(
-        "doc_id", F.spark_partition_id().alias("part"), whole_text().cast("binary").alias("text")
-    )
+    texts = docs.select("doc_id", F.spark_partition_id().alias("part"), whole_text().alias("text"))
     schema = StructType(texts.schema.fields[:2])
     schema.add("ids", "binary").add("doc_tokens", "long").add("local_start", "long")
     return texts.mapInArrow(tokenize, schema)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], text: bytes) -> bytes:
-    def learn(word: bytes) -> bytes:
-        ids = _encode(tokenizer, word)
-        if len(known) >= _CACHED_WORDS:
-            known.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            known[word] = ids
-        return ids
-
-    return b"".join([known.get(word) or learn(word) for word in text.split()])
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    def id_lists() -> Iterator[list[int]]:
+        for rows in chunks(texts, _CALL_BYTES):
+            encoded = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            yield from (encoding.ids for encoding in encoded)
+
+    return pa.array((struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists()), pa.binary())
+
+
+def _encode_by_word(tokenizer: Tokenizer, learnt: list[pa.Table], texts: pa.Array) -> pa.Array:
+    """Tokenize each distinct word that is not yet `learnt` once, and join the words' ids."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    new, tables = coded.dictionary, []
+    if learnt:
+        known = pa.concat_tables(learnt)
+        tables.append(known.filter(pc.is_in(known["word"], new)))
+        new = new.filter(pc.invert(pc.is_in(new, tables[0]["word"])))
+    tables.append(pa.table({"word": new, "ids": _encode(tokenizer, new)}))
+    # The common words come early, so a full memory is best left as it is.
+    if sum(table.nbytes for table in learnt) < _LEARNT_BYTES:
+        learnt.append(tables[-1])
+    table = pa.concat_tables(tables)
+    ids = table["ids"].combine_chunks().take(pc.index_in(coded.dictionary, table["word"]))
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
 
 def _partition_starts(tokens: DataFrame) -> DataFrame:
