@@ -81,7 +81,8 @@ def test_search_equals_tiling_all_pairs(spark, filter_bits):
 
     pairs = [(n, i, coverage(item, text)) for n, text in rows for i, item in items]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items), 3, 0.5, filter_bits)
-    assert_rows(leaks.select("row.doc_id", "item_id", "coverage"), [p for p in pairs if p[2] >= 0.5])
+    covered = [pair for pair in pairs if pair[2] >= 0.5]
+    assert_rows(leaks.select("row.doc_id", "item_id", "coverage"), covered)
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, " ".join(ITEM))]), (ODD_ROWS, [])])

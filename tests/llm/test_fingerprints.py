@@ -38,7 +38,8 @@ def test_verification_equals_the_edit_distance():
 
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     long = prose(0, 40_000)
-    rows = [(n, prose(n, n)) for n in range(1, 90)] + [(100, long), (101, long[:-20_000] + "x" * 20_000)]
+    rows = [(n, prose(n, n)) for n in range(1, 90)]
+    rows += [(100, long), (101, long[:-20_000] + "x" * 20_000)]
     together = edit_fingerprints(documents(spark, rows + ODD_ROWS, partitions=1)).collect()
     apart = edit_fingerprints(documents(spark, rows + ODD_ROWS, partitions=9)).collect()
     assert sorted(together, key=repr) == sorted(apart, key=repr)

@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 ROWS = [
     *((n, prose(n, n * 7)) for n in range(1, 25)),
     (50, prose(50, 30_000)),
-    (51, "It's 12,345.6 <|endoftext|>after ́accent\x1c\x85gap " + "x" * 500),
+    (51, "It's 12,345.6 <|endoftext|>after \u0301accent\x1c\x85gap " + "x" * 500),
     *ODD_ROWS,
 ]
 

@@ -14,7 +14,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_native_projection, documents, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PIECES = ("token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "A1B2C3D4", "0a1b2c3d", "😀", " ", "é")
+PIECES = [*'token API_KEY ſecret = " AKIA A1B2C3D4 0a1b2c3d 😀 é'.split(), " : ", " "]
 ORDINARY_TOKENS = (
     "AbstractSingletonProxyFactoryBean getElementsByTagNameNS2 usr/local/lib/python3/site-packages "
     "Donaudampfschifffahrtsgesellschaft 2024-annual-report-final-v2 MAX_RETRY_COUNT_PER_HOST_V2 "
@@ -26,7 +26,8 @@ ORDINARY_TOKENS = (
 
 def by_rule(text: str) -> list[tuple]:
     found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) > 5]
-    for rank, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24)):
+    others = ((1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24))
+    for rank, kind, pattern, least in others:
         matches = re.finditer(pattern, text)
         found += [(m.start(), rank, kind, m.end()) for m in matches if len(m[0]) >= least]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
@@ -48,7 +49,8 @@ def test_findings_by_rule_equal_a_plain_search(spark):
 def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
     chance = random.Random(2)
     keys = ["".join(chance.choices(ENCODINGS[name], k=36)) for name in list(ENCODINGS) * 25]
-    texts = [f"{prose(n, 30)} {token} {prose(n, 9)}" for n, token in enumerate(keys + ORDINARY_TOKENS)]
+    tokens = keys + ORDINARY_TOKENS
+    texts = [f"{prose(n, 30)} {token} {prose(n, 9)}" for n, token in enumerate(tokens)]
     found = dict(find_secrets(documents(spark, list(enumerate(texts)))).collect())
     hits = [any(texts[n][f.start : f.end] == key for f in found[n]) for n, key in enumerate(keys)]
     assert np.mean(hits) >= 0.95
@@ -78,7 +80,7 @@ def test_discoveries_step_up_to_the_last_passing_rank(spark):
 
 def test_redaction_merges_overlaps_and_leaves_the_rest_alone(spark):
     secret = "token=" + "0a1b2c3d" * 4
-    dirty = [(1, f"﻿😀 {secret}﻿ é {secret}"), (2, f"{secret} x " * 1000)]
+    dirty = [(1, f"\ufeff😀 {secret}\ufeff é {secret}"), (2, f"{secret} x " * 1000)]
     docs = documents(spark, dirty + ODD_ROWS)
     clean = [(n, text.replace(secret, "[SECRET]")) for n, text in dirty] + ODD_ROWS
     redacted = redact_secrets(docs)
