@@ -91,7 +91,8 @@ class LandingArea:
     def peek(self, feed: Feed, positions: dict[str, int], count: int = 5) -> DataFrame:
         """Any `count` records, showing the fields at `positions` (from 1) as unchecked text."""
         records = self._split(self.file_names(feed)).where(F.isnull("reason")).limit(count)
-        shown = [F.get(fields_of("record_text"), n - 1).alias(name) for name, n in positions.items()]
+        fields = fields_of("record_text")
+        shown = [F.get(fields, position - 1).alias(name) for name, position in positions.items()]
         return records.select(*shown, "file_name")
 
     def records(self, feed: Feed, files: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.models import marts, staging
-from martwright.models.latest_orders import header_versions, latest_orders_table, upsert_latest_orders
+from martwright.models.latest_orders import (
+    header_versions,
+    latest_orders_table,
+    upsert_latest_orders,
+)
 from martwright.models.line_fact import LineFact
 from martwright.models.queries import line_fact_compaction
 from martwright.plain_sql import statement
@@ -46,14 +50,15 @@ def test_corrections_in_every_month_cost_only_their_own_rows(fact, items, tmp_pa
     before = set(tmp_path.rglob("*.parquet"))
     corrections = [line(key, 1, "7", loaded=AUGUST) for key in range(12)]
     fact.refresh(items(lines + corrections, orders))
-    written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
-    assert written <= 2 * len(corrections)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 2 * len(corrections)
     assert_rows(prices(fact).groupBy("gross_amount").count(), [(7, 12), (100, 588)])
 
     march = fact.read_months(date(1997, 3, 1), date(1997, 3, 1))
     march.explain("formatted")
+    plan = capsys.readouterr().out
     assert march.count() == 50
-    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 1997-03-01", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 1997-03-01", plan)
 
 
 def test_runs_continue_from_a_compacted_fact(fact, items):

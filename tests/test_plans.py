@@ -130,7 +130,8 @@ def test_gated_days_hold_models_back_and_catch_up(spark, tmp_path):
         "vetted_orders": [order(1), order(2, customer=2, loaded=second)],
         "vetted_lineitem": [line(1), line(2, loaded=third)],
     }
-    days = gated_daily_refresh(spark, datasets.write_folder(tmp_path, tables), [first, second, third])
+    data_dir = datasets.write_folder(tmp_path, tables)
+    days = gated_daily_refresh(spark, data_dir, [first, second, third])
 
     def course(node: str) -> list[tuple]:
         return [tuple(row)[2:] for row in sorted(days.collect()) if row.node == node]
@@ -139,7 +140,8 @@ def test_gated_days_hold_models_back_and_catch_up(spark, tmp_path):
     assert [status for status, *_ in course("lineitem")] == ["pass", "error", "pass"]
     assert course("stg_line_items")[1] == ("skipped", None, None, None)
     assert course("stg_orders")[1] == ("fail", 1, None, None)
-    assert course("fct_orders") == [("pass", 0, 1, 100), ("skipped", None, 1, 100), ("pass", 0, 2, 200)]
+    held_then_caught_up = [("pass", 0, 1, 100), ("skipped", None, 1, 100), ("pass", 0, 2, 200)]
+    assert course("fct_orders") == held_then_caught_up
 
 
 def test_another_session_reads_every_published_model_by_name(spark, tmp_path, sources):

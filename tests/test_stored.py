@@ -33,7 +33,8 @@ def keyed(spark, tmp_path):
 
 
 def as_plain_parquet(table):
-    return table.spark.read.parquet(literal_path(table.location.path)).select("id", "shelf", "value")
+    files = table.spark.read.parquet(literal_path(table.location.path))
+    return files.select("id", "shelf", "value")
 
 
 def test_a_table_is_plain_parquet_and_can_be_replaced_by_a_query_of_itself(table):
@@ -81,9 +82,10 @@ def test_compaction_rewrites_only_untidy_partitions_and_survives_a_stop(spark, k
     assert len(tidy) == 2 and tidy < set(keyed.files().inputFiles())
     assert keyed.compact() == set() and keyed.key_folders() == []
 
-    keyed.upsert(summary_frame(spark, [(1, None, "last"), (3, None, "last")], SCHEMA))
+    last = [(1, None, "last"), (3, None, "last")]
+    keyed.upsert(summary_frame(spark, last, SCHEMA))
     assert keyed.compact() == {"b", None}
-    assert_rows(as_plain_parquet(keyed), [STOCK[1], *DELTA[2:], (1, None, "last"), (3, None, "last")])
+    assert_rows(as_plain_parquet(keyed), [STOCK[1], *DELTA[2:], *last])
 
 
 def test_columns_are_added_and_kept_but_never_retyped(spark, keyed):
