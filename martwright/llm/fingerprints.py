@@ -30,6 +30,7 @@ SAMPLES = 16
 BANDS_PER_WALK = 4
 BAND_SAMPLES = 16
 
+_CLASS_SAMPLES = 4
 _COIN_STEPS = 4096
 # What a walk reads once it has passed the end of its text. Characters read as 1 to 255.
 _ENDED = 0
@@ -101,7 +102,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         members = _bucket_members(stored(banded, "bands", scratch), scratch)
         wanted = stored(members.select("key").distinct(), "wanted", scratch)
         candidates = texts.join(wanted, "key", "left_semi").select("key", "text").distinct()
-        roots = _link_buckets(members, stored(candidates, "texts", scratch), min_similarity, scratch)
+        candidates = stored(candidates, "texts", scratch)
+        roots = _link_buckets(members, candidates, min_similarity, scratch)
         rooted = rows.join(roots.toDF("key", "root"), "key", "left")
         rooted = rooted.select("doc_id", F.coalesce("root", "key").alias("root"))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -189,12 +191,12 @@ def _walk(tape: bytearray, places: np.ndarray, moves: np.ndarray) -> list[np.nda
 def _bands(marks: Column) -> Column:
     """A fingerprint's band keys. Each hashes some samples of one walk, spread over all of it.
 
-    Which samples those are depends on the doubling in which the walks end. A text near the top
-    of one also takes the keys of the next, to meet the texts that are slightly longer.
+    Which samples those are depends on the length of the fingerprint, in classes. A text at the top
+    of its class also takes the keys of the next, to meet the texts that are slightly longer.
     """
 
-    def places(doubling: int) -> np.ndarray:
-        steps = np.fromiter(_sampled_steps(), np.int64, (doubling + 1) * SAMPLES + 1)
+    def places(size: int) -> np.ndarray:
+        steps = np.fromiter(_sampled_steps(), np.int64, size * _CLASS_SAMPLES + 2)
         bands = np.arange(WALKS * BANDS_PER_WALK)[:, None]
         slots = np.arange(BAND_SAMPLES)
         jitter = mix((bands * BAND_SAMPLES + slots + 1).astype(np.uint64)) / 2.0**64
@@ -206,13 +208,12 @@ def _bands(marks: Column) -> Column:
         known = {}
 
         def of(mark: bytes) -> Iterator[int]:
-            samples = len(mark) // WALKS
-            for doubling in {samples // SAMPLES, (samples + 2) // SAMPLES}:
-                if doubling not in known:
-                    known[doubling] = places(doubling)
-                padded = mark.ljust((doubling + 1) * SAMPLES * WALKS, bytes([_ENDED]))
-                for band, chosen in enumerate(np.frombuffer(padded, np.uint8)[known[doubling]]):
-                    yield xxhash.xxh64_intdigest(chosen.tobytes(), doubling << 16 | band) >> 1
+            samples, read = len(mark) // WALKS, np.frombuffer(mark + bytes([_ENDED]), np.uint8)
+            for size in {samples // _CLASS_SAMPLES, (samples + 1) // _CLASS_SAMPLES}:
+                if size not in known:
+                    known[size] = places(size)
+                for band, chosen in enumerate(read.take(known[size], mode="clip")):
+                    yield xxhash.xxh64_intdigest(chosen.tobytes(), size << 16 | band) >> 1
 
         return pa.array([list(of(mark)) for mark in batch.to_pylist()], pa.list_(pa.int64()))
 
