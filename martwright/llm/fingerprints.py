@@ -116,15 +116,23 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     For each number of edits, this follows every diagonal as far as it goes (Ukkonen, 1985).
     """
     goal = len(other) - len(one)
-    reach = {0: -1}
+    if abs(goal) > limit:
+        return False
+    # The two ends differ, so no diagonal runs past them. Negative shifts index from the back.
+    a, b = np.append(code_points(one), -1), np.append(code_points(other), -2)
+    reach = np.full(2 * limit + 3, -1)
     for edits in range(limit + 1):
-        spare, last, reach = limit - edits, reach, {}
-        for shift in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
-            at = max(last.get(shift, -2) + 1, last.get(shift + 1, -2) + 1, last.get(shift - 1, -1))
-            at = min(at, len(one), len(other) - shift)
-            if at >= max(0, -shift):
-                reach[shift] = at + _common_length(one, at, other, at + shift)
-        if reach.get(goal) == len(one):
+        spare = limit - edits
+        lowest, highest = max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other))
+        shifts = np.arange(lowest, highest + 1)
+        at = np.maximum(np.maximum(reach[shifts], reach[shifts + 1]) + 1, reach[shifts - 1])
+        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
+        for _ in range(3):
+            at += a[at] == b[at + shifts]
+        for lane in np.flatnonzero(a[at] == b[at + shifts]):
+            at[lane] += _common_length(one, int(at[lane]), other, int(at[lane] + shifts[lane]))
+        reach[shifts] = at
+        if reach[goal] == len(one):
             return True
     return False
 
