@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from martwright.llm.components import smallest_reachable
 from martwright.llm.corpus import stored, whole_text
-from martwright.llm.spans import let, total
 from martwright.llm.words import chunks, code_points, mix
 from martwright.operators.joins import join_lookup
 from martwright.sources.files import Location, work_folder
@@ -31,12 +30,14 @@ BANDS_PER_WALK = 4
 BAND_SAMPLES = 16
 
 _CLASS_SAMPLES = 4
-_COIN_STEPS = 4096
+_COIN_STEPS = 1024
 # What a walk reads once it has passed the end of its text. Characters read as 1 to 255.
 _ENDED = 0
 _CHUNK_BYTES = 1 << 25
 # With fewer walks than this still under way, array operations cost more than they save.
 _FEW_WALKS = 24
+# With more than this at once, the places that they read no longer fit the processor's cache.
+_MANY_WALKS = 1024
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -66,22 +67,17 @@ def likeness(one: Column, other: Column) -> Column:
     Each sample weighs as many steps as it stands for. Two empty texts have the likeness 1.
     """
 
-    def compare(pairs: Column) -> Column:
-        def weigh(counts: Column) -> Column:
-            def stride(index: Column) -> Column:
-                return F.pow(2, F.greatest(F.floor(index / (WALKS * SAMPLES)) - 1, F.lit(0)))
+    @F.arrow_udf("double")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        marks = ones.to_pylist() + others.to_pylist()
+        width = max(map(len, marks))
+        padded = b"".join(mark.ljust(width, bytes([_ENDED])) for mark in marks)
+        a, b = np.frombuffer(padded, np.uint8).reshape(2, len(ones), width)
+        strides = 2.0 ** np.maximum(np.arange(width) // (WALKS * SAMPLES) - 1, 0)
+        differing, live = (np.einsum("ij,j", m, strides) for m in (a != b, a | b != _ENDED))
+        return pa.array(1 - differing / np.maximum(live, 1))
 
-            return total(F.transform(counts, lambda yes, i: F.when(yes, stride(i)).otherwise(0)))
-
-        return F.coalesce(F.try_divide(weigh(pairs["same"]), weigh(pairs["live"])), F.lit(1.0))
-
-    def pair(index: Column) -> Column:
-        a, b = (F.substring(mark, index, 1) for mark in (one, other))
-        live = F.greatest(a, b) > F.lit(bytes([_ENDED]))
-        return F.struct(live.alias("live"), (live & (a == b)).alias("same"))
-
-    size = F.greatest(F.length(one), F.length(other), F.lit(1))
-    return let(F.transform(F.sequence(F.lit(1), size), pair), compare)
+    return compare(one, other)
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -176,17 +172,18 @@ def _embed(texts: pa.Array) -> list[bytes]:
 def _walk(tape: bytearray, places: np.ndarray, moves: np.ndarray) -> list[np.ndarray]:
     """What one walk reads in each text at the sampled steps, until it has left them all."""
     symbols, plain_moves = np.frombuffer(tape, np.uint8), [row.tobytes() for row in moves]
-    read = []
+    wide_moves, read = list(moves.astype(np.intp)), []
     for first, last in pairwise(_sampled_steps()):
         read.append(symbols[places])
         live = np.flatnonzero(read[-1])
         if not len(live):
             return read
         if len(live) >= _FEW_WALKS:
-            here = places[live]
-            for step in range(first, last):
-                here += moves[step % _COIN_STEPS].take(symbols.take(here))
-            places[live] = here
+            for group in np.array_split(live, len(live) // _MANY_WALKS + 1):
+                here = places[group]
+                for step in range(first, last):
+                    here += wide_moves[step % _COIN_STEPS].take(symbols.take(here))
+                places[group] = here
             continue
         stretch = [plain_moves[step % _COIN_STEPS] for step in range(first, last)]
         for text in live:
