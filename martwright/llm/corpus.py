@@ -5,8 +5,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import default_settings
 from martwright.sources.files import Location, literal_path, work_folder
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `documents`, `pages`, `benchmark` or `labels` of a data folder, with all its columns."""
@@ -39,7 +43,8 @@ def stored(frame: DataFrame, label: str, folder: Location | None = None) -> Data
     """
     spark = frame.sparkSession
     place = folder / f"{label}-{uuid.uuid4().hex}" if folder else work_folder(spark, label)
-    frame.write.parquet(place.path)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(place.path)
     return spark.read.schema(frame.schema).parquet(literal_path(place.path))
 
 
