@@ -6,6 +6,7 @@ place. That needs one writer at a time, and a file system that renames folders a
 """
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from martwright.sources.tables import as_struct, empty_frame
 
 # The partition column that numbers the runs of a table.
 RUN = "run"
+# A writer that has not moved a folder of its swap for this long is taken to have stopped.
+SWAP_PATIENCE_SECONDS = 10
 # Parquet's own name for a file that holds a folder's schema and no rows.
 _SCHEMA_FILE = "_common_metadata"
 _NOTES_FILE = "_notes.json"
@@ -78,7 +81,7 @@ class TableFolder:
         self._incoming = self._work / "incoming"
 
     def exists(self) -> bool:
-        self._finish_swap()
+        self._await_swap()
         return bool(self.location.names())
 
     def draft(self) -> OwnFolder:
@@ -90,7 +93,7 @@ class TableFolder:
 
         Ask between runs: the draft of a write in progress is among them.
         """
-        self._finish_swap()
+        self._await_swap()
         return [(self._work / name).path for name in self._work.names()]
 
     def _swap(self, folders: Mapping[str, Location | None]) -> None:
@@ -98,7 +101,7 @@ class TableFolder:
 
         One rename decides the change. If the job stops after it, the next use completes the moves.
         """
-        self._finish_swap()
+        self._await_swap()
         with self.draft() as bundle:
             bundle.make_folder()
             for path, folder in folders.items():
@@ -111,15 +114,21 @@ class TableFolder:
         self._finish_swap()
 
     def _replace_whole(self, folder: Location) -> None:
-        self._finish_swap()
+        self._await_swap()
         if self.location.exists():
             self._swap({"": folder})
         else:
             folder.move_to(self.location)
 
+    def _await_swap(self) -> None:
+        """Wait while a writer is moving folders. If it has stopped, make the remaining moves."""
+        while self._incoming.exists():
+            waiting = self._incoming.names()
+            time.sleep(SWAP_PATIENCE_SECONDS)
+            if self._incoming.exists() and self._incoming.names() == waiting:
+                self._finish_swap()
+
     def _finish_swap(self) -> None:
-        if not self._incoming.exists():
-            return
         retired = self._work / f"retired-{uuid.uuid4().hex}"
         for slot in self._incoming.names():
             target = Location(self.spark, self.location.path + unquote(slot))
@@ -177,7 +186,7 @@ class RunTable(TableFolder):
 
     def runs(self) -> dict[int, Location]:
         """The folder of each run, oldest first."""
-        self._finish_swap()
+        self._await_swap()
         numbers = sorted(map(int, self.location.partitions(RUN).values()))
         return {number: self.location / f"{RUN}={number}" for number in numbers}
 

@@ -14,7 +14,8 @@ from martwright.models.customer_history import CUSTOMER_HISTORY, extract_states
 from martwright.models.line_fact import BY_ORDER_MONTH, ITEM_KEY, NATURAL_KEY
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import KeyedTable
-from martwright.sources.stored import Partitioning, RunTable, StoredTable, materialized, work_path
+from martwright.sources.files import Location
+from martwright.sources.stored import Partitioning, RunTable, StoredTable, materialized
 from martwright.sources.tables import empty_frame
 from martwright.streaming.batches import Batch, Runner
 
@@ -24,13 +25,13 @@ BY_ORDER_KEY_RANGE = Partitioning("key_range", "int", key_range("order_key"))
 class OrderLookup:
     """Static rows by `order_key`, laid out in key ranges when a stream's first batch asks for them.
 
-    Each batch then reads only the ranges in which its own keys lie.
+    Each batch then reads only the ranges in which its own keys lie. `scratch` is an empty folder
+    that outlives the stream.
     """
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, scratch: Location):
         self._rows = rows
-        self._table = RunTable(spark, work_path(spark, "order_lookup"), BY_ORDER_KEY_RANGE)
+        self._table = RunTable(rows.sparkSession, (scratch / "lookup").path, BY_ORDER_KEY_RANGE)
 
     def near(self, keyed: DataFrame) -> DataFrame:
         """The rows in those key ranges that hold an order key of `keyed`."""
@@ -47,7 +48,7 @@ def line_fact_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def maintain_line_fact(
-    lines: DataFrame, orders: DataFrame, fact: KeyedTable, runner: Runner
+    lines: DataFrame, orders: DataFrame, fact: KeyedTable, runner: Runner, scratch: Location
 ) -> StreamingQuery:
     """Upsert a stream of staged lines into a `line_fact_table`, which a batch never has to read.
 
@@ -55,7 +56,7 @@ def maintain_line_fact(
     """
     fact.create_if_absent(marts.order_items(lines, orders).schema)
     # Equal rows count once in this fact, so equal headers need not each meet every line.
-    headers = OrderLookup(orders.select(*marts.ITEM_HEADER_COLUMNS).distinct())
+    headers = OrderLookup(orders.select(*marts.ITEM_HEADER_COLUMNS).distinct(), scratch)
 
     def apply(batch: Batch) -> None:
         with materialized(fact.spark, batch.rows) as arrived:
@@ -65,14 +66,19 @@ def maintain_line_fact(
 
 
 def maintain_monthly_revenue(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, summary: StoredTable, runner: Runner
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    summary: StoredTable,
+    runner: Runner,
+    scratch: Location,
 ) -> StreamingQuery:
     """Add the revenue of each batch of staged lines to a summary by month, region and segment."""
     groups = marts.revenue_groups_by_order(orders, customers)
     schema = marts.line_revenue(marts.revenue_by_order(_without_rows(lines)), groups).schema
     summary.create_if_absent(schema)
     totals = [F.sum(name).alias(name) for name in schema.names if name not in marts.REVENUE_GROUPS]
-    lookup = OrderLookup(groups)
+    lookup = OrderLookup(groups, scratch)
 
     def apply(batch: Batch) -> None:
         if batch.is_in(summary):

@@ -26,7 +26,8 @@ def stream_fct_order_items(spark: SparkSession, sf_dir: str, root: str | None =
     root, runner = _job(spark, root)
     fact = models.line_fact_table(spark, f"{root}/fact")
     lines, orders = _lines(spark, sf_dir), Dataset(spark, sf_dir).stg_orders
-    models.maintain_line_fact(lines, orders, fact, runner).awaitTermination()
+    with work_folder(spark, "headers") as scratch:
+        models.maintain_line_fact(lines, orders, fact, runner, scratch).awaitTermination()
     return fact.read()
 
 
@@ -34,9 +35,9 @@ def stream_monthly_revenue(spark: SparkSession, sf_dir: str, root: str | None =
     """Revenue by month, region and segment, added up as lines arrive."""
     root, runner = _job(spark, root)
     summary, data = StoredTable(spark, f"{root}/summary"), Dataset(spark, sf_dir)
-    models.maintain_monthly_revenue(
-        _lines(spark, sf_dir), data.stg_orders, data.customer_geography, summary, runner
-    ).awaitTermination()
+    inputs = _lines(spark, sf_dir), data.stg_orders, data.customer_geography
+    with work_folder(spark, "revenue_groups") as scratch:
+        models.maintain_monthly_revenue(*inputs, summary, runner, scratch).awaitTermination()
     return summary.read()
 
 

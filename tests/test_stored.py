@@ -18,6 +18,11 @@ DELTA = [(1, "b", "moved"), (1, "b", "moved"), (None, "c", "named"), (4, "d", "n
 BY_SHELF = Partitioning("place", "string", "shelf")
 
 
+@pytest.fixture(autouse=True)
+def without_patience(monkeypatch):
+    monkeypatch.setattr("martwright.sources.stored.SWAP_PATIENCE_SECONDS", 0)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, f"{tmp_path}/odd [name] 100%/stock")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.plain_sql import statement
+from martwright.sources.files import Location
 from martwright.sources.landing import ORDERS, LandingArea
 from martwright.sources.loader import RawLoader
 from martwright.sources.stored import RunTable
@@ -145,11 +146,11 @@ def test_matching_when_first_one_stream_leads_and_then_the_other(spark, tmp_path
     feeder.assert_final_result()
 
 
-def test_batches_prepare_the_orders_once_and_read_only_their_own_key_ranges(spark):
+def test_batches_prepare_the_orders_once_and_read_only_their_own_key_ranges(spark, tmp_path):
     def keys(*values: int):
         return summary_frame(spark, [(value,) for value in values], "order_key bigint")
 
-    lookup = OrderLookup(keys(1, 2, 10**9, 10**9 + 1, 2**33))
+    lookup = OrderLookup(keys(1, 2, 10**9, 10**9 + 1, 2**33), Location(spark, tmp_path))
     first, second = lookup.near(keys(2)), lookup.near(keys(10**9, None))
     assert first.inputFiles() == second.inputFiles()
     assert_rows(first, [(1,), (2,)])
