@@ -39,7 +39,7 @@ GENERATORS = {
         r"[\w-]{1,63}+"
         r"(?:(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)[A-Za-z]{2,63}+){1,4}+"
     ),
-    "number": r"[(0-9](?<![\w+][(0-9])(?:[\x20().-]{0,2}+[0-9]){6,}+(?!\w)",
+    "number": r"[(0-9](?<![\w+][(0-9])(?:[\x20().-]{0,2}+[0-9]){6,40}+(?!\w)",
     "national_id": r"[0-9](?<!\w[0-9])[0-9]{2}[\x20-][0-9]{2}[\x20-][0-9]{4}(?!\w)",
     "birth_date": r"[0-9](?<![\w./-][0-9])[0-9]{0,3}+[./-][0-9]{1,2}+[./-][0-9]{2,4}+(?![\w/-])",
     "iban": r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?:\x20?[0-9]{1,3})?+(?!\w)",

@@ -22,7 +22,7 @@ ODD_ROWS = [
     (904, "the same row twice"),
     (904, "the same row twice"),
     (904, "the same id with another text"),
-    (905, "\ufeffİstanbul ΟΔΟΣ e\u0301 😀 \x00 日本語 ẞ x"),
+    (905, "\ufeffİstanbul ΟΔΟΣ e\u0301 😀 \x00 日本語\xa0ẞ\u2028x"),
 ]
 
 

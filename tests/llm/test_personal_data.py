@@ -49,7 +49,7 @@ def model(spark):
 def test_findings_by_rule_equal_a_plain_search(spark, model):
     chance = random.Random(1)
     rows = [(n, "".join(chance.choices(PIECES, k=200))) for n in range(300)] + ODD_ROWS
-    rows += [(400, "😀 a@b.cd_e@f.gh 4111 1111 1111 1111, " * 1500), (401, "1-" * 30_000)]
+    rows += [(400, "😀 a@b.cd_e@f.gh 4111 1111 1111 1111, " * 1500), (401, "1-" * 200_000 + "1a")]
     found = find_personal_data(documents(spark, rows), model)
     assert_native_projection(found)
     got = [

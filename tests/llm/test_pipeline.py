@@ -22,6 +22,8 @@ CLEAN = [(n, prose(n, 40 + n)) for n in range(60)] + [(60, prose(60, 50_000))]
 COPIES = [(200, CLEAN[5][1]), (201, CLEAN[60][1] + " Postscript.")]
 LEAK = (300, f"{prose(300, 50)} {ITEM}")
 HOLDS_SECRET = (400, f"{SECRET} {prose(400, 80)}")
+# On its own, the row of unusual characters is a third symbols, which is junk. So it gets prose.
+ODD = [*ODD_ROWS[:-1], (905, f"{ODD_ROWS[-1][1]} {prose(905, 60)}")]
 
 
 def write_corpus(spark, folder, rows: list[tuple]) -> str:
@@ -33,12 +35,12 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
-    rows = [*CLEAN, *JUNK, *COPIES, LEAK, HOLDS_SECRET, *ODD_ROWS]
+    rows = [*CLEAN, *JUNK, *COPIES, LEAK, HOLDS_SECRET, *ODD]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows)
 
 
 def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, corpus_dir):
-    worded = [row for row in ODD_ROWS if row[1] and row[1].strip()]
+    worded = [row for row in ODD if row[1] and row[1].strip()]
     untouched = [*CLEAN, *dict.fromkeys(worded)]
     redacted = (400, HOLDS_SECRET[1].replace(SECRET, "[SECRET]"))
     after_each_stage = [
