@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.csv_records import RECORD_FIELDS, fields_of, judged, split_records
 from martwright.sources.files import Location, literal_path
-from martwright.sources.tables import ANY_FILE_AGE, AUDIT_FIELDS, LINE_FIELDS, ORDER_FIELDS
+from martwright.sources.tables import (
+    ANY_FILE_AGE,
+    AUDIT_FIELDS,
+    LINE_FIELDS,
+    ORDER_FIELDS,
+    as_struct,
+)
 from martwright.sources.task_files import list_files, read_files
 
 _BINARY_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,7 +34,7 @@ class Feed:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.fields)
+        return as_struct(self.fields)
 
     @property
     def raw_fields(self) -> str:

@@ -5,6 +5,7 @@ A data folder holds each table as `<name>.parquet`, which is one file or a folde
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def stream_table(
 
 def as_struct(schema: str | StructType) -> StructType:
     """A schema as an object, whether it was given as one or as a list of columns in SQL."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_parsed(schema))) if isinstance(schema, str) else schema
 
 
 def summary_frame(
@@ -120,3 +121,8 @@ def summary_frame(
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A relation that Spark knows to be empty, and so plans away in joins and unions."""
     return summary_frame(spark, [], schema).limit(0)
+
+
+@cache
+def _parsed(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
