@@ -8,7 +8,7 @@
 3. Neighbours in that order are compared, and each match is extended to the left and the right.
 
 Two copies of a window can be parted in the order by a suffix that shares only their right side,
-or by the end of a batch. Just those windows are settled by their hash, so no repeat is missed.
+or lie in different batches. Just those windows are settled by their hash, so no repeat is missed.
 Words are split at white space and compared by hash; case and punctuation count.
 """
 
@@ -46,9 +46,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     anchored = stored(anchored.select("row", "found.*"), "anchors")
     with work_folder(docs.sparkSession, "suffixes") as scratch:
         suffixes = _suffixes(texts.join(_shared_anchors(anchored, scratch), "row"), min_words)
-        order = ["head", "right", "left", "row", "position"]
-        ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        compared = stored(_compare_neighbours(ordered, min_words), "compared", scratch)
+        compared = stored(_compare_neighbours(_sorted(suffixes), min_words), "compared", scratch)
         settled = compared.where(F.isnull("window")).drop("window")
         found = settled.unionByName(_settle_by_hash(compared.where("window is not null"), scratch))
         span = F.struct("start", "end")
@@ -173,6 +171,16 @@ def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.mapInArrow(extract, _with_row(texts, fields))
 
 
+def _sorted(suffixes: DataFrame) -> DataFrame:
+    """Sort within ranges of heads. A very common head is divided among several ranges by hash.
+
+    Their number is fixed, as equal suffixes compress so well that Spark would merge them again.
+    """
+    count = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = suffixes.repartitionByRange(count, "head", F.hash("row", "position"))
+    return ranges.sortWithinPartitions("head", "right", "left")
+
+
 def _compare_neighbours(ordered: DataFrame, min_words: int) -> DataFrame:
     """Spans that are known to be repeated or `later`, and with a `window` hash, those in doubt."""
 
@@ -194,6 +202,7 @@ def _compare_batch(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordB
     left_match = _common_prefix(left)
     right_match = np.where(heads[1:] == heads[:-1], _common_prefix(right), -1)
     left_size, right_size = np.count_nonzero(left, axis=1), np.count_nonzero(right, axis=1)
+    at_edge = (heads == heads[0]) | (heads == heads[-1])
     multipliers = mix(np.arange(1, flank + 2, dtype=np.uint64))
 
     def report(suffixes, farthest, nearest, later=False, windows=None) -> pa.RecordBatch:
@@ -218,8 +227,8 @@ def _compare_batch(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordB
         later[before] = rank > earliest
         repeated[before] = np.maximum.reduceat(rank, firsts)[run] > earliest
 
-        may_go_on = np.concatenate([[True], same_right[firsts[1:] - 1], [True]])
-        in_doubt = (may_go_on[:-1] | may_go_on[1:])[run] & (rank == earliest)
+        may_go_on = np.pad(same_right[firsts[1:] - 1], 1)
+        in_doubt = ((may_go_on[:-1] | may_go_on[1:])[run] | at_edge) & (rank == earliest)
         doubtful = np.flatnonzero(in_doubt & (left_size >= before) & (right_size >= after))
         parts = [heads[doubtful].view(np.uint64), left[doubtful, :before], right[doubtful, :after]]
         windows = (np.column_stack(parts) @ multipliers + np.uint64(before)).view(np.int64)
