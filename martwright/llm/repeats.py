@@ -27,6 +27,7 @@ from martwright.operators.joins import join_lookup
 from martwright.sources.files import Location, work_folder
 
 MIN_WORDS = 50
+_SUFFIXES_AT_ONCE = 20_000
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -142,30 +143,30 @@ def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
     head_words = _head_words(min_words)
     steps = np.arange(min_words - head_words)
 
-    def of_chunk(words: Words, rows: pa.RecordBatch) -> pa.RecordBatch:
+    def of_chunk(words: Words, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = _minimisers(words, min_words)
-        shared = np.isin(found[1], rows["heads"].flatten().to_numpy())
-        at, heads, first, last = (values[shared] for values in found)
-        codes = np.maximum(words.hashes.astype(np.uint32), 1)
-        before, after = at[:, None] - 1 - steps, at[:, None] + head_words + steps
-        left = codes.take(before, mode="clip") * (before >= first[:, None])
-        right = codes.take(after, mode="clip") * (after < last[:, None] + min_words)
-        owners = words.owners[at]
-        return pa.record_batch(
-            {
-                "row": rows["row"].take(owners),
-                "position": (at - words.bounds[owners]).astype(np.int32),
-                "head": heads,
-                "left": pa.array([flank.tobytes() for flank in left], pa.binary()),
-                "right": pa.array([flank.tobytes() for flank in right], pa.binary()),
-            }
-        )
+        shared = np.flatnonzero(np.isin(found[1], rows["heads"].flatten().to_numpy()))
+        codes, owners = np.maximum(words.hashes.astype(np.uint32), 1), words.owners
+        for some in np.array_split(shared, len(shared) // _SUFFIXES_AT_ONCE + 1):
+            at, heads, first, last = (values[some] for values in found)
+            before, after = at[:, None] - 1 - steps, at[:, None] + head_words + steps
+            left = codes.take(before, mode="clip") * (before >= first[:, None])
+            right = codes.take(after, mode="clip") * (after < last[:, None] + min_words)
+            yield pa.record_batch(
+                {
+                    "row": rows["row"].take(owners[at]),
+                    "position": (at - words.bounds[owners[at]]).astype(np.int32),
+                    "head": heads,
+                    "left": pa.array([flank.tobytes() for flank in left], pa.binary()),
+                    "right": pa.array([flank.tobytes() for flank in right], pa.binary()),
+                }
+            )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
         for batch in batches:
             for rows in chunks(batch["text"]):
-                yield of_chunk(splitter.split(batch["text"][rows].to_pylist()), batch[rows])
+                yield from of_chunk(splitter.split(batch["text"][rows].to_pylist()), batch[rows])
 
     fields = "position int, head long, left binary, right binary"
     return texts.mapInArrow(extract, _with_row(texts, fields))
