@@ -111,7 +111,8 @@ def fit_licence_model(
         F.array_union("words", _word_pairs(F.col("words"))),
         lambda gram: ~F.forall(F.split(gram, " "), lambda word: word.isin(*_FILLERS)),
     )
-    sample = sample.withColumn("grams", telling).cache()
+    # The sample is small, and each of the fit's many steps runs a task for every partition.
+    sample = sample.withColumn("grams", telling).coalesce(1).cache()
     try:
         model = _fit_regression(sample.where("not held_out"), templates)
         best = model.best_family(F.col("words")).alias("best")
