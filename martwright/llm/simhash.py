@@ -60,7 +60,8 @@ def drop_near_duplicates(
     _, groups = _grouped(docs, shingle_words, radius, MAX_BUCKET)
     key, copy = spare_name(docs, "row"), spare_name(docs, "copy")
     firsts = groups.where("is_root").select(F.col("first").alias(key))
-    numbered = docs.withColumn(key, row_key()).withColumn(
+    # With keys of the very same type, the join reuses the window's shuffle of the texts.
+    numbered = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType)).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )
     return numbered.where(F.col(copy) == 1).join(firsts, key, "left_semi").drop(key, copy)
