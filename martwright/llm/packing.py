@@ -128,6 +128,7 @@ def _tokenized(docs: DataFrame, tokenizer: Tokenizer, end_id: int, by_word: bool
                 starts = position + np.cumsum(counts) - counts
                 position += counts.sum()
                 yield pa.record_batch([doc_ids, parts, ids, counts, starts], schema.names)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.spark_partition_id().alias("part"), whole_text().alias("text"))
     schema = StructType(texts.schema.fields[:2])
