@@ -35,6 +35,8 @@ def by_rule(text: str) -> list[tuple]:
     found = [
         (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, is_valid)) in enumerate(PLAIN_RULES.items())
+        # The plain search would take minutes to find no address in a very long run of digits.
+        if kind != "email" or "@" in text
         for match in re.finditer(pattern, text)
         if is_valid(match[0])
     ]
