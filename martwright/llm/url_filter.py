@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.corpus import whole_text
 from martwright.llm.spans import let
+from martwright.operators.joins import join_lookup
 from martwright.sources.tables import summary_frame
 
 RULE_FIELDS = "verdict string, host string, path string"
@@ -59,7 +60,7 @@ def judge_urls(
         F.startswith("page_digest", "digest") & F.startswith("page.path", "rule_path")
     )
     winners = confirmed.groupBy("page").agg(F.max("precedence").alias("winner"))
-    return parsed.join(winners, "page", "left").select(
+    return join_lookup(parsed, winners, "page", "left").select(
         "page.*", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     )
 
