@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.components import smallest_reachable
 from martwright.llm.corpus import stored, whole_text
+from martwright.llm.edit_links import link_buckets
 from martwright.llm.words import chunks, code_points, mix
 from martwright.operators.joins import join_lookup
 from martwright.sources.files import Location, work_folder
@@ -99,51 +99,13 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         wanted = stored(members.select("key").distinct(), "wanted", scratch)
         candidates = texts.join(wanted, "key", "left_semi").select("key", "text").distinct()
         candidates = stored(candidates, "texts", scratch)
-        roots = _link_buckets(members, candidates, min_similarity, scratch)
+        roots = link_buckets(members, candidates, min_similarity, scratch)
         rooted = rows.join(roots.toDF("key", "root"), "key", "left")
         rooted = rooted.select("doc_id", F.coalesce("root", "key").alias("root"))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
         return stored(join_lookup(rooted, names, "root").drop("root"), "edit-classes")
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`, in time quadratic in that distance.
-
-    For each number of edits, this follows every diagonal as far as it goes (Ukkonen, 1985).
-    """
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return False
-    # The two ends differ, so no diagonal runs past them. Negative shifts index from the back.
-    a, b = np.append(code_points(one), -1), np.append(code_points(other), -2)
-    reach = np.full(2 * limit + 3, -1)
-    for edits in range(limit + 1):
-        spare = limit - edits
-        lowest, highest = max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other))
-        shifts = np.arange(lowest, highest + 1)
-        at = np.maximum(np.maximum(reach[shifts], reach[shifts + 1]) + 1, reach[shifts - 1])
-        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
-        for _ in range(3):
-            at += a[at] == b[at + shifts]
-        for lane in np.flatnonzero(a[at] == b[at + shifts]):
-            at[lane] += _common_length(one, int(at[lane]), other, int(at[lane] + shifts[lane]))
-        reach[shifts] = at
-        if reach[goal] == len(one):
-            return True
-    return False
-
-
-def _common_length(one: str, i: int, other: str, j: int) -> int:
-    length, step = 0, 1
-    while step:
-        piece = one[i + length : i + length + step]
-        if len(piece) == step and other.startswith(piece, j + length):
-            length, step = length + step, 2 * step
-        else:
-            step //= 2
-    return length
-
-
 def _sampled_steps() -> Iterator[int]:
     """0, 1, 2 and so on, with a stride that doubles after every `SAMPLES` but the first."""
     step = 0
@@ -226,49 +188,9 @@ def _bands(marks: Column) -> Column:
 
 
 def _bucket_members(banded: DataFrame, scratch: Location) -> DataFrame:
-    """`band`, `key` and the bucket's `leader`, for the buckets that hold different texts."""
+    """The `band` and `key` of each member of the buckets that hold different texts."""
     members = banded.select("key", F.explode("bands").alias("band"))
     shorthand = F.xxhash64("key")
     buckets = members.groupBy("band").agg((F.min(shorthand) != F.max(shorthand)).alias("mixed"))
     mixed = stored(buckets.where("mixed").select("band"), "mixed", scratch)
-    members = stored(members.join(mixed, "band", "left_semi").distinct(), "members", scratch)
-    leaders = members.groupBy("band").agg(F.min("key").alias("leader"))
-    return stored(join_lookup(members, leaders, "band"), "led", scratch)
-
-
-def _link_buckets(
-    members: DataFrame, texts: DataFrame, min_similarity: float, scratch: Location
-) -> DataFrame:
-    """The classes that verifying every pair of every bucket would give, as `node` and `root`.
-
-    Each member is verified against its bucket's leader. Only a member that then still lies in
-    another class than its leader is verified against the bucket's members of other classes.
-    """
-
-    @F.arrow_udf("boolean")
-    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        def check(one: str, other: str) -> bool:
-            limit = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
-            return within_edits(one, other, limit)
-
-        return pa.array([check(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.bool_())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            pairs = join_lookup(pairs, texts.toDF(end, f"text_{end}"), end)
-        return stored(pairs.where(similar("text_a", "text_b")).select("a", "b"), "links", scratch)
-
-    spokes = members.where("key != leader").select("key", "leader").distinct()
-    links = verified(spokes.toDF("a", "b"))
-    roots = smallest_reachable(links, scratch)
-    for end in ("key", "leader"):
-        members = members.join(roots.toDF(end, f"{end}_root"), end, "left")
-        members = members.withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
-    strays = members.where("key_root != leader_root").select("band", "key", "key_root")
-    strays = stored(strays.toDF("band", "stray", "stray_root"), "strays", scratch)
-    if strays.isEmpty():
-        return roots
-    rest = members.join(strays, "band").where("key_root != stray_root and key != leader")
-    pairs = rest.select(F.least("key", "stray").alias("a"), F.greatest("key", "stray").alias("b"))
-    more = verified(pairs.distinct())
-    return roots if more.isEmpty() else smallest_reachable(more.union(roots), scratch)
+    return stored(members.join(mixed, "band", "left_semi").distinct(), "members", scratch)

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import fingerprints
-from martwright.llm.fingerprints import edit_fingerprints, near_duplicate_classes, within_edits
+from martwright.llm import edit_links, fingerprints
+from martwright.llm.fingerprints import edit_fingerprints, near_duplicate_classes
+from martwright.sources.files import work_folder
 from martwright.sources.tables import summary_frame
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, smallest_linked
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -33,7 +35,8 @@ def test_verification_equals_the_edit_distance():
     for _ in range(500):
         one, other = ("".join(chance.choices("ab😀", k=chance.randrange(12))) for _ in range(2))
         distance = edit_distance(one, other)
-        assert all(within_edits(one, other, limit) == (distance <= limit) for limit in range(13))
+        for limit in range(13):
+            assert edit_links.edit_distance(one, other, limit) == min(distance, limit + 1)
 
 
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
@@ -75,13 +78,59 @@ def test_classes_join_texts_a_few_edits_apart_and_no_others(spark):
     assert (classes[902], classes[903], classes[None]) == (901, 903, None)
 
 
-def test_members_that_fail_against_their_leader_still_link_to_each_other(spark):
+def test_members_that_fail_against_their_pivot_still_link_to_each_other(spark):
     start = prose(1, 2000)
     rows = [(10 * n + m, start + str(n) * 9 + str(m)) for n in range(4) for m in range(3)]
     classes = near_duplicate_classes(documents(spark, rows), min_similarity=1 - 2.5 / len(start))
     assert dict(classes.collect()) == {n: n // 10 * 10 for n, _ in rows}
 
 
+def linked_in_buckets(spark, texts: list[str], bands: list[int]) -> list[int]:
+    """The smallest member of each text's class, if text n lies in the bucket `bands[n]`."""
+    members = summary_frame(spark, [(b, n) for n, b in enumerate(bands)], "band long, key long")
+    table = summary_frame(spark, list(enumerate(texts)), "key long, text string")
+    with work_folder(spark, "test") as scratch:
+        roots = dict(edit_links.link_buckets(members, table, 0.8, scratch).collect())
+    return [roots.get(n, n) for n in range(len(texts))]
+
+
+def test_pivots_give_the_classes_of_all_pairs(spark):
+    chance, texts, bands = random.Random(4), [], []
+    for band in range(150):
+        family = ["".join(chance.choices("abcdefgh", k=chance.randint(25, 40)))]
+        for _ in range(6):
+            family.append(edited(chance.choice(family), chance.randint(1, 11), chance.random()))
+        texts += chance.sample(family, len(family))
+        bands += [band] * len(family)
+
+    def is_linked(i: int, j: int) -> bool:
+        limit = max(len(texts[i]), len(texts[j])) // 5
+        return bands[i] == bands[j] and edit_distance(texts[i], texts[j]) <= limit
+
+    assert linked_in_buckets(spark, texts, bands) == smallest_linked(len(texts), is_linked)
+
+
+@pytest.fixture
+def measurements(monkeypatch) -> list[int]:
+    """How many pairs each pass measures."""
+    counts, measure = [], edit_links._measured
+
+    def counted(spokes, *others):
+        counts.append(spokes.count())
+        return measure(spokes, *others)
+
+    monkeypatch.setattr(edit_links, "_measured", counted)
+    return counts
+
+
+def test_two_crowds_in_one_bucket_take_linear_work(spark, measurements):
+    originals = [prose(n, 100) for n in range(2)]
+    texts = [edited(originals[n % 2], 3, n) for n in range(600)]
+    assert linked_in_buckets(spark, texts, [0] * 600) == [0, 1] * 300
+    # One pivot settles its own crowd, and the other crowd then meets two pivots.
+    assert measurements == [600, 2 * 300]
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert edit_fingerprints(docs).collect() == near_duplicate_classes(docs).collect() == []
