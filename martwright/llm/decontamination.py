@@ -4,6 +4,9 @@ Documents and items are joined on seeds, which are runs of `min_match` tokens. E
 enough of them is then tiled greedily (Wise, 1993): the longest common run that is still unmarked
 in both is marked, again and again. The tiles may lie in any order, and what counts is the share
 of the item that they cover. Tokens are runs of letters and digits in lower case.
+
+Stock phrases, such as the wording that all questions of a benchmark share, stay out of the join
+wherever they alone cannot cover an item. They would pair every item with a share of the corpus.
 """
 
 from collections import defaultdict
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import row_key, spare_name, stored, whole_text
+from martwright.llm.spans import let
 from martwright.llm.words import Words, WordSplitter, lists_of, window_hashes
 from martwright.operators.joins import join_lookup
 from martwright.sources.files import work_folder
@@ -25,6 +29,8 @@ MIN_MATCH = 4
 MIN_COVERAGE = 0.6
 # The size of the bitmap that spares the join most seeds: 16 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 27
+# A seed that occurs more often than this in the benchmark is a stock phrase.
+RARE_SEED_USES = 8
 _FIRST_SEARCH_LENGTH = 16
 _TILES = "array<struct<item_start:int,tokens:int,start:int,end:int>>"
 
@@ -35,12 +41,14 @@ def find_leaks(
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
     filter_bits: int = FILTER_BITS,
+    rare_seed_uses: int = RARE_SEED_USES,
 ) -> DataFrame:
     """One row for each document and item that it covers to at least `min_coverage`.
 
     The columns are the document's `row` key, `item_id`, `coverage` and the `tiles`, with their
     place in the item in tokens and in the document in code points. `benchmark` has `item_id` and
-    `text`, and may be of any size. `filter_bits`, a power of two, affects only the speed.
+    `text`, and may be of any size. `rare_seed_uses` and `filter_bits`, a power of two, affect only
+    the speed.
 
     Null and empty texts, and any of under `min_match` tokens, match nothing on either side.
     Rows equal in id and text count once. Long texts are searched whole.
@@ -49,8 +57,8 @@ def find_leaks(
     items = items.distinct().withColumn("seeds", _seeds(F.col("item_text"), min_match))
     with work_folder(docs.sparkSession, "leak-search") as scratch:
         items = stored(items, "items", scratch)
-        item_seeds = items.select("item", F.size("seeds").alias("n_seeds"), F.explode("seeds"))
-        item_seeds = item_seeds.groupBy("item", "n_seeds", F.col("col").alias("seed")).count()
+        item_seeds = telling_seeds(items, min_match, min_coverage, rare_seed_uses)
+        item_seeds = stored(item_seeds, "seeds", scratch)
         bitmap = _seed_bitmap(item_seeds, filter_bits)
 
         texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
@@ -59,11 +67,10 @@ def find_leaks(
         doc_seeds = suspects.select("row", F.explode("seeds").alias("seed"))
 
         # Every tiled token lies in a shared seed, which bounds the coverage from above.
-        item_tokens = (F.col("n_seeds") + min_match - 1).alias("item_tokens")
         pairs = (
             join_lookup(doc_seeds, item_seeds, "seed")
-            .groupBy("row", "item", item_tokens)
-            .agg((F.sum("count") * min_match).alias("at_most"))
+            .groupBy("row", "item", "item_tokens")
+            .agg((F.max("stock_tokens") + F.sum("count") * min_match).alias("at_most"))
             .where(F.col("at_most") / F.col("item_tokens") >= min_coverage)
         )
         pairs = pairs.join(suspects.select("row", "text").distinct(), "row")
@@ -99,6 +106,46 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(leaks.select(F.col("row").alias(key)), row_key() == F.col(key), "left_anti")
 
 
+def telling_seeds(
+    items: DataFrame, min_match: int, min_coverage: float, rare_seed_uses: int
+) -> DataFrame:
+    """The seeds of each item of which a document must share one in order to cover it.
+
+    `items` has each `item` with its `seeds` in order. The most used seeds are left out, as long as
+    the tokens in them, `stock_tokens`, stay under `min_coverage` of the `item_tokens`. Every other
+    `seed` gives a row, with its `count` in the item.
+    """
+    placed = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    placed = join_lookup(placed, placed.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "uses")))
+
+    def by_token(uses: Column) -> Column:
+        """For each token, the uses of the most used seed that holds it, from the greatest down."""
+
+        def most(token: Column) -> Column:
+            reach = F.least(token, F.lit(min_match))
+            return F.array_max(F.slice(uses, token - reach + 1, reach))
+
+        tokens = F.sequence(F.lit(1), F.size(uses) + min_match - 1)
+        return F.sort_array(F.transform(tokens, most), asc=False)
+
+    def cut(uses: Column) -> Column:
+        enough = F.filter(uses, lambda _, i: (i + 1) / F.size(uses) >= min_coverage)
+        return let(
+            F.greatest(F.get(enough, 0), F.lit(rare_seed_uses)),
+            lambda limit: F.struct(
+                F.size(uses).alias("item_tokens"),
+                F.size(F.filter(uses, lambda n: n > limit)).alias("stock_tokens"),
+                F.filter("seeds", lambda seed: seed["uses"] <= limit)["seed"].alias("telling"),
+            ),
+        )
+
+    listed = placed.groupBy("item").agg(in_order.alias("seeds"))
+    chosen = listed.select("item", F.inline(F.array(let(let(F.col("seeds.uses"), by_token), cut))))
+    chosen = chosen.withColumn("seed", F.explode("telling")).drop("telling")
+    return chosen.groupBy(chosen.columns).count()
+
+
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Tile two arrays of token hashes: (start in the item, start in the text, length) of each tile.
 

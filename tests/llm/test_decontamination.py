@@ -70,8 +70,8 @@ def test_whole_reordered_and_edited_items_are_caught(spark):
     assert_rows(decontamination.drop_contaminated(docs, leaks), documents(spark, clean).collect())
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.FILTER_BITS])
-def test_search_equals_tiling_all_pairs(spark, filter_bits):
+@pytest.mark.parametrize("tuning", [{}, {"filter_bits": 64}, {"rare_seed_uses": 1}], ids=str)
+def test_search_equals_tiling_all_pairs(spark, tuning):
     items = [(n, " ".join(made_up_words(n, 12, 4))) for n in range(8)]
     rows = [(n, " ".join(made_up_words(n, 30, 4))) for n in range(10, 40)]
 
@@ -80,11 +80,29 @@ def test_search_equals_tiling_all_pairs(spark, filter_bits):
         return sum(length for _, _, length in tiles) / 12
 
     pairs = [(n, i, coverage(item, text)) for n, text in rows for i, item in items]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), 3, 0.5, filter_bits)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), 3, 0.5, **tuning)
     covered = [pair for pair in pairs if pair[2] >= 0.5]
     assert_rows(leaks.select("row.doc_id", "item_id", "coverage"), covered)
 
 
+@pytest.mark.parametrize("shared, joined", [(8, range(8, 17)), (9, range(17))])
+def test_stock_phrases_are_joined_only_if_they_could_cover_an_item(spark, shared, joined):
+    """17 seeds span 20 tokens. The first 8 of them hold 11, and the first 9 the 12 that count."""
+    rows = [(n, [at if at < shared else 100 * n + at for at in range(17)]) for n in range(30)]
+    items = summary_frame(spark, rows, "item long, seeds array<long>")
+    seeds = decontamination.telling_seeds(items, 4, 0.6, 8).where("item = 0")
+    stock_tokens = 0 if 0 in joined else 11
+    assert_rows(seeds, [(0, 20, stock_tokens, seed, 1) for seed in joined])
+
+
+def test_a_stock_phrase_still_counts_towards_the_coverage(spark):
+    stock = made_up_words(3, 11)
+    items = [(n, " ".join(stock + made_up_words(100 + n, 9))) for n in range(30)]
+    rows = [(1, " ".join(stock)), (2, " ".join(made_up_words(107, 9)[-4:] + stock))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert_rows(leaks.select("row.doc_id", "item_id", "coverage"), [(2, 7, 0.75)])
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, " ".join(ITEM))]), (ODD_ROWS, [])])
 def test_an_empty_side_gives_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), benchmark(spark, items)).collect() == []
