@@ -5,6 +5,8 @@ triangle inequality, a member near the pivot cannot link to one far from it, so
 settled by that one measurement. Only the rest meet further pivots.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from martwright.sources.files import Location
 
 # Distances are measured up to this multiple of the limit. The margin is what settles members.
 _HORIZON = 1.25
+_BLOCK_COLUMNS = 1024
 
 
 def link_buckets(
@@ -48,7 +51,52 @@ def link_buckets(
 
 
 def edit_distance(one: str, other: str, limit: int) -> int:
-    """The edit distance, or `limit + 1` if it is greater, in time quadratic in the result.
+    """The edit distance, or `limit + 1` if it is greater."""
+    few = min(limit, 2 * isqrt(len(one)))
+    edits = _by_diagonals(one, other, few)
+    return edits if edits <= few or few == limit else _by_bit_vectors(one, other, limit)
+
+
+def _by_bit_vectors(one: str, other: str, limit: int) -> int:
+    """`edit_distance` for texts far apart, a column of the table at a time (Myers, 1999).
+
+    A column is held as the rows at which it rises and falls, and only within the band that `limit`
+    edits can reach. Values never fall along the last cell's diagonal, which allows an early stop.
+    """
+    shorter, longer = sorted((one, other), key=len)
+    points, gap = code_points(longer), len(longer) - len(shorter)
+    edits, slack = gap, (limit - gap) // 2
+    rises = falls = top = low = high = 0
+
+    def change_over(rows: int) -> int:
+        return (rises & (1 << rows) - 1).bit_count() - (falls & (1 << rows) - 1).bit_count()
+
+    def rows_of(character: str) -> int:
+        bits = np.packbits(points[low:high] == ord(character), bitorder="little")
+        return int.from_bytes(bits.tobytes(), "little")
+
+    for first in range(0, len(shorter), _BLOCK_COLUMNS):
+        if edits > limit:
+            break
+        block = shorter[first : first + _BLOCK_COLUMNS]
+        goal_row = first + len(block) + gap
+        dropped, added = max(first - slack, 0) - low, min(goal_row + slack, len(longer)) - high
+        rises |= ((1 << added) - 1) << (high - low)
+        top += change_over(dropped) + len(block)
+        rises, falls, low, high = rises >> dropped, falls >> dropped, low + dropped, high + added
+        band, matches = (1 << (high - low)) - 1, {c: rows_of(c) for c in set(block)}
+        for character in block:
+            free = matches[character] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            grows = (falls | ((level | rises) ^ band)) << 1 | 1
+            rises = ((rises & level) << 1 | ((grows | level) ^ band)) & band
+            falls = grows & level & band
+        edits = top + change_over(goal_row - low)
+    return min(edits, limit + 1)
+
+
+def _by_diagonals(one: str, other: str, limit: int) -> int:
+    """`edit_distance` for texts close together, in time quadratic in the result.
 
     For each number of edits, this follows every diagonal as far as it goes (Ukkonen, 1985).
     """

@@ -39,6 +39,18 @@ def test_verification_equals_the_edit_distance():
             assert edit_links.edit_distance(one, other, limit) == min(distance, limit + 1)
 
 
+@pytest.mark.parametrize("columns", [1, 7, 1024])
+def test_texts_far_apart_are_measured_exactly_in_a_moving_band(monkeypatch, columns):
+    monkeypatch.setattr(edit_links, "_BLOCK_COLUMNS", columns)
+    chance = random.Random(columns)
+    for _ in range(80):
+        one, other = ("".join(chance.choices("ab😀", k=chance.randrange(60))) for _ in range(2))
+        distance = edit_distance(one, other)
+        for limit in (0, distance // 2, max(distance - 1, 0), distance, distance + 1, 70):
+            assert edit_links._by_bit_vectors(one, other, limit) == min(distance, limit + 1)
+            assert edit_links.edit_distance(one, other, limit) == min(distance, limit + 1)
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     long = prose(0, 40_000)
     rows = [(n, prose(n, n)) for n in range(1, 90)]
