@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.tables import summary_frame
+from martwright.llm.spans import constant_table
 
 UNKNOWN = "unknown"
 
@@ -121,4 +121,4 @@ def example_paragraphs(spark: SparkSession, seed: int = 0) -> DataFrame:
     clauses = [(family, clause) for family, texts in CLAUSES.items() for clause in texts]
     notices = templates() * 5 + clauses * 25 + [(UNKNOWN, text) for text in ("", *LOOKALIKES)] * 45
     rows = [(family, " ".join([*prose(1), worn(text), *prose(1)])) for family, text in notices]
-    return summary_frame(spark, rows, "family string, text string")
+    return constant_table(spark, rows, "family string, text string")

@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.tables import summary_frame
+from martwright.llm.spans import constant_table
 
 EXAMPLE_FIELDS = "text string, personal array<struct<start:int,end:int>>"
 
@@ -69,4 +69,4 @@ def example_texts(spark: SparkSession, count: int = 5000, seed: int = 0) -> Data
         span = {"start": len(before), "end": len(before) + len(value)}
         return before + value + after, [span] if personal else []
 
-    return summary_frame(spark, [example(n % 2 == 0) for n in range(count)], EXAMPLE_FIELDS)
+    return constant_table(spark, [example(n % 2 == 0) for n in range(count)], EXAMPLE_FIELDS)

@@ -8,10 +8,11 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.llm.corpus import spare_name, with_text
+from martwright.llm.corpus import spare_name, stored, with_text
 
 CONTEXT_CHARS = 40
 _SCAN_BLOCK = 256
@@ -28,6 +29,14 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
+    """A few thousand rows as a stored table, made from a literal by Spark's own functions."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = F.inline(constant(records, f"array<{schema.simpleString()}>"))
+    return stored(spark.range(1, numPartitions=1).select(table), "examples")
+
+
 def total(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
