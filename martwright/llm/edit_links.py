@@ -23,19 +23,44 @@ _HORIZON = 1.25
 _BLOCK_COLUMNS = 1024
 
 
-def link_buckets(
+def link_likeliest(
     members: DataFrame, texts: DataFrame, min_similarity: float, scratch: Location
+) -> DataFrame:
+    """A head start for `link_buckets`: each text is measured against the pivot it meets most often.
+
+    Near copies share many buckets, and would otherwise be measured against the pivot of each.
+    """
+    pivots = members.groupBy("band").agg(F.min("key").alias("pivot"))
+    spokes = join_lookup(members, pivots, "band").where(F.col("key") != F.col("pivot"))
+    meetings = spokes.groupBy("key", "pivot").count()
+    likeliest = F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")
+    chosen = stored(meetings.groupBy("key").agg(likeliest), "spokes", scratch)
+    measured = stored(_measured(chosen, texts, min_similarity), "measured", scratch)
+    links = measured.where("linked").select("key", "pivot")
+    return smallest_reachable(links.toDF("a", "b"), scratch)
+
+
+def link_buckets(
+    members: DataFrame,
+    texts: DataFrame,
+    min_similarity: float,
+    scratch: Location,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The classes that verifying every pair of every bucket would give, as `node` and `root`.
 
     `members` has `band` and `key`, and `texts` has each key's `text`. Two texts link if their edit
-    distance is at most `1 - min_similarity` of the longer one.
+    distance is at most `1 - min_similarity` of the longer one. Classes that are `known` already are
+    extended, and a bucket that lies within one of them costs no measurement.
 
     A group of near copies costs one measurement for each member, however large it is. The number
     of pivots doubles with each pass, so even a bucket of unrelated texts takes few passes.
     """
     roots = members.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
     challengers, lanes = members, 1
+    if known is not None:
+        roots, members = known, _in_divided_buckets(members, known, scratch)
+        challengers = _outside_largest_class(members)
     while not challengers.isEmpty():
         lane = F.pmod(F.xxhash64("key"), F.lit(lanes)).alias("lane")
         pivots = challengers.groupBy("band", lane).agg(F.min("key").alias("pivot")).drop("lane")
@@ -186,6 +211,15 @@ def _unsettled(spokes: DataFrame, measured: DataFrame, roots: DataFrame) -> Data
     return members.where("is_open").drop("is_open")
 
 
+def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Location) -> DataFrame:
+    """`band`, `key` and `root` of the members of the buckets that hold several classes."""
+    rooted = join_lookup(members, roots.toDF("key", "root"), "key", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "key"))
+    buckets = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("divided"))
+    divided = stored(buckets.where("divided").select("band"), "divided", scratch)
+    return stored(join_lookup(rooted, divided, "band", "left_semi"), "unsettled", scratch)
+
+
 def _outside_largest_class(members: DataFrame) -> DataFrame:
     """Every open pair has one of these members at an end, and a bucket of one class has none."""
     sizes = members.groupBy("band", "root").count()

@@ -16,10 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.anchors import anchored_bands
 from martwright.llm.corpus import stored, whole_text
-from martwright.llm.edit_links import link_buckets
+from martwright.llm.edit_links import link_buckets, link_likeliest
 from martwright.llm.words import chunks, code_points, mix
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import join_lookup, union_all
 from martwright.sources.files import Location, work_folder
 
 MIN_SIMILARITY = 0.8
@@ -38,6 +39,8 @@ _CHUNK_BYTES = 1 << 25
 _FEW_WALKS = 24
 # With more than this at once, the places that they read no longer fit the processor's cache.
 _MANY_WALKS = 1024
+# The band keys are shuffled in this many turns, so that only a part lies on disk at a time.
+_BAND_TURNS = 3
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -83,9 +86,10 @@ def likeness(one: Column, other: Column) -> Column:
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """`doc_id` and `class_id`, the smallest id that a chain of verified links reaches.
 
-    Texts that agree in all samples of a band are candidates. They link if their edit distance is
-    at most `1 - min_similarity` of the longer text. Banding finds texts a few edits apart almost
-    surely, and loses more pairs the more edits they have. Equal texts are always one class.
+    Texts that agree in a band are candidates. They link if their edit distance is at most
+    `1 - min_similarity` of the longer text. The fingerprint's bands find texts a few edits apart,
+    and the anchored bands those whose words or passages differ, down to `MIN_SIMILARITY`. Both are
+    random, and lose pairs whose edits leave hardly a word intact. Equal texts are always one class.
 
     Every input row gives one row, repeated rows included, and other columns are ignored. A null
     text is the empty text. `class_id` is null only if no member of the class has an id.
@@ -94,12 +98,15 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     texts = texts.withColumn("key", F.unhex(F.substring(F.md5("text"), 1, 24)))
     rows = stored(texts.select("doc_id", "key"), "text-keys")
     with work_folder(docs.sparkSession, "edit-links") as scratch:
-        banded = texts.select("key", _bands(fingerprint(F.col("text"))).alias("bands"))
+        text = F.col("text")
+        bands = F.concat(_bands(fingerprint(text)), anchored_bands(text, min_similarity))
+        banded = texts.select("key", bands.alias("bands"))
         members = _bucket_members(stored(banded, "bands", scratch), scratch)
         wanted = stored(members.select("key").distinct(), "wanted", scratch)
         candidates = texts.join(wanted, "key", "left_semi").select("key", "text").distinct()
         candidates = stored(candidates, "texts", scratch)
-        roots = link_buckets(members, candidates, min_similarity, scratch)
+        known = link_likeliest(members, candidates, min_similarity, scratch)
+        roots = link_buckets(members, candidates, min_similarity, scratch, known)
         rooted = rows.join(roots.toDF("key", "root"), "key", "left")
         rooted = rooted.select("doc_id", F.coalesce("root", "key").alias("root"))
         names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -189,8 +196,13 @@ def _bands(marks: Column) -> Column:
 
 def _bucket_members(banded: DataFrame, scratch: Location) -> DataFrame:
     """The `band` and `key` of each member of the buckets that hold different texts."""
-    members = banded.select("key", F.explode("bands").alias("band"))
+    entries = banded.select("key", F.explode("bands").alias("band"))
     shorthand = F.xxhash64("key")
-    buckets = members.groupBy("band").agg((F.min(shorthand) != F.max(shorthand)).alias("mixed"))
-    mixed = stored(buckets.where("mixed").select("band"), "mixed", scratch)
-    return stored(members.join(mixed, "band", "left_semi").distinct(), "members", scratch)
+
+    def in_turn(turn: int) -> DataFrame:
+        members = entries.where(F.pmod("band", F.lit(_BAND_TURNS)) == turn)
+        buckets = members.groupBy("band").agg((F.min(shorthand) != F.max(shorthand)).alias("mixed"))
+        mixed = stored(buckets.where("mixed").select("band"), "mixed", scratch)
+        return stored(members.join(mixed, "band", "left_semi").distinct(), "members", scratch)
+
+    return union_all(map(in_turn, range(_BAND_TURNS)))

@@ -1,6 +1,7 @@
 """The edit embedding, its banding, and the verification by edit distance."""
 
 import random
+from bisect import bisect_left
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from martwright.llm import edit_links, fingerprints
 from martwright.llm.fingerprints import edit_fingerprints, near_duplicate_classes
 from martwright.sources.files import work_folder
 from martwright.sources.tables import summary_frame
-from tests.llm.corpora import ODD_ROWS, documents, prose, smallest_linked
+from tests.llm.corpora import ODD_ROWS, documents, made_up_words, prose, smallest_linked
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -90,6 +91,36 @@ def test_classes_join_texts_a_few_edits_apart_and_no_others(spark):
     assert (classes[902], classes[903], classes[None]) == (901, 903, None)
 
 
+def reworded_to_the_limit(text: str, seed: int) -> str:
+    """A made-up copy with words replaced, dropped and added; one more edit would unlink it."""
+    chance, words = random.Random(seed), text.split()
+    turns = chance.sample(range(len(words)), len(words))
+    others = made_up_words(10_000 + seed, len(words))
+    changes = [chance.choice(([new], [], [old, new])) for old, new in zip(words, others)]
+
+    def copy(edits: int) -> str:
+        parts = (new if turn < edits else [old] for old, new, turn in zip(words, changes, turns))
+        return " ".join(word for part in parts for word in part)
+
+    def is_too_far(edits: int) -> bool:
+        limit = max(len(text), len(copy(edits))) // 5
+        return edit_links.edit_distance(text, copy(edits), limit) > limit
+
+    return copy(bisect_left(range(len(words)), True, key=is_too_far) - 1)
+
+
+def test_classes_join_short_and_long_copies_at_the_limit_of_similarity(spark):
+    lengths = [12, 60, 300, 2000]
+    originals = [(n, prose(n, lengths[n % 4])) for n in range(240)]
+    reworded = [(1000 + n, reworded_to_the_limit(text, n)) for n, text in originals[:120]]
+    beheaded = [(1000 + n, text[len(text) // 5 :]) for n, text in originals[120:]]
+    docs = documents(spark, originals + reworded + beheaded)
+    classes = dict(near_duplicate_classes(docs).collect())
+    assert all(classes[n] == n and classes[1000 + n] in (n, 1000 + n) for n, _ in originals)
+    joined = np.reshape([classes[1000 + n] == n for n, _ in originals], (2, -1, len(lengths)))
+    assert joined.mean(axis=1).min() >= 0.9
+
+
 def test_members_that_fail_against_their_pivot_still_link_to_each_other(spark):
     start = prose(1, 2000)
     rows = [(10 * n + m, start + str(n) * 9 + str(m)) for n in range(4) for m in range(3)]
@@ -122,6 +153,28 @@ def test_pivots_give_the_classes_of_all_pairs(spark):
     assert linked_in_buckets(spark, texts, bands) == smallest_linked(len(texts), is_linked)
 
 
+def test_a_head_start_gives_the_classes_of_all_pairs_in_overlapping_buckets(spark):
+    chance, texts, bands = random.Random(5), [], []
+    for number in range(40):
+        family = ["".join(chance.choices("abcdefgh", k=chance.randint(25, 40)))]
+        for _ in range(6):
+            family.append(edited(chance.choice(family), chance.randint(1, 11), chance.random()))
+        texts += chance.sample(family, len(family))
+        bands += [{4 * number + band for band in chance.sample(range(4), 2)} for _ in family]
+
+    def is_linked(i: int, j: int) -> bool:
+        limit = max(len(texts[i]), len(texts[j])) // 5
+        return bool(bands[i] & bands[j]) and edit_distance(texts[i], texts[j]) <= limit
+
+    entries = [(band, n) for n, own in enumerate(bands) for band in own]
+    members = summary_frame(spark, entries, "band long, key long")
+    table = summary_frame(spark, list(enumerate(texts)), "key long, text string")
+    with work_folder(spark, "test") as scratch:
+        known = edit_links.link_likeliest(members, table, 0.8, scratch)
+        roots = dict(edit_links.link_buckets(members, table, 0.8, scratch, known).collect())
+    assert [roots.get(n, n) for n in range(len(texts))] == smallest_linked(len(texts), is_linked)
+
+
 @pytest.fixture
 def measurements(monkeypatch) -> list[int]:
     """How many pairs each pass measures."""
