@@ -2,6 +2,7 @@
 
 A generated key is a uniform draw from the alphabet of its encoding, which words, paths and
 identifiers are not. Each long token is tested against the smallest encoding that can spell it.
+A key may be part of a path or a name, so the long pieces between separators are tested too.
 The scan is one projection of built-in functions, with no shuffle.
 """
 
@@ -43,8 +44,11 @@ KINDS = (*RULES, "random")
 FALSE_DISCOVERY_RATE = 0.05
 
 _CLUES = {"assign": (":", "="), "access": ("AKIA",), "hex": ()}
+# A key holds no separators or those of one encoding, and any other separator ends it.
 # Spelled out, the class is one table lookup in Java, and not one test for each range.
-_TOKEN = f"[{ENCODINGS['base62']}+/_-]{{20,}}"
+_TOKENS = [f"[{ENCODINGS['base62']}{separators}]{{20,}}" for separators in ("", "+/", "_-")]
+# Words before or after one long piece, which is a token of its own.
+_PIECE_AMONG_WORDS = r"^(?=.*[+/_-])(?:[a-z]{3,}+[+/_-])*+[A-Za-z0-9]{20,}+(?:[+/_-][a-z]{3,}+)*+$"
 # Only digits, or letters of one case after an optional capital: a number or a word.
 _PLAIN_TOKEN = r"^(?:[0-9+/_-]++|[A-Z]?[a-z+/_-]++|[A-Z+/_-]++)$"
 # A token is too short to fill one cell for each symbol, so symbols are also pooled in these.
@@ -132,14 +136,20 @@ def _by_rule(text: Column) -> Column:
 
 
 def _by_testing(text: Column, rate: float) -> Column:
-    tokens = spans.matches(text, "random", _TOKEN)
-    mixed = F.filter(tokens, lambda token: ~token["value"].rlike(_PLAIN_TOKEN))
+    no_key = f"{_PLAIN_TOKEN}|{_PIECE_AMONG_WORDS}"
+    mixed = F.filter(_tokens(text), lambda token: ~token["value"].rlike(no_key))
     tested = F.transform(mixed, lambda token: token.withField("p_value", _p_value(token["value"])))
     return F.transform(
         discoveries(tested, rate), lambda token: spans.finding(token, False, 1 - token["p_value"])
     )
 
 
+def _tokens(text: Column) -> Column:
+    """The spans that could be keys, each once. One may lie within another."""
+    found = F.concat(*(spans.matches(text, "random", pattern) for pattern in _TOKENS))
+    return F.array_distinct(F.transform(found, lambda token: token.dropFields("before", "after")))
+
+
 def _p_value(token: Column) -> Column:
     """The chance that an ordinary token of this length would look at least this random.
 

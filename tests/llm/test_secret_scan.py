@@ -57,6 +57,34 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
     assert not [f for n in range(len(keys), len(texts)) for f in found[n] if not f.by_rule]
 
 
+def test_keys_within_paths_and_names_are_found_and_redacted(spark):
+    # The addresses and keys are made up for the test.
+    places = [
+        ("base62", "😀 example.com/v1/access_key/{} é"),
+        ("base62", "example.com/v1/access_key_{}/rotate-now"),
+        ("base62", "example.com/accounts/settings/security/credentials/personal/active/{}"),
+        ("base64url", "example.com/v1/access_key/{}/rotate"),
+        ("base64", "backups/signing_key_{}-old"),
+    ]
+    chance = random.Random(3)
+    cases = [(form, "".join(chance.choices(ENCODINGS[name], k=40))) for name, form in places * 40]
+    texts = [form.format(key) for form, key in cases]
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(find_secrets(docs).collect())
+    redacted = dict(redact_secrets(docs).select("doc_id", "text").collect())
+
+    def is_caught(n: int, form: str, key: str) -> bool:
+        values = [texts[n][f.start : f.end] for f in found[n]]
+        if key.isalnum():
+            return values == [key] and redacted[n] == form.format("[SECRET]")
+        # Nothing tells a key's own separators from those around it, so a span may reach further.
+        is_gone = key[:6] not in redacted[n] and key[-6:] not in redacted[n]
+        return is_gone and any(key in value for value in values)
+
+    hits = [is_caught(n, *case) for n, case in enumerate(cases)]
+    assert np.reshape(hits, (-1, len(places))).mean(axis=0).min() >= 0.95
+
+
 def test_statistics_follow_their_formulas(spark):
     token = "3F9A0C77E1B2D4580AAF61C3"
     tests = spark.range(1).select(secret_scan.randomness_tests(F.lit(token))).first()[0]
