@@ -16,7 +16,7 @@ from martwright.llm.components import smallest_reachable
 from martwright.llm.corpus import stored
 from martwright.llm.words import code_points
 from martwright.operators.joins import join_lookup
-from martwright.sources.files import Location
+from martwright.sources.files import Location, work_folder
 
 # Distances are measured up to this multiple of the limit. The margin is what settles members.
 _HORIZON = 1.25
@@ -60,18 +60,23 @@ def link_buckets(
     challengers, lanes = members, 1
     if known is not None:
         roots, members = known, _in_divided_buckets(members, known, scratch)
-        challengers = _outside_largest_class(members)
+        challengers = stored(_outside_largest_class(members), "challengers", scratch)
     while not challengers.isEmpty():
         lane = F.pmod(F.xxhash64("key"), F.lit(lanes)).alias("lane")
         pivots = challengers.groupBy("band", lane).agg(F.min("key").alias("pivot")).drop("lane")
-        spokes = stored(join_lookup(members.drop("root"), pivots, "band"), "spokes", scratch)
-        measured = stored(_measured(spokes, texts, min_similarity), "measured", scratch)
-        links = measured.where("linked").select("key", "pivot").union(roots)
-        roots = smallest_reachable(links.toDF("a", "b"), scratch)
-        if measured.where("not linked").isEmpty():
-            break
-        members = stored(_unsettled(spokes, measured, roots), "unsettled", scratch)
-        challengers, lanes = _outside_largest_class(members), 2 * lanes
+        # A text that is settled in all of its buckets takes no part in any later pass.
+        texts = texts.join(members.select("key").distinct(), "key", "left_semi")
+        texts = stored(texts, "texts", scratch)
+        with work_folder(members.sparkSession, "pivots") as this_pass:
+            spokes = stored(join_lookup(members.drop("root"), pivots, "band"), "spokes", this_pass)
+            measured = stored(_measured(spokes, texts, min_similarity), "measured", this_pass)
+            links = measured.where("linked").select("key", "pivot").union(roots)
+            roots = stored(smallest_reachable(links.toDF("a", "b"), this_pass), "roots", scratch)
+            if measured.where("not linked").isEmpty():
+                break
+            members = stored(_unsettled(spokes, measured, roots), "unsettled", scratch)
+        challengers = stored(_outside_largest_class(members), "challengers", scratch)
+        lanes *= 2
     return roots
 
 

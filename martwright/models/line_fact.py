@@ -10,15 +10,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.models.narrow import ITEM_KEY, NATURAL_KEY, narrowed, restored, widened
 from martwright.operators.checks import Unique
 from martwright.operators.joins import COPIES, join_lookup
 from martwright.operators.upsert import KeyedTable, high_water_mark, newer_than
 from martwright.sources.stored import RUN, Partitioning, RunTable
 
-ITEM_KEY = "order_item_key"
-# What that key is a hash of. These identify the same rows, and are far cheaper to scan and shuffle.
-NATURAL_KEY = ("order_key", "line_number")
-BY_ORDER_MONTH = Partitioning("order_month", "date", "trunc(order_date, 'month')")
+
+class _ItemPartitioning(Partitioning):
+    """Order items are shuffled and sorted into their partitions in narrow form."""
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        gathered = super().grouped(narrowed(rows))
+        return widened(gathered.sortWithinPartitions(F.expr(self.expression)))
+
+
+BY_ORDER_MONTH = _ItemPartitioning("order_month", "date", "trunc(order_date, 'month')")
 
 _BY_MERGE = Partitioning("merge", "int", "run_number")
 # A run notes either the mark that it leaves, or only the one from which it started.
@@ -84,11 +91,14 @@ class LineFact:
         delta = newer_than(items, "_loaded_at", mark)
         # A run that is repeated after a stop has the same number, and replaces its own report.
         run_number = self.table.latest_run + 1
-        repeats = Unique(ITEM_KEY).violations(delta).withColumn("run_number", F.lit(run_number))
+        repeats = Unique(ITEM_KEY, hash_of=NATURAL_KEY).violations(delta)
+        repeats = repeats.withColumn("run_number", F.lit(run_number))
         self._rejections.replace_partitions([str(run_number)], repeats)
         reports = self._rejections.scan()
         rejected = reports.where(F.col(_BY_MERGE.column) == run_number).drop(_BY_MERGE.column)
-        accepted = join_lookup(delta, rejected, ITEM_KEY, "left_anti").drop(COPIES)
+        rows, keys = narrowed(delta.drop(COPIES)), rejected.select(ITEM_KEY).toDF("_rejected")
+        is_rejected = restored(rows, ITEM_KEY).eqNullSafe(F.col("_rejected"))
+        accepted = widened(rows.join(keys, is_rejected, "left_anti"))
         self.table.upsert(accepted, _note(_EARLIER_MARK, mark))
         return rejected
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.orders import is_late, line_amounts
 from martwright.functions.times import month_of
+from martwright.models.narrow import narrowed, widened
 from martwright.operators.joins import COPIES, collapse, join_lookup, sum_copies
 
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount", "tax_amount", "total_amount")
@@ -48,8 +49,12 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each priced line with each header of its order. Lines without a header drop out."""
     headers = orders.select(*ITEM_HEADER_COLUMNS)
-    # Amounts are worked out after the join, so the shuffle carries three narrow decimals, not five.
-    return priced_lines(join_lookup(lines, headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
+    return _priced_with(headers, lines).select(*ORDER_ITEM_COLUMNS)
+
+
+def _priced_with(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    # The key and the amounts are worked out after the join, so the shuffle carries neither.
+    return priced_lines(widened(join_lookup(narrowed(lines), headers, "order_key")))
 
 
 def order_items_sql(lines: str, orders: str) -> str:
@@ -72,8 +77,7 @@ def unpaired_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """
     values = [F.min(name).alias(name) for name in ITEM_HEADER_COLUMNS if name != "order_key"]
     headers = orders.groupBy("order_key").agg(*values, F.count("*").alias(COPIES))
-    items = priced_lines(join_lookup(lines, headers, "order_key"))
-    return items.select(*ORDER_ITEM_COLUMNS, COPIES)
+    return _priced_with(headers, lines).select(*ORDER_ITEM_COLUMNS, COPIES)
 
 
 def order_totals(items: DataFrame) -> DataFrame:

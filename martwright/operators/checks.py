@@ -4,12 +4,13 @@ Nulls pass every check except `NotNull`.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import surrogate_key
 from martwright.operators.joins import COPIES, collapse, join_lookup, union_all, weight
 
 
@@ -63,15 +64,30 @@ class Holds(RowCheck):
 
 @dataclass(frozen=True)
 class Unique:
-    """No value may stand in two rows. Its failures are the values that do."""
+    """No value may stand in two rows. Its failures are the values that do.
+
+    `hash_of` may name the integer columns of which the column is the `surrogate_key`. Once a scan
+    has shown that it is so in every row, those are shuffled in its place.
+    """
 
     column: str
+    hash_of: tuple[str, ...] = field(default=(), compare=False)
     name = "unique"
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """Each repeated value, with the `n_records` that hold it."""
-        counted = _count_values(rows.where(F.col(self.column).isNotNull()), self.column)
-        return counted.where(F.col("n_records") > 1)
+        counted = self.per_value(rows)
+        return counted.where((F.col("n_records") > 1) & F.col(self.column).isNotNull())
+
+    def per_value(self, rows: DataFrame, *figures: Column) -> DataFrame:
+        """Each value, null included, with its `n_records` and any further aggregates."""
+        figures = (F.sum(weight(rows)).alias("n_records"), *figures)
+        if self.hash_of and set(self.hash_of) <= set(rows.columns):
+            key = surrogate_key(*self.hash_of)
+            if not rows.where(~key.eqNullSafe(F.col(self.column))).count():
+                counted = rows.groupBy(*self.hash_of).agg(*figures)
+                return counted.select(key.alias(self.column), "*").drop(*self.hash_of)
+        return rows.groupBy(self.column).agg(*figures)
 
 
 @dataclass(frozen=True)
@@ -136,9 +152,8 @@ def _count_in_one_pass(
     offenders = {check: F.sum(F.when(check.is_broken(), weight(rows))) for check in row_checks}
     if key_check is None:
         return _tally(rows, offenders)
-    per_key = rows.groupBy(key_check.column).agg(
-        F.sum(weight(rows)).alias("n_records"),
-        *[offenders[check].alias(f"_offenders_{n}") for n, check in enumerate(row_checks)],
+    per_key = key_check.per_value(
+        rows, *[offenders[check].alias(f"_offenders_{n}") for n, check in enumerate(row_checks)]
     )
     repeats = F.count_if(F.col(key_check.column).isNotNull() & (F.col("n_records") > 1))
     totals = {check: F.sum(f"_offenders_{n}") for n, check in enumerate(row_checks)}

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 # The column of a collapsed relation that says how many equal rows each of its rows stands for.
 COPIES = "copies"
@@ -64,6 +65,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def digested(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns beside a 128-bit digest of the whole row, to compare rows by.
+
+    Spark's hash passes over nulls, so their places are hashed as well. Nested columns, in which
+    it cannot see those places, are kept as they are.
+    """
+    flat = sorted(field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    values = [*map(F.isnull, flat), *flat]
+    halves = [F.xxhash64(F.lit(half), *values).alias(f"_digest_{half}") for half in range(2)]
+    whole = [name for name in rows.columns if name in kept or name not in flat]
+    return rows.select(*whole, *halves)
+
+
 def count_each_side(**sides: DataFrame) -> DataFrame:
     """Every distinct row of several relations, with how often it stands in each of them.
 

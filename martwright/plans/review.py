@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import count_each_side, union_all
+from martwright.operators.joins import count_each_side, digested, union_all
 from martwright.plans.build import Outcome, build_models
 from martwright.plans.project import MODELS, SNAPSHOT, Model, open_models
 from martwright.plans.warehouse import Warehouse
@@ -89,7 +89,8 @@ def _row_changes(before: DataFrame, outcome: Outcome) -> DataFrame:
     shared = [name for name, data_type in before.dtypes if (name, data_type) in after.dtypes]
     surplus = F.col("after") - F.col("before")
     totals = [F.col("before"), F.col("after"), -surplus, surplus]
-    return count_each_side(before=before.select(*shared), after=after.select(*shared)).agg(
+    before, after = (digested(side.select(*shared)) for side in (before, after))
+    return count_each_side(before=before, after=after).agg(
         F.lit(outcome.model.name).alias("relation"),
         *[F.zeroifnull(F.sum(F.greatest(total, F.lit(0)))) for total in totals],
     )

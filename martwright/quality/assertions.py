@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import ORDER_STATUSES
+from martwright.models.narrow import NATURAL_KEY
 from martwright.operators.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -27,9 +28,9 @@ NET_NOT_NEGATIVE = Holds("net_amount", "not_negative", "net_amount >= 0")
 TOTAL_MATCHES_LINES = Holds("total_price", "matches_lines", "abs(total_price - total_amount) <= 1")
 
 
-def primary_key(column: str) -> tuple[Check, ...]:
+def primary_key(column: str, hash_of: tuple[str, ...] = ()) -> tuple[Check, ...]:
     """The checks that make a column identify its rows."""
-    return Unique(column), NotNull(column)
+    return Unique(column, hash_of), NotNull(column)
 
 
 ASSERTIONS: dict[str, tuple[Check, ...]] = {
@@ -39,9 +40,9 @@ ASSERTIONS: dict[str, tuple[Check, ...]] = {
         NotNull("customer_key"),
         CUSTOMER_IS_STAGED,
     ),
-    "stg_line_items": (*primary_key("order_item_key"), DISCOUNT_IN_RANGE),
+    "stg_line_items": (*primary_key("order_item_key", NATURAL_KEY), DISCOUNT_IN_RANGE),
     "stg_customers": primary_key("customer_key"),
-    "fct_order_items": (*primary_key("order_item_key"), NET_NOT_NEGATIVE),
+    "fct_order_items": (*primary_key("order_item_key", NATURAL_KEY), NET_NOT_NEGATIVE),
     "fct_orders": (
         *primary_key("order_key"),
         CUSTOMER_IS_IN_DIMENSION,

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from martwright.functions.orders import net_amount
 from martwright.functions.times import month_of
 from martwright.models.marts import priced_lines
-from martwright.operators.joins import COPIES, collapse, count_each_side, join_lookup
+from martwright.models.narrow import ITEM_KEY, NATURAL_KEY, narrowed, widened
+from martwright.operators.joins import (
+    COPIES,
+    collapse,
+    count_each_side,
+    digested,
+    join_lookup,
+    union_all,
+)
 
 
 def lines_without_header(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
@@ -44,16 +52,22 @@ def line_fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The keys whose rows in the incrementally kept line fact differ from a full rebuild's.
 
     Rows are compared whole and as multisets, so a stale header, a lost line and a repeat that one
-    side lacks are all found.
+    side lacks are all found. Of each row, only the key, the net amount and a digest are shuffled.
     """
+    # Digests compare only if both sides have the same columns, of the same types.
+    blank = union_all([stored, rebuilt]).limit(0)
+    stored, rebuilt = (
+        narrowed(digested(union_all([blank, side]), ITEM_KEY, *NATURAL_KEY, "net_amount"))
+        for side in (stored, rebuilt)
+    )
     net = {
         side: F.sum(F.col("net_amount") * F.nullif(f"{side}_rows", F.lit(0))).cast("decimal(36,4)")
         for side in ("stored", "rebuilt")
     }
     drift = F.when(F.sum("stored_rows") == 0, "missing").otherwise("different")
-    return (
+    return widened(
         count_each_side(stored_rows=stored, rebuilt_rows=rebuilt)
-        .groupBy("order_item_key", "order_key", "line_number")
+        .groupBy(narrowed(blank.select(ITEM_KEY, *NATURAL_KEY)).columns)
         .agg(
             F.when(F.bool_or(F.col("stored_rows") != F.col("rebuilt_rows")), drift).alias("drift"),
             F.sum("stored_rows").alias("stored_rows"),

@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +47,7 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     The copy lies in the shared folder, so it outlives lost executors and Spark knows its size.
     """
     with work_folder(spark, "rows") as folder:
-        rows.write.parquet(folder.path)
+        _writer(rows).parquet(folder.path)
         yield read_folders(spark, [folder.path], rows.schema)
 
 
@@ -168,7 +168,7 @@ class StoredTable(TableFolder):
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make `rows`, with their schema, the whole content of the table."""
         with self.draft() as draft:
-            rows.write.parquet(draft.path)
+            _writer(rows).parquet(draft.path)
             _describe(draft, rows.schema, notes)
             self._replace_whole(draft)
 
@@ -256,9 +256,9 @@ class RunTable(TableFolder):
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         if layout := self.partitioning:
-            layout.added_to(rows).write.partitionBy(layout.column).parquet(folder.path)
+            _writer(layout.added_to(rows)).partitionBy(layout.column).parquet(folder.path)
         else:
-            rows.write.parquet(folder.path)
+            _writer(rows).parquet(folder.path)
 
     def _partitions(self) -> dict[str, str | None]:
         """The path of each run's partition folders within the table, and the value of each."""
@@ -293,6 +293,12 @@ def work_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, work_path(spark, name))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Use Zstandard unless the session names a codec: Snappy cannot shrink hashed keys."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def _describe(folder: Location, schema: StructType, notes: dict | None) -> None:
     footer = pa.BufferOutputStream()
     pq.write_metadata(to_arrow_schema(schema.toNullable()), footer)

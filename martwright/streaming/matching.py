@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
+from martwright.session import default_settings
 from martwright.sources.stored import RUN, Partitioning, RunTable
 from martwright.streaming.batches import Batch, Runner
 
@@ -26,6 +27,12 @@ _MATCH_SCHEMA = (
     f"order_date date, {_HEADER_TIME} timestamp_ntz, matched boolean"
 )
 _DISTANT_PAST, _DISTANT_FUTURE = datetime(1000, 1, 1), datetime(9000, 1, 1)
+# Spark sizes tasks by compressed bytes, and these rows take over ten times that while they are
+# sorted. A busy day is split no finer than the tasks that read it, so those are kept small too.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,8 @@ class LineMatcher:
         both = union_all([lines, headers])
         self.arrivals.create_if_absent(both.schema)
         self.matches.create_if_absent(_MATCH_SCHEMA)
-        return runner.start(both, self._apply)
+        with default_settings(both.sparkSession, _SMALL_TASKS):
+            return runner.start(both, self._apply)
 
     def finish(self) -> None:
         """Give up on the lines that still lack a header. Call it when both streams have ended."""
@@ -55,7 +63,7 @@ class LineMatcher:
         if notes.get("given_up_through_run", 0) < latest:
             rows = self._days_around(self._settled_before(), _DISTANT_FUTURE)
             given_up = self._unmatched(_lines(rows.where(self._was_waiting())), _headers(rows))
-            self.matches.append(given_up, notes | {"given_up_through_run": latest})
+            self._record(given_up, notes | {"given_up_through_run": latest})
 
     def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self.arrivals):
@@ -80,7 +88,11 @@ class LineMatcher:
         expired = waiting.where(F.col(_LINE_TIME) < instant(horizon))
         found.append(self._unmatched(_lines(expired), _headers(rows)))
         notes = self.matches.notes | batch.receipt | {"settled_before": horizon.isoformat()}
-        self.matches.append(union_all(found), notes)
+        self._record(union_all(found), notes)
+
+    def _record(self, found: DataFrame, notes: dict) -> None:
+        with default_settings(found.sparkSession, _SMALL_TASKS):
+            self.matches.append(found, notes)
 
     def _settled_before(self) -> datetime:
         noted = self.matches.notes.get("settled_before")

@@ -12,6 +12,7 @@ from martwright.functions.keys import key_range
 from martwright.models import marts
 from martwright.models.customer_history import CUSTOMER_HISTORY, extract_states
 from martwright.models.line_fact import BY_ORDER_MONTH, ITEM_KEY, NATURAL_KEY
+from martwright.models.narrow import narrowed, widened
 from martwright.operators.joins import join_lookup
 from martwright.operators.upsert import KeyedTable
 from martwright.sources.files import Location
@@ -60,9 +61,9 @@ def maintain_line_fact(
 
     def apply(batch: Batch) -> None:
         with materialized(fact.spark, batch.rows) as arrived:
-            fact.upsert(marts.order_items(arrived, headers.near(arrived)))
+            fact.upsert(marts.order_items(widened(arrived), headers.near(arrived)))
 
-    return runner.start(lines, apply)
+    return runner.start(narrowed(lines), apply)
 
 
 def maintain_monthly_revenue(
@@ -103,7 +104,8 @@ def maintain_customer_history(
 def _newest_load(items: DataFrame) -> DataFrame:
     """The distinct rows of each key's latest load. Rows that differ within that load all stay."""
     newest = items.groupBy(*NATURAL_KEY).agg(F.max("_loaded_at").alias("_loaded_at"))
-    return join_lookup(items, newest, newest.columns, "left_semi", nulls_match=True).distinct()
+    latest = join_lookup(narrowed(items), newest, newest.columns, "left_semi", nulls_match=True)
+    return widened(latest.distinct())
 
 
 def _without_rows(stream: DataFrame) -> DataFrame:
