@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import count_each_side, digested, union_all
 from martwright.plans.build import Outcome, build_models
-from martwright.plans.project import MODELS, SNAPSHOT, Model, open_models
+from martwright.plans.project import MODELS, SNAPSHOT, TABLE, VIEW, Model, open_models
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.files import work_folder
 from martwright.sources.tables import summary_frame
@@ -33,7 +33,11 @@ def review_change(
     The area's line fact is built whole, so any drift in production's shows as a difference too.
     """
     spark = production.spark
-    models = affected_models(changes)
+    # A changed view is stored, since every test, later model and comparison would compute it anew.
+    models = [
+        replace(model, kind=TABLE) if model.name in changes and model.kind == VIEW else model
+        for model in affected_models(changes)
+    ]
     current = open_models(production, sources)
     latest = F.max_by("failures", "run_id").alias("failures")
     recorded = production.audit("assertions").groupBy("relation", "column_name", "check_name")
