@@ -21,8 +21,17 @@ class _ItemPartitioning(Partitioning):
     """Order items are shuffled and sorted into their partitions in narrow form."""
 
     def grouped(self, rows: DataFrame) -> DataFrame:
-        gathered = super().grouped(narrowed(rows))
-        return widened(gathered.sortWithinPartitions(F.expr(self.expression)))
+        return self._sorted(super().grouped(narrowed(rows)))
+
+    def for_run(self, rows: DataFrame) -> DataFrame:
+        """Items are written by the tasks that joined them, each with a file for each month.
+
+        A second shuffle would move more bytes than the fact holds, so it waits for a compaction.
+        """
+        return self._sorted(narrowed(rows))
+
+    def _sorted(self, narrow: DataFrame) -> DataFrame:
+        return widened(narrow.sortWithinPartitions(F.expr(self.expression)))
 
 
 BY_ORDER_MONTH = _ItemPartitioning("order_month", "date", "trunc(order_date, 'month')")
@@ -68,7 +77,7 @@ class LineFact:
 
     def rebuild(self, items: DataFrame) -> None:
         """Replace the whole fact."""
-        self.table.replace(BY_ORDER_MONTH.grouped(items))
+        self.table.replace(BY_ORDER_MONTH.for_run(items))
 
     def refresh(self, items: DataFrame, loaded_through: datetime | None = None) -> None:
         """Replace the stored rows of each newly loaded key by all of its new rows.

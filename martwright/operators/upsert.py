@@ -43,7 +43,7 @@ class KeyedTable(RunTable):
         """Replace the stored rows of every key in `delta`, and insert the keys that are new."""
         rows = self.resolve(delta) if self.resolve else delta
         with self.draft() as draft:
-            self._write(self.partitioning.grouped(rows), draft)
+            self._write(self.partitioning.for_run(rows), draft)
             if (earlier := self.latest_run) and draft.partitions(self.partitioning.column):
                 written = read_folders(self.spark, [draft.path], rows.schema)
                 keys = written.select(*self.key, F.lit(earlier + 1).alias(RUN))

@@ -69,6 +69,10 @@ class Partitioning:
         """
         return self.added_to(rows).hint("rebalance", self.column).drop(self.column)
 
+    def for_run(self, rows: DataFrame) -> DataFrame:
+        """The rows as an upsert writes them. A layout may leave the grouping to a compaction."""
+        return self.grouped(rows)
+
 
 class TableFolder:
     """A table's folder, and beside it `_work/<name>` for its drafts and its replaced folders."""

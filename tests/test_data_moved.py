@@ -84,3 +84,9 @@ def test_a_review_computes_a_changed_view_once(spark, clean_dir, tmp_path):
     report = review_change(production, sources, {"stg_parts": changed})
     assert_rows(report.select("proposed_rows", "rows_added"), [(5, 0), (5, 0)])
     assert calls.value == 5
+
+
+def test_a_run_shuffles_its_lines_once(fact, items, written, shuffled):
+    fact.refresh(items())
+    assert shuffled(written[-1]) < ONE_SHUFFLE
+    assert_rows(fact.read(), items().collect())
