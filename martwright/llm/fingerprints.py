@@ -20,7 +20,7 @@ from martwright.llm.anchors import anchored_bands
 from martwright.llm.corpus import stored, whole_text
 from martwright.llm.edit_links import link_buckets, link_likeliest
 from martwright.llm.words import chunks, code_points, mix
-from martwright.operators.joins import join_lookup, union_all
+from martwright.operators.joins import join_lookup, sieve, union_all
 from martwright.sources.files import Location, work_folder
 
 MIN_SIMILARITY = 0.8
@@ -41,8 +41,6 @@ _FEW_WALKS = 24
 _MANY_WALKS = 1024
 # The band keys are shuffled in this many turns, so that only a part lies on disk at a time.
 _BAND_TURNS = 3
-# The most 64-bit words of the bitmap that keeps unwanted texts out of a shuffle.
-_SIEVE_WORDS = 1 << 19
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -106,7 +104,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         with work_folder(docs.sparkSession, "bands") as all_bands:
             members = _bucket_members(stored(banded, "bands", all_bands), scratch)
         wanted = stored(members.select("key").distinct(), "wanted", scratch)
-        candidates = _sieved(texts, wanted).join(wanted, "key", "left_semi")
+        likely, _ = sieve(texts, wanted)
+        candidates = likely.join(wanted, "key", "left_semi")
         candidates = stored(candidates.select("key", "text").distinct(), "texts", scratch)
         known = link_likeliest(members, candidates, min_similarity, scratch)
         roots = link_buckets(members, candidates, min_similarity, scratch, known)
@@ -197,16 +196,6 @@ def _bands(marks: Column) -> Column:
     return keys(marks)
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows with a `wanted` key, and the few others that a bitmap of those keys lets through."""
-    place = F.xxhash64("key")
-    word, bit = F.pmod(F.shiftright(place, 6), F.lit(_SIEVE_WORDS)), F.pmod(place, F.lit(64))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-
-
 def _bucket_members(banded: DataFrame, scratch: Location) -> DataFrame:
     """The `band` and `key` of each member of the buckets that hold different texts."""
     entries = banded.select("key", F.explode("bands").alias("band"))

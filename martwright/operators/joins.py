@@ -9,6 +9,8 @@ from pyspark.sql.types import AtomicType
 
 # The column of a collapsed relation that says how many equal rows each of its rows stands for.
 COPIES = "copies"
+# The most 64-bit words in the bitmap of `sieve`.
+_SIEVE_WORDS = 1 << 19
 
 
 def join_lookup(
@@ -41,6 +43,21 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of `keys`, and those that surely do not, without a shuffle.
+
+    Only the first part then needs an exact join. `keys` has some columns of `rows`, of the same
+    types, and null equals null. What is broadcast is a bitmap of bounded size: the more keys there
+    are, the more other rows land in the first part. Rows of one key always stay together.
+    """
+    place = F.xxhash64(*keys.columns)
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(_SIEVE_WORDS)), F.pmod(place, F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 def collapse(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per distinct value of `columns`, with its number of `copies`.
 

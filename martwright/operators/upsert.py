@@ -1,7 +1,8 @@
 """Row-level changes to stored Parquet tables, which have no MERGE or UPDATE of their own.
 
 An upsert writes its delta as a new run and touches no stored row, so it costs what the delta
-costs. Readers drop the replaced rows with an anti-join, until a compaction removes them.
+costs. Readers drop the replaced rows with an anti-join, until a compaction removes them. Only
+the rows that a later run may have replaced go through that join.
 """
 
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import instant
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import join_lookup, sieve
 from martwright.sources.stored import RUN, Partitioning, RunTable, StoredTable, read_folders
 
 # Where a run lists its keys. Parquet readers pass over a folder whose name starts like this.
@@ -55,7 +56,8 @@ class KeyedTable(RunTable):
         rows = self.files()
         if not self.key_folders():
             return rows.drop(RUN)
-        current = self._matching_later_keys(rows, "left_anti").drop(RUN)
+        rows, untouched = self._split_by_later_keys(rows)
+        current = untouched.unionByName(self._matching_later_keys(rows, "left_anti")).drop(RUN)
         if not self.resolve:
             return current
         contested = self._matching_later_keys(rows, "left_semi").select(*self.schema.names)
@@ -74,7 +76,8 @@ class KeyedTable(RunTable):
         partition, folders = F.col(self.partitioning.column).cast("string"), self._partitions()
         untidy = {value for value, runs in Counter(folders.values()).items() if runs > 1}
         if self.key_folders():
-            replaced = self._matching_later_keys(self.files(), "left_semi")
+            doubtful, _ = self._split_by_later_keys(self.files())
+            replaced = self._matching_later_keys(doubtful, "left_semi")
             untidy |= {value for (value,) in replaced.select(partition).distinct().collect()}
 
         latest = f"{RUN}={self.latest_run}"
@@ -97,9 +100,15 @@ class KeyedTable(RunTable):
                 self._swap(changes | {f"{latest}/{name}": draft / name for name in written})
         return untidy
 
+    def _later_keys(self, rows: DataFrame) -> DataFrame:
+        return read_folders(self.spark, self.key_folders(), rows.select(*self.key, RUN).schema)
+
+    def _split_by_later_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The key's first column has fewer values than the key, and so fills the sieve less."""
+        return sieve(rows, self._later_keys(rows).select(self.key[0]))
+
     def _matching_later_keys(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = read_folders(self.spark, self.key_folders(), rows.select(*self.key, RUN).schema)
-        newest = keys.groupBy(*self.key).agg(F.max(RUN).alias("_replaced_in"))
+        newest = self._later_keys(rows).groupBy(*self.key).agg(F.max(RUN).alias("_replaced_in"))
         is_older = None if self.resolve else F.col(RUN) < F.col("_replaced_in")
         return join_lookup(rows, newest, self.key, how, nulls_match=True, also=is_older)
 

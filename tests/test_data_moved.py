@@ -90,3 +90,10 @@ def test_a_run_shuffles_its_lines_once(fact, items, written, shuffled):
     fact.refresh(items())
     assert shuffled(written[-1]) < ONE_SHUFFLE
     assert_rows(fact.read(), items().collect())
+
+
+def test_a_reader_shuffles_only_rows_that_may_be_replaced(fact, items, shuffled):
+    fact.refresh(items(line(7, None)))
+    fact.refresh(items(line(5, 1, "1", loaded=AUGUST), line(7, None, "1", loaded=AUGUST)))
+    assert shuffled(fact.read()) < 5
+    assert_rows(fact.read().groupBy("gross_amount").count(), [(1, 2), (100, LINES - 1)])
