@@ -13,7 +13,7 @@ from martwright.models import marts
 from martwright.models.customer_history import CUSTOMER_HISTORY, extract_states
 from martwright.models.line_fact import BY_ORDER_MONTH, ITEM_KEY, NATURAL_KEY
 from martwright.models.narrow import narrowed, widened
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import join_lookup, sieve
 from martwright.operators.upsert import KeyedTable
 from martwright.sources.files import Location
 from martwright.sources.stored import Partitioning, RunTable, StoredTable, materialized
@@ -102,10 +102,20 @@ def maintain_customer_history(
 
 
 def _newest_load(items: DataFrame) -> DataFrame:
-    """The distinct rows of each key's latest load. Rows that differ within that load all stay."""
-    newest = items.groupBy(*NATURAL_KEY).agg(F.max("_loaded_at").alias("_loaded_at"))
-    latest = join_lookup(narrowed(items), newest, newest.columns, "left_semi", nulls_match=True)
-    return widened(latest.distinct())
+    """The distinct rows of each key's latest load. Rows that differ within that load all stay.
+
+    A key with a single row has nothing to decide, so such rows pass by the shuffles.
+    """
+    loads = items.groupBy(*NATURAL_KEY).agg(
+        F.max("_loaded_at").alias("_newest"), F.count("*").alias("_rows")
+    )
+    repeated = loads.where(F.col("_rows") > 1)
+    doubtful, single = sieve(items, repeated.select(*NATURAL_KEY))
+    is_older = ~F.col("_loaded_at").eqNullSafe(F.col("_newest"))
+    latest = join_lookup(
+        narrowed(doubtful), repeated, NATURAL_KEY, "left_anti", nulls_match=True, also=is_older
+    )
+    return single.unionByName(widened(latest.distinct()))
 
 
 def _without_rows(stream: DataFrame) -> DataFrame:

@@ -97,3 +97,13 @@ def test_a_reader_shuffles_only_rows_that_may_be_replaced(fact, items, shuffled)
     fact.refresh(items(line(5, 1, "1", loaded=AUGUST), line(7, None, "1", loaded=AUGUST)))
     assert shuffled(fact.read()) < 5
     assert_rows(fact.read().groupBy("gross_amount").count(), [(1, 2), (100, LINES - 1)])
+
+
+def test_finding_the_newest_loads_shuffles_only_keys(session, items, shuffled, tmp_path):
+    newer = [line(2, 1, price, loaded=AUGUST) for price in "778"]
+    unnumbered = [line(3, None, "4"), line(3, None, "5", loaded=AUGUST)]
+    with stored.materialized(session, items(line(1), *newer, *unnumbered)) as rows:
+        newest = line_fact_table(session, f"{tmp_path}/fact").resolve(rows)
+        assert shuffled(newest) < ONE_SHUFFLE
+        prices = newest.groupBy("gross_amount").count()
+        assert_rows(prices, [(5, 1), (7, 1), (8, 1), (100, LINES - 1)])
