@@ -10,9 +10,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models.narrow import ITEM_KEY, NATURAL_KEY, narrowed, restored, widened
+from martwright.models.narrow import ITEM_KEY, NATURAL_KEY, narrowed, widened
 from martwright.operators.checks import Unique
-from martwright.operators.joins import COPIES, join_lookup
+from martwright.operators.joins import COPIES, join_lookup, sieve
 from martwright.operators.upsert import KeyedTable, high_water_mark, newer_than
 from martwright.sources.stored import RUN, Partitioning, RunTable
 
@@ -105,10 +105,9 @@ class LineFact:
         self._rejections.replace_partitions([str(run_number)], repeats)
         reports = self._rejections.scan()
         rejected = reports.where(F.col(_BY_MERGE.column) == run_number).drop(_BY_MERGE.column)
-        rows, keys = narrowed(delta.drop(COPIES)), rejected.select(ITEM_KEY).toDF("_rejected")
-        is_rejected = restored(rows, ITEM_KEY).eqNullSafe(F.col("_rejected"))
-        accepted = widened(rows.join(keys, is_rejected, "left_anti"))
-        self.table.upsert(accepted, _note(_EARLIER_MARK, mark))
+        doubtful, clear = sieve(delta.drop(COPIES), keys := rejected.select(ITEM_KEY))
+        cleared = join_lookup(doubtful, keys, ITEM_KEY, "left_anti")
+        self.table.upsert(clear.unionByName(cleared), _note(_EARLIER_MARK, mark))
         return rejected
 
     def rejected_keys(self) -> DataFrame:

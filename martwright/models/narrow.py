@@ -50,16 +50,12 @@ def narrowed(rows: DataFrame) -> DataFrame:
 def widened(rows: DataFrame) -> DataFrame:
     """Narrow rows with the columns that they had, which a join may have added to."""
     names = {held: name for name, held in _EXCEPTIONS.items() if held in rows.columns}
-    values = {held: restored(rows, name) for held, name in names.items()}
+    values = {
+        held: F.expr(f"if({held} IS NULL, {_RULES[name]}, {held}[0])")
+        for held, name in names.items()
+    }
     return rows.withColumns(values).withColumnsRenamed(names).drop(*_PERCENTS)
 
 
-def restored(rows: DataFrame, name: str) -> Column:
-    """The value that narrow rows had in a column. A join on it does not make them wider."""
-    if (held := _EXCEPTIONS.get(name)) not in rows.columns:
-        return F.col(name)
-    return F.expr(f"if({held} IS NULL, {_RULES[name]}, {held}[0])")
-
-
 def _percent(part: str, whole: str) -> Column:
     return F.expr(f"try_cast(rint(100 * try_divide(double({part}), double({whole}))) AS tinyint)")

@@ -107,3 +107,9 @@ def test_finding_the_newest_loads_shuffles_only_keys(session, items, shuffled, t
         assert shuffled(newest) < ONE_SHUFFLE
         prices = newest.groupBy("gross_amount").count()
         assert_rows(prices, [(5, 1), (7, 1), (8, 1), (100, LINES - 1)])
+
+
+def test_rejected_keys_cost_a_merge_no_further_shuffle(fact, items, written, shuffled):
+    assert fact.merge(items(line(1))).count() == 1
+    assert shuffled(written[-1]) < ONE_SHUFFLE
+    assert_rows(fact.read(), items().where("order_key != 1").collect())
