@@ -113,3 +113,11 @@ def test_rejected_keys_cost_a_merge_no_further_shuffle(fact, items, written, shu
     assert fact.merge(items(line(1))).count() == 1
     assert shuffled(written[-1]) < ONE_SHUFFLE
     assert_rows(fact.read(), items().where("order_key != 1").collect())
+
+
+def test_testing_a_fact_of_several_runs_shuffles_only_its_keys(fact, items, shuffled):
+    fact.refresh(items())
+    fact.refresh(items(*[line(5, loaded=AUGUST)] * 2))
+    outcomes = assert_relation("fct_order_items", {"fct_order_items": fact.read()})
+    assert shuffled(outcomes) < 60
+    assert_rows(outcomes.where("failures > 0").select("check_name", "failures"), [("unique", 1)])
