@@ -121,3 +121,17 @@ def test_testing_a_fact_of_several_runs_shuffles_only_its_keys(fact, items, shuf
     outcomes = assert_relation("fct_order_items", {"fct_order_items": fact.read()})
     assert shuffled(outcomes) < 60
     assert_rows(outcomes.where("failures > 0").select("check_name", "failures"), [("unique", 1)])
+
+
+def test_a_backfill_shuffles_narrow_rows_and_keeps_unusual_values(fact, items, written, shuffled):
+    unusual = {
+        "order_item_key": F.expr("if(order_key = 1, 'own key', order_item_key)"),
+        "net_amount": F.expr("if(order_key = 2, null, net_amount)"),
+        "total_amount": F.expr("if(order_key = 3, -total_amount, total_amount)"),
+    }
+    changed = items(line(4, 2, discount="5.00", tax="0.08")).withColumns(unusual)
+    with stored.materialized(fact.table.spark, changed) as rows:
+        fact.refresh(rows.limit(1))
+        fact.backfill(rows, JUNE, JUNE)
+        assert_rows(fact.read(), rows.collect())
+        assert shuffled(written[-1]) < 0.8 * shuffled(rows.repartition(2))
