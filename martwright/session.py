@@ -44,6 +44,24 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def sizes_at_most(spark: SparkSession, sizes: dict[str, str]) -> Iterator[None]:
+    """Within the block, lower those of the session's size settings that exceed the given ones."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    larger = [name for name in sizes if in_bytes(spark.conf.get(name)) > in_bytes(sizes[name])]
+    before = {name: spark.conf.get(name, None) for name in larger}
+    for name in larger:
+        spark.conf.set(name, sizes[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def travels_with_tasks(module: str) -> None:
     """Send a module's or package's code along with each job, so that executors need no copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

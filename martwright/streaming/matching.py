@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import instant
 from martwright.operators.joins import join_lookup, union_all
-from martwright.session import default_settings
+from martwright.session import sizes_at_most
 from martwright.sources.stored import RUN, Partitioning, RunTable
 from martwright.streaming.batches import Batch, Runner
 
@@ -54,7 +54,7 @@ class LineMatcher:
         both = union_all([lines, headers])
         self.arrivals.create_if_absent(both.schema)
         self.matches.create_if_absent(_MATCH_SCHEMA)
-        with default_settings(both.sparkSession, _SMALL_TASKS):
+        with sizes_at_most(both.sparkSession, _SMALL_TASKS):
             return runner.start(both, self._apply)
 
     def finish(self) -> None:
@@ -91,7 +91,7 @@ class LineMatcher:
         self._record(union_all(found), notes)
 
     def _record(self, found: DataFrame, notes: dict) -> None:
-        with default_settings(found.sparkSession, _SMALL_TASKS):
+        with sizes_at_most(found.sparkSession, _SMALL_TASKS):
             self.matches.append(found, notes)
 
     def _settled_before(self) -> datetime:

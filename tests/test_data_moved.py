@@ -135,3 +135,17 @@ def test_a_backfill_shuffles_narrow_rows_and_keeps_unusual_values(fact, items, w
         fact.backfill(rows, JUNE, JUNE)
         assert_rows(fact.read(), rows.collect())
         assert shuffled(written[-1]) < 0.8 * shuffled(rows.repartition(2))
+
+
+def test_matching_keeps_its_tasks_small_in_any_session(spark, clean_dir, monkeypatch):
+    roomy, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    roomy.conf.set(setting, "1g")
+    sizes, writer = set(), stored._writer
+
+    def noting(rows: DataFrame):
+        sizes.add(rows.sparkSession.conf.get(setting))
+        return writer(rows)
+
+    monkeypatch.setattr(stored, "_writer", noting)
+    assert not stream_order_line_match(roomy, clean_dir).isEmpty()
+    assert (sizes, roomy.conf.get(setting)) == ({"8m"}, "1g")
