@@ -149,3 +149,10 @@ def test_matching_keeps_its_tasks_small_in_any_session(spark, clean_dir, monkeyp
     monkeypatch.setattr(stored, "_writer", noting)
     assert not stream_order_line_match(roomy, clean_dir).isEmpty()
     assert (sizes, roomy.conf.get(setting)) == ({"8m"}, "1g")
+
+
+def test_a_merged_fact_is_read_without_shuffling_it(fact, items, shuffled):
+    fact.merge(items())
+    fact.merge(items(line(1, 1, "5", loaded=AUGUST), *[line(2, 1, "6", loaded=AUGUST)] * 2))
+    assert shuffled(fact.read()) < 5
+    assert_rows(fact.read().groupBy("gross_amount").count(), [(5, 1), (100, LINES - 1)])
