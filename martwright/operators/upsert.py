@@ -18,6 +18,8 @@ from martwright.sources.stored import RUN, Partitioning, RunTable, StoredTable,
 
 # Where a run lists its keys. Parquet readers pass over a folder whose name starts like this.
 _KEYS = "_replaces/keys"
+# Marks a partition folder that a compaction wrote, and whose files are thus as few as they can be.
+_GATHERED = "_gathered"
 
 
 class KeyedTable(RunTable):
@@ -68,13 +70,14 @@ class KeyedTable(RunTable):
         return [keys.path for folder in self.runs().values() if (keys := folder / _KEYS).exists()]
 
     def compact(self) -> set[str | None]:
-        """Rewrite the partitions that hold replaced rows or lie in several runs, and name them.
+        """Rewrite the partitions that hold replaced rows or that runs left scattered; name them.
 
         Afterwards the table's files hold exactly its rows, each partition in one folder. What
         they replace has left the table, and is among its `unused_folders`.
         """
         partition, folders = F.col(self.partitioning.column).cast("string"), self._partitions()
         untidy = {value for value, runs in Counter(folders.values()).items() if runs > 1}
+        untidy |= {value for path, value in folders.items() if self._is_scattered(path)}
         if self.key_folders():
             doubtful, _ = self._split_by_later_keys(self.files())
             replaced = self._matching_later_keys(doubtful, "left_semi")
@@ -96,10 +99,16 @@ class KeyedTable(RunTable):
                 rows = self.scan().where(wanted).drop(self.partitioning.column)
                 self._write(self.partitioning.grouped(rows), draft)
             written = draft.partitions(self.partitioning.column)
+            for name in written:
+                (draft / name / _GATHERED).write_bytes(b"")
             if changes:
                 self._swap(changes | {f"{latest}/{name}": draft / name for name in written})
         return untidy
 
+    def _is_scattered(self, path: str) -> bool:
+        names = (self.location / path).names()
+        return _GATHERED not in names and sum(name.endswith(".parquet") for name in names) > 1
+
     def _later_keys(self, rows: DataFrame) -> DataFrame:
         return read_folders(self.spark, self.key_folders(), rows.select(*self.key, RUN).schema)
 

@@ -156,3 +156,11 @@ def test_a_merged_fact_is_read_without_shuffling_it(fact, items, shuffled):
     fact.merge(items(line(1, 1, "5", loaded=AUGUST), *[line(2, 1, "6", loaded=AUGUST)] * 2))
     assert shuffled(fact.read()) < 5
     assert_rows(fact.read().groupBy("gross_amount").count(), [(5, 1), (100, LINES - 1)])
+
+
+def test_compaction_gathers_the_files_of_a_single_run_once(fact, items):
+    fact.refresh(items())
+    assert fact.storage_by_month().first().file_count == 3
+    assert (fact.compact(), fact.compact()) == (1, 0)
+    assert fact.storage_by_month().first().file_count == 1
+    assert_rows(fact.read(), items().collect())
