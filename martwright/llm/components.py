@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import stored
+from martwright.operators.joins import join_lookup
 from martwright.sources.files import Location
 
 
@@ -25,6 +26,27 @@ def smallest_reachable(links: DataFrame, scratch: Location) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def tree_roots(parents: DataFrame, scratch: Location) -> DataFrame:
+    """`smallest_reachable` for links that lead from a node to its only parent, a smaller node.
+
+    Each pass is a single join, in which a node moves up as far as its ancestor has come.
+    """
+    nodes = stored(parents.toDF("node", "root").withColumn("at_top", F.lit(False)), "tree", scratch)
+    while not nodes.where("not at_top").isEmpty():
+        ancestors = nodes.toDF("root", "above", "at_top")
+        lifted = join_lookup(nodes.drop("at_top"), ancestors, "root", "left")
+        root, at_top = F.coalesce("above", "root"), F.coalesce("at_top", F.lit(True))
+        nodes = stored(lifted.select("node", root, at_top).toDF(*nodes.columns), "tree", scratch)
+    return nodes.drop("at_top")
+
+
+def joined_classes(roots: DataFrame, links: DataFrame, scratch: Location) -> DataFrame:
+    """`node` and `root` once `links`, which are pairs of roots, have joined some of the classes."""
+    merged = smallest_reachable(links.toDF("a", "b"), scratch)
+    moved = join_lookup(roots, merged.toDF("root", "new_root"), "root", "left")
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
+
+
 def _lift(edges: DataFrame, parents: DataFrame) -> DataFrame:
     joined = edges.join(parents, "high").join(parents.toDF("low", "low_up"), "low", "left")
     to_parent = F.col("low") == F.col("up")

@@ -1,8 +1,11 @@
-"""Link the texts of each bucket by their edit distance, without forming the bucket's pairs.
+"""Link the texts of each bucket by their edit distance, without forming a crowd's pairs.
 
 A bucket's members are measured against a pivot, and those close enough join its class. By the
 triangle inequality, a member near the pivot cannot link to one far from it, so most members are
 settled by that one measurement. Only the rest meet further pivots.
+
+Each pass of pivots takes dozens of shuffles. Where a head start leaves a bucket few open pairs,
+it is cheaper to verify all of those at once.
 """
 
 from math import isqrt
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.components import smallest_reachable
+from martwright.llm.components import joined_classes, smallest_reachable, tree_roots
 from martwright.llm.corpus import stored
 from martwright.llm.words import code_points
 from martwright.operators.joins import join_lookup
@@ -21,6 +24,13 @@ from martwright.sources.files import Location, work_folder
 # Distances are measured up to this multiple of the limit. The margin is what settles members.
 _HORIZON = 1.25
 _BLOCK_COLUMNS = 1024
+# Diagonals are followed for one edit in so many characters, which keeps a vain attempt cheap.
+_CHARS_PER_EDIT = 256
+# After a difference, a quick alignment goes on where this many characters agree again.
+_REJOIN_CHARS = 12
+# A bucket with more members outside its largest class, or more open pairs, is left to pivots.
+_FEW_CHALLENGERS = 128
+_FEW_PAIRS = 1 << 17
 
 
 def link_likeliest(
@@ -34,10 +44,10 @@ def link_likeliest(
     spokes = join_lookup(members, pivots, "band").where(F.col("key") != F.col("pivot"))
     meetings = spokes.groupBy("key", "pivot").count()
     likeliest = F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")
-    chosen = stored(meetings.groupBy("key").agg(likeliest), "spokes", scratch)
-    measured = stored(_measured(chosen, texts, min_similarity), "measured", scratch)
-    links = measured.where("linked").select("key", "pivot")
-    return smallest_reachable(links.toDF("a", "b"), scratch)
+    chosen = meetings.groupBy("key").agg(likeliest)
+    chosen = chosen.withColumns({"root": F.col("key"), "pivot_root": F.col("pivot")})
+    # A text has one pivot, which is smaller than itself, so these links form trees.
+    return tree_roots(_class_links(chosen, texts, min_similarity), scratch)
 
 
 def link_buckets(
@@ -59,8 +69,8 @@ def link_buckets(
     roots = members.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
     challengers, lanes = members, 1
     if known is not None:
-        roots, members = known, _in_divided_buckets(members, known, scratch)
-        challengers = stored(_outside_largest_class(members), "challengers", scratch)
+        roots, crowded = _link_small_buckets(members, texts, min_similarity, scratch, known)
+        members, challengers = crowded.select("band", "key"), crowded.where("root != largest")
     while not challengers.isEmpty():
         lane = F.pmod(F.xxhash64("key"), F.lit(lanes)).alias("lane")
         pivots = challengers.groupBy("band", lane).agg(F.min("key").alias("pivot")).drop("lane")
@@ -82,11 +92,47 @@ def link_buckets(
 
 def edit_distance(one: str, other: str, limit: int) -> int:
     """The edit distance, or `limit + 1` if it is greater."""
-    few = min(limit, 2 * isqrt(len(one)))
+    one, other = _differing_parts(one, other)
+    few = min(limit, 2 * isqrt(len(one)), len(one) // _CHARS_PER_EDIT)
     edits = _by_diagonals(one, other, few)
     return edits if edits <= few or few == limit else _by_bit_vectors(one, other, limit)
 
 
+def is_within(one: str, other: str, limit: int) -> bool:
+    """Whether the edit distance is at most `limit`. Any alignment that is short enough shows it."""
+    if abs(len(one) - len(other)) > limit:
+        return False
+    one, other = _differing_parts(one, other)
+    return _aligns_quickly(one, other, limit) or edit_distance(one, other, limit) <= limit
+
+
+def _differing_parts(one: str, other: str) -> tuple[str, str]:
+    """The texts without their common start and end, which add nothing to the distance."""
+    start = _common_length(one, 0, other, 0)
+    end = _common_length(one[start:][::-1], 0, other[start:][::-1], 0)
+    return one[start : len(one) - end], other[start : len(other) - end]
+
+
+def _aligns_quickly(one: str, other: str, limit: int) -> bool:
+    """Whether `limit` edits suffice to rewrite all that lies between the stretches both share."""
+    i = j = at = 0
+    while at + _REJOIN_CHARS <= len(one) and at - i <= limit:
+        found = other.find(one[at : at + _REJOIN_CHARS], j, j + limit + _REJOIN_CHARS)
+        if found < 0:
+            at += _REJOIN_CHARS // 2
+            continue
+        while at > i and found > j and one[at - 1] == other[found - 1]:
+            at, found = at - 1, found - 1
+        shared = _common_length(one, at, other, found)
+        # A short stretch far ahead is more likely a phrase that the text repeats.
+        if (found - j) - (at - i) > 2 * shared:
+            at += shared
+            continue
+        limit -= max(at - i, found - j)
+        i, j, at = at + shared, found + shared, at + shared
+    return max(len(one) - i, len(other) - j) <= limit
+
+
 def _by_bit_vectors(one: str, other: str, limit: int) -> int:
     """`edit_distance` for texts far apart, a column of the table at a time (Myers, 1999).
 
@@ -174,14 +220,8 @@ def _measured(spokes: DataFrame, texts: DataFrame, min_similarity: float) -> Dat
         rows = zip(ones, others, limits)
         return pa.array([edit_distance(*(v.as_py() for v in row)) for row in rows], pa.int64())
 
-    # A pair is a few bytes and much work, so Spark must not merge partitions for being small.
-    count = int(spokes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = spokes.select("key", "pivot").where(F.col("key") != F.col("pivot"))
-    pairs = pairs.repartition(count, "key", "pivot").distinct()
-    allowed = F.floor((1 - min_similarity) * F.length("text") + 1e-9)
-    for end in ("key", "pivot"):
-        side = texts.select("key", "text", allowed).toDF(end, f"{end}_text", f"{end}_allowed")
-        pairs = join_lookup(pairs, side, end)
+    pairs = _with_texts(pairs, texts, min_similarity)
     limit = F.greatest("key_allowed", "pivot_allowed")
     horizon = F.ceil(limit * _HORIZON)
     return pairs.withColumn("edits", distances("key_text", "pivot_text", horizon)).select(
@@ -194,6 +234,39 @@ def _measured(spokes: DataFrame, texts: DataFrame, min_similarity: float) -> Dat
     )
 
 
+def _class_links(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """`root` and `pivot_root` of the classes between which some `key` links to its `pivot`.
+
+    Once a task has linked two classes, it passes over their further pairs in the same batch.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_new_link(*columns: pa.Array) -> pa.Array:
+        linked, found = set(), []
+        for root, pivot_root, *pair in zip(*columns):
+            classes = root.as_py(), pivot_root.as_py()
+            found.append(classes not in linked and is_within(*(v.as_py() for v in pair)))
+            if found[-1]:
+                linked.add(classes)
+        return pa.array(found, pa.bool_())
+
+    limit = F.greatest("key_allowed", "pivot_allowed")
+    links = is_new_link.asNondeterministic()("root", "pivot_root", "key_text", "pivot_text", limit)
+    return _with_texts(pairs, texts, min_similarity).where(links).select("root", "pivot_root")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs, with the text of `key` and of `pivot` and the edits allowed to each."""
+    # A pair is a few bytes and much work, so Spark must not merge partitions for being small.
+    count = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(count, "key", "pivot").distinct()
+    allowed = F.floor((1 - min_similarity) * F.length("text") + 1e-9)
+    for end in ("key", "pivot"):
+        side = texts.select("key", "text", allowed).toDF(end, f"{end}_text", f"{end}_allowed")
+        pairs = join_lookup(pairs, side, end)
+    return pairs
+
+
 def _unsettled(spokes: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
     """`band`, `key` and `root` of the members that may yet link to another class in the bucket.
 
@@ -216,13 +289,50 @@ def _unsettled(spokes: DataFrame, measured: DataFrame, roots: DataFrame) -> Data
     return members.where("is_open").drop("is_open")
 
 
+def _link_small_buckets(
+    members: DataFrame, texts: DataFrame, min_similarity: float, scratch: Location, roots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `roots` once all buckets with few open pairs are verified, and the others' members.
+
+    Outsiders first meet one member of the largest class, which spares most of them its others.
+    """
+    divided = _in_divided_buckets(members, roots, scratch)
+    outsiders = divided.where("root != largest")
+    tries = outsiders.selectExpr("key", "root", "leader AS pivot", "largest AS pivot_root")
+    roots = joined_classes(roots, _class_links(tries, texts, min_similarity), scratch)
+    divided = _in_divided_buckets(divided.select("band", "key"), roots, scratch)
+    links = _class_links(_open_pairs(divided.where("has_few_pairs")), texts, min_similarity)
+    return joined_classes(roots, links, scratch), divided.where("not has_few_pairs")
+
+
 def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Location) -> DataFrame:
-    """`band`, `key` and `root` of the members of the buckets that hold several classes."""
+    """`band`, `key` and `root` of the members of the buckets that hold several classes.
+
+    Each comes with its bucket's `largest` class, the `leader` among that class's members there,
+    and whether the bucket `has_few_pairs` open.
+    """
     rooted = join_lookup(members, roots.toDF("key", "root"), "key", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "key"))
-    buckets = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("divided"))
-    divided = stored(buckets.where("divided").select("band"), "divided", scratch)
-    return stored(join_lookup(rooted, divided, "band", "left_semi"), "unsettled", scratch)
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "key")), "rooted", scratch)
+    challengers = F.sum("count") - F.max("count")
+    is_small = (challengers <= _FEW_CHALLENGERS) & (challengers <= _FEW_PAIRS / F.sum("count"))
+    sizes = rooted.groupBy("band", "root").agg(F.expr("count(*) count"), F.min("key").alias("key"))
+    largest = F.max(F.struct("count", "root", "key"))
+    buckets = sizes.groupBy("band").agg(
+        largest["root"].alias("largest"),
+        largest["key"].alias("leader"),
+        is_small.alias("has_few_pairs"),
+        (challengers > 0).alias("divided"),
+    )
+    divided = stored(buckets.where("divided").drop("divided"), "divided", scratch)
+    return stored(join_lookup(rooted, divided, "band"), "unsettled", scratch)
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """`key` and `root`, `pivot` and `pivot_root` of a bucket's pairs from different classes."""
+    challengers = members.where("root != largest").select("band", "key", "root")
+    pairs = join_lookup(members, challengers.toDF("band", "pivot", "pivot_root"), "band")
+    pairs = pairs.where("root = largest or root < pivot_root")
+    return pairs.select("key", "root", "pivot", "pivot_root")
 
 
 def _outside_largest_class(members: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import edit_links, fingerprints
+from martwright.llm.components import tree_roots
 from martwright.llm.fingerprints import edit_fingerprints, near_duplicate_classes
 from martwright.sources.files import work_folder
 from martwright.sources.tables import summary_frame
@@ -196,6 +197,48 @@ def test_two_crowds_in_one_bucket_take_linear_work(spark, measurements):
     assert measurements == [600, 2 * 300]
 
 
+def test_shortcuts_agree_with_the_edit_distance():
+    chance = random.Random(6)
+    for n in range(150):
+        one = prose(n, 8) * chance.randint(1, 3)
+        other = edited(one[chance.randrange(15) :], chance.randrange(9), n)
+        distance = edit_distance(one, other)
+        for limit in {0, max(distance - 1, 0), distance, distance + 9}:
+            assert edit_links.is_within(one, other, limit) == (distance <= limit)
+            assert edit_links.is_within(other, one, limit) == (distance <= limit)
+            assert edit_links._by_diagonals(one, other, limit) == min(distance, limit + 1)
+
+
+def linked_with_head_start(spark, texts: list[str], bands: list[int]) -> list[int]:
+    """`linked_in_buckets`, after each text has met its likeliest pivot."""
+    members = summary_frame(spark, [(b, n) for n, b in enumerate(bands)], "band long, key long")
+    table = summary_frame(spark, list(enumerate(texts)), "key long, text string")
+    with work_folder(spark, "test") as scratch:
+        known = edit_links.link_likeliest(members, table, 0.8, scratch)
+        roots = dict(edit_links.link_buckets(members, table, 0.8, scratch, known).collect())
+    return [roots.get(n, n) for n in range(len(texts))]
+
+
+def test_a_small_bucket_of_unrelated_pairs_takes_no_pass_of_pivots(spark, measurements):
+    texts = [edited(prose(n // 2, 50), 2, n) for n in range(40)]
+    assert linked_with_head_start(spark, texts, [0] * 40) == [n // 2 * 2 for n in range(40)]
+    assert measurements == []
+
+
+def test_a_bucket_with_many_open_pairs_is_left_to_pivots(spark, measurements):
+    crowds = [edited(prose(n % 2, 100), 3, n) for n in range(600)]
+    few = [prose(5, 50), prose(6, 50), edited(prose(6, 50), 2, 0)]
+    classes = linked_with_head_start(spark, crowds + few, [0] * 600 + [1] * 3)
+    assert classes == [0, 1] * 300 + [600, 601, 601]
+    assert measurements == [600]
+
+
+def test_every_node_of_a_deep_tree_finds_its_root(spark):
+    parents = summary_frame(spark, [(n, n - 2) for n in range(2, 40)], "node long, parent long")
+    with work_folder(spark, "test") as scratch:
+        assert dict(tree_roots(parents, scratch).collect()) == {n: n % 2 for n in range(2, 40)}
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert edit_fingerprints(docs).collect() == near_duplicate_classes(docs).collect() == []
