@@ -4,13 +4,15 @@ No model removes repeats: a header that was delivered twice counts twice, and th
 `quality` say so. Where only totals are needed, repeats are counted rather than paired up.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import is_late, line_amounts
 from martwright.functions.times import month_of
 from martwright.models.narrow import narrowed, widened
-from martwright.operators.joins import COPIES, collapse, join_lookup, sum_copies
+from martwright.operators.joins import COPIES, collapse, join_lookup, sieve, sum_copies
 
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount", "tax_amount", "total_amount")
 REVENUE_GROUPS = ("order_month", "region_name", "market_segment")
@@ -52,6 +54,15 @@ def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return _priced_with(headers, lines).select(*ORDER_ITEM_COLUMNS)
 
 
+def items_of_months(
+    lines: DataFrame, orders: DataFrame, first_month: date, last_month: date
+) -> DataFrame:
+    """The `order_items` of some order months. Most other lines drop out before the shuffle."""
+    wanted = orders.where(month_of("order_date").between(first_month.replace(day=1), last_month))
+    likely, _ = sieve(lines, wanted.select("order_key"))
+    return order_items(likely, wanted)
+
+
 def _priced_with(headers: DataFrame, lines: DataFrame) -> DataFrame:
     # The key and the amounts are worked out after the join, so the shuffle carries neither.
     return priced_lines(widened(join_lookup(narrowed(lines), headers, "order_key")))

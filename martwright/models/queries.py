@@ -131,7 +131,8 @@ def fct_order_items_backfill(
     """The incrementally kept line fact after a range of order months has been rebuilt in it."""
     data = Dataset(spark, sf_dir)
     fact = _refreshed_line_fact(data, RUN_TIMES)
-    fact.backfill(data.order_items_enriched, first_month, last_month)
+    items = marts.items_of_months(data.stg_line_items, data.stg_orders, first_month, last_month)
+    fact.backfill(items, first_month, last_month)
     return fact.read()
 
 

@@ -67,7 +67,7 @@ class KeyedTable(RunTable):
 
     def key_folders(self) -> list[str]:
         """Where the runs since the last compaction list their keys, each with its `run`."""
-        return [keys.path for folder in self.runs().values() if (keys := folder / _KEYS).exists()]
+        return list(self._keys_by_run().values())
 
     def compact(self) -> set[str | None]:
         """Rewrite the partitions that hold replaced rows or that runs left scattered; name them.
@@ -109,12 +109,25 @@ class KeyedTable(RunTable):
         names = (self.location / path).names()
         return _GATHERED not in names and sum(name.endswith(".parquet") for name in names) > 1
 
+    def _keys_by_run(self) -> dict[int, str]:
+        folders = {number: folder / _KEYS for number, folder in self.runs().items()}
+        return {number: keys.path for number, keys in folders.items() if keys.exists()}
+
     def _later_keys(self, rows: DataFrame) -> DataFrame:
         return read_folders(self.spark, self.key_folders(), rows.select(*self.key, RUN).schema)
 
     def _split_by_later_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The key's first column has fewer values than the key, and so fills the sieve less."""
-        return sieve(rows, self._later_keys(rows).select(self.key[0]))
+        """The rows that may have to give way, and those that surely stay.
+
+        The key's first column has fewer values than the key, and so fills the sieve less.
+        """
+        keys = self._later_keys(rows).select(self.key[0])
+        if self.resolve:
+            return sieve(rows, keys)
+        # From the last run that lists keys onwards, no row has been replaced.
+        is_older = F.col(RUN) < max(self._keys_by_run())
+        doubtful, untouched = sieve(rows.where(is_older), keys)
+        return doubtful, untouched.unionByName(rows.where(~is_older))
 
     def _matching_later_keys(self, rows: DataFrame, how: str) -> DataFrame:
         newest = self._later_keys(rows).groupBy(*self.key).agg(F.max(RUN).alias("_replaced_in"))

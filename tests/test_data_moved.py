@@ -164,3 +164,24 @@ def test_compaction_gathers_the_files_of_a_single_run_once(fact, items):
     assert (fact.compact(), fact.compact()) == (1, 0)
     assert fact.storage_by_month().first().file_count == 1
     assert_rows(fact.read(), items().collect())
+
+
+def test_the_items_of_some_months_shuffle_no_other_lines(session, shuffled):
+    orders = staging.stage_orders(frame(session, "raw_orders", list(map(order, range(LINES)))))
+    day = F.expr("if(order_key = 5, null, date_add(date '1998-05-31', int(order_key)))")
+    orders = orders.union(orders.where("order_key = 7")).withColumn("order_date", day)
+    lines = staging.stage_lines(frame(session, "raw_lineitem", list(map(line, range(LINES)))))
+    june = marts.items_of_months(lines, orders, JUNE.replace(day=9), JUNE)
+    assert shuffled(june) < ONE_SHUFFLE / 10
+    whole = marts.order_items(lines, orders)
+    assert_rows(june, whole.where(F.trunc("order_date", "month") == JUNE).collect())
+    assert june.count() == 30
+
+
+def test_a_reader_does_not_shuffle_backfilled_rows(fact, items, shuffled):
+    resent = items(*[line(key, 1, "5", loaded=AUGUST) for key in range(LINES)])
+    fact.refresh(items())
+    fact.refresh(resent)
+    fact.backfill(resent, JUNE, JUNE)
+    assert shuffled(fact.read().agg(F.max(F.struct("*")))) < 60
+    assert_rows(fact.read(), resent.collect())
