@@ -118,4 +118,9 @@ def staging_sql(source: str, raw: str) -> str:
 
 
 def _named(columns: dict[str, str]) -> list[str]:
-    return [f"{value} AS {name}" for name, value in columns.items()]
+    """A column that keeps its name gets no alias.
+
+    Spark leaves such an alias in the first branch of a union only. The branches then differ, and
+    each shuffles the rows anew instead of sharing one shuffle.
+    """
+    return [name if value == name else f"{value} AS {name}" for name, value in columns.items()]

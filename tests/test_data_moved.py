@@ -185,3 +185,13 @@ def test_a_reader_does_not_shuffle_backfilled_rows(fact, items, shuffled):
     fact.backfill(resent, JUNE, JUNE)
     assert shuffled(fact.read().agg(F.max(F.struct("*")))) < 60
     assert_rows(fact.read(), resent.collect())
+
+
+def test_a_merge_shuffles_lines_from_files_once(session, fact, written, shuffled):
+    orders = staging.stage_orders(frame(session, "raw_orders", list(map(order, range(LINES)))))
+    lines = [line(key, number) for key in range(LINES) for number in range(1, 5)] + [line(1)]
+    with stored.materialized(session, frame(session, "raw_lineitem", lines)) as raw:
+        delta = marts.unpaired_items(staging.stage_lines(raw), orders)
+        assert fact.merge(delta).count() == 1
+        assert shuffled(written[-1]) < 1.1 * shuffled(delta)
+    assert fact.read().count() == 4 * LINES - 1
