@@ -38,6 +38,7 @@ ORDER_ITEM_COLUMNS = (
     "is_late_delivery",
     "_loaded_at",
 )
+_ORDER_HEADER_COLUMNS = (*ITEM_HEADER_COLUMNS, "order_priority", "total_price")
 _PRICING = line_amounts("extended_price", "discount_rate", "tax_rate") | {
     "is_late_delivery": is_late("receipt_date", "commit_date")
 }
@@ -102,8 +103,19 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 
 def order_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each header with the totals of its order's items. Orders without items drop out."""
-    return _headers_with(order_totals(items), orders)
+    """Each header with the totals of its order's items. Orders without items drop out.
+
+    A single header goes to the task that sums its order. Only the totals of orders that may have
+    several headers are shuffled a second time, so that a hot one can be split.
+    """
+    if items.schema["order_key"].dataType != orders.schema["order_key"].dataType:
+        # Equal keys of different types hash differently, and the sieve would part them.
+        return _headers_with(order_totals(items), orders)
+    repeated = collapse(orders, "order_key").where(F.col(COPIES) > 1).drop(COPIES)
+    doubtful_items, other_items = sieve(items, repeated)
+    doubtful, single = sieve(orders.select(*_ORDER_HEADER_COLUMNS), repeated)
+    joined = single.join(order_totals(other_items), "order_key")
+    return joined.unionByName(_headers_with(order_totals(doubtful_items), doubtful))
 
 
 def order_fact_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -123,10 +135,7 @@ def order_fact_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _headers_with(totals: DataFrame, orders: DataFrame) -> DataFrame:
-    headers = orders.select(
-        "order_key", "customer_key", "order_date", "order_status", "order_priority", "total_price"
-    )
-    return join_lookup(headers, totals, "order_key")
+    return join_lookup(orders.select(*_ORDER_HEADER_COLUMNS), totals, "order_key")
 
 
 def customer_geography(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:

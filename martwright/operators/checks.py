@@ -9,9 +9,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martwright.functions.keys import surrogate_key
-from martwright.operators.joins import COPIES, collapse, join_lookup, union_all, weight
+from martwright.operators.joins import COPIES, collapse, join_lookup, sieve, union_all, weight
 
 
 @dataclass(frozen=True)
@@ -74,20 +75,42 @@ class Unique:
     hash_of: tuple[str, ...] = field(default=(), compare=False)
     name = "unique"
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """Each repeated value, with the `n_records` that hold it."""
-        counted = self.per_value(rows)
-        return counted.where((F.col("n_records") > 1) & F.col(self.column).isNotNull())
+    def violations(self, rows: DataFrame, screened: bool = False) -> DataFrame:
+        """Each repeated value, with the `n_records` that hold it.
+
+        If `screened`, a further scan spares most rows of a `hash_of` key the shuffle. That pays
+        where the rows come straight from files.
+        """
+        if self._is_hash(rows):
+            counted = collapse(self._suspects(rows) if screened else rows, *self.hash_of)
+            counted = counted.select(surrogate_key(*self.hash_of).alias(self.column), COPIES)
+        else:
+            counted = collapse(rows, self.column)
+        repeated = counted.where((F.col(COPIES) > 1) & F.col(self.column).isNotNull())
+        return repeated.withColumnRenamed(COPIES, "n_records")
 
     def per_value(self, rows: DataFrame, *figures: Column) -> DataFrame:
         """Each value, null included, with its `n_records` and any further aggregates."""
-        figures = (F.sum(weight(rows)).alias("n_records"), *figures)
-        if self.hash_of and set(self.hash_of) <= set(rows.columns):
-            key = surrogate_key(*self.hash_of)
-            if not rows.where(~key.eqNullSafe(F.col(self.column))).count():
-                counted = rows.groupBy(*self.hash_of).agg(*figures)
-                return counted.select(key.alias(self.column), "*").drop(*self.hash_of)
-        return rows.groupBy(self.column).agg(*figures)
+        return rows.groupBy(self.column).agg(F.sum(weight(rows)).alias("n_records"), *figures)
+
+    def _is_hash(self, rows: DataFrame) -> bool:
+        if not self.hash_of or not set(self.hash_of) <= set(rows.columns):
+            return False
+        return not rows.where(~surrogate_key(*self.hash_of).eqNullSafe(F.col(self.column))).count()
+
+    def _suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may repeat: all of those that do, and some others.
+
+        Keys that differ only in the low bits of their last column, such as an order's lines, are
+        shuffled as one word with a bit for each. A repeat leaves a word fewer bits than rows.
+        """
+        *leading, last = self.hash_of
+        if not isinstance(rows.schema[last].dataType, IntegralType):
+            return rows
+        blocks = rows.withColumn("_block", F.shiftright(last, 6))
+        bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(coalesce({last}, 0) & 63))")))
+        words = blocks.groupBy(*leading, "_block").agg((F.sum(weight(rows)) > bits).alias("_full"))
+        return sieve(blocks, words.where("_full").drop("_full"))[0].drop("_block")
 
 
 @dataclass(frozen=True)
@@ -127,16 +150,18 @@ def run_checks(
 ) -> DataFrame:
     """One row per check of a relation: `column_name`, `check_name` and `failures`.
 
-    All row checks share one pass over the relation, together with the check of its key. A
+    All row checks share one pass over the relation, together with the check of a plain key. A
     collapsed relation is judged as if each row stood there as often as it has copies.
     """
-    key_check = next((check for check in checks if isinstance(check, Unique)), None)
+    key_check = next((one for one in checks if isinstance(one, Unique) and not one.hash_of), None)
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     results = [_count_in_one_pass(rows, row_checks, key_check)] if row_checks or key_check else []
     for check in checks:
         if isinstance(check, Relationship):
             orphans = check.violations(collapse(rows, check.column), parents[check.parent])
             results.append(_tally(orphans, {check: F.sum(COPIES)}))
+        elif isinstance(check, Unique) and check.hash_of:
+            results.append(_tally(check.violations(rows, screened=True), {check: F.count("*")}))
         elif check is not key_check and not isinstance(check, RowCheck):
             results.append(_tally(check.violations(rows), {check: F.count("*")}))
     return union_all(results)

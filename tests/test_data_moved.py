@@ -195,3 +195,25 @@ def test_a_merge_shuffles_lines_from_files_once(session, fact, written, shuffled
         assert fact.merge(delta).count() == 1
         assert shuffled(written[-1]) < 1.1 * shuffled(delta)
     assert fact.read().count() == 4 * LINES - 1
+
+
+def test_testing_line_keys_shuffles_one_row_for_each_order(session, shuffled):
+    lines = [line(key, number) for key in range(LINES // 10) for number in range(10)]
+    repeats = [line(1, 3), *[line(2, None), line(None, 1), line(3, 64), line(4, -1)] * 2]
+    singles = [line(5, None), line(5, 64), line(5, 63), line(5, -1), line(None, 2)]
+    staged = staging.stage_lines(frame(session, "raw_lineitem", lines + repeats + singles))
+    outcomes = assert_relation("stg_line_items", {"stg_line_items": staged})
+    assert shuffled(outcomes) < 10
+    assert_rows(outcomes.where("failures > 0").select("check_name", "failures"), [("unique", 5)])
+
+
+def test_the_order_fact_shuffles_its_totals_once(session, items, shuffled):
+    headers = [*map(order, range(LINES + 1)), order(7), order(None), order(None)]
+    orders = staging.stage_orders(frame(session, "raw_orders", headers))
+    with stored.materialized(session, items(line(7, 2))) as rows:
+        built = marts.order_fact(rows, orders)
+        assert shuffled(built) < 1.5 * shuffled(marts.order_totals(rows))
+        expected = [(1, 100, LINES - 1), (2, 200, 2)]
+        assert_rows(built.groupBy("item_count", "gross_amount").count(), expected)
+        recast = marts.order_fact(rows, orders.withColumn("order_key", F.expr("int(order_key)")))
+        assert_rows(recast.groupBy("item_count", "gross_amount").count(), expected)
