@@ -12,7 +12,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.components import joined_classes, smallest_reachable, tree_roots
@@ -260,13 +260,17 @@ def _with_texts(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Da
     # A pair is a few bytes and much work, so Spark must not merge partitions for being small.
     count = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.repartition(count, "key", "pivot").distinct()
-    allowed = F.floor((1 - min_similarity) * F.length("text") + 1e-9)
+    allowed = _allowed_edits(F.length("text"), min_similarity)
     for end in ("key", "pivot"):
         side = texts.select("key", "text", allowed).toDF(end, f"{end}_text", f"{end}_allowed")
         pairs = join_lookup(pairs, side, end)
     return pairs
 
 
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor((1 - min_similarity) * length + 1e-9)
+
+
 def _unsettled(spokes: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
     """`band`, `key` and `root` of the members that may yet link to another class in the bucket.
 
@@ -301,14 +305,16 @@ def _link_small_buckets(
     tries = outsiders.selectExpr("key", "root", "leader AS pivot", "largest AS pivot_root")
     roots = joined_classes(roots, _class_links(tries, texts, min_similarity), scratch)
     divided = _in_divided_buckets(divided.select("band", "key"), roots, scratch)
-    links = _class_links(_open_pairs(divided.where("has_few_pairs")), texts, min_similarity)
+    lengths = texts.select("key", F.length("text").alias("chars"))
+    small = stored(divided.where("has_few_pairs").join(lengths, "key"), "small", scratch)
+    links = _class_links(_open_pairs(small, min_similarity, scratch), texts, min_similarity)
     return joined_classes(roots, links, scratch), divided.where("not has_few_pairs")
 
 
 def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Location) -> DataFrame:
     """`band`, `key` and `root` of the members of the buckets that hold several classes.
 
-    Each comes with its bucket's `largest` class, the `leader` among that class's members there,
+    Each comes with its bucket's `largest` class, that class's `size` and `leader` in the bucket,
     and whether the bucket `has_few_pairs` open.
     """
     rooted = join_lookup(members, roots.toDF("key", "root"), "key", "left")
@@ -319,6 +325,7 @@ def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Location)
     largest = F.max(F.struct("count", "root", "key"))
     buckets = sizes.groupBy("band").agg(
         largest["root"].alias("largest"),
+        largest["count"].alias("size"),
         largest["key"].alias("leader"),
         is_small.alias("has_few_pairs"),
         (challengers > 0).alias("divided"),
@@ -327,14 +334,45 @@ def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Location)
     return stored(join_lookup(rooted, divided, "band"), "unsettled", scratch)
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """`key` and `root`, `pivot` and `pivot_root` of a bucket's pairs from different classes."""
-    challengers = members.where("root != largest").select("band", "key", "root")
-    pairs = join_lookup(members, challengers.toDF("band", "pivot", "pivot_root"), "band")
-    pairs = pairs.where("root = largest or root < pivot_root")
+def _open_pairs(members: DataFrame, min_similarity: float, scratch: Location) -> DataFrame:
+    """`key` and `root`, `pivot` and `pivot_root` of the pairs from different classes of a bucket.
+
+    Similar texts share many buckets, so pairs are not formed bucket by bucket. A bucket names its
+    challengers in a bitmap, each member unites the bitmaps of its buckets, and only that is read.
+    Texts whose numbers of `chars` alone differ by more than the allowed edits form no pair.
+    """
+    challengers = members.where("root != largest")
+    seats = stored(_seats(challengers), "seats", scratch)
+    seated = challengers.selectExpr("band", "key AS pivot").join(seats, "pivot")
+    bitmaps = seated.groupBy("band", "word").agg(F.bit_or("bit").alias("bits"))
+    met = join_lookup(members, bitmaps, "band").groupBy("key", "root", "chars", "word")
+    from_inside = F.bit_or(F.expr("if(root = largest, bits, 0)")).alias("from_inside")
+    united = met.agg(F.bit_or("bits").alias("bits"), from_inside)
+    # Two challengers see each other, and the one from the smaller root forms their pair.
+    is_open = F.expr("(if(root < pivot_root, bits, from_inside) & bit) != 0")
+    allowed = _allowed_edits(F.greatest("chars", "pivot_chars"), min_similarity)
+    in_reach = F.abs(F.col("chars") - F.col("pivot_chars")) <= allowed
+    pairs = join_lookup(united, seats, "word", also=is_open & in_reach)
     return pairs.select("key", "root", "pivot", "pivot_root")
 
 
+def _seats(challengers: DataFrame) -> DataFrame:
+    """Each challenger as a `pivot`, with a `bit` of its own in some `word`.
+
+    Those that challenge the same class tend to share buckets, and so get the same words.
+    """
+    rival = F.max(F.struct("size", "largest"))["largest"].alias("rival")
+    rivals = challengers.groupBy("key", "root", "chars").agg(rival)
+    seat = F.row_number().over(Window.partitionBy("rival").orderBy("key")) - 1
+    return rivals.withColumn("seat", seat).selectExpr(
+        "key AS pivot",
+        "root AS pivot_root",
+        "chars AS pivot_chars",
+        "struct(rival, seat div 64 AS number) AS word",
+        "shiftleft(1L, seat % 64) AS bit",
+    )
+
+
 def _outside_largest_class(members: DataFrame) -> DataFrame:
     """Every open pair has one of these members at an end, and a bucket of one class has none."""
     sizes = members.groupBy("band", "root").count()

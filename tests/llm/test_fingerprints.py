@@ -233,6 +233,30 @@ def test_a_bucket_with_many_open_pairs_is_left_to_pivots(spark, measurements):
     assert measurements == [600]
 
 
+def test_a_crowd_and_its_outsiders_are_not_paired_anew_in_every_bucket(spark, monkeypatch):
+    crowd = [edited(prose(0, 20), 2, n) for n in range(90)]
+    outsiders = [edited(prose(1 + n // 2, 15 + n // 4), 2, n) for n in range(70)]
+    entries = [(band, n) for band in range(40) for n in range(160) if n % 40 != band]
+    members = summary_frame(spark, entries, "band long, key long")
+    table = summary_frame(spark, list(enumerate(crowd + outsiders)), "key long, text string")
+    known = summary_frame(spark, [(n, 0) for n in range(1, 90)], "node long, root long")
+    sizes, join = [], edit_links.join_lookup
+
+    def counted(*sides, **options):
+        joined = join(*sides, **options)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(edit_links, "join_lookup", counted)
+    with work_folder(spark, "test") as scratch:
+        roots = dict(edit_links.link_buckets(members, table, 0.8, scratch, known).collect())
+    assert [roots.get(n, n) for n in range(160)] == [0] * 90 + [n // 2 * 2 for n in range(90, 160)]
+    assert max(sizes) <= 2 * len(entries)
+    lengths = list(map(len, crowd + outsiders))
+    pairs = [(lengths[i], lengths[j]) for j in range(90, 160) for i in range(j)]
+    assert sizes[-1] == sum(abs(a - b) <= max(a, b) // 5 for a, b in pairs) < len(pairs)
+
+
 def test_every_node_of_a_deep_tree_finds_its_root(spark):
     parents = summary_frame(spark, [(n, n - 2) for n in range(2, 40)], "node long, parent long")
     with work_folder(spark, "test") as scratch:
